@@ -1,0 +1,55 @@
+"""The in-task step of the graph operators, for a bounded batch of edges."""
+
+from collections import defaultdict
+
+import pyarrow as pa
+
+
+def label_components(edges: pa.Table) -> pa.Table:
+    """Each node with the smallest node of its component and the component's size."""
+    neighbours = defaultdict(list)
+    for graph, source, target in _edge_rows(edges):
+        neighbours[graph, source].append((graph, target))
+        neighbours[graph, target].append((graph, source))
+    rows, seen = [], set()
+    for start in sorted(neighbours):
+        if start in seen:
+            continue
+        seen.add(start)
+        members = [start]
+        for member in members:
+            unseen = set(neighbours[member]) - seen
+            seen |= unseen
+            members.extend(unseen)
+        rows.extend((graph, node, start[1], len(members)) for graph, node in members)
+    return _to_table(rows, "root", "size")
+
+
+def label_nearest_origins(edges: pa.Table) -> pa.Table:
+    """Each reachable node with its nearest origin and the hops from it. An edge without a source marks an origin."""
+    targets, frontier = defaultdict(list), {}
+    for graph, source, target in _edge_rows(edges):
+        if source is None:
+            frontier[graph, target] = target
+        else:
+            targets[graph, source].append((graph, target))
+    rows, seen, hops = [], set(), 0
+    while frontier:
+        seen.update(frontier)
+        rows.extend((graph, node, origin, hops) for (graph, node), origin in frontier.items())
+        reached = {}
+        for node, origin in frontier.items():
+            for target in targets[node]:
+                if target not in seen:
+                    reached[target] = min(origin, reached.get(target, origin))
+        frontier, hops = reached, hops + 1
+    return _to_table(rows, "origin", "hops")
+
+
+def _edge_rows(edges: pa.Table) -> zip:
+    return zip(*(edges[name].to_pylist() for name in ("graph", "source", "target")))
+
+
+def _to_table(rows: list[tuple], label: str, number: str) -> pa.Table:
+    schema = pa.schema([("graph", pa.string()), ("node", pa.string()), (label, pa.string()), (number, pa.int64())])
+    return pa.table([[row[index] for row in rows] for index in range(len(schema))], schema=schema)
