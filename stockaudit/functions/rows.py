@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SORT_PREFIX = "_sort_prefix"
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -40,6 +42,15 @@ def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
 
 
+def sort_prefix(keys: Iterable[str]) -> Column:
+    """A hash to put before the keys of a window or shuffle join, as the column ``SORT_PREFIX``.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows only on a tie.
+    Zero-padded numbers always tie. Their hash hardly ever does, and it brings equal keys together too.
+    """
+    return F.xxhash64(*keys).alias(SORT_PREFIX)
+
+
 def names_met(tests: Mapping[str, Column]) -> Column:
     """The names of the tests that are met, separated by commas; ``''`` if there are none."""
     return F.concat_ws(",", *[F.when(test, name) for name, test in tests.items()])

@@ -23,12 +23,12 @@ def composite_key(*parts: ColumnOrName) -> Column:
 
 def fixed_suffix(text: ColumnOrName, length: int = 2) -> Column:
     """The last ``length`` characters, or all of a shorter value."""
-    return F.right(text, F.lit(length))
+    return F.substring(text, -length, length)
 
 
 def category_suffix(category: ColumnOrName) -> Column:
     """First plus last character: ``A01`` gives ``A1`` and ``Z`` gives ``ZZ``."""
-    return F.concat(F.left(category, F.lit(1)), fixed_suffix(category, 1))
+    return F.concat(F.substring(category, 1, 1), fixed_suffix(category, 1))
 
 
 def suffix_mismatch(text: ColumnOrName, suffix: ColumnOrName) -> Column:

@@ -65,18 +65,18 @@ def _error_code(error: Exception) -> str:
 def guarded(store: Store, change: Callable[[Update], int]) -> LoadStatus:
     """Run ``change``, which returns the number of rows it affected, as one update of the store.
 
-    Any error undoes the update and comes back in the status. The status is also written to the
-    store's log, on success together with the rows.
+    Any error in ``change`` undoes it and comes back in the status. The status is also written to the
+    store's log, on success together with the rows. Only a failure to publish is raised, because then
+    it is the store, not this process, that knows whether the rows are in.
     """
-    try:
-        with store.update() as update:
+    with store.update() as update:
+        try:
             status = LoadStatus.loaded(change(update))
-            update.log = asdict(status)
-    except Exception as error:
-        status = LoadStatus.failed(error)
-        logger.warning("load into %s was undone: %s", store.folder, error)
-        with store.update() as update:
-            update.log = asdict(status)
+        except Exception as error:
+            update.roll_back()
+            status = LoadStatus.failed(error)
+            logger.warning("load into %s was undone: %s", store.folder, error)
+        update.log = asdict(status)
     return status
 
 

@@ -90,13 +90,20 @@ def catch_up(store: Store, headers: HeaderSource) -> LoadStatus:
 
 
 def load_with_quarantine(store: Store, changes: DataFrame) -> LoadStatus:
-    """Append each new order that fits the extract and put the others in the quarantine."""
-    offered = distinct_combinations(changes.where(is_new_order()), ["change_id", *ORDER_COLUMNS])
-    return guarded(store, lambda update: sort_new_orders(update, offered))
+    """Append each new order to ``NEW_ORDERS`` if it fits, else to ``QUARANTINE``, unless either has its change."""
+
+    def load(update: Update) -> int:
+        offered = distinct_combinations(changes.where(is_new_order()), ["change_id", *ORDER_COLUMNS])
+        seen = update.read(NEW_ORDERS).select("change_id").union(update.read(QUARANTINE).select("change_id"))
+        return sort_new_orders(update, offered.join(seen, "change_id", "left_anti"))
+
+    for table in (NEW_ORDERS, QUARANTINE):
+        create_table(store, table)
+    return guarded(store, load)
 
 
 def sort_new_orders(update: Update, offered: DataFrame) -> int:
-    """Within an update, send each offered order to the extract or the quarantine; return how many fit."""
+    """Within an update, send each offered order to the target or the quarantine; return how many fit."""
     judged = offered.select("change_id", *ORDER_COLUMNS, width_faults(ORDER_TARGET_SCHEMA).alias("faults")).persist()
     try:
         update.append(QUARANTINE, judged.where("faults <> ''"))
@@ -147,8 +154,8 @@ def load_deliveries(store: Store, changes: DataFrame) -> None:
     errors = {delivery.delivered_on: width_error(delivery.faults.asDict()) for delivery in pending}
 
     sound_days = [day for day, error in errors.items() if error is None]
-    sound = changes.where(is_new_order() & F.col("delivered_on").isin(sound_days)).select("delivered_on", *ORDER_COLUMNS)
-    folders = store.write_split(narrow_decimals(sound, EXTRACT), "delivered_on")
+    sound = changes.where(is_new_order() & F.col("delivered_on").isin(sound_days))
+    folders = store.write_split(narrow_decimals(sound, EXTRACT).select("delivered_on", *ORDER_COLUMNS), "delivered_on")
 
     target_rows, target_value = store.read(EXTRACT).selectExpr("count(*)", "coalesce(sum(net_value), 0)").first()
     for delivery in pending:

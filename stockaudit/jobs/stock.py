@@ -50,7 +50,7 @@ def ingest_export(store: Store, lines: DataFrame) -> None:
 def publish_audited_stock(store: Store, stock: DataFrame, allowed: DataFrame) -> None:
     """Replace the clean table with the batch rows that pass every rule, and the quarantine with the others."""
     destination = F.when(F.col("rule_codes") == "", "clean").otherwise("quarantine")
-    batch_rows = checked_batch_rows(stock, allowed).withColumn("destination", destination)
+    batch_rows = checked_batch_rows(stock, allowed, with_sums=True).withColumn("destination", destination)
     store.replace_split(batch_rows, "destination", {"clean": CLEAN, "quarantine": QUARANTINED})
 
 

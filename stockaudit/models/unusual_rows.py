@@ -26,7 +26,8 @@ def unusual_batch_rows(stock: DataFrame, allowed: DataFrame, min_surprise: float
     ``unusual_traits`` names those traits, ``surprise`` is their total, and ``unusual_rank`` is 1 for the
     most surprising rows. At 7 bits a value is 128 times rarer than a typical one.
     """
-    passing = materialize(checked_batch_rows(stock, allowed).where("rule_codes = ''").drop("rule_codes"))
+    batch_rows = checked_batch_rows(stock, allowed, with_sums=True)
+    passing = materialize(batch_rows.where("rule_codes = ''").drop("rule_codes"))
     traits = with_features(passing, _traits())
     rare = _surprises(traits).where(F.col("bits") >= min_surprise)
     scored = (

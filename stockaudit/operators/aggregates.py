@@ -2,40 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DecimalType
 
-from stockaudit.functions.rows import quoted
+from stockaudit.functions.rows import SORT_PREFIX, quoted, sort_prefix
 from stockaudit.operators.skew import attach
 from stockaudit.sources.scratch import materialize
 
-# A decimal of up to this many digits is summed as two longs, cut at this power of ten. Neither sum
-# can overflow before a single group has some 900 billion rows.
-SPLIT_SUM_DIGITS = 14
-SPLIT_SUM_BASE = 10**7
+# A decimal of up to 13 digits fits in 44 bits. Cut into halves, it can be summed as two longs that do
+# not overflow before a single group has two trillion rows.
+SPLIT_DIGITS = 13
+LOWER_BITS = 22
+LOWER_MASK = 2**LOWER_BITS - 1
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: Column) -> DataFrame:
     """Group by ``keys`` and sum each measure under its own name, followed by any other aggregates."""
-    types = {field.name: field.dataType for field in rows.schema}
-    totals = [F.expr(f"{_exact_sum(quoted(name), types[name])} AS {quoted(name)}") for name in measures]
-    return rows.groupBy(*keys).agg(*totals, *others)
+    return rows.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in map(quoted, measures)], *others)
 
 
-def _exact_sum(column: str, data_type: DataType) -> str:
-    """SQL with the value and type of ``sum(column)``.
+def zero_test_sums_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: Column) -> DataFrame:
+    """A faster :func:`sum_by` for a caller who only asks whether each sum is 0, null or neither.
 
-    Spark keeps a decimal sum of over 18 digits as a big integer and rebuilds it for every row. Summing
-    the upper and lower digits as longs is just as exact, much faster and half as wide in the shuffle.
+    Spark keeps a decimal sum of over 18 digits as a big integer that it rebuilds for every row. Here the
+    upper and lower bits are summed as longs instead, which is exact too and half as wide in the
+    shuffle. What comes back is not the sum, but a number that is 0 or null exactly when the sum is.
     """
-    if not isinstance(data_type, DecimalType) or data_type.precision > SPLIT_SUM_DIGITS:
-        return f"sum({column})"
-    units = f"IF({column} = 0, 0L, CAST({column} * {10**data_type.scale} AS BIGINT))"
-    upper, lower = f"sum({units} DIV {SPLIT_SUM_BASE})", f"sum({units} % {SPLIT_SUM_BASE})"
-    total = f"(CAST({upper} AS DECIMAL(19, 0)) * {SPLIT_SUM_BASE} + {lower}) * 1E-{data_type.scale}BD"
-    result_type = f"DECIMAL({data_type.precision + 10}, {data_type.scale})"
-    return f"IF({upper} = 0 AND {lower} = 0, CAST(0 AS {result_type}), CAST({total} AS {result_type}))"
+    types = [rows.schema[name].dataType for name in measures]
+    if not all(isinstance(decimal, DecimalType) and decimal.precision <= SPLIT_DIGITS for decimal in types):
+        return sum_by(rows, keys, measures, *others)
+
+    whole_numbers, tests = [], []
+    for name, decimal in zip(map(quoted, measures), types):
+        whole_numbers.append(f"IF({name} = 0, 0L, CAST({name} * {10**decimal.scale} AS BIGINT)) AS {name}")
+        upper, lower = f"sum({name} >> {LOWER_BITS})", f"sum({name} & {LOWER_MASK})"
+        tests.append(F.expr(f"({upper} + ({lower} >> {LOWER_BITS})) | ({lower} & {LOWER_MASK}) AS {name}"))
+    kept = [quoted(name) for name in rows.columns if name not in measures]
+    return rows.selectExpr(*kept, *whole_numbers).groupBy(*keys).agg(*tests, *others)
 
 
 def distinct_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,10 +61,18 @@ def running_sums(rows: DataFrame, keys: Sequence[str], period: str, measures: Se
     """Replace each measure by its total up to and including the row's period; a null period is first.
 
     ``rows`` must be summed per key and period already, so that a window holds one row per period.
+    The result has a ``SORT_PREFIX`` column, with which :func:`by_period` needs no further shuffle.
     """
-    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(period)} ROWS UNBOUNDED PRECEDING"
+    partition = ", ".join(map(quoted, [SORT_PREFIX, *keys]))
+    window = f"PARTITION BY {partition} ORDER BY {quoted(period)} ROWS UNBOUNDED PRECEDING"
     kept = [quoted(name) for name in rows.columns if name not in measures]
-    return rows.selectExpr(*kept, *[f"sum({name}) OVER ({window}) AS {name}" for name in map(quoted, measures)])
+    totals = [f"sum({name}) OVER ({window}) AS {name}" for name in map(quoted, measures)]
+    return rows.select(sort_prefix(keys), "*").selectExpr(SORT_PREFIX, *kept, *totals)
+
+
+def by_period(keys: Sequence[str], period: str) -> WindowSpec:
+    """A window over the result of :func:`running_sums`, by its keys or by more."""
+    return Window.partitionBy(SORT_PREFIX, *keys).orderBy(period)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -69,7 +81,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark keeps only ``k`` rows per group in each task before it shuffles, so a hot group does no harm,
     as long as ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(sort_prefix(keys), *keys).orderBy(*order))
     return rows.withColumn("place_no", place).where(F.col("place_no") <= k)
 
 

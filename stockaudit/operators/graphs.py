@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockaudit import settings
 from stockaudit.operators import small_graphs
 from stockaudit.operators.aggregates import first_per_group
-from stockaudit.operators.skew import attach, lookup
+from stockaudit.operators.skew import lookup
 from stockaudit.sources.scratch import materialize
 
 # Sent along with each task, so that executors need not have this package installed.
@@ -40,7 +40,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``origins`` has ``graph`` and ``node``. Of equally near origins the smallest is named. The origins
     themselves are not returned.
     """
-    starts = origins.distinct().join(edges.selectExpr("graph", "source AS node").distinct(), ["graph", "node"])
+    nodes = edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
+    starts = origins.distinct().join(nodes, ["graph", "node"])
     marked = edges.unionByName(starts.withColumnRenamed("node", "target"), allowMissingColumns=True)
     schema = "graph string, node string, origin string, hops long"
     return _solve(marked, small_graphs.label_nearest_origins, _nearest_origins_by_joins, schema).where("hops > 0")

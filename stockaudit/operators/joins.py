@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
 from stockaudit.operators.skew import attach, lookup
 
 
@@ -24,7 +25,10 @@ def missing_combinations(expected: DataFrame, actual: DataFrame, keys: Sequence[
     Both sides may be large. ``actual`` is reduced to its distinct keys first; ``expected`` should be
     distinct already, with few rows per key.
     """
-    return expected.join(_distinct_keys(actual, keys), list(keys), "left_anti").select(*expected.columns)
+    # Unlike distinct(), groupBy keeps the order of its keys, and the join sorts in that order.
+    present = actual.dropna(subset=list(keys)).groupBy(sort_prefix(keys), *keys).count()
+    missing = expected.select(sort_prefix(keys), "*").join(present, [SORT_PREFIX, *keys], "left_anti")
+    return missing.select(*expected.columns)
 
 
 def orphan_rows(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit import settings
+from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
 from stockaudit.sources.scratch import materialize
 
 # Hot keys are found in a sample that holds about this many rows of a key that is just hot.
@@ -20,13 +21,8 @@ MAX_SALTS_PER_KEY = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to broadcast. This reads it, so it should be a stored one."""
-    return table.count() <= settings.BROADCAST_ROWS.value(table.sparkSession)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its row count allows; a larger one is joined by shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """Whether a table is small enough to broadcast. It is read up to that size, so it should be a stored one."""
+    return table.offset(settings.BROADCAST_ROWS.value(table.sparkSession)).isEmpty()
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,7 +54,8 @@ def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     salts = F.coalesce("_salts", F.lit(1))
     split = left.join(hot, "_key", "left").withColumn("_salt", F.spark_partition_id() % salts)
     repeated = right.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.drop("_salts").join(repeated.drop("_salts"), ["_key", "_salt"], how).drop("_salt")
+    split, repeated = (side.select(sort_prefix(["_key"]), "*").drop("_salts") for side in (split, repeated))
+    return split.join(repeated, [SORT_PREFIX, "_key", "_salt"], how).drop(SORT_PREFIX, "_salt")
 
 
 def _hot_keys(rows: DataFrame) -> DataFrame:

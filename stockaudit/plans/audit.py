@@ -2,18 +2,21 @@
 
 Running the eight rules one by one would read and group the stock eight times. Here every stock row
 is first marked with what the rules need to know about it. Rows that cannot break a rule are dropped,
-and one grouping by attributes then sums the others and decides all rules together. The report is
-counted within the partitions of that grouping, so labelling adds no shuffle.
+and one grouping by attributes then sums the others and decides all rules together. The report looks
+up the labels of a batch row's codes all at once, so its findings need not be grouped again.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
 from stockaudit.functions.rows import names_met
-from stockaudit.operators.aggregates import sum_by
+from stockaudit.operators.aggregates import sum_by, zero_test_sums_by
 from stockaudit.operators.joins import join_labels, mark_orphans
 from stockaudit.operators.shaping import pad_columns, union_distinct
+from stockaudit.operators.skew import lookup
 from stockaudit.plans import rules
 from stockaudit.plans.rules import DEFAULT_OPTIONS, AuditOptions
 from stockaudit.schemas import ATTRIBUTES, BUCKETS, ORG_CATEGORY, require_columns
@@ -23,27 +26,28 @@ from stockaudit.sources.inputs import scan_scoped
 # Facts that all stock rows of one batch row share. "absent" is set on the stand-in for a missing batch.
 MARKS = ("malformed", "well_formed", "crowded", "absent", "mismatched", "disallowed")
 
-
-def rule_codes() -> Column:
-    """The codes that a marked and summed batch row breaks, like ``3,7``; ``''`` if it breaks none."""
-    malformed, is_open, blocked, stocked = (
-        F.col("malformed"),
-        batches.is_open(),
-        batches.is_blocked(),
-        batches.is_stocked(),
-    )
-    return names_met(
-        {
-            "1": malformed & is_open & batches.is_empty(),
-            "2": malformed & blocked & stocked,
-            "3": malformed & is_open & stocked,
-            "4": F.col("well_formed") & blocked & stocked,
-            "5": F.col("crowded"),
-            "6": F.col("absent"),
-            "7": F.col("mismatched"),
-            "8": F.col("disallowed"),
-        }
-    )
+RULE_CONDITIONS = {
+    "1": "malformed AND open AND empty",
+    "2": "malformed AND blocked AND stocked",
+    "3": "malformed AND open AND stocked",
+    "4": "well_formed AND blocked AND stocked",
+    "5": "crowded",
+    "6": "absent",
+    "7": "mismatched",
+    "8": "disallowed",
+}
+
+
+def with_rule_codes(batch_rows: DataFrame) -> DataFrame:
+    """Replace the marks of summed batch rows by ``rule_codes``: the rules broken, like ``3,7``, or ``''``."""
+    states = {
+        "open": batches.is_open(),
+        "blocked": batches.is_blocked(),
+        "stocked": batches.is_stocked(),
+        "empty": batches.is_empty(),
+    }
+    codes = names_met({code: F.expr(condition) for code, condition in RULE_CONDITIONS.items()})
+    return batch_rows.withColumns(states).withColumn("rule_codes", codes).drop(*MARKS, *states)
 
 
 def code_array(codes: Column) -> Column:
@@ -76,15 +80,16 @@ def mark_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFA
     return complete_marks(rules.mark_slots(stock, stock, options), allowed, options)
 
 
-def sum_marked(marked: DataFrame, *also_by: str) -> DataFrame:
-    """Sum marked stock rows into batch rows that keep their marks."""
-    marks = [F.expr(f"max({mark}) AS {mark}") for mark in MARKS]
-    return sum_by(marked, [*ATTRIBUTES, *also_by], BUCKETS, *marks)
+def shared_marks() -> list[Column]:
+    """Aggregates that carry the marks from stock rows over to their batch row."""
+    return [F.expr(f"max({mark}) AS {mark}") for mark in MARKS]
 
 
-def apply_rules(marked: DataFrame) -> DataFrame:
-    """The batch rows of marked stock rows: attributes, sums and ``rule_codes``."""
-    return sum_marked(marked).withColumn("rule_codes", rule_codes()).drop(*MARKS)
+def apply_rules(marked: DataFrame, with_sums: bool = False) -> DataFrame:
+    """The batch rows of marked stock rows: their attributes, their sums if asked for, and ``rule_codes``."""
+    if with_sums:
+        return with_rule_codes(sum_by(marked, ATTRIBUTES, BUCKETS, *shared_marks()))
+    return with_rule_codes(zero_test_sums_by(marked, ATTRIBUTES, BUCKETS, *shared_marks())).drop(*BUCKETS)
 
 
 def one_row_per_rule(batch_rows: DataFrame) -> DataFrame:
@@ -92,14 +97,14 @@ def one_row_per_rule(batch_rows: DataFrame) -> DataFrame:
     return batch_rows.withColumn("rule_code", F.explode(code_array(F.col("rule_codes")))).drop("rule_codes")
 
 
-def checked_batch_rows(stock: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Every batch row with its sums and ``rule_codes``. Rule 6 names no batch row and is left out."""
-    return apply_rules(mark_rows(stock, allowed))
+def checked_batch_rows(stock: DataFrame, allowed: DataFrame, with_sums: bool = False) -> DataFrame:
+    """Every batch row with its ``rule_codes``. Rule 6 names no batch row and is left out."""
+    return apply_rules(mark_rows(stock, allowed), with_sums)
 
 
-def suspect_batch_rows(stock: DataFrame, allowed: DataFrame) -> DataFrame:
+def suspect_batch_rows(stock: DataFrame, allowed: DataFrame, with_sums: bool = False) -> DataFrame:
     """The part of :func:`checked_batch_rows` that holds all findings, at a fraction of its cost."""
-    return apply_rules(mark_rows(stock, allowed).where(is_suspect()))
+    return apply_rules(mark_rows(stock, allowed).where(is_suspect()), with_sums)
 
 
 def tag_findings(rows: DataFrame, code: str) -> DataFrame:
@@ -107,16 +112,24 @@ def tag_findings(rows: DataFrame, code: str) -> DataFrame:
     return pad_columns(rows, ATTRIBUTES).withColumns({"rule_code": F.lit(code), "weight": F.lit(1)})
 
 
-def audit_findings(stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One row per batch row and rule that it breaks: the attributes, ``rule_code`` and a ``weight`` of 1.
+def _coded_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions) -> DataFrame:
+    """The attributes and ``rule_codes`` of the suspect batch rows and of stand-ins for the missing batches.
 
-    A rule 6 finding stands for a batch that does not exist and holds ``''`` in the batch's own columns.
+    A stand-in with a null in its slot can have the very attributes of a real batch row, so both kinds
+    are grouped together.
     """
     suspects = mark_rows(stock, allowed, options).where(is_suspect())
     missing = rules.missing_categories(stock, allowed, options)
     absent = pad_columns(missing, ATTRIBUTES).withColumn("absent", F.lit(True))
-    findings = one_row_per_rule(apply_rules(suspects.unionByName(absent, allowMissingColumns=True)))
-    return findings.select(*ATTRIBUTES, "rule_code", F.lit(1).alias("weight"))
+    return apply_rules(suspects.unionByName(absent, allowMissingColumns=True))
+
+
+def audit_findings(stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """One row per batch row and rule that it breaks: the attributes, ``rule_code`` and a ``weight`` of 1.
+
+    A rule 6 finding stands for a batch that does not exist and holds ``''`` in the batch's own columns.
+    """
+    return one_row_per_rule(_coded_rows(stock, allowed, options)).withColumn("weight", F.lit(1))
 
 
 def findings_rule_by_rule(stock: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -144,6 +157,19 @@ def count_findings(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(*ATTRIBUTES, "rule_label").agg(F.sum("weight").alias("finding_count"))
 
 
+def _labels_per_combination(catalog: DataFrame) -> DataFrame:
+    """What :func:`count_findings` gives one batch row, worked out for each of the 255 possible ``rule_codes``."""
+    sizes = range(1, len(rules.RULE_CODES) + 1)
+    possible = " ".join(",".join(codes) for size in sizes for codes in combinations(rules.RULE_CODES, size))
+    return (
+        read_rule_catalog(catalog)
+        .withColumn("rule_codes", F.explode(F.split(F.lit(possible), " ")))
+        .where(F.find_in_set("rule_code", "rule_codes") > 0)
+        .groupBy("rule_codes", "rule_label")
+        .agg(F.count("*").alias("finding_count"))
+    )
+
+
 def audit_report(
     stock: DataFrame,
     allowed: DataFrame,
@@ -158,5 +184,5 @@ def audit_report(
     and organisations, so an audit without a scope can find more than all scoped audits together.
     """
     require_columns(stock, [*ATTRIBUTES, *BUCKETS], "batch_stock")
-    findings = audit_findings(scan_scoped(stock, material_type, sales_org), allowed, options)
-    return count_findings(label_findings(findings, catalog))
+    coded = _coded_rows(scan_scoped(stock, material_type, sales_org), allowed, options)
+    return lookup(coded, _labels_per_combination(catalog), ["rule_codes"], "inner").drop("rule_codes")

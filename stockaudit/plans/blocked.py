@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
 from stockaudit.functions.dates import utc_day
-from stockaudit.operators.aggregates import running_sums, sum_by
+from stockaudit.operators.aggregates import by_period, running_sums, sum_by
 from stockaudit.operators.graphs import nearest_origins
 from stockaudit.plans.postings import each_posting_once
 from stockaudit.schemas import ATTRIBUTES, BUCKETS
@@ -24,7 +24,7 @@ def blocked_stock_daily(stock: DataFrame, postings: DataFrame) -> DataFrame:
     balances = running_sums(sum_by(rows, [*ATTRIBUTES, "posted_day"], BUCKETS), ATTRIBUTES, "posted_day", BUCKETS)
 
     stocked = batches.is_stocked().cast("int")
-    change = stocked - F.lag(stocked, default=0).over(Window.partitionBy(*ATTRIBUTES).orderBy("posted_day"))
+    change = stocked - F.lag(stocked, default=0).over(by_period(ATTRIBUTES, "posted_day"))
     quiet_days = dated.select("posted_day", F.lit(0).alias("change"))
     days = (
         balances.select("posted_day", change.alias("change"))

@@ -95,7 +95,7 @@ def approx_finding_counts(stock: DataFrame, allowed: DataFrame, sample_rows: int
     rows = materialize(rules.sum_stock(stock.where(_drawn(ATTRIBUTES, row_rate, seed))))
     same_slots = Focus(rows).narrow(stock, F.xxhash64(batches.slot_key()))
     marked = audit.complete_marks(rules.mark_slots(rows, same_slots), allowed)
-    row_findings = audit.one_row_per_rule(marked.select(audit.rule_codes().alias("rule_codes")))
+    row_findings = audit.one_row_per_rule(audit.with_rule_codes(marked)).select("rule_code")
 
     listings = materialize(distinct_combinations(stock.where(_drawn(LISTING, listing_rate, seed)), LISTING))
     same_variants = Focus(listings).narrow(stock, F.xxhash64(*VARIANT))

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
 from stockaudit.functions.rows import any_null, is_met
-from stockaudit.operators.aggregates import distinct_combinations, distinct_key_members, duplicate_keys, sum_by
+from stockaudit.operators.aggregates import (
+    distinct_combinations,
+    distinct_key_members,
+    duplicate_keys,
+    sum_by,
+    zero_test_sums_by,
+)
 from stockaudit.operators.filters import filter_all_zero, filter_any_nonzero, filter_flag
 from stockaudit.operators.joins import expand_expected, missing_combinations, orphan_rows
 from stockaudit.operators.skew import attach
@@ -114,30 +120,34 @@ def malformed_duplicate_batches(stock: DataFrame, key_mode: str = "concat") -> D
     return sum_stock(mark_slots(suspects, stock, AuditOptions("duplicates", key_mode)).where("malformed"))
 
 
-def _summed(stock: DataFrame, id_test: Column, blocked: bool) -> DataFrame:
-    """The blocked or the open batch rows whose id passes a test."""
-    return sum_stock(filter_flag(stock, "deletion_flag", batches.BLOCKED_FLAG, blocked).where(id_test))
+def _candidates(stock: DataFrame, id_test: Column, blocked: bool) -> DataFrame:
+    """The blocked or the open batch rows whose id passes a test, ready to be tested for stock."""
+    rows = filter_flag(stock, "deletion_flag", batches.BLOCKED_FLAG, blocked).where(id_test)
+    return zero_test_sums_by(rows, ATTRIBUTES, BUCKETS)
 
 
 def malformed_open_empty(stock: DataFrame) -> DataFrame:
     """Rule 1: open batch rows with a malformed id and no stock. They can simply be blocked."""
-    return project_attributes(filter_all_zero(_summed(stock, batches.malformed_id(), blocked=False), BUCKETS))
+    candidates = _candidates(stock, batches.malformed_id(), blocked=False)
+    return project_attributes(filter_all_zero(candidates, BUCKETS))
 
 
 def malformed_blocked_stocked(stock: DataFrame) -> DataFrame:
     """Rule 2: blocked batch rows with a malformed id that still hold stock."""
-    return project_attributes(filter_any_nonzero(_summed(stock, batches.malformed_id(), blocked=True), BUCKETS))
+    candidates = _candidates(stock, batches.malformed_id(), blocked=True)
+    return project_attributes(filter_any_nonzero(candidates, BUCKETS))
 
 
 def malformed_open_stocked(stock: DataFrame) -> DataFrame:
     """Rule 3: open batch rows with a malformed id that hold stock."""
-    return project_attributes(filter_any_nonzero(_summed(stock, batches.malformed_id(), blocked=False), BUCKETS))
+    candidates = _candidates(stock, batches.malformed_id(), blocked=False)
+    return project_attributes(filter_any_nonzero(candidates, BUCKETS))
 
 
 def wellformed_blocked_stocked(stock: DataFrame) -> DataFrame:
     """Rule 4: blocked batch rows with a well-formed id that still hold stock."""
-    sound_id = batches.well_formed(batches.malformed_id())
-    return project_attributes(filter_any_nonzero(_summed(stock, sound_id, blocked=True), BUCKETS))
+    candidates = _candidates(stock, batches.well_formed(batches.malformed_id()), blocked=True)
+    return project_attributes(filter_any_nonzero(candidates, BUCKETS))
 
 
 def multiple_batches(stock: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:

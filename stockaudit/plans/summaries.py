@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from stockaudit.functions.rows import row_hash
 from stockaudit.operators.aggregates import top_per_group
 from stockaudit.operators.skew import attach
-from stockaudit.plans.audit import checked_batch_rows, one_row_per_rule
+from stockaudit.plans.audit import checked_batch_rows, one_row_per_rule, suspect_batch_rows
 from stockaudit.plans.rules import BATCH_ROW_CODES, missing_categories
 from stockaudit.schemas import ATTRIBUTES, BUCKETS, SCOPE
 from stockaudit.sources.scratch import materialize
@@ -55,12 +55,13 @@ def plant_scorecard(stock: DataFrame, allowed: DataFrame) -> DataFrame:
     return counts.withColumn("clean_share", F.expr("(batch_rows - flagged_rows) / batch_rows"))
 
 
-def stock_held_by_findings(batch_rows: DataFrame) -> DataFrame:
-    """Per rule, organisation and bucket, the stock in checked batch rows that break the rule.
+def stock_held_by_findings(stock: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Per rule, organisation and bucket, the stock in the batch rows that break the rule.
 
     Positive and negative stock are totalled apart, since both need work and must not cancel.
     """
-    held = nonzero_buckets(one_row_per_rule(batch_rows), "rule_code", "sales_org")
+    findings = one_row_per_rule(suspect_batch_rows(stock, allowed, with_sums=True))
+    held = nonzero_buckets(findings, "rule_code", "sales_org")
     return held.groupBy("rule_code", "sales_org", "bucket_name").agg(
         F.count("*").alias("batch_rows"),
         F.sum(F.greatest("quantity", F.lit(0))).cast(QUANTITY_TOTAL).alias("positive_qty"),
@@ -68,12 +69,12 @@ def stock_held_by_findings(batch_rows: DataFrame) -> DataFrame:
     )
 
 
-def rule_overlap(batch_rows: DataFrame) -> DataFrame:
-    """For each two rules, how many checked batch rows break either and both, and their Jaccard share."""
+def rule_overlap(stock: DataFrame, allowed: DataFrame) -> DataFrame:
+    """For each two rules, how many batch rows break either and both, and their Jaccard share."""
     pairs = list(combinations(BATCH_ROW_CODES, 2))
     breaks = {code: f"find_in_set('{code}', rule_codes) > 0" for code in BATCH_ROW_CODES}
     tests = {**breaks, **{a + b: f"{breaks[a]} AND {breaks[b]}" for a, b in pairs}}
-    per_combination = batch_rows.groupBy("rule_codes").count()
+    per_combination = suspect_batch_rows(stock, allowed).groupBy("rule_codes").count()
     counts = per_combination.selectExpr(
         *[f"coalesce(sum(count) FILTER (WHERE {test}), 0) AS rows_{codes}" for codes, test in tests.items()]
     )

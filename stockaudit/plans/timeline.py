@@ -9,11 +9,11 @@ gives the same answer for all runs:
 * all else about a batch row can change only in a run that has stock rows for it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
-from stockaudit.operators.aggregates import running_sums, top_per_group
+from stockaudit.operators.aggregates import by_period, running_sums, sum_by, top_per_group
 from stockaudit.operators.shaping import pad_columns
 from stockaudit.operators.skew import Focus, attach
 from stockaudit.plans import audit
@@ -47,13 +47,14 @@ def _batch_row_spans(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """Spans of the rules that look at one batch row alone."""
     alone = rows.withColumns({"malformed": batches.malformed_id(), "crowded": F.lit(False)})
     suspects = audit.complete_marks(alone, allowed).where(audit.is_suspect())
-    states = running_sums(audit.sum_marked(suspects, "run"), ATTRIBUTES, "run", BUCKETS)
-    codes = states.select(*ATTRIBUTES, "run", audit.code_array(audit.rule_codes()).alias("now"))
+    per_run = sum_by(suspects, [*ATTRIBUTES, "run"], BUCKETS, *audit.shared_marks())
+    states = running_sums(per_run, ATTRIBUTES, "run", BUCKETS)
+    codes = audit.with_rule_codes(states).withColumn("now", audit.code_array(F.col("rule_codes")))
 
-    before = F.coalesce(F.lag("now").over(Window.partitionBy(*ATTRIBUTES).orderBy("run")), F.array())
+    before = F.coalesce(F.lag("now").over(by_period(ATTRIBUTES, "run")), F.array())
     changed = F.concat(F.array_except("now", "before"), F.array_except("before", "now"))
     changes = codes.withColumn("before", before).withColumn("rule_code", F.explode(changed))
-    next_change = F.lead("run").over(Window.partitionBy(*FINDING).orderBy("run"))
+    next_change = F.lead("run").over(by_period(FINDING, "run"))
     return (
         changes.withColumns({"opened_run": F.col("run"), "closed_run": next_change})
         .where(F.array_contains("now", F.col("rule_code")))

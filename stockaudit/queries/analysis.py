@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockaudit.plans import audit, blocked, causes, configuration, profiling, slots, summaries, timeline
+from stockaudit.plans import blocked, causes, configuration, profiling, slots, summaries, timeline
 from stockaudit.queries.audit import audit_findings, audit_report_unscoped
 from stockaudit.sources.inputs import Inputs
 
@@ -21,13 +21,13 @@ def plant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_held_by_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stock that is tied up in batch rows that break each rule."""
     inputs = Inputs(spark, data_dir)
-    return summaries.stock_held_by_findings(audit.suspect_batch_rows(inputs.stock, inputs.allowed))
+    return summaries.stock_held_by_findings(inputs.stock, inputs.allowed)
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often two rules hit the same batch row, which points to a common cause."""
     inputs = Inputs(spark, data_dir)
-    return summaries.rule_overlap(audit.suspect_batch_rows(inputs.stock, inputs.allowed))
+    return summaries.rule_overlap(inputs.stock, inputs.allowed)
 
 
 def worst_materials(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -50,7 +50,8 @@ def findings_of(stock: str = "batch_stock", slot: str = SLOT_KEY, malformed: str
         GROUP BY ALL HAVING count(DISTINCT [batch_id]) > 1
     ),
     unmet AS (
-        FROM (SELECT DISTINCT {LISTING_LIST} FROM batch_rows) JOIN (SELECT DISTINCT * FROM {ALLOW_LIST}) USING (sales_org)
+        FROM (SELECT DISTINCT {LISTING_LIST} FROM batch_rows)
+        JOIN (SELECT DISTINCT * FROM {ALLOW_LIST}) USING (sales_org)
         ANTI JOIN batch_rows USING (material_id, sales_org, grid_value, stock_category)
     )
     SELECT {ATTRIBUTE_LIST}, '1' AS rule_code FROM bad WHERE deletion_flag <> 'X' AND {IS_EMPTY}

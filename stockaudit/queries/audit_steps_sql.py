@@ -62,7 +62,8 @@ ROWS_WITH_KEY = f"SELECT * FROM batch_stock SEMI JOIN ({DUPLICATE_KEYS}) ON key
 DISTINCT_COMBINATIONS = f"SELECT DISTINCT {LISTING_LIST} FROM batch_stock"
 EXPAND_EXPECTED = f"SELECT DISTINCT * FROM ({DISTINCT_COMBINATIONS}) JOIN {ALLOW_LIST} USING (sales_org)"
 MISSING_COMBINATIONS = f"""
-SELECT * FROM ({EXPAND_EXPECTED}) ANTI JOIN batch_stock USING (material_id, sales_org, plant, grid_value, stock_category)
+SELECT * FROM ({EXPAND_EXPECTED})
+ANTI JOIN batch_stock USING (material_id, sales_org, plant, grid_value, stock_category)
 """
 ORPHAN_ROWS = f"SELECT * FROM batch_stock ANTI JOIN {ALLOW_LIST} USING (sales_org, stock_category)"
 

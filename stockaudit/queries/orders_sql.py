@@ -87,8 +87,12 @@ FROM source FULL JOIN target USING (content) WHERE source.n IS DISTINCT FROM tar
 """
 
 ORDER_EXTRACT_CONTROL_TOTALS = """
-WITH source AS (SELECT [sales_org, created_on[:6]] AS cell, count(*) AS n, sum(net_value) AS v FROM order_headers GROUP BY 1),
-target AS (SELECT [sales_org, created_on[:6]] AS cell, count(*) AS n, sum(net_value) AS v FROM order_extract GROUP BY 1)
+WITH source AS (
+    SELECT [sales_org, created_on[:6]] AS cell, count(*) AS n, sum(net_value) AS v FROM order_headers GROUP BY 1
+),
+target AS (
+    SELECT [sales_org, created_on[:6]] AS cell, count(*) AS n, sum(net_value) AS v FROM order_extract GROUP BY 1
+)
 SELECT cell[1] AS sales_org, cell[2] AS created_month,
     coalesce(source.n, 0) AS source_rows, coalesce(target.n, 0) AS target_rows,
     coalesce(source.v, 0)::DECIMAL(25,2) AS source_value, coalesce(target.v, 0)::DECIMAL(25,2) AS target_value,

@@ -8,19 +8,19 @@ from stockaudit.queries.audit_sql import (
     FINDINGS,
     POSTED_STOCK,
     POSTINGS,
-    SLOT_KEY,
     findings_of,
     report_of,
     same_values,
 )
 from stockaudit.schemas import ATTRIBUTES, BUCKETS
 
-AUDIT_REPORT_EVERY_SCOPE = report_of(
-    findings_of(
-        stock="(FROM batch_stock WHERE material_type IS NOT NULL AND sales_org IS NOT NULL)",
-        slot=f"[material_type, sales_org, {SLOT_KEY}]",
-    )
-)
+STOCK_OF_SCOPE = "(FROM batch_stock WHERE material_type = scopes.scope_type AND sales_org = scopes.scope_org)"
+
+AUDIT_REPORT_EVERY_SCOPE = f"""
+SELECT report.*
+FROM (SELECT DISTINCT material_type AS scope_type, sales_org AS scope_org FROM batch_stock) scopes
+JOIN LATERAL ({report_of(findings_of(STOCK_OF_SCOPE))}) report ON true
+"""
 
 AUDIT_REPORT_REFRESH = report_of(findings_of(POSTED_STOCK))
 
@@ -60,8 +60,8 @@ FROM {BATCH_ROWS} b LEFT JOIN broken f ON {same_values("b", "f", ATTRIBUTES)}
 """
 
 EXPORTED_VALUES = ", ".join(
-    f"IF(reject_reason IS NULL, nullif(fields[{number}], '\\N'), NULL)::{'DECIMAL(13,3)' if name in BUCKETS else 'TEXT'}"
-    f" AS {name}"
+    f"IF(reject_reason IS NULL, nullif(fields[{number}], '\\N'), NULL)"
+    f"::{'DECIMAL(13,3)' if name in BUCKETS else 'TEXT'} AS {name}"
     for number, name in enumerate([*ATTRIBUTES, *BUCKETS], start=1)
 )
 

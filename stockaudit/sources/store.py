@@ -98,12 +98,12 @@ class Store:
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Collect changes and publish them together. If the block raises, what it wrote is removed."""
-        current = copy.deepcopy(self._current())
-        update = Update(self, current["tables"], current["progress"])
+        current = self._current()
+        update = Update(self, current)
         try:
             yield update
         except Exception:
-            update.discard()
+            update.roll_back()
             raise
         number = current["version"] + 1
         version = {"version": number, "tables": update.tables, "progress": update.progress, "log": update.log}
@@ -161,12 +161,19 @@ class Update:
     ``progress`` is carried on to later updates; ``log`` is this update's entry in :meth:`Store.log`.
     """
 
-    def __init__(self, store: Store, tables: dict, progress: dict) -> None:
+    def __init__(self, store: Store, start: dict) -> None:
         self.store = store
-        self.tables = tables
-        self.progress = progress
-        self.log: dict | None = None
+        self._start = start
         self._written: list[NewFolder] = []
+        self.roll_back()
+
+    def roll_back(self) -> None:
+        """Go back to the version that the update started from and remove the folders that it wrote."""
+        self.tables: dict = copy.deepcopy(self._start["tables"])
+        self.progress: dict = copy.deepcopy(self._start["progress"])
+        self.log: dict | None = None
+        while self._written:
+            self._written.pop().discard()
 
     def create(self, table: Table, base: str | None = None) -> None:
         """Create the table unless it exists: empty, or as a copy of the Parquet table at ``base``.
@@ -210,11 +217,6 @@ class Update:
         listing = self.tables[table.name]
         listing["parts"] = {name: listing["parts"][name] for name in names}
 
-    def discard(self) -> None:
-        """Remove the folders that this update wrote."""
-        for folder in self._written:
-            folder.discard()
-
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         folder = self.store.new_folder(table.name)
         self._written.append(folder)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stockaudit.cli import all_queries
 from stockaudit.schemas import INPUT_SCHEMAS
@@ -33,24 +34,26 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
-def _bag(table):
-    columns = [column.to_pylist() for column in table.columns]
-    for index, field in enumerate(table.schema):
-        if pa.types.is_floating(field.type):
-            columns[index] = [None if value is None else f"{value:.11g}" for value in columns[index]]
-    return Counter(zip(*columns))
-
-
-def _signature(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+def _comparable(table):
+    """The table sorted, with plain timestamps and with floats rounded well above their noise."""
+    columns = []
+    for column in table.columns:
+        if pa.types.is_floating(column.type):
+            column = pc.round(column, 9)
+        elif pa.types.is_timestamp(column.type):
+            column = column.cast(pa.timestamp("us"))
+        columns.append(column)
+    return pa.table(columns, names=table.column_names).sort_by([(name, "ascending") for name in table.column_names])
 
 
 def assert_same_table(actual, expected):
     """Both Arrow tables have the same columns, types and rows, in any order of rows."""
-    assert _signature(actual) == _signature(expected), set(_signature(actual)) ^ set(_signature(expected))
-    found, wanted = _bag(actual), _bag(expected)
-    surplus, lacking = list(found - wanted), list(wanted - found)
-    assert not surplus and not lacking, f"{len(surplus)} surplus: {surplus[:2]}; {len(lacking)} lacking: {lacking[:2]}"
+    actual, expected = _comparable(actual), _comparable(expected)
+    assert list(actual.schema) == list(expected.schema), set(actual.schema) ^ set(expected.schema)
+    if not actual.equals(expected):
+        found, wanted = (Counter(tuple(row.values()) for row in table.to_pylist()) for table in (actual, expected))
+        surplus, lacking = list(found - wanted), list(wanted - found)
+        raise AssertionError(f"{len(surplus)} surplus: {surplus[:2]}; {len(lacking)} lacking: {lacking[:2]}")
 
 
 def assert_matches_statement(spark, data_dir, name, **options):
