@@ -7,6 +7,7 @@ from stockaudit.functions.dates import utc_month
 from stockaudit.plans.postings import each_posting_once
 from stockaudit.plans.timeline import FINDING, finding_spans
 from stockaudit.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, BUCKETS, DATE, TEXT, schema_of
+from stockaudit.sources.configuration import fingerprint
 from stockaudit.sources.scratch import materialize
 from stockaudit.sources.store import Store, Table
 
@@ -31,14 +32,16 @@ def update_history(store: Store, stock: DataFrame, allowed: DataFrame, postings:
 
     ``postings`` are all postings since the opening stock. Due runs are worked out together, then
     published one by one, so after a stop the history is complete up to some run and goes on from there.
-    A month that gained postings since its run is run again, as are all later ones.
+    A month that gained postings since its run is run again, as are all later ones. After an edit of the
+    allow-list all runs are, so that the history always tells of one set of rules.
     """
     month = utc_month("received_at")
     numbered = postings.withColumn("run", F.year(month) * 100 + F.month(month))
     received = materialize(each_posting_once(numbered, *ATTRIBUTES, *BUCKETS, "run").drop("posting_id"))
     # One entry per calendar month: its run and its number of postings.
     runs = [[OPENING_RUN, 0], *sorted(list(run) for run in received.groupBy("run").count().collect())]
-    done = store.progress().get("runs", [])
+    configuration, progress = fingerprint(allowed), store.progress()
+    done = progress["runs"] if progress.get("history_configuration") == configuration else []
     first_due = next((index for index, run in enumerate(runs) if run not in done), None)
     if first_due is None:
         return
@@ -52,7 +55,7 @@ def update_history(store: Store, stock: DataFrame, allowed: DataFrame, postings:
         with store.update() as update:
             update.keep_parts(HISTORY, [str(run) for run, _ in runs[:index]])
             update.add_part(HISTORY, folders.get(name), name)
-            update.progress["runs"] = runs[: index + 1]
+            update.progress.update(runs=runs[: index + 1], history_configuration=configuration)
 
 
 def _history_entries(spans: DataFrame) -> DataFrame:

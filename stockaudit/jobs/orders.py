@@ -9,8 +9,8 @@ from pyspark.sql.types import DecimalType, StructType
 
 from stockaudit.functions.widths import too_wide, width_faults
 from stockaudit.jobs.guard import Check, LoadStatus, guarded, guarded_load
+from stockaudit.jobs.journal import unseen_rows
 from stockaudit.jobs.tables import create_table, narrow_decimals, truncate_table, width_error
-from stockaudit.operators.aggregates import distinct_combinations
 from stockaudit.operators.joins import exclude_flagged
 from stockaudit.operators.shaping import take_rows
 from stockaudit.operators.skew import lookup
@@ -90,33 +90,26 @@ def catch_up(store: Store, headers: HeaderSource) -> LoadStatus:
 
 
 def load_with_quarantine(store: Store, changes: DataFrame) -> LoadStatus:
-    """Append each new order to ``NEW_ORDERS`` if it fits, else to ``QUARANTINE``, unless either has its change."""
-
-    def load(update: Update) -> int:
-        offered = distinct_combinations(changes.where(is_new_order()), ["change_id", *ORDER_COLUMNS])
-        seen = update.read(NEW_ORDERS).select("change_id").union(update.read(QUARANTINE).select("change_id"))
-        return sort_new_orders(update, offered.join(seen, "change_id", "left_anti"))
-
+    """Run :func:`sort_new_orders` under the guard."""
     for table in (NEW_ORDERS, QUARANTINE):
         create_table(store, table)
-    return guarded(store, load)
+    return guarded(store, lambda update: sort_new_orders(update, changes))
 
 
-def sort_new_orders(update: Update, offered: DataFrame) -> int:
-    """Within an update, send each offered order to the target or the quarantine; return how many fit."""
-    judged = offered.select("change_id", *ORDER_COLUMNS, width_faults(ORDER_TARGET_SCHEMA).alias("faults")).persist()
-    try:
-        update.append(QUARANTINE, judged.where("faults <> ''"))
-        return update.append(NEW_ORDERS, judged.where("faults = ''")).count()
-    finally:
-        judged.unpersist()
+def sort_new_orders(update: Update, changes: DataFrame) -> int:
+    """Append each new order once: to ``NEW_ORDERS`` if it fits, else to ``QUARANTINE``. Return how many fit."""
+    offered = changes.where(is_new_order()).select("change_id", *ORDER_COLUMNS)
+    unseen = unseen_rows(update, [NEW_ORDERS, QUARANTINE], offered, "change_id")
+    checked = unseen.withColumn("faults", width_faults(ORDER_TARGET_SCHEMA))
+    update.append(QUARANTINE, checked.where("faults <> ''"))
+    return update.append(NEW_ORDERS, checked.where("faults = ''")).count()
 
 
 def record_changes(update: Update, changes: DataFrame) -> None:
     """Within an update, note each order's latest usable change and set the unusable changes aside."""
-    judged = changes.withColumn("faults", change_faults())
-    update.append(UNUSABLE_CHANGES, judged.where("faults <> ''").distinct())
-    update.append(LATEST_CHANGES, latest_changes(judged.where("faults = ''")))
+    checked = changes.withColumn("faults", change_faults())
+    update.append(UNUSABLE_CHANGES, checked.where("faults <> ''").distinct())
+    update.append(LATEST_CHANGES, latest_changes(checked.where("faults = ''")))
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:

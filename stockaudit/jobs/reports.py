@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.jobs.stock import APPLIED_POSTINGS, take_new_postings
-from stockaudit.jobs.tables import create_table
+from stockaudit.jobs.journal import take_unseen
 from stockaudit.operators.aggregates import distinct_combinations
 from stockaudit.plans.audit import audit_report, count_findings, label_findings
 from stockaudit.plans.rules import AuditOptions
 from stockaudit.plans.timeline import finding_changes
-from stockaudit.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, BUCKETS, LONG, SCOPE, TEXT, schema_of
+from stockaudit.schemas import ATTRIBUTE_TYPES, LONG, SCOPE, STOCK_TYPES, TEXT, schema_of
+from stockaudit.sources.configuration import fingerprint
 from stockaudit.sources.store import Store, Table, Update
 
 
@@ -23,15 +23,16 @@ def _net_counts(report: DataFrame) -> DataFrame:
 
 REPORT_SCHEMA = schema_of(**ATTRIBUTE_TYPES, rule_label=TEXT, finding_count=LONG)
 SCOPE_REPORTS = Table("scope_reports", REPORT_SCHEMA)
+REPORTED_POSTINGS = Table("reported_postings", schema_of(posting_id=LONG, **STOCK_TYPES))
 CURRENT_REPORT = Table("current_report", REPORT_SCHEMA, merge=_net_counts)
 
 Scope = tuple[str, str]
 
 
 def audit_scopes(
-    store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, scopes: Sequence[Scope]
+    update: Update, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, scopes: Sequence[Scope]
 ) -> None:
-    """Audit each material type and organisation in ``scopes`` on its own, replacing only their reports.
+    """Within an update, audit each type and organisation in ``scopes`` on its own and replace only their reports.
 
     All of them share one plan, in which the scope is part of every key. The rebalance gives a small
     scope one file and splits a large one over many tasks.
@@ -41,26 +42,32 @@ def audit_scopes(
     for position, column in enumerate(SCOPE):
         stock = stock.where(F.col(column).isin(sorted({scope[position] for scope in scopes})))
     report = audit_report(stock, allowed, catalog, options=AuditOptions(per_scope=True))
-    wanted = report.withColumn("scope", _scope_name_column()).where(F.col("scope").isin(names))
-    folders = store.write_split(wanted.hint("rebalance", "scope"), "scope")
-    with store.update() as update:
-        for name in names:
-            update.add_part(SCOPE_REPORTS, folders.get(name), name)
+    wanted = report.withColumn("scope", _scope_name_column()).where(_is_among(names))
+    folders = update.store.write_split(wanted.hint("rebalance", "scope"), "scope")
+    for name in names:
+        update.add_part(SCOPE_REPORTS, folders.get(name), name)
 
 
 def audit_every_scope(
     store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, scopes_per_step: int = 256
 ) -> None:
-    """Audit every scope that has no stored report yet. Each step is published, so a stop costs at most one."""
-    create_table(store, SCOPE_REPORTS)
-    scopes = distinct_combinations(stock, SCOPE).dropna()
-    while True:
-        pending = scopes.where(~_scope_name_column().isin(store.part_names(SCOPE_REPORTS)))
-        step = [tuple(scope) for scope in pending.orderBy(*SCOPE).take(scopes_per_step)]
-        if step:
-            audit_scopes(store, stock, allowed, catalog, step)
-        if len(step) < scopes_per_step:
-            return
+    """Replace the stored reports with those of the scopes that the stock has now.
+
+    The scopes are audited in steps, each published with a note of the scopes done. After a stop, the
+    next call goes on with the others. After a complete run, it starts over.
+    """
+    scopes = distinct_combinations(stock, SCOPE).dropna().withColumn("scope", _scope_name_column())
+    is_complete = False
+    while not is_complete:
+        with store.update() as update:
+            done = update.progress.setdefault("scopes_done", [])
+            step = scopes.where(~_is_among(done)).orderBy(*SCOPE).take(scopes_per_step)
+            if step:
+                audit_scopes(update, stock, allowed, catalog, [(row.material_type, row.sales_org) for row in step])
+            done += [row.scope for row in step]
+            is_complete = len(step) < scopes_per_step
+            if is_complete:
+                update.keep_parts(SCOPE_REPORTS, update.progress.pop("scopes_done"))
 
 
 def read_scope_report(store: Store, material_type: str, sales_org: str) -> DataFrame:
@@ -78,25 +85,32 @@ def _scope_name_column() -> Column:
     return F.sha1(F.concat_ws(" ", *[F.hex(column) for column in SCOPE]))
 
 
+def _is_among(names: Sequence[str]) -> Column:
+    """Whether the column ``scope`` holds one of the names."""
+    return F.expr("scope IN ('" + "', '".join(names) + "')")
+
+
 def open_report(store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame) -> None:
-    """Store the report of the opening stock, unless there is a report already."""
-    if not store.has(CURRENT_REPORT):
+    """See to it that the store has a report made with this allow-list and catalog.
+
+    That takes a full audit the first time, and again whenever one of the two was edited.
+    """
+    configuration = fingerprint(allowed, catalog)
+    if store.progress().get("report_configuration") != configuration:
         with store.update() as update:
-            update.create(APPLIED_POSTINGS)
-            update.append(CURRENT_REPORT, audit_report(stock, allowed, catalog))
+            update.replace(CURRENT_REPORT, audit_report(_stock_so_far(update, stock), allowed, catalog))
+            update.progress["report_configuration"] = configuration
 
 
 def apply_postings(
     update: Update, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, postings: DataFrame
 ) -> None:
-    """Within an update, correct the report for the postings that it does not reflect yet.
+    """Within an update, correct the open report for the postings that it does not reflect yet.
 
-    Only the findings that open or close are written. ``stock``, ``allowed`` and ``catalog`` must be
-    those that the report was opened with.
+    Only the findings that open or close are written. ``stock`` must stay the same opening stock.
     """
-    columns = [*ATTRIBUTES, *BUCKETS]
-    known = stock.select(*columns).unionByName(update.read(APPLIED_POSTINGS).select(*columns))
-    added = take_new_postings(update, postings)
+    known = _stock_so_far(update, stock)
+    added = take_unseen(update, REPORTED_POSTINGS, postings, "posting_id")
     if not added.isEmpty():
         corrections = count_findings(label_findings(finding_changes(known, added, allowed), catalog))
         update.append(CURRENT_REPORT, corrections.where("finding_count <> 0"))
@@ -107,3 +121,10 @@ def refresh_report(store: Store, stock: DataFrame, allowed: DataFrame, catalog:
     open_report(store, stock, allowed, catalog)
     with store.update() as update:
         apply_postings(update, stock, allowed, catalog, postings)
+
+
+def _stock_so_far(update: Update, stock: DataFrame) -> DataFrame:
+    """The opening stock and the postings that the report reflects."""
+    if not update.has_files(REPORTED_POSTINGS):
+        return stock
+    return stock.select(*STOCK_TYPES).unionByName(update.read(REPORTED_POSTINGS).drop("posting_id"))

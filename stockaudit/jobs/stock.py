@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from stockaudit.functions import batches
 from stockaudit.functions.rows import is_met
 from stockaudit.jobs.guard import LoadStatus, guarded
+from stockaudit.jobs.journal import take_unseen
 from stockaudit.operators.aggregates import sum_by
-from stockaudit.operators.skew import Focus, attach
+from stockaudit.operators.skew import attach
 from stockaudit.plans.audit import checked_batch_rows
-from stockaudit.plans.postings import each_posting_once
 from stockaudit.plans.rules import malformed_open_empty, sum_stock
-from stockaudit.schemas import ATTRIBUTES, BATCH_ROW_TYPES, BUCKETS, LONG, STOCK_TYPES, TEXT, schema_of
+from stockaudit.schemas import ATTRIBUTES, BATCH_ROW_TYPES, BOOLEAN, BUCKETS, LONG, STOCK_TYPES, TEXT, schema_of
 from stockaudit.sources.exports import parse_export_lines
 from stockaudit.sources.store import Store, Table, Update
 
@@ -27,12 +26,12 @@ INGESTED = Table("ingested_stock", schema_of(line_id=LONG, file_name=TEXT, **STO
 REJECTED_LINES = Table("rejected_lines", schema_of(line_id=LONG, file_name=TEXT, reject_reason=TEXT, raw_line=TEXT))
 CLEAN = Table("clean_stock", schema_of(**BATCH_ROW_TYPES))
 QUARANTINED = Table("quarantined_stock", schema_of(**BATCH_ROW_TYPES, rule_codes=TEXT))
-APPLIED_POSTINGS = Table("applied_postings", schema_of(posting_id=LONG, **STOCK_TYPES))
+MERGED_POSTINGS = Table("merged_postings", schema_of(posting_id=LONG, **STOCK_TYPES))
 BALANCES = Table(
-    "stock_balances", schema_of(**BATCH_ROW_TYPES, postings=LONG, in_opening=BooleanType()), merge=_add_up_balances
+    "stock_balances", schema_of(**BATCH_ROW_TYPES, postings=LONG, in_opening=BOOLEAN), merge=_add_up_balances
 )
 # was_updated is null in rows that no correction has looked at yet.
-STOCK_COPY = Table("batch_stock", schema_of(**STOCK_TYPES, was_updated=BooleanType()))
+STOCK_COPY = Table("batch_stock", schema_of(**STOCK_TYPES, was_updated=BOOLEAN))
 
 
 def ingest_export(store: Store, lines: DataFrame) -> None:
@@ -54,18 +53,6 @@ def publish_audited_stock(store: Store, stock: DataFrame, allowed: DataFrame) ->
     store.replace_split(batch_rows, "destination", {"clean": CLEAN, "quarantine": QUARANTINED})
 
 
-def take_new_postings(update: Update, postings: DataFrame) -> DataFrame:
-    """Within an update, record the postings that the store has not applied yet, and return them.
-
-    The record is published together with whatever the update makes of them. That is why neither a
-    restart nor a posting that is sent again, however much later, can apply a posting twice.
-    """
-    update.create(APPLIED_POSTINGS)
-    applied = Focus(postings).narrow(update.read(APPLIED_POSTINGS).select("posting_id"), F.col("posting_id"))
-    offered = each_posting_once(postings, *ATTRIBUTES, *BUCKETS)
-    return update.append(APPLIED_POSTINGS, offered.join(applied, "posting_id", "left_anti"))
-
-
 def open_balances(store: Store, stock: DataFrame) -> None:
     """Store the batch rows of the stock as the starting balances, unless there are balances already."""
     if not store.has(BALANCES):
@@ -76,7 +63,8 @@ def open_balances(store: Store, stock: DataFrame) -> None:
 def merge_postings(store: Store, postings: DataFrame) -> None:
     """Add new postings to the stored balances. The work depends on the postings, not on the balances."""
     with store.update() as update:
-        changes = sum_by(take_new_postings(update, postings), ATTRIBUTES, BUCKETS, F.count("*").alias("postings"))
+        unseen = take_unseen(update, MERGED_POSTINGS, postings, "posting_id")
+        changes = sum_by(unseen, ATTRIBUTES, BUCKETS, F.count("*").alias("postings"))
         update.append(BALANCES, changes.withColumn("in_opening", F.lit(False)))
 
 

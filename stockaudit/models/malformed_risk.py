@@ -1,4 +1,4 @@
-"""How likely a new batch is to get a malformed id, judged from who creates it, where and when.
+"""How likely a new batch is to get a malformed id, going by who creates it, where and when.
 
 The model is additive in log-odds and fitted in two steps:
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
 from stockaudit.functions.rows import any_null, row_hash
-from stockaudit.operators.aggregates import distinct_combinations
+from stockaudit.operators.aggregates import distinct_combinations, zero_test_sums_by
 from stockaudit.operators.skew import Focus
 from stockaudit.plans import audit, rules
 from stockaudit.plans.configuration import for_every_rule
 from stockaudit.plans.summaries import nonzero_buckets
-from stockaudit.schemas import ATTRIBUTES, LISTING, SCOPE, SLOT, VARIANT
+from stockaudit.schemas import ATTRIBUTES, BUCKETS, LISTING, SCOPE, SLOT, VARIANT
 from stockaudit.sources.configuration import read_allowed_categories
 from stockaudit.sources.scratch import materialize
 
@@ -82,7 +82,7 @@ def approx_finding_counts(stock: DataFrame, allowed: DataFrame, sample_rows: int
     """Each rule's number of findings, estimated from about ``sample_rows`` batch rows.
 
     Whole batch rows and listings are drawn, each on its own by a hash, so a large material adds no
-    variance. Rules 5 and 6 judge the drawn rows against the full table, which keeps them unbiased. With
+    variance. Rules 5 and 6 test the drawn rows against the full table, which keeps them unbiased. With
     the default size, an error of both 10% of the count and 0.5% of all batch rows is over five standard
     deviations away.
     """
@@ -92,7 +92,7 @@ def approx_finding_counts(stock: DataFrame, allowed: DataFrame, sample_rows: int
     categories = read_allowed_categories(allowed).groupBy("sales_org").count().agg(F.max("count")).first()[0]
     listing_rate = min(1.0, row_rate * (categories or 1))
 
-    rows = materialize(rules.sum_stock(stock.where(_drawn(ATTRIBUTES, row_rate, seed))))
+    rows = materialize(zero_test_sums_by(stock.where(_drawn(ATTRIBUTES, row_rate, seed)), ATTRIBUTES, BUCKETS))
     same_slots = Focus(rows).narrow(stock, F.xxhash64(batches.slot_key()))
     marked = audit.complete_marks(rules.mark_slots(rows, same_slots), allowed)
     row_findings = audit.one_row_per_rule(audit.with_rule_codes(marked)).select("rule_code")

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
-from stockaudit.operators.aggregates import distinct_combinations
+from stockaudit.operators.aggregates import distinct_combinations, zero_test_sums_by
 from stockaudit.operators.graphs import connected_components
 from stockaudit.operators.near_match import nearest_within_two_edits
 from stockaudit.operators.skew import attach
-from stockaudit.plans.rules import sum_stock
-from stockaudit.schemas import ATTRIBUTES, SLOT, SLOT_AND_ID
+from stockaudit.schemas import ATTRIBUTES, BUCKETS, SLOT, SLOT_AND_ID
 from stockaudit.sources.scratch import materialize
 
 
@@ -41,7 +40,7 @@ def slot_key_collisions(stock: DataFrame) -> DataFrame:
 def slot_survivors(stock: DataFrame) -> DataFrame:
     """For each usable id of a slot that has several, the id to keep: the one with the most stocked rows."""
     usable = stock.dropna(subset=SLOT_AND_ID).where(batches.is_usable())
-    rivals = sum_stock(attach(usable, _overfull_slots(usable), SLOT, "left_semi"))
+    rivals = zero_test_sums_by(attach(usable, _overfull_slots(usable), SLOT, "left_semi"), ATTRIBUTES, BUCKETS)
     ids = materialize(rivals.groupBy(*SLOT_AND_ID).agg(F.count_if(batches.is_stocked()).alias("stocked_rows")))
     fullest = F.min_by("batch_id", F.struct(-F.col("stocked_rows"), "batch_id"))
     return attach(ids, ids.groupBy(*SLOT).agg(fullest.alias("keep_batch_id")), SLOT)

@@ -74,7 +74,7 @@ def batch_id_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undecided_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the batch rows that a rule cannot judge because of a null."""
+    """List the batch rows that a rule cannot decide because of a null."""
     return profiling.undecided_batch_rows(Inputs(spark, data_dir).stock)
 
 

@@ -184,13 +184,13 @@ FROM months m
 """
 
 MALFORMED_HOTSPOTS = f"""
-WITH judged AS (SELECT *, {IS_MALFORMED} AS is_bad FROM {BATCH_ROWS}),
+WITH tested AS (SELECT *, {IS_MALFORMED} AS is_bad FROM {BATCH_ROWS}),
 patterns AS (
     SELECT material_type, plant, stock_category, created_by, storage_location,
         count(*) AS batch_rows, count(*) FILTER (is_bad) AS malformed_rows,
         5 - bit_count(grouping(material_type, plant, stock_category, created_by, storage_location)) AS set_columns,
-        (SELECT count(*) FROM judged) AS all_rows, (SELECT count(*) FROM judged WHERE is_bad) AS all_bad
-    FROM judged GROUP BY CUBE (material_type, plant, stock_category, created_by, storage_location)
+        (SELECT count(*) FROM tested) AS all_rows, (SELECT count(*) FROM tested WHERE is_bad) AS all_bad
+    FROM tested GROUP BY CUBE (material_type, plant, stock_category, created_by, storage_location)
 )
 SELECT * EXCLUDE (set_columns, all_rows, all_bad), (malformed_rows / batch_rows) / (all_bad / all_rows) AS lift
 FROM patterns

@@ -9,16 +9,32 @@ from stockaudit.sources.inputs import Inputs
 from stockaudit.sources.store import Store
 
 
-def audit_report_every_scope(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Audit every material type and organisation on its own and store the reports, resuming after a stop."""
+def audit_report_every_scope(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    material_type: str | None = None,
+    sales_org: str | None = None,
+) -> DataFrame:
+    """Audit every material type and organisation on its own and store the reports, resuming after a stop.
+
+    Given a material type and an organisation, only that scope is audited again and replaced.
+    """
+    if (material_type is None) != (sales_org is None):
+        raise ValueError("to audit one scope again, give both its material type and its sales organisation")
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    reports.audit_every_scope(store, inputs.stock, inputs.allowed, inputs.catalog)
+    if material_type is None:
+        reports.audit_every_scope(store, inputs.stock, inputs.allowed, inputs.catalog)
+    else:
+        with store.update() as update:
+            reports.audit_scopes(update, inputs.stock, inputs.allowed, inputs.catalog, [(material_type, sales_org)])
     return store.read(reports.SCOPE_REPORTS)
 
 
 def audit_report_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bring the stored report of all stock up to date with the postings that it has not seen."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    store.pin(material_type=None, sales_org=None)
     reports.refresh_report(store, inputs.stock, inputs.allowed, inputs.catalog, inputs.postings)
     return store.read(reports.CURRENT_REPORT)
 

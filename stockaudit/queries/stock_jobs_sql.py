@@ -66,7 +66,7 @@ EXPORTED_VALUES = ", ".join(
 )
 
 STOCK_EXPORT_INGEST = rf"""
-WITH judged AS (
+WITH checked AS (
     SELECT line_id, file_name, string_split(raw_line, '|') AS fields,
         CASE WHEN coalesce(raw_line, '') = '' THEN 'empty'
             WHEN len(fields) <> 26 THEN 'field_count'
@@ -75,7 +75,7 @@ WITH judged AS (
         END AS reject_reason
     FROM stock_export_lines
 )
-SELECT line_id, file_name, reject_reason, {EXPORTED_VALUES} FROM judged
+SELECT line_id, file_name, reject_reason, {EXPORTED_VALUES} FROM checked
 """
 
 STOCK_BALANCE_MERGE = f"""

@@ -26,6 +26,7 @@ def stream_audit_report(
 ) -> DataFrame:
     """Keep one scope's report current while postings stream in, withdrawing resolved findings."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    store.pin(material_type=material_type, sales_org=sales_org)
     stream = scan_scoped(inputs.stream("stock_postings", files_per_batch), material_type, sales_org)
     stock = scan_scoped(inputs.stock, material_type, sales_org)
     postings.stream_audit_report(store, stream, stock, inputs.allowed, inputs.catalog).awaitTermination()

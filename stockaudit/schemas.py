@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -48,6 +49,7 @@ ORG_CATEGORY = ("sales_org", "stock_category")
 ORDER_COLUMNS = ("order_id", "created_on", "sales_org", "net_value")
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 LONG = LongType()
 DATE = DateType()
 TIMESTAMP = TimestampType()
@@ -110,9 +112,9 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
     require_columns(rows, schema.names, name)
     found = {field.name: field.dataType for field in rows.schema}
+    wanted = {field.name: field.dataType for field in without_widths(schema)}
+    if list(found.items()) == list(wanted.items()):
+        return rows
     return rows.select(
-        *[
-            field.name if found[field.name] == field.dataType else F.col(field.name).cast(field.dataType)
-            for field in without_widths(schema)
-        ]
+        *[column if found[column] == declared else F.col(column).cast(declared) for column, declared in wanted.items()]
     )

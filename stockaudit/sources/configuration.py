@@ -1,8 +1,11 @@
 """The audit's two hand-kept tables. Their outer spaces are removed; stock values never are."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockaudit.functions.rows import row_hash
 from stockaudit.functions.text import trim_blanks
 from stockaudit.schemas import INPUT_SCHEMAS, ORG_CATEGORY, require_columns
 
@@ -21,3 +24,9 @@ def read_rule_catalog(catalog: DataFrame, group: str = AUDIT_RULE_GROUP) -> Data
     require_columns(catalog, INPUT_SCHEMAS["rule_catalog"].names, "rule_catalog")
     in_group = catalog.where(F.col("rule_group") == group)
     return in_group.select(*[trim_blanks(name).alias(name) for name in ("rule_code", "rule_label")])
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A text that changes when any row of the tables does, but not with the order of their rows."""
+    hashes = [table.select(row_hash(table.columns, seed).alias("hash")) for seed, table in enumerate(tables)]
+    return str(reduce(DataFrame.union, hashes).agg(F.sum(F.col("hash").cast("decimal(20,0)"))).first()[0])

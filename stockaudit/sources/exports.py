@@ -34,8 +34,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) != len(STOCK_TYPES), "field_count")
         .otherwise("quantity")
     )
-    judged = lines.withColumn("reject_reason", reason)
-    split = judged.withColumn("_fields", F.when(F.col("reject_reason").isNull(), fields))
+    checked = lines.withColumn("reject_reason", reason)
+    split = checked.withColumn("_fields", F.when(F.col("reject_reason").isNull(), fields))
     values = [
         f"CAST(nullif(_fields[{index}], r'{NULL_FIELD}') AS {data_type.simpleString()}) AS {name}"
         for index, (name, data_type) in enumerate(STOCK_TYPES.items())

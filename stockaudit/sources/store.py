@@ -69,6 +69,15 @@ class Store:
         """What the job noted about how far it has come."""
         return copy.deepcopy(self._current()["progress"])
 
+    def pin(self, **parameters: str | None) -> None:
+        """Note the parameters that the tables are built for. Going on with other values is an error."""
+        pinned = self.progress().get("parameters")
+        if pinned is None:
+            with self.update() as update:
+                update.progress["parameters"] = parameters
+        elif pinned != parameters:
+            raise ValueError(f"{self.folder} holds tables for {pinned}, not for {parameters}")
+
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows as of now, or those of some named parts. Later updates do not affect them."""
         if not self.has(table):
@@ -131,6 +140,13 @@ class Store:
                 update.truncate(table)
                 update.add_part(table, folders.get(value))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table uses now. They can be deleted while no job or reader is running."""
+        listings = self._current()["tables"].values()
+        used = {folder.partition("/")[0] for listing in listings for folder in listing["parts"].values() if folder}
+        names = self.files.names_in(self.data_path("")) if self.files.exists(self.data_path("")) else []
+        return sorted(self.data_path(name) for name in names if name not in used)
+
     def new_folder(self, prefix: str) -> NewFolder:
         """A data folder that no table uses yet."""
         return NewFolder(self.spark, f"{self.folder}/data", prefix)
@@ -188,6 +204,11 @@ class Update:
         self.tables.pop(table.name, None)
         self.create(table)
 
+    def has_files(self, table: Table) -> bool:
+        """Whether anything was ever put in the table since it was created or emptied."""
+        listing = self.tables.get(table.name)
+        return bool(listing and (listing["base"] or listing["parts"]))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows with the changes of this update so far."""
         listing = self.tables[table.name]

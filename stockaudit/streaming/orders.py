@@ -15,8 +15,6 @@ from stockaudit.jobs.orders import (
     sort_new_orders,
 )
 from stockaudit.jobs.tables import create_table
-from stockaudit.plans.orders import is_new_order
-from stockaudit.schemas import ORDER_COLUMNS
 from stockaudit.sources.store import Store, Update
 from stockaudit.streaming.sink import stream_into
 
@@ -32,14 +30,13 @@ def stream_order_load(store: Store, changes: DataFrame, every: str | None = None
 
     for table in (NEW_ORDERS, QUARANTINE):
         create_table(store, table)
-    offered = changes.where(is_new_order()).select("change_id", *ORDER_COLUMNS)
-    return stream_into(store, offered.dropDuplicates(["change_id"]), load, every)
+    return stream_into(store, changes, load, every)
 
 
 def stream_order_upsert(store: Store, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each order's latest usable change in ``LATEST_CHANGES``, and the others in ``UNUSABLE_CHANGES``.
 
-    Taking the latest gives the same result in any order and with any repeats, so the stream needs no state.
+    Taking the latest gives the same result in any order and with any repeats, so it needs no journal.
     """
     for table in (LATEST_CHANGES, UNUSABLE_CHANGES):
         create_table(store, table)

@@ -11,16 +11,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockaudit.functions import batches
 from stockaudit.functions.dates import utc_day
+from stockaudit.jobs.journal import take_unseen
 from stockaudit.jobs.reports import apply_postings, open_report
 from stockaudit.jobs.tables import create_table
 from stockaudit.operators.aggregates import sum_by
 from stockaudit.plans.audit import mark_disallowed
-from stockaudit.schemas import ATTRIBUTES, BATCH_ROW_TYPES, BUCKETS, DATE, LONG, TEXT, TIMESTAMP, schema_of
+from stockaudit.schemas import (
+    ATTRIBUTES,
+    BATCH_ROW_TYPES,
+    BOOLEAN,
+    BUCKETS,
+    DATE,
+    LONG,
+    STOCK_TYPES,
+    TEXT,
+    TIMESTAMP,
+    schema_of,
+)
 from stockaudit.sources.store import Store, Table, Update
 from stockaudit.streaming.sink import stream_into
 
-CHECK_KEYS = ("posted_day", "sales_org")
-CHECK_COUNTS = ("postings", "malformed", "blocked", "mismatched", "disallowed")
+CHECK_KEYS = {"posted_day": DATE, "sales_org": TEXT}
+CHECKS = ("malformed", "blocked", "mismatched", "disallowed")
 
 
 def _add_up_postings(sums: DataFrame) -> DataFrame:
@@ -29,16 +41,16 @@ def _add_up_postings(sums: DataFrame) -> DataFrame:
 
 
 def _add_up_checks(counts: DataFrame) -> DataFrame:
-    return sum_by(counts, CHECK_KEYS, CHECK_COUNTS)
+    return sum_by(counts, list(CHECK_KEYS), ["postings", *CHECKS])
 
 
+SUMMED_POSTINGS = Table("summed_postings", schema_of(posting_id=LONG, posted_at=TIMESTAMP, **STOCK_TYPES))
 POSTING_SUMS = Table(
     "posting_sums", schema_of(**BATCH_ROW_TYPES, postings=LONG, last_posted_at=TIMESTAMP), merge=_add_up_postings
 )
+CHECKED_POSTINGS = Table("checked_postings", schema_of(posting_id=LONG, **CHECK_KEYS, **dict.fromkeys(CHECKS, BOOLEAN)))
 DAILY_CHECKS = Table(
-    "daily_posting_checks",
-    schema_of(posted_day=DATE, sales_org=TEXT, **dict.fromkeys(CHECK_COUNTS, LONG)),
-    merge=_add_up_checks,
+    "daily_posting_checks", schema_of(**CHECK_KEYS, postings=LONG, **dict.fromkeys(CHECKS, LONG)), merge=_add_up_checks
 )
 
 
@@ -61,23 +73,26 @@ def stream_stock_balances(store: Store, postings: DataFrame, every: str | None =
     """Keep in ``POSTING_SUMS`` each batch row's net change, number of postings and latest posting time."""
 
     def add(update: Update, batch: DataFrame) -> None:
-        counted = batch.withColumns({"postings": F.lit(1), "last_posted_at": F.col("posted_at")})
+        unseen = take_unseen(update, SUMMED_POSTINGS, batch, "posting_id")
+        counted = unseen.withColumns({"postings": F.lit(1), "last_posted_at": F.col("posted_at")})
         update.append(POSTING_SUMS, _add_up_postings(counted))
 
     create_table(store, POSTING_SUMS)
-    needed = postings.select("posting_id", "posted_at", *ATTRIBUTES, *BUCKETS)
-    return stream_into(store, needed.dropDuplicates(["posting_id"]), add, every)
+    return stream_into(store, postings, add, every)
 
 
 def stream_posting_checks(
     store: Store, postings: DataFrame, allowed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``DAILY_CHECKS`` how many postings fail each row check, per UTC day and organisation."""
+    """Keep in ``DAILY_CHECKS`` how many postings fail each row check, per UTC day and organisation.
+
+    ``CHECKED_POSTINGS`` tells which postings those are.
+    """
 
     def add(update: Update, batch: DataFrame) -> None:
-        marked = mark_disallowed(batch, allowed).withColumn("postings", F.lit(True))
-        counts = marked.groupBy(*CHECK_KEYS).agg(*[F.count_if(name).alias(name) for name in CHECK_COUNTS])
-        update.append(DAILY_CHECKS, counts)
+        unseen = take_unseen(update, CHECKED_POSTINGS, mark_disallowed(batch, allowed), "posting_id")
+        faults = [F.count_if(name).alias(name) for name in CHECKS]
+        update.append(DAILY_CHECKS, unseen.groupBy(*CHECK_KEYS).agg(F.count("*").alias("postings"), *faults))
 
     create_table(store, DAILY_CHECKS)
     checked = postings.select(
@@ -89,4 +104,4 @@ def stream_posting_checks(
         batches.is_blocked().alias("blocked"),
         batches.valuation_differs().alias("mismatched"),
     )
-    return stream_into(store, checked.dropDuplicates(["posting_id"]), add, every)
+    return stream_into(store, checked, add, every)

@@ -1,22 +1,12 @@
-"""Writing a stream into a store exactly once."""
+"""Writing a stream into a store."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockaudit.sources.store import Store, Update
 
-# A copy may come any time after its original, so the ids seen are kept for good. RocksDB keeps them
-# on disk instead of the heap, and with a changelog each micro-batch uploads only what it added.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_into(
     store: Store, stream: DataFrame, apply: Callable[[Update, DataFrame], None], every: str | None = None
@@ -25,32 +15,15 @@ def stream_into(
 
     The query stops when it has caught up, unless ``every`` gives an interval such as ``5 minutes``.
 
-    After a stop, Spark repeats the last micro-batch if it cannot tell that it was written. The batch
-    number is published together with the batch's changes, so a repeat is recognised and changes nothing.
+    Spark's checkpoint sees to it that no row is lost, but after a stop it may deliver rows again, as
+    may the sender. So ``apply`` must change nothing for rows that it has seen. What it needs to know
+    for that lives in the store, not in Spark's stream state: a stateful ``dropDuplicates`` would send
+    all copies of a row to one task, and would forget everything along with a lost checkpoint.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress().get("batch_id", -1):
-            # Spark rebuilds the state of a repeated batch only while its rows are being read.
-            batch.write.format("noop").mode("append").save()
-            return
+    def write(batch: DataFrame, _batch_id: int) -> None:
         with store.update() as update:
-            update.progress["batch_id"] = batch_id
             apply(update, batch)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{store.folder}/stream")
-    with _state_on_disk(store.spark):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query keeps those that it starts with."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -78,7 +78,7 @@ PLAIN_CATALOG = catalog(*[(code, f"rule {code}") for code in "12345678"])
 
 def arrow_table(name, rows):
     """Rows as an Arrow table with the declared schema of the named input."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
 
 
 def frame(spark, name, rows):

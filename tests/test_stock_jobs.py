@@ -22,24 +22,44 @@ def configured_dir(tmp_path):
     return deliver(tmp_path / "input", allowed_categories=ONE_CATEGORY, rule_catalog=PLAIN_CATALOG)
 
 
-def test_scopes_resume_after_a_stop_and_a_rerun_replaces_only_its_own(spark, configured_dir, store, stop_at_publish):
+def test_scopes_resume_after_a_stop(spark, configured_dir, store, stop_at_publish):
     rows = [stock_row(material_type=name, batch_id="1") for name in ("", "MADE", "made", None)]
     inputs = Inputs(spark, deliver(configured_dir, batch_stock=rows))
     tables = (inputs.stock, inputs.allowed, inputs.catalog)
 
-    stop_at_publish(3)
+    stop_at_publish(1, after=True)
     with pytest.raises(OSError):
         reports.audit_every_scope(store, *tables, scopes_per_step=2)
     first_files = set(store.read(reports.SCOPE_REPORTS).inputFiles())
     reports.audit_every_scope(store, *tables, scopes_per_step=2)
     assert values(store.read(reports.SCOPE_REPORTS), "material_type") == [("",), ("MADE",), ("made",)]
     assert len(first_files) == 2 and first_files < set(store.read(reports.SCOPE_REPORTS).inputFiles())
-
-    reports.audit_scopes(store, frame(spark, "batch_stock", [stock_row()]), *tables[1:], [("MADE", "1000")])
-    assert values(store.read(reports.SCOPE_REPORTS), "material_type") == [("",), ("made",)]
     assert values(reports.read_scope_report(store, "", "1000"), "material_type", "rule_label") == [("", "rule 1")]
 
 
+def test_rerun_replaces_one_scope_or_all(spark, tmp_path, store):
+    def folder_with(name, *rows):
+        return deliver(tmp_path / name, batch_stock=rows, allowed_categories=ONE_CATEGORY, rule_catalog=PLAIN_CATALOG)
+
+    def reported(data_dir, *scope):
+        report = stock_jobs.audit_report_every_scope(spark, data_dir, store.folder, *scope)
+        return sorted(row.material_type for row in report.collect())
+
+    old = folder_with("old", stock_row(batch_id="1"), stock_row(batch_id="1", material_type="TRAD"))
+    new = folder_with("new", stock_row(), stock_row(batch_id="1", material_type="SEMI"))
+    assert reported(old) == ["MADE", "TRAD"]
+    assert reported(new, "MADE", "1000") == ["TRAD"]
+    assert reported(new) == ["SEMI"]
+
+
+def test_refresh_follows_an_edited_catalog(spark, configured_dir, store):
+    deliver(configured_dir, batch_stock=[stock_row(batch_id="1")], stock_postings=[posting(1, batch_id="2")])
+    stock_jobs.audit_report_refresh(spark, configured_dir, store.folder)
+    deliver(configured_dir, rule_catalog=PLAIN_CATALOG)
+    report = stock_jobs.audit_report_refresh(spark, configured_dir, store.folder)
+    assert values(report, "batch_id", "finding_count") == [("1", 2), ("2", 2)]
+
+
 def test_refresh_in_steps_equals_one_audit_of_everything(spark, tmp_path, store, stop_at_publish):
     tables = odd_tables(seed=1)
     postings = tables.pop("stock_postings")

@@ -52,6 +52,8 @@ def test_reader_keeps_its_rows_when_the_table_is_replaced_from_itself(spark, sto
     with store.update() as update:
         update.replace(NUMBERS, earlier.selectExpr("id + 1 AS id"))
     assert (values(earlier, "id"), values(store.read(NUMBERS), "id")) == ([(0,)], [(1,)])
+    (superseded,) = store.unused_folders()
+    assert all(superseded in path for path in earlier.inputFiles())
 
 
 def test_copy_of_a_table_never_touches_the_original(spark, store, tmp_path):

@@ -11,7 +11,6 @@ from stockaudit.queries import streams
 from stockaudit.schemas import MissingColumnsError
 from stockaudit.sources.inputs import Inputs
 from stockaudit.streaming.orders import stream_order_load
-from stockaudit.streaming.sink import STATE_SETTINGS
 from tests.builders import ONE_CATEGORY, PLAIN_CATALOG, arrow_table, change, deliver, posting, stock_row, values
 from tests.comparison import QUERIES, assert_matches_statement
 from tests.odd_tables import odd_tables
@@ -54,6 +53,8 @@ def test_report_withdraws_a_finding_that_a_posting_resolves(spark, tmp_path, sto
     assert values(streams.stream_audit_report(spark, data_dir, store.folder), "rule_label") == [("rule 4",)]
     deliver(data_dir, stock_postings=[posting(3, deletion_flag="X", qty_01=-2)])
     assert streams.stream_audit_report(spark, data_dir, store.folder).isEmpty()
+    with pytest.raises(ValueError, match="TRAD"):
+        streams.stream_audit_report(spark, data_dir, store.folder, material_type="TRAD")
 
 
 def test_running_load_quarantines_misfits_and_logs_each_append(spark, tmp_path, store):
@@ -68,7 +69,6 @@ def test_running_load_quarantines_misfits_and_logs_each_append(spark, tmp_path,
     assert values(store.read(NEW_ORDERS), "change_id") == [(1,), (2,), (4,)]
     assert values(store.read(QUARANTINE), "change_id", "faults") == [(3, "order_id")]
     assert values(load_log(store), "out_message") == [("1 Rows affected",), ("2 Rows affected",)]
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_stream_without_a_required_column_is_rejected(spark, tmp_path):
