@@ -2,8 +2,8 @@
 
 Edges have the string columns ``graph``, ``source`` and ``target``. Nearly all graphs are small, so one
 shuffle deals them out to tasks that search them directly. A graph with more edges than
-``settings.GRAPH_EDGES`` never meets in one task: it is solved by repeated joins, with a checkpoint
-after each pass.
+``settings.GRAPH_EDGES`` never meets in one task: it is solved by repeated joins, each pass of which
+is written to shared storage.
 """
 
 import math
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from stockaudit import settings
 from stockaudit.operators import small_graphs
 from stockaudit.operators.aggregates import first_per_group
-from stockaudit.operators.skew import lookup
-from stockaudit.sources.scratch import materialize
+from stockaudit.operators.skew import attach, lookup
+from stockaudit.sources.scratch import materialize, scratch_tables
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_graphs)
@@ -70,28 +70,28 @@ def _components_by_joins(edges: DataFrame) -> DataFrame:
     (2014). Edges never grow in number, and a chain takes a logarithmic number of passes.
     """
     edges = edges.selectExpr("graph", "greatest(source, target) AS high", "least(source, target) AS low")
-    while not _is_stars(edges):
-        edges = _link_smaller_neighbours(_link_larger_neighbours(edges))
-    leaves = edges.selectExpr("graph", "high AS node", "low AS root")
+    with scratch_tables(edges.sparkSession) as keep:
+        while not _is_stars(edges):
+            edges = keep(_link_smaller_neighbours(keep(_link_larger_neighbours(edges))))
+        leaves = materialize(edges.selectExpr("graph", "high AS node", "low AS root"))
     roots = materialize(leaves.groupBy("graph", "root").agg((F.count("*") + 1).alias("size")))
     return lookup(leaves, roots, ["graph", "root"]).unionByName(roots.withColumn("node", F.col("root")))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("graph", "high").agg(F.min("low").alias("lowest")))
+    return edges.groupBy("graph", "high").agg(F.min("low").alias("lowest"))
 
 
 def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours over to its smallest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, lowest, ["graph", "low"]).selectExpr("graph", "high", "coalesce(lowest, low) AS low")
-    return materialize(moved.distinct())
+    joined = attach(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["graph", "low"])
+    return joined.selectExpr("graph", "high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Each node keeps its smallest neighbour and hands the other smaller ones over to it."""
-    joined = lookup(edges, _lowest_neighbours(edges), ["graph", "high"])
-    return materialize(joined.selectExpr("graph", "IF(low = lowest, high, low) AS high", "lowest AS low").distinct())
+    joined = attach(edges, _lowest_neighbours(edges), ["graph", "high"])
+    return joined.selectExpr("graph", "IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:
@@ -116,18 +116,19 @@ def _nearest_origins_by_joins(edges: DataFrame) -> DataFrame:
     best = edges.where("source IS NULL").selectExpr(
         "graph", "target AS node", "target AS origin", "0L AS hops", "true AS improved"
     )
-    while not best.where("improved").isEmpty():
-        frontier = best.where("improved").withColumnRenamed("node", "source")
-        known = best.withColumnRenamed("node", "source")
-        offers = (
-            lookup(steps, frontier, ["graph", "source"], "inner")
-            .unionByName(lookup(shortcuts, known, ["graph", "source"], "inner"))
-            .selectExpr("graph", "target AS node", "origin", "hops + length AS hops", "true AS improved")
-        )
-        choices = best.withColumn("improved", F.lit(False)).unionByName(offers)
-        best = materialize(first_per_group(choices, ["graph", "node"], ["hops", "origin", "improved"]))
-        shortcuts = materialize(_doubled(shortcuts).where(F.col("length") <= longest_path))
-    return best.drop("improved")
+    with scratch_tables(edges.sparkSession) as keep:
+        while not best.where("improved").isEmpty():
+            offers = _offers(best.where("improved"), steps).unionByName(_offers(best, shortcuts))
+            choices = best.withColumn("improved", F.lit(False)).unionByName(offers)
+            best = keep(first_per_group(choices, ["graph", "node"], ["hops", "origin", "improved"]))
+            shortcuts = keep(_doubled(shortcuts).where(F.col("length") <= longest_path))
+        return materialize(best.drop("improved"))
+
+
+def _offers(reached: DataFrame, paths: DataFrame) -> DataFrame:
+    """The distances that reached nodes can pass on along the paths that start from them."""
+    joined = lookup(paths, reached.withColumnRenamed("node", "source"), ["graph", "source"], "inner")
+    return joined.selectExpr("graph", "target AS node", "origin", "hops + length AS hops", "true AS improved")
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import itertools
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockaudit.sources.files import NewFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,3 +30,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them on shared storage, where no lost executor takes them along."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that writes rows to shared storage and reads them back, until the block ends.
+
+    A checkpoint would not do here. It inherits the size estimate of the plan behind it, each join
+    multiplies such estimates, and after a dozen passes Spark spends minutes on numbers with millions
+    of digits. A written table has its real size.
+    """
+    folder, numbers = NewFolder(spark, shared_folder(spark), "tables"), itertools.count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder.path}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        folder.discard()

@@ -20,10 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # The tables are tiny, so a quick start counts for more than fully optimised machine code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # Far from UTC, so that a day or month taken in local time shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -9,7 +9,7 @@ from stockaudit import settings
 from stockaudit.operators import graphs
 from tests.builders import values
 
-CHAIN_LENGTH = 40
+CHAIN_LENGTH = 60
 # Above the size of the "small" graph and below that of the others, so that one call takes both ways.
 SPLITTING_LIMIT = 10
 
