@@ -5,10 +5,13 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockaudit.jobs import guard
 from stockaudit.queries import analysis, audit, audit_steps, estimates, load_steps, orders, stock_jobs, streams
 from stockaudit.session import build_session
+from stockaudit.sources.store import Store
 
 QUERY_MODULES = (audit, analysis, estimates, stock_jobs, orders, streams, audit_steps, load_steps)
 
@@ -23,19 +26,25 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def load_log(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Show the status of each load into a store, the latest first."""
+    return guard.load_log(Store(spark, store_dir)).orderBy(F.desc("version"))
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all queries."""
+    """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="stockaudit", description="Audit stock data and load order tables.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
-        summary = inspect.getdoc(query).splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+    for query in [*all_queries().values(), load_log]:
+        description = inspect.getdoc(query).replace("``", "")
+        command = commands.add_parser(query.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="folder with the input tables")
+        _, folder, *options = inspect.signature(query).parameters.values()
+        command.add_argument(folder.name)
         command.add_argument("--output", help="new folder for the result as Parquet; without it, 20 rows are shown")
         command.add_argument("--master", help="Spark master; leave it out under spark-submit")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for option in options:
+            _add_option(command, option)
     return parser
 
 

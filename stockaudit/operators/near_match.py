@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from stockaudit import settings
 from stockaudit.operators.aggregates import first_per_group
-from stockaudit.operators.skew import attach, lookup
+from stockaudit.operators.skew import lookup
 from stockaudit.sources.scratch import materialize
 
 MAX_EDITS = 2
+SHORT_TEXT_LENGTH = 10
 
 
 def nearest_within_two_edits(texts: DataFrame, candidates: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -34,27 +35,29 @@ def nearest_within_two_edits(texts: DataFrame, candidates: DataFrame, group: Seq
     probes = texts.withColumn("length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
     shelved = candidates.withColumn("length", F.length("candidate"))
 
-    is_long = F.count("candidate") > settings.DIRECT_CANDIDATES.value(texts.sparkSession)
-    shelves = materialize(
-        shelved.unionByName(probes, allowMissingColumns=True)
-        .groupBy(*shelf)
-        .agg(is_long.alias("is_long"), F.least(F.count("candidate"), F.count("text")).alias("fewest"))
-        .where(F.col("fewest") > 0)
-        .drop("fewest")
-    )
+    shelves = materialize(_probed_shelves(shelved, probes, shelf))
     probes, shelved = (materialize(lookup(side, shelves, shelf, "inner")) for side in (probes, shelved))
 
-    pairs = _direct_pairs(probes.where("NOT is_long"), shelved.where("NOT is_long"), shelf).unionByName(
-        _indexed_pairs(probes.where("is_long"), shelved.where("is_long"), group), allowMissingColumns=True
-    )
+    direct = lookup(probes.where("NOT is_long"), shelved.where("NOT is_long").drop("is_long"), shelf, "inner")
+    indexed = _indexed_pairs(probes.where("is_long"), shelved.where("is_long"), group)
+    pairs = direct.unionByName(indexed, allowMissingColumns=True)
     distance = F.levenshtein("text", "candidate", MAX_EDITS).alias("distance")
     near = pairs.select(*group, "text", "candidate", distance).where(F.col("distance") >= 0)
     nearest = first_per_group(near, [*group, "text"], ["distance", "candidate"])
     return texts.join(nearest, [*group, "text"], "left")
 
 
-def _direct_pairs(probes: DataFrame, shelved: DataFrame, shelf: Sequence[str]) -> DataFrame:
-    return attach(probes.drop("is_long"), shelved.drop("is_long"), shelf, "inner")
+def _probed_shelves(shelved: DataFrame, probes: DataFrame, shelf: Sequence[str]) -> DataFrame:
+    """The shelves that some text has to look at, and whether each ``is_long``: cheaper to index than to compare."""
+    indexing_cost = F.greatest(F.lit(1), F.pow(F.col("length") / SHORT_TEXT_LENGTH, 2))
+    direct_limit = settings.DIRECT_CANDIDATES.value(shelved.sparkSession) * indexing_cost
+    return (
+        shelved.unionByName(probes, allowMissingColumns=True)
+        .groupBy(*shelf)
+        .agg(F.count("candidate").alias("candidates"), F.count("text").alias("texts"))
+        .where("candidates > 0 AND texts > 0")
+        .select(*shelf, (F.col("candidates") > direct_limit).alias("is_long"))
+    )
 
 
 def _indexed_pairs(probes: DataFrame, shelved: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -8,11 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from stockaudit import settings
-from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
+from stockaudit.functions.rows import SORT_PREFIX, quoted, sort_prefix
 from stockaudit.sources.scratch import materialize
 
+# What a row of a broadcast table takes in memory, besides the bytes of its texts.
+BYTES_PER_ROW = 32
+BYTES_PER_VALUE = 8
+FIXED_WIDTH_TYPES = (BooleanType, NumericType)
 # Hot keys are found in a sample that holds about this many rows of a key that is just hot.
 SAMPLED_ROWS_PER_SALT = 50
 # At most this many keys are salted. Any other key holds less than 1/10,000 of the rows.
@@ -21,8 +26,12 @@ MAX_SALTS_PER_KEY = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to broadcast. It is read up to that size, so it should be a stored one."""
-    return table.offset(settings.BROADCAST_ROWS.value(table.sparkSession)).isEmpty()
+    """Whether a table is small enough to broadcast. This measures it, so it should be a stored one."""
+    fixed_bytes = BYTES_PER_ROW + BYTES_PER_VALUE * len(table.columns)
+    varying = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, FIXED_WIDTH_TYPES)]
+    row_bytes = " + ".join([str(fixed_bytes), *[f"nvl(octet_length(string({name})), 0)" for name in varying]])
+    (total,) = table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
+    return total <= settings.BROADCAST_BYTES.value(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -78,7 +87,8 @@ class Focus:
     """
 
     def __init__(self, rows: DataFrame | None) -> None:
-        self._rows = rows if rows is not None and fits_broadcast(rows) else None
+        # Only one hash per row is ever broadcast, so the columns do not count towards the size.
+        self._rows = rows if rows is not None and fits_broadcast(rows.select()) else None
 
     def narrow(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         """The rows that may share a key with the focus."""

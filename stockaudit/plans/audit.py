@@ -1,9 +1,9 @@
-"""The whole audit in one plan.
+"""The whole audit with a single shuffle of whole rows.
 
-Running the eight rules one by one would read and group the stock eight times. Here every stock row
-is first marked with what the rules need to know about it. Rows that cannot break a rule are dropped,
-and one grouping by attributes then sums the others and decides all rules together. The report looks
-up the labels of a batch row's codes all at once, so its findings need not be grouped again.
+Running the rules one by one would read and group the stock once per rule. Here every stock row is
+first marked with what the rules need to know about it. Rows that cannot break a rule are dropped, and
+one grouping by attributes then sums the others and decides seven rules together. Rule 6 is about
+batches that do not exist; it reads six columns of the stock and runs alongside.
 """
 
 from itertools import combinations
@@ -18,13 +18,14 @@ from stockaudit.operators.joins import join_labels, mark_orphans
 from stockaudit.operators.shaping import pad_columns, union_distinct
 from stockaudit.operators.skew import lookup
 from stockaudit.plans import rules
-from stockaudit.plans.rules import DEFAULT_OPTIONS, AuditOptions
-from stockaudit.schemas import ATTRIBUTES, BUCKETS, ORG_CATEGORY, require_columns
+from stockaudit.plans.rules import DEFAULT_OPTIONS, MISSING_CATEGORY_CODE, RULE_CODES, AuditOptions
+from stockaudit.schemas import ATTRIBUTES, BUCKETS, ORG_CATEGORY, STOCK_TYPES, require_columns
 from stockaudit.sources.configuration import read_allowed_categories, read_rule_catalog
 from stockaudit.sources.inputs import scan_scoped
+from stockaudit.sources.scratch import materialize
 
-# Facts that all stock rows of one batch row share. "absent" is set on the stand-in for a missing batch.
-MARKS = ("malformed", "well_formed", "crowded", "absent", "mismatched", "disallowed")
+# Facts that all stock rows of one batch row share.
+MARKS = ("malformed", "well_formed", "crowded", "mismatched", "disallowed")
 
 RULE_CONDITIONS = {
     "1": "malformed AND open AND empty",
@@ -32,104 +33,55 @@ RULE_CONDITIONS = {
     "3": "malformed AND open AND stocked",
     "4": "well_formed AND blocked AND stocked",
     "5": "crowded",
-    "6": "absent",
     "7": "mismatched",
     "8": "disallowed",
 }
 
 
-def with_rule_codes(batch_rows: DataFrame) -> DataFrame:
-    """Replace the marks of summed batch rows by ``rule_codes``: the rules broken, like ``3,7``, or ``''``."""
-    states = {
-        "open": batches.is_open(),
-        "blocked": batches.is_blocked(),
-        "stocked": batches.is_stocked(),
-        "empty": batches.is_empty(),
-    }
-    codes = names_met({code: F.expr(condition) for code, condition in RULE_CONDITIONS.items()})
-    return batch_rows.withColumns(states).withColumn("rule_codes", codes).drop(*MARKS, *states)
-
-
-def code_array(codes: Column) -> Column:
-    """A list of codes like ``3,7`` as an array."""
-    return F.when(codes == "", F.array()).otherwise(F.split(codes, ","))
-
-
-def is_suspect() -> Column:
-    """Whether a marked row could break a rule. It depends on attributes only, never on quantities."""
-    return F.expr("malformed OR crowded OR mismatched OR disallowed") | batches.is_blocked()
-
-
-def mark_disallowed(rows: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Add ``disallowed``: the allow-list lacks the row's sales organisation and category."""
-    return mark_orphans(rows, read_allowed_categories(allowed), ORG_CATEGORY, "disallowed")
-
-
-def complete_marks(rows: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Add the remaining marks to rows that have ``malformed`` and ``crowded``."""
-    well_formed = batches.well_formed(F.col("malformed"))
-    mismatched = batches.valuation_differs() & well_formed if options.well_formed_only else batches.valuation_differs()
-    marks = {"well_formed": well_formed, "absent": F.lit(False), "mismatched": mismatched}
-    return mark_disallowed(rows, allowed).withColumns(marks)
-
-
-def mark_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The stock rows with all marks."""
-    require_columns(stock, [*ATTRIBUTES, *BUCKETS], "batch_stock")
-    stock = stock.select(*ATTRIBUTES, *BUCKETS)
-    return complete_marks(rules.mark_slots(stock, stock, options), allowed, options)
-
+def audit_report(
+    stock: DataFrame,
+    allowed: DataFrame,
+    catalog: DataFrame,
+    material_type: str | None = None,
+    sales_org: str | None = None,
+    options: AuditOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Audit the stock and return the attributes, ``rule_label`` and ``finding_count`` of its findings.
 
-def shared_marks() -> list[Column]:
-    """Aggregates that carry the marks from stock rows over to their batch row."""
-    return [F.expr(f"max({mark}) AS {mark}") for mark in MARKS]
+    The scope is applied first: rows outside it influence nothing. Rule 5 looks across material types
+    and organisations, so an audit without a scope can find more than all scoped audits together.
 
+    The result is that of :func:`label_findings` and :func:`count_findings`. But the labels of a row's
+    codes are looked up all at once, so the findings need not be grouped again.
+    """
+    require_columns(stock, STOCK_TYPES, "batch_stock")
+    labels = materialize(_labels_per_combination(catalog))
+    coded = _coded_rows(scan_scoped(stock, material_type, sales_org), allowed, options)
+    report = lookup(coded, labels.drop("shared_with_rule_6"), ["rule_codes"], "inner").drop("rule_codes")
+    if labels.where("shared_with_rule_6").isEmpty():
+        return report
+    # A rule 6 row with a null in its slot can have the very attributes of a real batch row.
+    return count_findings(report.withColumnRenamed("finding_count", "weight"))
 
-def apply_rules(marked: DataFrame, with_sums: bool = False) -> DataFrame:
-    """The batch rows of marked stock rows: their attributes, their sums if asked for, and ``rule_codes``."""
-    if with_sums:
-        return with_rule_codes(sum_by(marked, ATTRIBUTES, BUCKETS, *shared_marks()))
-    return with_rule_codes(zero_test_sums_by(marked, ATTRIBUTES, BUCKETS, *shared_marks())).drop(*BUCKETS)
 
+def audit_findings(stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """One row per batch row and rule that it breaks: the attributes, ``rule_code`` and a ``weight`` of 1.
 
-def one_row_per_rule(batch_rows: DataFrame) -> DataFrame:
-    """Each batch row once for every ``rule_code`` in its ``rule_codes``."""
-    return batch_rows.withColumn("rule_code", F.explode(code_array(F.col("rule_codes")))).drop("rule_codes")
+    A rule 6 finding stands for a batch that does not exist and holds ``''`` in the batch's own columns.
+    """
+    return one_row_per_rule(_coded_rows(stock, allowed, options)).withColumn("weight", F.lit(1))
 
 
 def checked_batch_rows(stock: DataFrame, allowed: DataFrame, with_sums: bool = False) -> DataFrame:
     """Every batch row with its ``rule_codes``. Rule 6 names no batch row and is left out."""
-    return apply_rules(mark_rows(stock, allowed), with_sums)
+    return _apply_rules(_mark_rows(stock, allowed, DEFAULT_OPTIONS), with_sums)
 
 
-def suspect_batch_rows(stock: DataFrame, allowed: DataFrame, with_sums: bool = False) -> DataFrame:
+def suspect_batch_rows(
+    stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS, with_sums: bool = False
+) -> DataFrame:
     """The part of :func:`checked_batch_rows` that holds all findings, at a fraction of its cost."""
-    return apply_rules(mark_rows(stock, allowed).where(is_suspect()), with_sums)
-
-
-def tag_findings(rows: DataFrame, code: str) -> DataFrame:
-    """The result of a single rule in the form of :func:`audit_findings`."""
-    return pad_columns(rows, ATTRIBUTES).withColumns({"rule_code": F.lit(code), "weight": F.lit(1)})
-
-
-def _coded_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions) -> DataFrame:
-    """The attributes and ``rule_codes`` of the suspect batch rows and of stand-ins for the missing batches.
-
-    A stand-in with a null in its slot can have the very attributes of a real batch row, so both kinds
-    are grouped together.
-    """
-    suspects = mark_rows(stock, allowed, options).where(is_suspect())
-    missing = rules.missing_categories(stock, allowed, options)
-    absent = pad_columns(missing, ATTRIBUTES).withColumn("absent", F.lit(True))
-    return apply_rules(suspects.unionByName(absent, allowMissingColumns=True))
-
-
-def audit_findings(stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One row per batch row and rule that it breaks: the attributes, ``rule_code`` and a ``weight`` of 1.
-
-    A rule 6 finding stands for a batch that does not exist and holds ``''`` in the batch's own columns.
-    """
-    return one_row_per_rule(_coded_rows(stock, allowed, options)).withColumn("weight", F.lit(1))
+    return _apply_rules(_mark_rows(stock, allowed, options).where(is_suspect()), with_sums)
 
 
 def findings_rule_by_rule(stock: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -144,7 +96,12 @@ def findings_rule_by_rule(stock: DataFrame, allowed: DataFrame) -> DataFrame:
         rules.valuation_mismatch(stock),
         rules.disallowed_category(stock, allowed),
     ]
-    return union_distinct(*map(tag_findings, results, rules.RULE_CODES))
+    return union_distinct(*map(tag_findings, results, RULE_CODES))
+
+
+def tag_findings(rows: DataFrame, code: str) -> DataFrame:
+    """The result of a single rule in the form of :func:`audit_findings`."""
+    return pad_columns(rows, ATTRIBUTES).withColumns({"rule_code": F.lit(code), "weight": F.lit(1)})
 
 
 def label_findings(findings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -157,32 +114,80 @@ def count_findings(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(*ATTRIBUTES, "rule_label").agg(F.sum("weight").alias("finding_count"))
 
 
+def mark_disallowed(rows: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Add ``disallowed``: the allow-list lacks the row's sales organisation and category."""
+    return mark_orphans(rows, read_allowed_categories(allowed), ORG_CATEGORY, "disallowed")
+
+
+def complete_marks(rows: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Add the remaining marks to rows that have ``malformed`` and ``crowded``."""
+    well_formed = batches.well_formed(F.col("malformed"))
+    mismatched = batches.valuation_differs()
+    if options.well_formed_only:
+        mismatched &= well_formed
+    return mark_disallowed(rows, allowed).withColumns({"well_formed": well_formed, "mismatched": mismatched})
+
+
+def is_suspect() -> Column:
+    """Whether a marked row could break a rule. It depends on attributes only, never on quantities."""
+    return batches.is_blocked() | F.expr("crowded OR disallowed OR mismatched OR malformed")
+
+
+def shared_marks() -> list[Column]:
+    """Aggregates that carry the marks from stock rows over to their batch row."""
+    return [F.expr(f"max({mark}) AS {mark}") for mark in MARKS]
+
+
+def with_rule_codes(batch_rows: DataFrame) -> DataFrame:
+    """Replace the marks of summed batch rows by ``rule_codes``: the rules broken, like ``3,7``, or ``''``."""
+    states = {
+        "open": batches.is_open(),
+        "blocked": batches.is_blocked(),
+        "stocked": batches.is_stocked(),
+        "empty": batches.is_empty(),
+    }
+    codes = names_met({code: F.expr(condition) for code, condition in RULE_CONDITIONS.items()})
+    return batch_rows.withColumns(states).withColumn("rule_codes", codes).drop(*MARKS, *states)
+
+
+def rule_code_array() -> Column:
+    """The column ``rule_codes`` as an array."""
+    return F.expr("IF(rule_codes = '', array(), split(rule_codes, ','))")
+
+
+def one_row_per_rule(batch_rows: DataFrame) -> DataFrame:
+    """Each batch row once for every ``rule_code`` in its ``rule_codes``."""
+    return batch_rows.withColumn("rule_code", F.explode(rule_code_array())).drop("rule_codes")
+
+
+def _mark_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions) -> DataFrame:
+    require_columns(stock, STOCK_TYPES, "batch_stock")
+    return complete_marks(rules.mark_slots(stock, stock, options), allowed, options)
+
+
+def _apply_rules(marked: DataFrame, with_sums: bool) -> DataFrame:
+    """The batch rows of marked stock rows: their attributes, their sums if asked for, and ``rule_codes``."""
+    if with_sums:
+        return with_rule_codes(sum_by(marked, ATTRIBUTES, BUCKETS, *shared_marks()))
+    return with_rule_codes(zero_test_sums_by(marked, ATTRIBUTES, BUCKETS, *shared_marks())).drop(*BUCKETS)
+
+
+def _coded_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions) -> DataFrame:
+    """The attributes and ``rule_codes`` of the suspect batch rows and of stand-ins for the missing batches."""
+    suspects = suspect_batch_rows(stock, allowed, options)
+    stand_ins = pad_columns(rules.missing_categories(stock, allowed, options), ATTRIBUTES)
+    return suspects.unionByName(stand_ins.withColumn("rule_codes", F.lit(MISSING_CATEGORY_CODE)))
+
+
 def _labels_per_combination(catalog: DataFrame) -> DataFrame:
-    """What :func:`count_findings` gives one batch row, worked out for each of the 255 possible ``rule_codes``."""
-    sizes = range(1, len(rules.RULE_CODES) + 1)
-    possible = " ".join(",".join(codes) for size in sizes for codes in combinations(rules.RULE_CODES, size))
+    """The labels and counts that one row gets in the report, for each of the 255 possible ``rule_codes``."""
+    sizes = range(1, len(RULE_CODES) + 1)
+    possible = " ".join(",".join(codes) for size in sizes for codes in combinations(RULE_CODES, size))
+    is_rule_6 = F.col("rule_code") == MISSING_CATEGORY_CODE
     return (
         read_rule_catalog(catalog)
         .withColumn("rule_codes", F.explode(F.split(F.lit(possible), " ")))
         .where(F.find_in_set("rule_code", "rule_codes") > 0)
         .groupBy("rule_codes", "rule_label")
-        .agg(F.count("*").alias("finding_count"))
+        .agg(F.count("*").alias("finding_count"), (F.some(is_rule_6) & F.some(~is_rule_6)).alias("shared_with_rule_6"))
     )
-
-
-def audit_report(
-    stock: DataFrame,
-    allowed: DataFrame,
-    catalog: DataFrame,
-    material_type: str | None = None,
-    sales_org: str | None = None,
-    options: AuditOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """Audit the stock and return the attributes, ``rule_label`` and ``finding_count`` of its findings.
-
-    The scope is applied first: rows outside it influence nothing. Rule 5 looks across material types
-    and organisations, so an audit without a scope can find more than all scoped audits together.
-    """
-    require_columns(stock, [*ATTRIBUTES, *BUCKETS], "batch_stock")
-    coded = _coded_rows(scan_scoped(stock, material_type, sales_org), allowed, options)
-    return lookup(coded, _labels_per_combination(catalog), ["rule_codes"], "inner").drop("rule_codes")

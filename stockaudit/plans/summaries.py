@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -94,6 +94,21 @@ def worst_materials(findings: DataFrame, k: int = 20) -> DataFrame:
     return worst.select("sales_org", "place_no", "material_id", "findings", "rule_codes")
 
 
+def findings_backlog(history: DataFrame) -> DataFrame:
+    """Per rule and run that changed it: the findings opened and closed, and those still open afterwards.
+
+    ``run_month`` is null for the run on the opening stock.
+    """
+    events = history.selectExpr("rule_code", "stack(2, opened_in, true, closed_in, false) AS (run_month, opens)")
+    runs = (
+        events.where("opens OR run_month IS NOT NULL")
+        .groupBy("rule_code", "run_month")
+        .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"))
+    )
+    so_far = Window.partitionBy("rule_code").orderBy("run_month")
+    return runs.withColumn("still_open", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
 def findings_review_sample(findings: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` findings per rule and organisation, with the stratum's full count.
 

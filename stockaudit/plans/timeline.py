@@ -49,7 +49,7 @@ def _batch_row_spans(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     suspects = audit.complete_marks(alone, allowed).where(audit.is_suspect())
     per_run = sum_by(suspects, [*ATTRIBUTES, "run"], BUCKETS, *audit.shared_marks())
     states = running_sums(per_run, ATTRIBUTES, "run", BUCKETS)
-    codes = audit.with_rule_codes(states).withColumn("now", audit.code_array(F.col("rule_codes")))
+    codes = audit.with_rule_codes(states).withColumn("now", audit.rule_code_array())
 
     before = F.coalesce(F.lag("now").over(by_period(ATTRIBUTES, "run")), F.array())
     changed = F.concat(F.array_except("now", "before"), F.array_except("before", "now"))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from stockaudit.jobs import history, reports, stock
 from stockaudit.jobs.tables import create_table
+from stockaudit.plans import summaries
+from stockaudit.plans.audit import audit_report
 from stockaudit.sources.inputs import Inputs
 from stockaudit.sources.store import Store
 
@@ -46,6 +48,11 @@ def findings_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.read(history.HISTORY)
 
 
+def findings_backlog(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Show per rule and month whether findings are closed faster than new ones open."""
+    return summaries.findings_backlog(findings_history(spark, data_dir, store_dir))
+
+
 def audited_stock_publish(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the batch rows that pass every rule and quarantine the others with their rule codes."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
@@ -62,6 +69,13 @@ def stock_export_ingest(spark: SparkSession, data_dir: str, store_dir: str | Non
     return rejected.unionByName(store.read(stock.INGESTED), allowMissingColumns=True)
 
 
+def stock_export_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest another site's export and audit the lines that parse with this site's configuration."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    stock.ingest_export(store, inputs.export_lines)
+    return audit_report(store.read(stock.INGESTED), inputs.allowed, inputs.catalog)
+
+
 def stock_balance_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the postings into the stored sums per batch row, each posting once."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)

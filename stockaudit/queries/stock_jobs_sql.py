@@ -50,6 +50,15 @@ SELECT {ATTRIBUTE_LIST}, rule_code, opened.run_month AS opened_in, closed.run_mo
 FROM spans JOIN runs opened ON opened.run_no = first_run LEFT JOIN runs closed ON closed.run_no = last_run + 1
 """
 
+FINDINGS_BACKLOG = f"""
+WITH history AS (SELECT rule_code, coalesce(opened_in, '-infinity') AS opened_in, closed_in FROM ({FINDINGS_HISTORY})),
+changes AS (SELECT DISTINCT rule_code, unnest([opened_in, closed_in]) AS run FROM history)
+SELECT rule_code, nullif(run, '-infinity') AS run_month,
+    count(*) FILTER (opened_in = run) AS opened, count(*) FILTER (closed_in = run) AS closed,
+    count(*) FILTER (opened_in <= run AND run < coalesce(closed_in, 'infinity')) AS still_open
+FROM changes JOIN history USING (rule_code) WHERE run IS NOT NULL GROUP BY rule_code, run
+"""
+
 AUDITED_STOCK_PUBLISH = f"""
 WITH broken AS (
     SELECT {ATTRIBUTE_LIST}, string_agg(rule_code, ',' ORDER BY rule_code) AS codes
@@ -78,6 +87,8 @@ WITH checked AS (
 SELECT line_id, file_name, reject_reason, {EXPORTED_VALUES} FROM checked
 """
 
+STOCK_EXPORT_AUDIT = report_of(findings_of(f"(FROM ({STOCK_EXPORT_INGEST}) WHERE reject_reason IS NULL)"))
+
 STOCK_BALANCE_MERGE = f"""
 SELECT {ATTRIBUTE_LIST}, {BUCKET_SUMS}, count(posting_id) AS postings,
     CASE count(posting_id) WHEN count(*) THEN 'inserted' WHEN 0 THEN 'untouched' ELSE 'updated' END AS merge_action

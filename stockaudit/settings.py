@@ -17,11 +17,12 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows that a table may have and still be broadcast.
-BROADCAST_ROWS = Limit("spark.stockaudit.broadcastRows", 500_000)
+# The most bytes that the rows of a table may take in memory and still be broadcast.
+BROADCAST_BYTES = Limit("spark.stockaudit.broadcastBytes", 32 * 1024**2)
 # In a shuffle join, a key with more rows than this is salted into pieces of about this size.
 HOT_KEY_ROWS = Limit("spark.stockaudit.hotKeyRows", 100_000)
 # The most links that one material's graph may have and still be searched inside a single task.
 GRAPH_EDGES = Limit("spark.stockaudit.graphEdges", 200_000)
-# The most ids of one slot and length that a malformed id is compared with one by one.
+# The most ids of one slot and length that a malformed id is compared with one by one, for ids of up
+# to ten characters. For longer ones it grows with the square of the length, as the cost of indexing does.
 DIRECT_CANDIDATES = Limit("spark.stockaudit.directCandidates", 64)

@@ -102,7 +102,7 @@ def test_findings_are_the_known_ones(stock, allowed, run_audit):
 
 
 def test_findings_are_the_same_when_nothing_is_broadcast(stock, allowed, configure):
-    configure(settings.BROADCAST_ROWS.key, 0)
+    configure(settings.BROADCAST_BYTES.key, 0)
     configure(settings.HOT_KEY_ROWS.key, 2)
     assert found(audit_findings(stock, allowed)) == EXPECTED
 

@@ -26,3 +26,5 @@ def test_result_is_written_or_shown(spark, sample_dir, tmp_path, monkeypatch, ca
     assert pq.read_table(tmp_path / "result")["out_message"].to_pylist() == ["3 Rows affected"] * 3
     cli.main(load)
     assert capsys.readouterr().out.count("3 Rows affected") == 3
+    cli.main(["load_log", str(tmp_path / "store")])
+    assert capsys.readouterr().out.count("3 Rows affected") == 2

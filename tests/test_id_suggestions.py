@@ -51,15 +51,19 @@ def data_dir(tmp_path_factory):
 
     crowd = [jumble(6).replace(" ", "C") + "A1" for _ in range(250)]
     crowd += [jumble(6) + dice.choice(["A1", "A", "1", "1A", ""]) for _ in range(250)]
-    long_ids = ["Q" * 150 + ending for ending in ("A1", "BA1", " A1", "1A", "xyzA")]
+    long_ids = ["Q" * 60 + ending for ending in ("A1", "BA1", " A1", "1A", "xyzA")]
     rows = [stock_row(material_id="crowd", batch_id=batch_id) for batch_id in crowd]
     rows += [stock_row(material_id="long", batch_id=batch_id) for batch_id in long_ids]
     return deliver(tmp_path_factory.mktemp("ids"), batch_stock=odd_tables()["batch_stock"] + rows)
 
 
+@pytest.fixture(scope="module")
+def expected(data_dir):
+    return all_pairs_suggestions(data_dir)
+
+
 @pytest.mark.parametrize("direct_limit", [0, 20, 1_000], ids=["indexed", "mixed", "direct"])
-def test_suggestions_match_a_comparison_of_all_pairs(spark, data_dir, configure, direct_limit):
+def test_suggestions_match_a_comparison_of_all_pairs(spark, data_dir, expected, configure, direct_limit):
     configure(settings.DIRECT_CANDIDATES.key, direct_limit)
-    expected = all_pairs_suggestions(data_dir)
     assert {row[-1] for row in expected} == {1, 2, None}
     assert values(batch_id_suggestions(spark, data_dir), "*") == expected

@@ -17,7 +17,7 @@ LARGEST_QUANTITY = Decimal("9999999999.999")
 @pytest.fixture
 def shuffle_only(configure):
     """Settings under which no table counts as small and shuffle partitions stay as they are."""
-    configure(settings.BROADCAST_ROWS.key, 0)
+    configure(settings.BROADCAST_BYTES.key, 0)
     configure(settings.HOT_KEY_ROWS.key, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
@@ -45,18 +45,18 @@ def test_lookup_spreads_a_hot_key_over_the_partitions(spark, shuffle_only, hot_k
     assert max(sizes) < 30_000 / 5
 
 
-def test_lookup_broadcasts_only_up_to_the_limit(spark, shuffle_only, configure, capsys):
-    configure(settings.BROADCAST_ROWS.key, 10)
-    for table_rows, is_shuffled in ((10, False), (11, True)):
-        lookup(spark.range(50), spark.range(table_rows), ["id"], "inner").explain()
-        assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
+@pytest.mark.parametrize("rows, width, is_shuffled", [(10, 10, False), (100, 10, True), (10, 100, True)])
+def test_lookup_broadcasts_only_up_to_the_limit(spark, shuffle_only, configure, capsys, rows, width, is_shuffled):
+    configure(settings.BROADCAST_BYTES.key, 1_000)
+    lookup(spark.range(50), spark.range(rows).withColumn("text", F.lit("x" * width)), ["id"]).explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
 
 
 def test_focus_keeps_related_rows_and_gives_up_when_it_is_large(spark, configure):
     rows, few, key = spark.range(10), spark.range(2, 4), F.xxhash64("id")
     assert values(Focus(few).narrow(rows, key), "id") == [(2,), (3,)]
     assert values(Focus(few.union(few)).mark(rows, key, "near").where("near"), "id") == [(2,), (3,)]
-    configure(settings.BROADCAST_ROWS.key, 1)
+    configure(settings.BROADCAST_BYTES.key, 1)
     assert Focus(few).narrow(rows, key).count() == Focus(few).mark(rows, key, "near").where("near").count() == 10
 
 

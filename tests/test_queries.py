@@ -8,3 +8,8 @@ from tests.comparison import STATED_QUERIES, assert_matches_statement
 @pytest.mark.parametrize("name", STATED_QUERIES)
 def test_query_matches_its_statement(spark, mixed_dir, name):
     assert_matches_statement(spark, mixed_dir, name)
+
+
+@pytest.mark.parametrize("name", ["audit_report", "audit_report_unscoped"])
+def test_report_matches_its_statement_when_rule_6_has_a_label_of_its_own(spark, larger_sample_dir, name):
+    assert_matches_statement(spark, larger_sample_dir, name)

@@ -74,7 +74,7 @@ def test_refresh_in_steps_equals_one_audit_of_everything(spark, tmp_path, store,
 
 
 def test_delta_is_the_same_when_the_postings_are_too_many_to_broadcast(spark, mixed_dir, configure):
-    configure(settings.BROADCAST_ROWS.key, 100)
+    configure(settings.BROADCAST_BYTES.key, 5_000)
     assert_matches_statement(spark, mixed_dir, "findings_delta")
 
 
