@@ -23,6 +23,7 @@ def _apply_closings(history: DataFrame) -> DataFrame:
 HISTORY = Table(
     "findings_history",
     schema_of(**ATTRIBUTE_TYPES, rule_code=TEXT, opened_in=DATE, closed_in=DATE),
+    key=FINDING,
     merge=_apply_closings,
 )
 

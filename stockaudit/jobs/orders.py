@@ -33,9 +33,12 @@ EXTRACT = Table("order_extract", ORDER_TARGET_SCHEMA)
 NEW_ORDERS = Table("new_orders", StructType([*schema_of(change_id=LONG), *ORDER_TARGET_SCHEMA]))
 QUARANTINE = Table("order_quarantine", schema_of(change_id=LONG, **ORDER_TYPES, faults=TEXT))
 # Deletes stay in this table, so that a late older change cannot bring their order back.
-LATEST_CHANGES = Table("latest_order_changes", schema_of(**CHANGE_TYPES), merge=latest_changes)
+LATEST_CHANGES = Table("latest_order_changes", schema_of(**CHANGE_TYPES), key=["order_id"], merge=latest_changes)
 UNUSABLE_CHANGES = Table(
-    "unusable_order_changes", schema_of(**CHANGE_TYPES, faults=TEXT), merge=lambda changes: changes.distinct()
+    "unusable_order_changes",
+    schema_of(**CHANGE_TYPES, faults=TEXT),
+    key=["change_id"],
+    merge=lambda changes: changes.distinct(),
 )
 
 DELIVERY_LOG_SCHEMA = schema_of(

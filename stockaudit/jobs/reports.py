@@ -11,7 +11,7 @@ from stockaudit.operators.aggregates import distinct_combinations
 from stockaudit.plans.audit import audit_report, count_findings, label_findings
 from stockaudit.plans.rules import AuditOptions
 from stockaudit.plans.timeline import finding_changes
-from stockaudit.schemas import ATTRIBUTE_TYPES, LONG, SCOPE, STOCK_TYPES, TEXT, schema_of
+from stockaudit.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, LONG, SCOPE, STOCK_TYPES, TEXT, schema_of
 from stockaudit.sources.configuration import fingerprint
 from stockaudit.sources.store import Store, Table, Update
 
@@ -24,7 +24,7 @@ def _net_counts(report: DataFrame) -> DataFrame:
 REPORT_SCHEMA = schema_of(**ATTRIBUTE_TYPES, rule_label=TEXT, finding_count=LONG)
 SCOPE_REPORTS = Table("scope_reports", REPORT_SCHEMA)
 REPORTED_POSTINGS = Table("reported_postings", schema_of(posting_id=LONG, **STOCK_TYPES))
-CURRENT_REPORT = Table("current_report", REPORT_SCHEMA, merge=_net_counts)
+CURRENT_REPORT = Table("current_report", REPORT_SCHEMA, key=ATTRIBUTES, merge=_net_counts)
 
 Scope = tuple[str, str]
 

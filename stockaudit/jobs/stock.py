@@ -28,7 +28,10 @@ CLEAN = Table("clean_stock", schema_of(**BATCH_ROW_TYPES))
 QUARANTINED = Table("quarantined_stock", schema_of(**BATCH_ROW_TYPES, rule_codes=TEXT))
 MERGED_POSTINGS = Table("merged_postings", schema_of(posting_id=LONG, **STOCK_TYPES))
 BALANCES = Table(
-    "stock_balances", schema_of(**BATCH_ROW_TYPES, postings=LONG, in_opening=BOOLEAN), merge=_add_up_balances
+    "stock_balances",
+    schema_of(**BATCH_ROW_TYPES, postings=LONG, in_opening=BOOLEAN),
+    key=ATTRIBUTES,
+    merge=_add_up_balances,
 )
 # was_updated is null in rows that no correction has looked at yet.
 STOCK_COPY = Table("batch_stock", schema_of(**STOCK_TYPES, was_updated=BOOLEAN))

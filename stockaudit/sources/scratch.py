@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockaudit.sources.files import NewFolder
+from stockaudit.sources.files import Files, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,11 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named:
+        if not current or not current.startswith(Files(spark, named).absolute(named)):
+            context.setCheckpointDir(named)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stockaudit-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockaudit-"))
     return context.getCheckpointDir()
 
 

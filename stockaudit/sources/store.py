@@ -14,14 +14,15 @@ writer at a time. Folders that an update supersedes stay, since a reader may sti
 
 import copy
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockaudit.operators.skew import Focus
 from stockaudit.schemas import LONG, conform, schema_of, without_widths
 from stockaudit.sources.files import Files, NewFolder
 from stockaudit.sources.scratch import shared_folder
@@ -35,18 +36,25 @@ class Table:
     """The declaration of a stored table.
 
     A table with ``merge`` is kept as a first part plus appended corrections, so that a small change
-    does not rewrite it. ``merge`` reduces the rows of any neighbouring parts to one row per key, and
-    each appended part must have one row per key already.
+    does not rewrite it. ``merge`` combines the rows that neighbouring parts have for one ``key``; each
+    appended part must be combined in itself already.
     """
 
     name: str
     schema: StructType
+    key: Sequence[str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
     def unmerged(self) -> "Table":
         """The same table, read as the rows of all its parts, for a reader that filters before it merges."""
         return Table(self.name, self.schema)
 
+    def corrected(self, rows: DataFrame, corrections: DataFrame) -> DataFrame:
+        """Merge corrections into rows. If they are few, the rows that they do not concern are not shuffled."""
+        marked = Focus(corrections).mark(rows, F.xxhash64(*self.key), "_concerned")
+        concerned, others = (marked.where(test).drop("_concerned") for test in ("_concerned", "NOT _concerned"))
+        return others.unionByName(conform(self.merge(concerned.unionByName(corrections)), self.schema, self.name))
+
 
 class Store:
     """The tables of one job in ``folder``; by default a fresh folder under ``spark.checkpoint.dir``."""
@@ -55,19 +63,14 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else NewFolder(spark, shared_folder(spark), "store").path
         self.files = Files(spark, self.folder)
-        self._latest = {"version": 0, "tables": {}, "progress": {}}
 
     def has(self, table: Table) -> bool:
         """Whether the table was created."""
         return table.name in self._current()["tables"]
 
-    def part_names(self, table: Table) -> list[str]:
-        """The names of the table's parts, oldest first."""
-        return list(self._current()["tables"][table.name]["parts"]) if self.has(table) else []
-
     def progress(self) -> dict:
         """What the job noted about how far it has come."""
-        return copy.deepcopy(self._current()["progress"])
+        return self._current()["progress"]
 
     def pin(self, **parameters: str | None) -> None:
         """Note the parameters that the tables are built for. Going on with other values is an error."""
@@ -80,24 +83,27 @@ class Store:
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows as of now, or those of some named parts. Later updates do not affect them."""
-        if not self.has(table):
+        listing = self._current()["tables"].get(table.name)
+        if listing is None:
             raise LookupError(f"{self.folder} has no table {table.name}")
-        listing = self._current()["tables"][table.name]
         if parts is None:
             return self.read_folders(table, listing["parts"].values(), listing["base"])
         return self.read_folders(table, [listing["parts"].get(name) for name in parts])
 
-    def read_folders(self, table: Table, folders: Iterable[str | None], base: str | None = None) -> DataFrame:
+    def read_folders(self, table: Table, folders: Iterable[str | None], base: dict | None = None) -> DataFrame:
         """The rows that some of the store's data folders hold, published or not."""
-        reader = self.spark.read.schema(without_widths(table.schema))
         paths = [self.data_path(folder) for folder in folders if folder]
-        pieces = [reader.parquet(*group) for group in ([base] if base else [], paths) if group]
-        if not pieces:
+        if base:
+            if base != _describe_base(self.spark, base["path"]):
+                raise ValueError(f"{table.name} started as a copy of {base['path']}, which has changed since")
+            paths.insert(0, base["path"])
+        if not paths:
             return self.spark.createDataFrame([], without_widths(table.schema)).limit(0)
-        rows = reduce(DataFrame.unionByName, pieces)
-        if table.merge and len(paths) + bool(base) > 1:
-            return conform(table.merge(rows), table.schema, table.name)
-        return rows
+        reader = self.spark.read.schema(without_widths(table.schema))
+        if len(paths) == 1:
+            return reader.parquet(*paths)
+        first, later = reader.parquet(paths[0]), reader.parquet(*paths[1:])
+        return table.corrected(first, later) if table.merge else first.unionByName(later)
 
     def log(self, entry_schema: StructType) -> DataFrame:
         """The log entries of all updates, each with the ``version`` that it belongs to."""
@@ -116,7 +122,7 @@ class Store:
             raise
         number = current["version"] + 1
         version = {"version": number, "tables": update.tables, "progress": update.progress, "log": update.log}
-        self.files.create_text(self._version_path(number), json.dumps(version, default=str))
+        self.files.create_text(f"{self.folder}/versions/{number:012d}.json", json.dumps(version, default=str))
 
     def write_split(self, rows: DataFrame, by: str) -> dict[str, str]:
         """Write ``rows`` in one pass to a folder per value of ``by``, for :meth:`Update.add_part` to publish.
@@ -155,20 +161,9 @@ class Store:
         """The full path of a data folder."""
         return f"{self.folder}/data/{folder}"
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.folder}/versions/{number:012d}.json"
-
     def _current(self) -> dict:
-        """The highest version, found in doubling steps so that a long history need not be listed."""
-        number, step = self._latest["version"], 1
-        while step:
-            if self.files.exists(self._version_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self._latest["version"]:
-            self._latest = json.loads(self.files.read_text(self._version_path(number)))
-        return self._latest
+        path = self.files.last_match(f"{self.folder}/versions/*.json")
+        return json.loads(self.files.read_text(path)) if path else {"version": 0, "tables": {}, "progress": {}}
 
 
 class Update:
@@ -196,8 +191,9 @@ class Update:
 
         The copy shares the files of ``base``. They are only ever read, and must stay as they are.
         """
-        shared = Files(self.store.spark, base).absolute(base) if base else None
-        self.tables.setdefault(table.name, {"schema": table.schema.simpleString(), "base": shared, "parts": {}})
+        if table.name not in self.tables:
+            shared = _describe_base(self.store.spark, base) if base else None
+            self.tables[table.name] = {"schema": table.schema.simpleString(), "base": shared, "parts": {}}
 
     def truncate(self, table: Table) -> None:
         """Leave the table with its schema and no rows."""
@@ -256,3 +252,9 @@ class Update:
         if start is not None:
             folders = [parts.pop(name) for name in list(parts)[start:]]
             self._write_part(table, self.store.read_folders(table, folders))
+
+
+def _describe_base(spark: SparkSession, path: str) -> dict:
+    """Where the files that a copy shares are, and their size, by which a change to them is noticed."""
+    files = Files(spark, path)
+    return {"path": files.absolute(path), "bytes": files.size_of(path)}

@@ -26,8 +26,12 @@ def _first_two_ids(sightings: DataFrame) -> DataFrame:
     return top_per_group(first_sightings, ["slot_key"], [*RANK, "batch_id"], 2)
 
 
-FIRST_IDS = Table("first_usable_ids", SIGHTING_SCHEMA, merge=_first_two_ids)
-ALERTS = Table("multiple_batch_alerts", SIGHTING_SCHEMA, merge=lambda rows: first_per_group(rows, ["slot_key"], RANK))
+def _earliest_alerts(alerts: DataFrame) -> DataFrame:
+    return first_per_group(alerts, ["slot_key"], RANK)
+
+
+FIRST_IDS = Table("first_usable_ids", SIGHTING_SCHEMA, key=["slot_key"], merge=_first_two_ids)
+ALERTS = Table("multiple_batch_alerts", SIGHTING_SCHEMA, key=["slot_key"], merge=_earliest_alerts)
 
 
 def stream_multiple_batch_alerts(
@@ -51,4 +55,4 @@ def _raise_alerts(update: Update, sightings: DataFrame) -> None:
     arrived = update.append(FIRST_IDS, _first_two_ids(sightings))
     same_slots = Focus(arrived).narrow(update.read(FIRST_IDS.unmerged()), F.xxhash64("slot_key"))
     second_ids = _first_two_ids(same_slots).where("place_no = 2 AND posting_id IS NOT NULL")
-    update.append(ALERTS, second_ids.join(arrived, "posting_id", "left_semi"))
+    update.append(ALERTS, second_ids.join(arrived, "slot_key", "left_semi"))

@@ -46,11 +46,17 @@ def _add_up_checks(counts: DataFrame) -> DataFrame:
 
 SUMMED_POSTINGS = Table("summed_postings", schema_of(posting_id=LONG, posted_at=TIMESTAMP, **STOCK_TYPES))
 POSTING_SUMS = Table(
-    "posting_sums", schema_of(**BATCH_ROW_TYPES, postings=LONG, last_posted_at=TIMESTAMP), merge=_add_up_postings
+    "posting_sums",
+    schema_of(**BATCH_ROW_TYPES, postings=LONG, last_posted_at=TIMESTAMP),
+    key=ATTRIBUTES,
+    merge=_add_up_postings,
 )
 CHECKED_POSTINGS = Table("checked_postings", schema_of(posting_id=LONG, **CHECK_KEYS, **dict.fromkeys(CHECKS, BOOLEAN)))
 DAILY_CHECKS = Table(
-    "daily_posting_checks", schema_of(**CHECK_KEYS, postings=LONG, **dict.fromkeys(CHECKS, LONG)), merge=_add_up_checks
+    "daily_posting_checks",
+    schema_of(**CHECK_KEYS, postings=LONG, **dict.fromkeys(CHECKS, LONG)),
+    key=list(CHECK_KEYS),
+    merge=_add_up_checks,
 )
 
 

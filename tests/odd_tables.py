@@ -26,6 +26,15 @@ ATTRIBUTE_POOLS = {
     "storage_location": ["W1", "W2", " W1", None],
     "valuation_type": ["032", "032", "034", "_32", "XRED032", "", None],
 }
+# Many thinly filled slots, so that single postings crowd a slot or fill a missing category.
+SPARSE_POOLS = {
+    "material_id": [f"S{number}" for number in range(70)],
+    "sales_org": ["1000", "1000", "O2"],
+    "plant": ["P1", "P1", "P2"],
+    "batch_id": ["L1A1", "L1A1", "L2A1", "L3A1", "12345", None],
+    "deletion_flag": ["", "", "", "X"],
+    "stock_category": ["A01", "A01", "N02"],
+}
 QUANTITIES = [0, 0, 0, 5, -5, 5, -5, "0.001", "-0.001", "9999999999.999", None]
 ORDER_POOLS = {
     "order_id": ["A", "B", "C", "D", "E", "F", "A ", "", "😀" * 10, None],
@@ -57,8 +66,9 @@ def odd_tables(seed=0):
 
     # A batch row that looks just like the stand-in for a missing batch.
     blank = dict.fromkeys(ATTRIBUTE_POOLS, "") | {"sales_org": "O3", "stock_category": None}
-    batch_rows = [draw(ATTRIBUTE_POOLS) for _ in range(900)]
-    stock = [stock_row(**dice.choice(batch_rows[:600]), **quantities()) for _ in range(1000)] + [stock_row(**blank)]
+    batch_rows = [draw(pools) for _ in range(700) for pools in (ATTRIBUTE_POOLS, SPARSE_POOLS)]
+    opening_rows = batch_rows[:1100:2] + batch_rows[1:300:2]
+    stock = [stock_row(**dice.choice(opening_rows), **quantities()) for _ in range(1200)] + [stock_row(**blank)]
 
     postings = [
         posting(-number, dice.choice([0, 30.99, 31, 95, 400]), **dice.choice(batch_rows), **quantities())
@@ -66,7 +76,7 @@ def odd_tables(seed=0):
             "posted_at": dice.choice([None, *(NEW_YEAR + timedelta(hours=hours) for hours in (-1, 0, 23, 24, 100))]),
             "source_batch_id": dice.choice([*ATTRIBUTE_POOLS["batch_id"], *[None] * 40]),
         }
-        for number in range(1, 900)
+        for number in range(1, 1200)
     ]
     changes = [
         change(

@@ -15,7 +15,7 @@ from tests.builders import values
 
 NUMBERS = Table("numbers", schema_of(id=LONG))
 OTHERS = Table("others", schema_of(id=LONG))
-TOTALS = Table("totals", schema_of(id=LONG, total=LONG), merge=lambda rows: sum_by(rows, ["id"], ["total"]))
+TOTALS = Table("totals", schema_of(id=LONG, total=LONG), ["id"], lambda rows: sum_by(rows, ["id"], ["total"]))
 
 
 def data_folders(store):
@@ -70,6 +70,16 @@ def test_copy_of_a_table_never_touches_the_original(spark, store, tmp_path):
     assert {path: path.read_bytes() for path in original.iterdir()} == files
 
 
+def test_copy_notices_when_the_original_changes(spark, store, tmp_path):
+    original = str(tmp_path / "original")
+    spark.range(3).write.parquet(original)
+    with store.update() as update:
+        update.create(NUMBERS, original)
+    spark.range(3).write.mode("append").parquet(original)
+    with pytest.raises(ValueError, match="changed"):
+        store.read(NUMBERS)
+
+
 def test_second_writer_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.update() as slow:
         slow.create(NUMBERS)
@@ -91,8 +101,9 @@ def test_small_parts_are_joined_without_rewriting_a_large_one(spark, store, monk
         with store.update() as update:
             update.append(TOTALS, spark.range(0, rows, numPartitions=1).withColumn("total", F.lit(1)))
         if rows > 2:
-            (large_part,) = store.part_names(TOTALS)
-    assert store.part_names(TOTALS)[0] == large_part and len(store.part_names(TOTALS)) <= 3
+            (large_file,) = store.read(TOTALS).inputFiles()
+    files = store.read(TOTALS).inputFiles()
+    assert large_file in files and len(files) <= 3
     assert values(store.read(TOTALS).where("id < 3"), "id", "total") == [(0, 6), (1, 6), (2, 1)]
 
 

@@ -57,6 +57,14 @@ def test_report_withdraws_a_finding_that_a_posting_resolves(spark, tmp_path, sto
         streams.stream_audit_report(spark, data_dir, store.folder, material_type="TRAD")
 
 
+def test_alert_follows_the_rank_of_the_postings_not_their_batches(spark, tmp_path, store):
+    deliver(tmp_path, batch_stock=[stock_row(deletion_flag="X")])
+    for day, alerts in ((9, []), (5, [(9, "L9A1")]), (1, [(5, "L5A1")]), (7, [(5, "L5A1")])):
+        data_dir = deliver(tmp_path, stock_postings=[posting(day, day, batch_id=f"L{day}A1")])
+        raised = streams.stream_multiple_batch_alerts(spark, data_dir, store.folder)
+        assert values(raised, "posting_id", "batch_id") == alerts
+
+
 def test_running_load_quarantines_misfits_and_logs_each_append(spark, tmp_path, store):
     data_dir = deliver(tmp_path, order_changes=[change(1), change(2), change(3, order_id="01234567890")])
     deliver(data_dir, order_changes=[change(1), change(3, order_id="01234567890"), change(4), change(5, "U")])
