@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_FETCHED_ROWS = 1_000
+
 
 def pad_columns(rows: DataFrame, columns: Sequence[str], fill: str = "") -> DataFrame:
     """Exactly ``columns``; those that ``rows`` lacks hold ``fill``, not null."""
@@ -19,5 +21,13 @@ def union_distinct(*tables: DataFrame) -> DataFrame:
 
 
 def take_rows(rows: DataFrame, limit: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Any ``limit`` rows, or the first ones by ``order_by``."""
-    return (rows.orderBy(*order_by) if order_by else rows).limit(limit)
+    """Any ``limit`` rows, or the first ones by ``order_by``.
+
+    A limit inside a larger plan starts a task for every file of the table. So a few arbitrary rows
+    are fetched right away instead, which stops at the first files that have enough.
+    """
+    if order_by:
+        return rows.orderBy(*order_by).limit(limit)
+    if limit <= MAX_FETCHED_ROWS:
+        return rows.sparkSession.createDataFrame(rows.take(limit), rows.schema)
+    return rows.limit(limit)

@@ -1,9 +1,10 @@
-"""The whole audit with a single shuffle of whole rows.
+"""The whole audit, with seven of its rules decided in one grouping.
 
 Running the rules one by one would read and group the stock once per rule. Here every stock row is
-first marked with what the rules need to know about it. Rows that cannot break a rule are dropped, and
-one grouping by attributes then sums the others and decides seven rules together. Rule 6 is about
-batches that do not exist; it reads six columns of the stock and runs alongside.
+first marked with what the rules need to know about it. That takes no shuffle of the rows while the
+crowded slots are few enough to broadcast, and one salted shuffle beyond that. Rows that cannot break a
+rule are then dropped, and a single grouping by attributes sums the others. Rule 6 is about batches
+that do not exist; it reads six columns of the stock and runs alongside.
 """
 
 from itertools import combinations

@@ -8,11 +8,9 @@ from pyspark.sql.types import DecimalType
 
 from stockaudit.functions.rows import row_hash
 from stockaudit.operators.aggregates import top_per_group
-from stockaudit.operators.skew import attach
 from stockaudit.plans.audit import checked_batch_rows, one_row_per_rule, suspect_batch_rows
 from stockaudit.plans.rules import BATCH_ROW_CODES, missing_categories
 from stockaudit.schemas import ATTRIBUTES, BUCKETS, SCOPE
-from stockaudit.sources.scratch import materialize
 
 QUANTITY_TOTAL = DecimalType(33, 3)
 
@@ -115,8 +113,9 @@ def findings_review_sample(findings: DataFrame, size: int = 25, seed: int = 0) -
     The findings with the smallest seeded hash are drawn, so the sample depends on the seed and the
     findings only, not on how they are ordered or partitioned.
     """
-    stratum, identity = ["rule_code", "sales_org"], [*ATTRIBUTES, "rule_code"]
-    findings = materialize(findings.select(*identity))
-    drawn = top_per_group(findings, stratum, [row_hash(identity, seed), *ATTRIBUTES], size)
-    sizes = findings.groupBy(*stratum).agg(F.count("*").alias("stratum_findings"))
-    return attach(drawn, sizes, stratum).drop("place_no")
+    identity = [*ATTRIBUTES, "rule_code"]
+    # As a struct, a stratum with a null organisation equals itself in the join.
+    findings = findings.select(*identity, F.struct("rule_code", "sales_org").alias("stratum"))
+    drawn = top_per_group(findings, ["rule_code", "sales_org"], [row_hash(identity, seed), *ATTRIBUTES], size)
+    sizes = findings.groupBy("stratum").agg(F.count("*").alias("stratum_findings"))
+    return drawn.join(sizes, "stratum").drop("stratum")
