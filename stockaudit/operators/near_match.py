@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit import settings
+from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
 from stockaudit.operators.aggregates import first_per_group
 from stockaudit.operators.skew import lookup
 from stockaudit.sources.scratch import materialize
@@ -66,14 +67,13 @@ def _indexed_pairs(probes: DataFrame, shelved: DataFrame, group: Sequence[str])
     partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = probes.select(*group, "text").repartition(partitions, *group, "text").distinct()
     offered = shelved.select(*group, "candidate").repartition(partitions, *group, "candidate")
-    key = [*group, "remainder"]
-    index = (
-        _with_remainders(offered, "candidate")
-        .repartition(*key)
-        .groupBy(*key, "first", "second")
-        .agg(F.min("candidate").alias("candidate"))
+    wanted, offered = (
+        _with_remainders(side, column).select(sort_prefix([*group, "remainder"]), "*")
+        for side, column in ((wanted, "text"), (offered, "candidate"))
     )
-    return _with_remainders(wanted, "text").drop("first", "second").join(index.drop("first", "second"), key)
+    key = [SORT_PREFIX, *group, "remainder"]
+    index = offered.repartition(*key).groupBy(*key, "first", "second").agg(F.min("candidate").alias("candidate"))
+    return wanted.select(*key, "text").join(index.select(*key, "candidate"), key)
 
 
 def _with_remainders(rows: DataFrame, column: str) -> DataFrame:

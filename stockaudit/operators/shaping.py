@@ -5,8 +5,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 MAX_FETCHED_ROWS = 1_000
+# By default, JSON would cut timestamps to milliseconds.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def pad_columns(rows: DataFrame, columns: Sequence[str], fill: str = "") -> DataFrame:
@@ -28,6 +34,10 @@ def take_rows(rows: DataFrame, limit: int = 10, order_by: Sequence[str] | None =
     """
     if order_by:
         return rows.orderBy(*order_by).limit(limit)
-    if limit <= MAX_FETCHED_ROWS:
-        return rows.sparkSession.createDataFrame(rows.take(limit), rows.schema)
-    return rows.limit(limit)
+    if limit > MAX_FETCHED_ROWS:
+        return rows.limit(limit)
+    # As one JSON literal the rows go back into a plan without starting any Python worker.
+    fetched = rows.select(F.to_json(F.struct("*"), EXACT_JSON)).take(limit)
+    literal = F.lit("[" + ",".join(text for (text,) in fetched) + "]")
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.inline(F.from_json(literal, ArrayType(rows.schema), EXACT_JSON)))

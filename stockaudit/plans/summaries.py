@@ -118,4 +118,4 @@ def findings_review_sample(findings: DataFrame, size: int = 25, seed: int = 0) -
     findings = findings.select(*identity, F.struct("rule_code", "sales_org").alias("stratum"))
     drawn = top_per_group(findings, ["rule_code", "sales_org"], [row_hash(identity, seed), *ATTRIBUTES], size)
     sizes = findings.groupBy("stratum").agg(F.count("*").alias("stratum_findings"))
-    return drawn.join(sizes, "stratum").drop("stratum")
+    return drawn.join(sizes, "stratum").drop("stratum", "place_no")

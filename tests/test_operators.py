@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from stockaudit import settings
 from stockaudit.operators import aggregates
+from stockaudit.operators.shaping import take_rows
 from stockaudit.operators.skew import Focus, lookup
-from tests.builders import values
+from tests.builders import arrow_table, frame, posting, values
 from tests.comparison import assert_same_table
+from tests.odd_tables import odd_tables
 
 LARGEST_QUANTITY = Decimal("9999999999.999")
 
@@ -93,3 +95,10 @@ def test_ranks_are_shared_on_ties_and_null_is_a_group(spark):
     rows = spark.sql("VALUES ('a', 5), ('a', 5), ('a', 1), (NULL, 1), (NULL, 0) AS t(org, score)")
     ranked = aggregates.rank_descending(rows, ["org"], "score", "rank")
     assert values(ranked, "org", "score", "rank") == [("a", 1, 3), ("a", 5, 1), ("a", 5, 1), (None, 0, 2), (None, 1, 1)]
+
+
+def test_taken_rows_come_back_exactly(spark):
+    rows = odd_tables()["stock_postings"][:200] + [posting(1, day=0.123456789)]
+    table = frame(spark, "stock_postings", rows)
+    assert_same_table(take_rows(table, len(rows) + 1).toArrow(), arrow_table("stock_postings", rows))
+    assert [take_rows(table, limit).count() for limit in (0, 3, 5_000)] == [0, 3, len(rows)]
