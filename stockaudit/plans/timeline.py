@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
+from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
 from stockaudit.operators.aggregates import by_period, running_sums, sum_by, top_per_group
 from stockaudit.operators.shaping import pad_columns
 from stockaudit.operators.skew import Focus, attach
@@ -34,11 +35,13 @@ def finding_spans(rows: DataFrame, allowed: DataFrame, since: int = 0) -> DataFr
     batch rows that they touch are shuffled.
     """
     recent = Focus(rows.where(F.col("run") >= since) if since else None)
-    own_rows = recent.narrow(rows, F.xxhash64(*ATTRIBUTES))
+    same_batch_rows = recent.narrow(rows, F.xxhash64(*ATTRIBUTES))
+    same_slots = recent.narrow(rows, F.xxhash64(batches.slot_key()))
+    same_variants = recent.narrow(rows, F.xxhash64(*VARIANT))
     spans = (
-        _batch_row_spans(own_rows, allowed)
-        .unionByName(_crowding_spans(recent.narrow(rows, F.xxhash64(batches.slot_key())), recent, since))
-        .unionByName(_missing_category_spans(recent.narrow(rows, F.xxhash64(*VARIANT)), allowed))
+        _batch_row_spans(same_batch_rows, allowed)
+        .unionByName(_crowding_spans(same_slots, recent, since))
+        .unionByName(_missing_category_spans(same_variants, allowed))
     )
     return spans.where(F.coalesce("closed_run", "opened_run") >= since)
 
@@ -80,8 +83,9 @@ def _missing_category_spans(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """Spans of rule 6."""
     met_by = [*VARIANT, "stock_category"]
     listings = rows.groupBy(*LISTING).agg(F.min("run").alias("opened_run"))
-    first_batches = rows.groupBy(*met_by).agg(F.min("run").alias("closed_run"))
-    spans = expected_categories(listings, allowed).join(first_batches, met_by, "left")
+    expected = expected_categories(listings, allowed).select(sort_prefix(met_by), "*")
+    first_batches = rows.groupBy(sort_prefix(met_by), *met_by).agg(F.min("run").alias("closed_run"))
+    spans = expected.join(first_batches, [SORT_PREFIX, *met_by], "left")
     unmet = spans.where("closed_run IS NULL OR closed_run > opened_run")
     return pad_columns(unmet.withColumn("rule_code", F.lit(MISSING_CATEGORY_CODE)), SPAN)
 

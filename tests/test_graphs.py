@@ -4,14 +4,19 @@ import random
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from stockaudit import settings
-from stockaudit.operators import graphs
+from stockaudit.operators import graphs, small_graphs
 from tests.builders import values
 
 CHAIN_LENGTH = 60
 # Above the size of the "small" graph and below that of the others, so that one call takes both ways.
 SPLITTING_LIMIT = 10
+GRAPHS = st.sampled_from("GH")
+NODES = st.sampled_from(["", *"abcdefg"])
 
 
 def made_up_edges():
@@ -32,8 +37,8 @@ ORIGINS = [
 ]
 
 
-def table(spark, rows, *columns):
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=columns))
+def table(rows, *columns):
+    return pa.table({name: pa.array([row[index] for row in rows], pa.string()) for index, name in enumerate(columns)})
 
 
 def relax(labels, edges, step):
@@ -48,25 +53,43 @@ def relax(labels, edges, step):
             return labels
 
 
+def brute_force_components(edges):
+    links = [(graph, *ends) for graph, a, b in edges if a != b for ends in ((a, b), (b, a))]
+    roots = relax({(graph, node): (graph, node) for graph, node, _ in links}, links, lambda root: root)
+    return sorted([(*node, root[1], list(roots.values()).count(root)) for node, root in roots.items()], key=repr)
+
+
+def brute_force_origins(edges, origins):
+    nearest = relax({node: (0, node[1]) for node in origins}, edges, lambda label: (label[0] + 1, label[1]))
+    return sorted([(*node, origin, hops) for node, (hops, origin) in nearest.items() if hops], key=repr)
+
+
 @pytest.fixture(params=[settings.GRAPH_EDGES.default, SPLITTING_LIMIT], ids=["in tasks", "by joins"])
 def edges(request, spark, configure):
     configure(settings.GRAPH_EDGES.key, request.param)
-    return table(spark, EDGES, "graph", "source", "target")
+    return spark.createDataFrame(table(EDGES, "graph", "source", "target"))
 
 
 def test_components_match_brute_force(edges):
-    links = [(graph, *ends) for graph, a, b in EDGES if a != b for ends in ((a, b), (b, a))]
-    roots = relax({(graph, node): (graph, node) for graph, node, _ in links}, links, lambda root: root)
-    expected = [(*node, root[1], list(roots.values()).count(root)) for node, root in roots.items()]
-    assert values(graphs.connected_components(edges), "graph", "node", "root", "size") == sorted(expected, key=repr)
+    assert values(graphs.connected_components(edges), "*") == brute_force_components(EDGES)
 
 
 def test_nearest_origins_match_brute_force(spark, edges, monkeypatch):
-    nearest = relax({node: (0, node[1]) for node in ORIGINS}, EDGES, lambda label: (label[0] + 1, label[1]))
-    expected = [(*node, *label) for node, label in nearest.items() if label[0]]
-
     passes, doubled = [], graphs._doubled
     monkeypatch.setattr(graphs, "_doubled", lambda shortcuts: passes.append(1) or doubled(shortcuts))
-    reached = graphs.nearest_origins(edges, table(spark, ORIGINS, "graph", "node"))
-    assert values(reached, "graph", "node", "hops", "origin") == sorted(expected, key=repr)
+    reached = graphs.nearest_origins(edges, spark.createDataFrame(table(ORIGINS, "graph", "node")))
+    assert values(reached, "*") == brute_force_origins(EDGES, ORIGINS)
     assert len(passes) < CHAIN_LENGTH / 4
+
+
+@hypothesis_settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(GRAPHS, NODES, NODES)), st.lists(st.tuples(GRAPHS, NODES), max_size=4))
+def test_in_task_searches_match_brute_force_on_any_small_graphs(links, origins):
+    def labels(search, rows):
+        found = search(table(rows, "graph", "source", "target")).to_pylist()
+        return sorted((tuple(row.values()) for row in found), key=repr)
+
+    proper = [link for link in links if link[1] != link[2]]
+    assert labels(small_graphs.label_components, proper) == brute_force_components(links)
+    reached = labels(small_graphs.label_nearest_origins, links + [(graph, None, node) for graph, node in origins])
+    assert [row for row in reached if row[-1]] == brute_force_origins(links, origins)

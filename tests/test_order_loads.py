@@ -4,9 +4,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stockaudit import LoadStatus, guarded_load
+from stockaudit import LoadStatus, Table, guarded_load
 from stockaudit.jobs import orders as jobs
 from stockaudit.jobs.guard import load_log
 from stockaudit.jobs.tables import LoadError, append_rows
@@ -77,6 +79,18 @@ def test_failed_load_is_undone_and_reported_as_data(spark, store, failure):
     assert values(load_log(store), "version", "outcome") == [(1, "loaded"), (2, "failed"), (3, "loaded")]
 
 
+def test_task_that_dies_midway_and_is_run_again_loads_and_counts_its_rows_once(spark, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    rows = spark.range(0, 100, numPartitions=2).mapInArrow(die_on_first_attempt, "id long")
+    table = Table("numbers", StructType.fromDDL("number VARCHAR(2)"))
+    assert guarded_load(store, table, rows) == LoadStatus.loaded(100)
+    assert sorted(int(row.number) for row in store.read(table).collect()) == list(range(100))
+
+
 def test_unguarded_append_raises_on_a_misfit(spark, store):
     with pytest.raises(LoadError, match="1 in order_id"):
         append_rows(store, jobs.EXTRACT, headers(spark, order("01234567890")))

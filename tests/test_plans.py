@@ -41,6 +41,11 @@ def test_work_lists_are_cut_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*20, Partial", plan_of(analysis.worst_materials))
 
 
+def test_running_sums_and_the_windows_after_them_share_one_shuffle(plan_of):
+    plan = plan_of(analysis.findings_delta)
+    assert len(re.findall(r"Exchange hashpartitioning\(_sort_prefix.*valuation_type", plan)) == 1
+
+
 def test_reconciliation_is_one_shuffle_of_the_compared_columns(plan_of):
     plan = plan_of(orders.order_extract_reconcile)
     assert plan.count("Exchange") == 1 and "header_note" not in plan

@@ -12,7 +12,17 @@ from stockaudit.queries import stock_jobs
 from stockaudit.schemas import ATTRIBUTES, BUCKETS
 from stockaudit.sources.exports import read_export_files
 from stockaudit.sources.inputs import Inputs
-from tests.builders import ONE_CATEGORY, PLAIN_CATALOG, arrow_table, deliver, frame, posting, stock_row, values
+from tests.builders import (
+    ONE_CATEGORY,
+    PLAIN_CATALOG,
+    allow_list,
+    arrow_table,
+    deliver,
+    frame,
+    posting,
+    stock_row,
+    values,
+)
 from tests.comparison import assert_matches_statement, assert_same_table
 from tests.odd_tables import odd_tables
 
@@ -99,6 +109,10 @@ def test_history_resumes_completes_an_open_month_and_reopens_a_finding(spark, co
         completed = stock_jobs.findings_history(spark, configured_dir, store.folder)
         assert values(completed, *span) == [("1", january, march), ("3", None, january), ("3", march, None)]
 
+    deliver(configured_dir, allowed_categories=allow_list(("1000", "N02")))
+    restated = stock_jobs.findings_history(spark, configured_dir, store.folder).where("rule_code = '6'")
+    assert values(restated, "material_id", "opened_in") == [("M1", None), ("M2", march)]
+
 
 def test_publishing_again_replaces_both_tables(spark, store):
     allowed = frame(spark, "allowed_categories", ONE_CATEGORY)
