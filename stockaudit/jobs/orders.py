@@ -1,30 +1,20 @@
 """Loads of the order extract. Each takes a store whose extract is as earlier loads left it."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
-from stockaudit.functions.widths import too_wide, width_faults
+from stockaudit.functions.widths import width_faults
 from stockaudit.jobs.guard import Check, LoadStatus, guarded, guarded_load
 from stockaudit.jobs.journal import unseen_rows
-from stockaudit.jobs.tables import create_table, narrow_decimals, truncate_table, width_error
+from stockaudit.jobs.tables import create_table, truncate_table
 from stockaudit.operators.joins import exclude_flagged
 from stockaudit.operators.shaping import take_rows
 from stockaudit.operators.skew import lookup
 from stockaudit.plans.orders import DELETE, change_faults, is_new_order, latest_changes
-from stockaudit.schemas import (
-    CHANGE_TYPES,
-    DATE,
-    LONG,
-    ORDER_COLUMNS,
-    ORDER_TARGET_SCHEMA,
-    ORDER_TYPES,
-    TEXT,
-    schema_of,
-)
+from stockaudit.schemas import CHANGE_TYPES, LONG, ORDER_COLUMNS, ORDER_TARGET_SCHEMA, ORDER_TYPES, TEXT, schema_of
 from stockaudit.sources.inputs import Inputs
 from stockaudit.sources.store import Store, Table, Update
 
@@ -41,16 +31,6 @@ UNUSABLE_CHANGES = Table(
     merge=lambda changes: changes.distinct(),
 )
 
-DELIVERY_LOG_SCHEMA = schema_of(
-    delivered_on=DATE,
-    offered_rows=LONG,
-    outcome=TEXT,
-    rows_affected=LONG,
-    target_rows=LONG,
-    target_value=DecimalType(33, 2),
-    out_message=TEXT,
-)
-
 # The order headers, opened inside the guard so that a missing table is reported like any other error.
 HeaderSource = Callable[[], DataFrame]
 
@@ -128,49 +108,3 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
         unchanged = lookup(update.read(EXTRACT), latest.select("order_id"), ["order_id"], "left_anti")
         current = latest.where(F.col("change_kind") != DELETE).select(*ORDER_COLUMNS)
         update.replace(EXTRACT, unchanged.unionByName(current))
-
-
-def load_deliveries(store: Store, changes: DataFrame) -> None:
-    """Load the new orders of each delivery that the log lacks: in order of date, each all or nothing.
-
-    One scan checks all deliveries and a second writes the sound ones, however many there are. Each is
-    then published together with its log entry, so a restart neither skips nor repeats a delivery.
-    """
-    create_table(store, EXTRACT)
-    widths = too_wide(ORDER_TARGET_SCHEMA)
-    per_delivery = changes.groupBy("delivered_on").agg(
-        F.count_if(is_new_order()).alias("rows"),
-        F.coalesce(F.sum(F.when(is_new_order(), F.col("net_value"))), F.lit(0)).alias("value"),
-        F.struct(*[F.count_if(is_new_order() & test).alias(name) for name, test in widths.items()]).alias("faults"),
-    )
-    # There is at most one delivery per calendar day.
-    pending = sorted(per_delivery.join(delivery_log(store), "delivered_on", "left_anti").collect())
-    if not pending:
-        return
-    errors = {delivery.delivered_on: width_error(delivery.faults.asDict()) for delivery in pending}
-
-    sound_days = [day for day, error in errors.items() if error is None]
-    sound = changes.where(is_new_order() & F.col("delivered_on").isin(sound_days))
-    folders = store.write_split(narrow_decimals(sound, EXTRACT).select("delivered_on", *ORDER_COLUMNS), "delivered_on")
-
-    target_rows, target_value = store.read(EXTRACT).selectExpr("count(*)", "coalesce(sum(net_value), 0)").first()
-    for delivery in pending:
-        with store.update() as update:
-            if error := errors[delivery.delivered_on]:
-                status = LoadStatus.failed(error)
-            else:
-                status = LoadStatus.loaded(delivery.rows)
-                update.add_part(EXTRACT, folders.get(delivery.delivered_on.isoformat()))
-                target_rows, target_value = target_rows + delivery.rows, target_value + delivery.value
-            update.log = {
-                "delivered_on": delivery.delivered_on,
-                "offered_rows": delivery.rows,
-                "target_rows": target_rows,
-                "target_value": target_value,
-                **asdict(status),
-            }
-
-
-def delivery_log(store: Store) -> DataFrame:
-    """One status row per delivery, with the extract's row count and total value after it."""
-    return store.log(DELIVERY_LOG_SCHEMA).dropna(subset=["delivered_on"]).drop("version")

@@ -1,17 +1,11 @@
-"""Stored audit reports: one per scope, or one that is kept current as postings come in."""
+"""A stored audit report that is kept current as postings come in."""
 
-import hashlib
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stockaudit.jobs.journal import take_unseen
-from stockaudit.operators.aggregates import distinct_combinations
 from stockaudit.plans.audit import audit_report, count_findings, label_findings
-from stockaudit.plans.rules import AuditOptions
 from stockaudit.plans.timeline import finding_changes
-from stockaudit.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, LONG, SCOPE, STOCK_TYPES, TEXT, schema_of
+from stockaudit.schemas import ATTRIBUTES, LONG, REPORT_SCHEMA, STOCK_TYPES, schema_of
 from stockaudit.sources.configuration import fingerprint
 from stockaudit.sources.store import Store, Table, Update
 
@@ -21,74 +15,9 @@ def _net_counts(report: DataFrame) -> DataFrame:
     return count_findings(report.withColumnRenamed("finding_count", "weight")).where("finding_count <> 0")
 
 
-REPORT_SCHEMA = schema_of(**ATTRIBUTE_TYPES, rule_label=TEXT, finding_count=LONG)
-SCOPE_REPORTS = Table("scope_reports", REPORT_SCHEMA)
 REPORTED_POSTINGS = Table("reported_postings", schema_of(posting_id=LONG, **STOCK_TYPES))
 CURRENT_REPORT = Table("current_report", REPORT_SCHEMA, key=ATTRIBUTES, merge=_net_counts)
 
-Scope = tuple[str, str]
-
-
-def audit_scopes(
-    update: Update, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, scopes: Sequence[Scope]
-) -> None:
-    """Within an update, audit each type and organisation in ``scopes`` on its own and replace only their reports.
-
-    All of them share one plan, in which the scope is part of every key. The rebalance gives a small
-    scope one file and splits a large one over many tasks.
-    """
-    names = [_scope_name(scope) for scope in scopes]
-    # The tests on the plain columns reach the scan; the one on the name picks the exact pairs.
-    for position, column in enumerate(SCOPE):
-        stock = stock.where(F.col(column).isin(sorted({scope[position] for scope in scopes})))
-    report = audit_report(stock, allowed, catalog, options=AuditOptions(per_scope=True))
-    wanted = report.withColumn("scope", _scope_name_column()).where(_is_among(names))
-    folders = update.store.write_split(wanted.hint("rebalance", "scope"), "scope")
-    for name in names:
-        update.add_part(SCOPE_REPORTS, folders.get(name), name)
-
-
-def audit_every_scope(
-    store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, scopes_per_step: int = 256
-) -> None:
-    """Replace the stored reports with those of the scopes that the stock has now.
-
-    The scopes are audited in steps, each published with a note of the scopes done. After a stop, the
-    next call goes on with the others. After a complete run, it starts over.
-    """
-    scopes = distinct_combinations(stock, SCOPE).dropna().withColumn("scope", _scope_name_column())
-    is_complete = False
-    while not is_complete:
-        with store.update() as update:
-            done = update.progress.setdefault("scopes_done", [])
-            step = scopes.where(~_is_among(done)).orderBy(*SCOPE).take(scopes_per_step)
-            if step:
-                audit_scopes(update, stock, allowed, catalog, [(row.material_type, row.sales_org) for row in step])
-            done += [row.scope for row in step]
-            is_complete = len(step) < scopes_per_step
-            if is_complete:
-                update.keep_parts(SCOPE_REPORTS, update.progress.pop("scopes_done"))
-
-
-def read_scope_report(store: Store, material_type: str, sales_org: str) -> DataFrame:
-    """The stored report of one scope. No other scope's files are opened."""
-    return store.read(SCOPE_REPORTS, [_scope_name((material_type, sales_org))])
-
-
-def _scope_name(scope: Scope) -> str:
-    """A folder name for a scope. Its own values would not do: ``''`` comes back from a path as null."""
-    return hashlib.sha1(" ".join(value.encode().hex().upper() for value in scope).encode()).hexdigest()
-
-
-def _scope_name_column() -> Column:
-    """:func:`_scope_name` of each row."""
-    return F.sha1(F.concat_ws(" ", *[F.hex(column) for column in SCOPE]))
-
-
-def _is_among(names: Sequence[str]) -> Column:
-    """Whether the column ``scope`` holds one of the names."""
-    return F.expr("scope IN ('" + "', '".join(names) + "')")
-
 
 def open_report(store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame) -> None:
     """See to it that the store has a report made with this allow-list and catalog.

@@ -80,20 +80,25 @@ def mark_slots(rows: DataFrame, stock: DataFrame, options: AuditOptions = DEFAUL
     id. ``stock`` must hold all rows of the slots in ``rows``; usually both are the same table.
     """
     slot = _slot_identity(options)
-    slotted = stock.withColumn("slot", slot).where(~any_null(SLOT))
-    if options.mode == "format":
-        usable_ids = distinct_key_members(slotted.where(batches.is_usable()), F.col("slot"), "batch_id")
-        slots = duplicate_keys(usable_ids).select(F.col("key").alias("slot"), F.lit(True).alias("crowded"))
-        malformed = batches.malformed_id()
-    else:
-        odd_id = batches.numeric_or_spaced_id()
-        ids = slotted.groupBy("slot", "batch_id").agg(F.max(batches.is_open() & ~odd_id).alias("usable"))
-        counted = ids.groupBy("slot").agg(F.count("*").alias("ids"), (F.count_if("usable") > 1).alias("crowded"))
-        # Only slots with several ids are joined, so "crowded" is null for the rows of all others.
-        slots = counted.where(F.col("ids") > 1).drop("ids")
-        malformed = odd_id & F.col("crowded").isNotNull()
-    marked = attach(rows.withColumn("slot", slot), slots, ["slot"])
-    return marked.withColumns({"malformed": malformed, "crowded": is_met(F.col("crowded"))}).drop("slot")
+    rows, stock = rows.withColumn("slot", slot), stock.withColumn("slot", slot).where(~any_null(SLOT))
+    mark = _mark_by_format if options.mode == "format" else _mark_by_duplicates
+    return mark(rows, stock).drop("slot")
+
+
+def _mark_by_format(rows: DataFrame, stock: DataFrame) -> DataFrame:
+    usable_ids = distinct_key_members(stock.where(batches.is_usable()), F.col("slot"), "batch_id")
+    crowded = duplicate_keys(usable_ids).selectExpr("key AS slot", "true AS crowded")
+    marks = {"malformed": batches.malformed_id(), "crowded": is_met(F.col("crowded"))}
+    return attach(rows, crowded, ["slot"]).withColumns(marks)
+
+
+def _mark_by_duplicates(rows: DataFrame, stock: DataFrame) -> DataFrame:
+    """Only a slot with several ids can be crowded, and there every numeric or spaced id is malformed."""
+    odd_id = batches.numeric_or_spaced_id()
+    ids = stock.groupBy("slot", "batch_id").agg(F.max(batches.is_open() & ~odd_id).alias("usable"))
+    slots = ids.groupBy("slot").agg(F.expr("count(*) > 1 AS several_ids"), F.expr("count_if(usable) > 1 AS crowded"))
+    marks = {"malformed": odd_id & is_met(F.col("several_ids")), "crowded": is_met(F.col("crowded"))}
+    return attach(rows, slots.where("several_ids"), ["slot"]).withColumns(marks).drop("several_ids")
 
 
 def _slot_identity(options: AuditOptions) -> Column:

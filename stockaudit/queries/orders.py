@@ -6,7 +6,7 @@ The target is a table in the store. Every load leaves its status row in the stor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.jobs import orders
+from stockaudit.jobs import deliveries, orders
 from stockaudit.plans.orders import control_totals, reconcile
 from stockaudit.sources.inputs import Inputs
 from stockaudit.sources.store import Store
@@ -69,8 +69,8 @@ def order_delivery_loads(spark: SparkSession, data_dir: str, store_dir: str | No
     """Load each delivery of new orders all or nothing, and return the log of their outcomes."""
     inputs = Inputs(spark, data_dir)
     store = orders.open_extract(inputs, store_dir)
-    orders.load_deliveries(store, inputs.changes)
-    return orders.delivery_log(store)
+    deliveries.load_deliveries(store, inputs.changes)
+    return deliveries.delivery_log(store)
 
 
 def order_quarantine_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

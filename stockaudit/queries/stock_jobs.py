@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.jobs import history, reports, stock
+from stockaudit.jobs import history, reports, scope_reports, stock
 from stockaudit.jobs.tables import create_table
 from stockaudit.plans import summaries
 from stockaudit.plans.audit import audit_report
@@ -25,12 +25,13 @@ def audit_report_every_scope(
     if (material_type is None) != (sales_org is None):
         raise ValueError("to audit one scope again, give both its material type and its sales organisation")
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    tables = (inputs.stock, inputs.allowed, inputs.catalog)
     if material_type is None:
-        reports.audit_every_scope(store, inputs.stock, inputs.allowed, inputs.catalog)
+        scope_reports.audit_every_scope(store, *tables)
     else:
         with store.update() as update:
-            reports.audit_scopes(update, inputs.stock, inputs.allowed, inputs.catalog, [(material_type, sales_org)])
-    return store.read(reports.SCOPE_REPORTS)
+            scope_reports.audit_scopes(update, *tables, [(material_type, sales_org)])
+    return store.read(scope_reports.SCOPE_REPORTS)
 
 
 def audit_report_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stockaudit import LoadStatus, Table, guarded_load
 from stockaudit.jobs import orders as jobs
+from stockaudit.jobs.deliveries import delivery_log
 from stockaudit.jobs.guard import load_log
 from stockaudit.jobs.tables import LoadError, append_rows
 from stockaudit.queries import orders, orders_sql
@@ -126,7 +127,7 @@ def test_deliveries_resume_after_a_stop(spark, mixed_dir, store, stop_at_publish
         orders.order_delivery_loads(spark, mixed_dir, store.folder)
     for _ in range(2):
         assert_matches_statement(spark, mixed_dir, "order_delivery_loads", store_dir=store.folder)
-    last = jobs.delivery_log(store).orderBy(F.desc("delivered_on")).first()
+    last = delivery_log(store).orderBy(F.desc("delivered_on")).first()
     stored = store.read(jobs.EXTRACT).agg(F.count("*"), F.sum("net_value")).first()
     assert tuple(stored) == (last.target_rows, last.target_value)
 

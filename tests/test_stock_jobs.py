@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from stockaudit import audit_findings, settings
-from stockaudit.jobs import history, reports, stock
+from stockaudit.jobs import history, scope_reports, stock
 from stockaudit.jobs.guard import load_log
 from stockaudit.plans.rules import malformed_open_empty
 from stockaudit.queries import stock_jobs
@@ -39,12 +39,13 @@ def test_scopes_resume_after_a_stop(spark, configured_dir, store, stop_at_publis
 
     stop_at_publish(1, after=True)
     with pytest.raises(OSError):
-        reports.audit_every_scope(store, *tables, scopes_per_step=2)
-    first_files = set(store.read(reports.SCOPE_REPORTS).inputFiles())
-    reports.audit_every_scope(store, *tables, scopes_per_step=2)
-    assert values(store.read(reports.SCOPE_REPORTS), "material_type") == [("",), ("MADE",), ("made",)]
-    assert len(first_files) == 2 and first_files < set(store.read(reports.SCOPE_REPORTS).inputFiles())
-    assert values(reports.read_scope_report(store, "", "1000"), "material_type", "rule_label") == [("", "rule 1")]
+        scope_reports.audit_every_scope(store, *tables, scopes_per_step=2)
+    first_files = set(store.read(scope_reports.SCOPE_REPORTS).inputFiles())
+    scope_reports.audit_every_scope(store, *tables, scopes_per_step=2)
+    assert values(store.read(scope_reports.SCOPE_REPORTS), "material_type") == [("",), ("MADE",), ("made",)]
+    assert len(first_files) == 2 and first_files < set(store.read(scope_reports.SCOPE_REPORTS).inputFiles())
+    one_scope = scope_reports.read_scope_report(store, "", "1000")
+    assert values(one_scope, "material_type", "rule_label") == [("", "rule 1")]
 
 
 def test_rerun_replaces_one_scope_or_all(spark, tmp_path, store):
