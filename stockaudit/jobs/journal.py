@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.operators.skew import Focus
+from stockaudit.operators.focus import Focus
 from stockaudit.sources.store import Table, Update
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockaudit.functions import batches
 from stockaudit.functions.rows import any_null, row_hash
 from stockaudit.operators.aggregates import distinct_combinations, zero_test_sums_by
-from stockaudit.operators.skew import Focus
+from stockaudit.operators.focus import Focus
 from stockaudit.plans import audit, rules
 from stockaudit.plans.configuration import for_every_rule
 from stockaudit.plans.summaries import nonzero_buckets

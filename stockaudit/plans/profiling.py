@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockaudit.functions import batches
 from stockaudit.functions.rows import any_null
 from stockaudit.functions.text import is_padded, text_shape
-from stockaudit.operators.skew import Focus
+from stockaudit.operators.focus import Focus
 from stockaudit.plans.rules import batch_row_attributes, sum_stock
 from stockaudit.schemas import ATTRIBUTES, BUCKETS, SLOT
 from stockaudit.sources.scratch import materialize

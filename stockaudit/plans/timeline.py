@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from stockaudit.functions import batches
 from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
 from stockaudit.operators.aggregates import by_period, running_sums, sum_by, top_per_group
+from stockaudit.operators.focus import Focus
 from stockaudit.operators.shaping import pad_columns
-from stockaudit.operators.skew import Focus, attach
+from stockaudit.operators.skew import attach
 from stockaudit.plans import audit
 from stockaudit.plans.postings import each_posting_once
 from stockaudit.plans.rules import MISSING_CATEGORY_CODE, MULTIPLE_BATCHES_CODE, expected_categories

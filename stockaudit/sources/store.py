@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockaudit.operators.skew import Focus
+from stockaudit.operators.focus import Focus
 from stockaudit.schemas import LONG, conform, schema_of, without_widths
 from stockaudit.sources.files import Files, NewFolder
 from stockaudit.sources.scratch import shared_folder

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockaudit.functions import batches
 from stockaudit.operators.aggregates import first_per_group, top_per_group
-from stockaudit.operators.skew import Focus
+from stockaudit.operators.focus import Focus
 from stockaudit.schemas import LONG, SLOT, TEXT, TIMESTAMP, schema_of
 from stockaudit.sources.store import Store, Table, Update
 from stockaudit.streaming.sink import stream_into

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stockaudit import settings
 from stockaudit.operators import aggregates
+from stockaudit.operators.focus import Focus
 from stockaudit.operators.shaping import take_rows
-from stockaudit.operators.skew import Focus, lookup
+from stockaudit.operators.skew import lookup
 from tests.builders import arrow_table, frame, posting, values
 from tests.comparison import assert_same_table
 from tests.odd_tables import odd_tables
@@ -54,12 +55,14 @@ def test_lookup_broadcasts_only_up_to_the_limit(spark, shuffle_only, configure,
     assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
 
 
-def test_focus_keeps_related_rows_and_gives_up_when_it_is_large(spark, configure):
-    rows, few, key = spark.range(10), spark.range(2, 4), F.xxhash64("id")
-    assert values(Focus(few).narrow(rows, key), "id") == [(2,), (3,)]
-    assert values(Focus(few.union(few)).mark(rows, key, "near").where("near"), "id") == [(2,), (3,)]
-    configure(settings.BROADCAST_BYTES.key, 1)
-    assert Focus(few).narrow(rows, key).count() == Focus(few).mark(rows, key, "near").where("near").count() == 10
+@pytest.mark.parametrize("budget, fewest, most", [(10**6, 100, 105), (500, 101, 400), (50, 1_000, 1_000)])
+def test_focus_keeps_all_related_rows_and_more_others_as_its_budget_shrinks(spark, configure, budget, fewest, most):
+    configure(settings.BROADCAST_BYTES.key, budget)
+    rows, related, key = spark.range(1_000), spark.range(100), F.xxhash64("id")
+    focus = Focus(related.union(related))
+    kept, marked = values(focus.narrow(rows, key), "id"), focus.mark(rows, key, "near")
+    assert set(values(related, "id")) <= set(kept) and fewest <= len(kept) <= most
+    assert marked.count() == 1_000 and values(marked.where("near"), "id") == kept
 
 
 def test_zero_tests_agree_with_exact_sums(spark):

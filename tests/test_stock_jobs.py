@@ -84,8 +84,9 @@ def test_refresh_in_steps_equals_one_audit_of_everything(spark, tmp_path, store,
     assert_matches_statement(spark, data_dir, "audit_report_refresh", store_dir=store.folder)
 
 
-def test_delta_is_the_same_when_the_postings_are_too_many_to_broadcast(spark, mixed_dir, configure):
-    configure(settings.BROADCAST_BYTES.key, 5_000)
+@pytest.mark.parametrize("budget", [5_000, 500], ids=["many unrelated rows pass", "all rows pass"])
+def test_delta_does_not_depend_on_how_much_stock_is_skipped(spark, mixed_dir, configure, budget):
+    configure(settings.BROADCAST_BYTES.key, budget)
     assert_matches_statement(spark, mixed_dir, "findings_delta")
 
 
