@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.schemas import INPUT_SCHEMAS, conform
+from stockaudit.schemas import INPUT_SCHEMAS, conform, require_columns
 
 # A backlog larger than this is worked off in several micro-batches.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -59,12 +59,9 @@ class Inputs:
         return self.read("order_changes")
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema. One that lacks a column is rejected.
-
-        The files' own schema is looked at first: handed the declared one, Parquet would fill a missing
-        column with nulls, and the audit would pass rows that it never saw.
-        """
-        return conform(self.spark.read.parquet(self._path(name)), INPUT_SCHEMAS[name], name)
+        """A table with its declared schema. One that lacks a column is rejected."""
+        schema = INPUT_SCHEMAS[name]
+        return conform(self.spark.read.schema(schema).parquet(self.checked_path(name)), schema, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, with its declared schema. One that lacks a column is rejected."""
@@ -76,8 +73,11 @@ class Inputs:
         return reader.parquet(self._path("{" + name + "}"))
 
     def checked_path(self, name: str) -> str:
-        """Where a table lies, having checked that it has its declared columns."""
-        self.read(name)
+        """Where a table lies, having checked that its files have the declared columns.
+
+        Parquet would fill a missing column with nulls, and the audit would pass rows that it never saw.
+        """
+        require_columns(self.spark.read.parquet(self._path(name)), INPUT_SCHEMAS[name].names, name)
         return self._path(name)
 
     def _path(self, name: str) -> str:

@@ -157,6 +157,14 @@ def test_scope_comes_before_the_rules(spark, tmp_path):
     assert values(across_types, "batch_id", "rule_label") == [("L1A1", "rule 5"), ("L2A1", "rule 5")]
 
 
+def test_stock_stored_by_scope_keeps_leading_zeros(spark, tmp_path):
+    rows = frame(spark, "batch_stock", [stock_row(sales_org="0100"), stock_row(sales_org="100")])
+    rows.write.partitionBy("material_type", "sales_org").parquet(str(tmp_path / "batch_stock.parquet"))
+    data_dir = deliver(tmp_path, allowed_categories=ONE_CATEGORY, rule_catalog=PLAIN_CATALOG)
+    report = queries.audit_report(spark, data_dir, "MADE", "0100")
+    assert values(report, "sales_org", "rule_label") == [("0100", "rule 8")]
+
+
 @pytest.mark.parametrize(
     "table, column", [("batch_stock", "qty_07"), ("allowed_categories", "sales_org"), ("rule_catalog", "rule_group")]
 )
