@@ -1,137 +1,123 @@
-"""Connected components and nearest origins over many separate graphs.
+"""Connected components and nearest origins over many separate graphs, by repeated joins.
 
-Edges have the string columns ``graph``, ``source`` and ``target``. Nearly all graphs are small, so one
-shuffle deals them out to tasks that search them directly. A graph with more edges than
-``settings.GRAPH_EDGES`` never meets in one task: it is solved by repeated joins, each pass of which
-is written to shared storage.
+Edges have the columns ``graph``, ``source`` and ``target``, none null. No graph ever meets in one task.
+Each pass is written to shared storage and carries on only with the graphs that are not finished, and the
+edges never grow in number.
 """
 
-import math
-from collections.abc import Callable
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit import settings
-from stockaudit.operators import small_graphs
-from stockaudit.operators.aggregates import first_per_group
-from stockaudit.operators.skew import attach, lookup
-from stockaudit.sources.scratch import materialize, scratch_tables
-
-# Sent along with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(small_graphs)
+from stockaudit.operators.skew import lookup
+from stockaudit.sources.scratch import Keep, materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge to another, with the ``size`` and smallest node (``root``) of its component."""
-    return _solve(
-        edges.where("source <> target"),
-        small_graphs.label_components,
-        _components_by_joins,
-        "graph string, node string, root string, size long",
-    )
-
-
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``node`` that directed edges lead to from ``origins``, with the fewest ``hops`` and that ``origin``.
-
-    ``origins`` has ``graph`` and ``node``. Of equally near origins the smallest is named. The origins
-    themselves are not returned.
-    """
-    nodes = edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
-    starts = origins.distinct().join(nodes, ["graph", "node"])
-    marked = edges.unionByName(starts.withColumnRenamed("node", "target"), allowMissingColumns=True)
-    schema = "graph string, node string, origin string, hops long"
-    return _solve(marked, small_graphs.label_nearest_origins, _nearest_origins_by_joins, schema).where("hops > 0")
-
-
-def _solve(
-    edges: DataFrame, in_task: Callable[[pa.Table], pa.Table], by_joins: Callable[[DataFrame], DataFrame], schema: str
-) -> DataFrame:
-    spark = edges.sparkSession
-    limit = settings.GRAPH_EDGES.value(spark)
-    edges = materialize(edges.select("graph", "source", "target").distinct())
-    large = materialize(edges.groupBy("graph").count().where(F.col("count") > limit).select("graph"))
+    """Each ``node`` that is connected with a smaller one, and the smallest node (``root``) of its component.
 
-    batch_count = max(spark.sparkContext.defaultParallelism, math.ceil(edges.count() / limit))
-    small = lookup(edges, large, ["graph"], "left_anti").withColumn("batch", F.pmod(F.xxhash64("graph"), batch_count))
-    solved = small.groupBy("batch").applyInArrow(in_task, schema)
-    if large.isEmpty():
-        return solved
-    return solved.unionByName(by_joins(materialize(lookup(edges, large, ["graph"], "left_semi"))))
-
-
-def _components_by_joins(edges: DataFrame) -> DataFrame:
-    """Rewire the edges until each component is a star around its smallest node.
-
-    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). Edges never grow in number, and a chain takes a logarithmic number of passes.
+    The edges are rewired until each component is a star around its root, by the alternating algorithm of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain takes a logarithmic
+    number of passes.
     """
-    edges = edges.selectExpr("graph", "greatest(source, target) AS high", "least(source, target) AS low")
+    ordered = edges.selectExpr("graph", "greatest(source, target) AS high", "least(source, target) AS low")
     with scratch_tables(edges.sparkSession) as keep:
-        while not _is_stars(edges):
-            edges = keep(_link_smaller_neighbours(keep(_link_larger_neighbours(edges))))
-        leaves = materialize(edges.selectExpr("graph", "high AS node", "low AS root"))
-    roots = materialize(leaves.groupBy("graph", "root").agg((F.count("*") + 1).alias("size")))
-    return lookup(leaves, roots, ["graph", "root"]).unionByName(roots.withColumn("node", F.col("root")))
+        edges, stars = keep(ordered.where("high <> low").distinct()), []
+        while not (unfinished := keep(_graphs_that_are_not_stars(edges))).isEmpty():
+            stars.append(lookup(edges, unfinished, ["graph"], "left_anti"))
+            edges = lookup(edges, unfinished, ["graph"], "left_semi")
+            edges = _link_smaller_neighbours(_link_larger_neighbours(edges, keep), keep)
+        finished = reduce(DataFrame.unionByName, stars, edges)
+        return materialize(finished.selectExpr("graph", "high AS node", "low AS root"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("graph", "high").agg(F.min("low").alias("lowest"))
 
 
-def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
+def _link_larger_neighbours(edges: DataFrame, keep: Keep) -> DataFrame:
     """Each node hands its larger neighbours over to its smallest one."""
-    joined = attach(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["graph", "low"])
-    return joined.selectExpr("graph", "high", "coalesce(lowest, low) AS low").distinct()
+    joined = lookup(edges, keep(_lowest_neighbours(edges).withColumnRenamed("high", "low")), ["graph", "low"])
+    return keep(joined.selectExpr("graph", "high", "coalesce(lowest, low) AS low").distinct())
 
 
-def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
+def _link_smaller_neighbours(edges: DataFrame, keep: Keep) -> DataFrame:
     """Each node keeps its smallest neighbour and hands the other smaller ones over to it."""
-    joined = attach(edges, _lowest_neighbours(edges), ["graph", "high"])
-    return joined.selectExpr("graph", "IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    joined = lookup(edges, keep(_lowest_neighbours(edges)), ["graph", "high"])
+    return keep(joined.selectExpr("graph", "IF(low = lowest, high, low) AS high", "lowest AS low").distinct())
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other edge."""
+def _graphs_that_are_not_stars(edges: DataFrame) -> DataFrame:
+    """The graphs in which some node has a smaller neighbour and another edge besides."""
     ends = edges.unpivot("graph", ["high", "low"], "end", "node")
     degrees = ends.groupBy("graph", "node").agg(
         F.count("*").alias("degree"), F.max(F.col("end") == "high").alias("has_smaller")
     )
-    return degrees.where("has_smaller AND degree > 1").isEmpty()
+    return degrees.where("has_smaller AND degree > 1").select("graph").distinct()
 
 
-def _nearest_origins_by_joins(edges: DataFrame) -> DataFrame:
-    """Pass improved distances along the edges until none improves.
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``node`` that directed edges lead to from ``origins``, with the fewest ``hops`` and that ``origin``.
 
-    Besides its edges, each node has one shortcut from an ancestor, whose length doubles with each pass.
-    A shortcut is a real path, so distances stay exact, and a plain chain takes a logarithmic number of
-    passes. The worst case is one pass per hop.
+    ``origins`` has ``graph`` and ``node``. Of equally near origins the smallest is named. The origins
+    themselves are not returned.
+
+    The search keeps *ways* to the nodes that are not settled. A way comes from another such node, or from
+    an origin, and then has no ``source``. Each pass settles the nodes whose way from an origin cannot be
+    bettered, and writes them once. It also bypasses every node that only one other feeds, which halves
+    all chains and lets those that start nowhere die out. So chains and trees, with any side branches,
+    take a logarithmic number of passes. Only a mesh of nodes that all have several feeders takes one per hop.
     """
-    steps = edges.dropna().withColumn("length", F.lit(1).cast("long"))
-    longest_path = steps.count()
-    shortcuts = materialize(first_per_group(steps, ["graph", "target"], ["source"]))
-    best = edges.where("source IS NULL").selectExpr(
-        "graph", "target AS node", "target AS origin", "0L AS hops", "true AS improved"
-    )
+    nodes = edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
     with scratch_tables(edges.sparkSession) as keep:
-        while not best.where("improved").isEmpty():
-            offers = _offers(best.where("improved"), steps).unionByName(_offers(best, shortcuts))
-            choices = best.withColumn("improved", F.lit(False)).unionByName(offers)
-            best = keep(first_per_group(choices, ["graph", "node"], ["hops", "origin", "improved"]))
-            shortcuts = keep(_doubled(shortcuts).where(F.col("length") <= longest_path))
-        return materialize(best.drop("improved"))
+        starts = keep(origins.distinct().join(nodes, ["graph", "node"], "left_semi"))
+        steps = lookup(edges, starts.withColumnRenamed("node", "target"), ["graph", "target"], "left_anti")
+        steps = lookup(steps, starts.selectExpr("graph", "node AS source", "node AS origin"), ["graph", "source"])
+        ways = steps.selectExpr("graph", "target", "IF(origin IS NULL, source, NULL) AS source", "1L AS hops", "origin")
+        ways, settled = keep(_shortest(ways)), []
+        while not settled or not ways.isEmpty():
+            states = _node_states(ways, keep)
+            settled.append(states.where("is_settled").select("graph", "node", "direct.origin", "direct.hops"))
+            ways = keep(_shortest(_bypassed(ways, states)))
+        return materialize(reduce(DataFrame.unionByName, settled))
 
 
-def _offers(reached: DataFrame, paths: DataFrame) -> DataFrame:
-    """The distances that reached nodes can pass on along the paths that start from them."""
-    joined = lookup(paths, reached.withColumnRenamed("node", "source"), ["graph", "source"], "inner")
-    return joined.selectExpr("graph", "target AS node", "origin", "hops + length AS hops", "true AS improved")
+def _shortest(ways: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "origin")).alias("best")
+    grouped = ways.where("NOT source <=> target").groupBy("graph", "target", "source").agg(best)
+    return grouped.select("graph", "target", "source", "best.*")
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    earlier = shortcuts.selectExpr("graph", "source AS start", "target AS source", "length AS lead")
-    joined = lookup(shortcuts, earlier, ["graph", "source"], "inner")
-    return joined.selectExpr("graph", "start AS source", "target", "lead + length AS length")
+def _node_states(ways: DataFrame, keep: Keep) -> DataFrame:
+    """Per node: its ``direct`` way from an origin, its number of ``feeders``, one ``fed`` way, and ``is_settled``.
+
+    A graph in which no way comes from an origin is finished, and is left out.
+    """
+    nodes = keep(
+        ways.groupBy("graph", F.col("target").alias("node")).agg(
+            F.expr("min(struct(hops, origin)) FILTER (WHERE source IS NULL) AS direct"),
+            F.expr("min(struct(hops, source)) FILTER (WHERE source IS NOT NULL) AS fed"),
+            F.count("source").alias("feeders"),
+        )
+    )
+    nearest = keep(nodes.groupBy("graph").agg(F.min("direct.hops").alias("nearest")).dropna())
+    is_settled = F.expr("direct IS NOT NULL AND (feeders = 0 OR direct.hops = nearest)")
+    return keep(lookup(nodes, nearest, ["graph"], "inner").withColumn("is_settled", is_settled))
+
+
+def _bypassed(ways: DataFrame, states: DataFrame) -> DataFrame:
+    """The ways to unsettled nodes. Each is extended back through its source, unless several others feed that."""
+    unsettled = states.where("NOT is_settled").selectExpr("graph", "node AS target")
+    ways = lookup(ways, unsettled, ["graph", "target"], "left_semi")
+    ways = lookup(ways, states.withColumnRenamed("node", "source"), ["graph", "source"])
+
+    def way(condition: str, source: str, hops: str, origin: str) -> str:
+        return f"IF({condition}, named_struct('source', {source}, 'hops', {hops}, 'origin', {origin}), NULL)"
+
+    choices = [
+        way("source IS NULL OR (NOT is_settled AND feeders > 1)", "source", "hops", "origin"),
+        way("direct IS NOT NULL", "NULL", "direct.hops + hops", "direct.origin"),
+        way("NOT is_settled AND feeders = 1", "fed.source", "fed.hops + hops", "NULL"),
+    ]
+    return ways.selectExpr("graph", "target", f"inline(array({', '.join(choices)}))").where("hops IS NOT NULL")

@@ -71,10 +71,12 @@ def linked_slot_groups(stock: DataFrame) -> DataFrame:
     shared = members.groupBy(*batch).agg(F.min("source").alias("target"), F.count("*").alias("slots"))
     edges = attach(members, shared.where("slots > 1"), batch, "inner").withColumnRenamed("material_id", "graph")
     groups = connected_components(edges).withColumnRenamed("graph", "material_id")
+    sizes = groups.groupBy("material_id", "root").agg((F.count("*") + 1).alias("size"))
 
     slots = distinct_combinations(ids, SLOT).withColumn("node", _slot_node())
-    root = F.split(F.coalesce("root", "node"), " ")
-    return slots.join(groups, ["material_id", "node"], "left").select(
+    rooted = slots.join(groups, ["material_id", "node"], "left").withColumn("root", F.coalesce("root", "node"))
+    root = F.split("root", " ")
+    return attach(rooted, sizes, ["material_id", "root"]).select(
         *SLOT,
         F.unhex(root[0]).cast("string").alias("group_grid_value"),
         F.unhex(root[1]).cast("string").alias("group_stock_category"),

@@ -11,6 +11,8 @@ from stockaudit.sources.files import Files, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
@@ -35,8 +37,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for wide rows: as Parquet they take less room, and are read column by column.
+
+    Unlike a checkpoint, the table stays in the shared folder when nothing refers to it any more.
+    """
+    spark = rows.sparkSession
+    path = NewFolder(spark, shared_folder(spark), "table").path
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """For loops: a function that writes rows to shared storage and reads them back, until the block ends.
 
     A checkpoint would not do here. It inherits the size estimate of the plan behind it, each join
