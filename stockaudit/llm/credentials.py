@@ -46,7 +46,7 @@ KINDS = (
     Kind("access_secret", SECRET, r"(?<![\w+/.])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![\w+/=])"),
     Kind("url_password", SECRET, r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1),
     Kind("account", IDENTIFIER, rf"(?i)(user(?:_?name)?|login|(?:client|account|key)_?id){ASSIGNED}([\w.@-]+)", 2),
-    Kind("url", ENDPOINT, r"\b[a-z][a-z0-9+]{1,15}://(?:[^\s/@]++@)?([\w.-]+(?::[0-9]+)?)", 1),
+    Kind("url", ENDPOINT, r"(?<!\w)[a-z][a-z0-9+]{1,15}://(?:[^\s/@]++@)?([\w.-]+(?::[0-9]+)?)", 1),
     Kind("host", ENDPOINT, rf"(?i)(host(?:name)?|server|endpoint){ASSIGNED}([\w-]+\.[\w.:-]+)", 2),
     Kind("scope_end", SCOPE_END, r"\n(?:[\x20\t\r]*\n|\[[\w .-]+\])"),
 )

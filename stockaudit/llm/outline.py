@@ -40,6 +40,7 @@ FURNITURE_WORDS = set(
 )
 MENU_LINK_SHARE = 0.8
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Numeric character references too long for Python's int; no character has such a number.
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -79,7 +80,7 @@ class _Outliner(HTMLParser):
         if not (tag in BLOCK_TAGS or is_furniture or is_unread or self._open_tags[tag]):
             return
         if tag in BLOCK_TAGS or is_furniture:
-            self.end_block()
+            self._end_block()
         while tag in ENDED_BY.get(self._open[-1][0], ()):
             self.handle_endtag(self._open[-1][0])
         if tag in VOID_TAGS:
@@ -100,11 +101,11 @@ class _Outliner(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
             if self._open[-1][1] != self._open[-2][1]:
-                self.end_block()
+                self._end_block()
             self._open_tags[self._open.pop()[0]] -= 1
 
     def handle_data(self, data: str) -> None:
@@ -118,7 +119,13 @@ class _Outliner(HTMLParser):
         """Take ``<![...>`` for a comment, as browsers do. The base class raises on what it does not know."""
         return self.parse_bogus_comment(start, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        """Finish the page. A tag or comment that it breaks off in is not text."""
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         """Close the block of text that has been read since the last one."""
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             number = self._open[-1][1]
@@ -136,7 +143,6 @@ def outline(site: str, html: str) -> dict:
     parser = _Outliner()
     parser.feed(OVERLONG_REFERENCE.sub("�", html))
     parser.close()
-    parser.end_block()
     branches = parser.branches
 
     nodes, styles = [_hash(site)] * len(branches), []
