@@ -73,13 +73,12 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     with scratch_tables(edges.sparkSession) as keep:
         starts = keep(origins.distinct().join(nodes, ["graph", "node"], "left_semi"))
         steps = lookup(edges, starts.withColumnRenamed("node", "target"), ["graph", "target"], "left_anti")
-        steps = lookup(steps, starts.selectExpr("graph", "node AS source", "node AS origin"), ["graph", "source"])
-        ways = steps.selectExpr("graph", "target", "IF(origin IS NULL, source, NULL) AS source", "1L AS hops", "origin")
-        ways, settled = keep(_shortest(ways)), []
+        ways = steps.selectExpr("graph", "target", "source", "1L AS hops", "string(NULL) AS origin")
+        ways, settled = keep(_shortest(_from_settled(ways, starts.selectExpr("*", "node AS origin", "0L AS hops")))), []
         while not settled or not ways.isEmpty():
             states = _node_states(ways, keep)
             settled.append(states.where("is_settled").select("graph", "node", "direct.origin", "direct.hops"))
-            ways = keep(_shortest(_bypassed(ways, states)))
+            ways = keep(_shortest(_from_settled(_bypassed(ways, states), settled[-1])))
         return materialize(reduce(DataFrame.unionByName, settled))
 
 
@@ -89,6 +88,18 @@ def _shortest(ways: DataFrame) -> DataFrame:
     return grouped.select("graph", "target", "source", "best.*")
 
 
+def _from_settled(ways: DataFrame, settled: DataFrame) -> DataFrame:
+    """Turn each way from a settled node into one from that node's origin."""
+    sources = settled.selectExpr("graph", "node AS source", "origin AS start", "hops AS lead")
+    return lookup(ways, sources, ["graph", "source"]).selectExpr(
+        "graph",
+        "target",
+        "IF(start IS NULL, source, NULL) AS source",
+        "nvl(lead, 0) + hops AS hops",
+        "nvl(start, origin) AS origin",
+    )
+
+
 def _node_states(ways: DataFrame, keep: Keep) -> DataFrame:
     """Per node: its ``direct`` way from an origin, its number of ``feeders``, one ``fed`` way, and ``is_settled``.
 

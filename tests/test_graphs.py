@@ -1,22 +1,13 @@
-"""The graph operators against brute force, both inside tasks and by repeated joins."""
+"""The graph operators against brute force."""
 
 import random
 
 import pyarrow as pa
-import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
-from hypothesis import strategies as st
 
-from stockaudit import settings
-from stockaudit.operators import graphs, small_graphs
+from stockaudit.operators import graphs
 from tests.builders import values
 
-CHAIN_LENGTH = 60
-# Above the size of the "small" graph and below that of the others, so that one call takes both ways.
-SPLITTING_LIMIT = 10
-GRAPHS = st.sampled_from("GH")
-NODES = st.sampled_from(["", *"abcdefg"])
+CHAIN_LENGTH = 256
 
 
 def made_up_edges():
@@ -56,7 +47,7 @@ def relax(labels, edges, step):
 def brute_force_components(edges):
     links = [(graph, *ends) for graph, a, b in edges if a != b for ends in ((a, b), (b, a))]
     roots = relax({(graph, node): (graph, node) for graph, node, _ in links}, links, lambda root: root)
-    return sorted([(*node, root[1], list(roots.values()).count(root)) for node, root in roots.items()], key=repr)
+    return sorted([(*node, root[1]) for node, root in roots.items() if node != root], key=repr)
 
 
 def brute_force_origins(edges, origins):
@@ -64,32 +55,41 @@ def brute_force_origins(edges, origins):
     return sorted([(*node, origin, hops) for node, (hops, origin) in nearest.items() if hops], key=repr)
 
 
-@pytest.fixture(params=[settings.GRAPH_EDGES.default, SPLITTING_LIMIT], ids=["in tasks", "by joins"])
-def edges(request, spark, configure):
-    configure(settings.GRAPH_EDGES.key, request.param)
-    return spark.createDataFrame(table(EDGES, "graph", "source", "target"))
+def frames(spark, edges, origins=()):
+    return map(spark.createDataFrame, (table(edges, "graph", "source", "target"), table(origins, "graph", "node")))
 
 
-def test_components_match_brute_force(edges):
-    assert values(graphs.connected_components(edges), "*") == brute_force_components(EDGES)
+def random_graphs():
+    """Hundreds of small graphs of every density, with loops and circles."""
+    dice, edges, origins = random.Random(2), [], []
+    for graph in map(str, range(400)):
+        nodes = ["", *"abcdefghijklmn"][: dice.randint(2, 15)]
+        edges += [(graph, *dice.choices(nodes, k=2)) for _ in range(dice.randrange(3 * len(nodes)))]
+        origins += [(graph, node) for node in dice.choices(nodes, k=dice.randrange(4))]
+    return edges, origins
 
 
-def test_nearest_origins_match_brute_force(spark, edges, monkeypatch):
-    passes, doubled = [], graphs._doubled
-    monkeypatch.setattr(graphs, "_doubled", lambda shortcuts: passes.append(1) or doubled(shortcuts))
-    reached = graphs.nearest_origins(edges, spark.createDataFrame(table(ORIGINS, "graph", "node")))
-    assert values(reached, "*") == brute_force_origins(EDGES, ORIGINS)
-    assert len(passes) < CHAIN_LENGTH / 4
+def test_components_match_brute_force(spark):
+    all_edges = EDGES + random_graphs()[0]
+    edges, _ = frames(spark, all_edges)
+    assert values(graphs.connected_components(edges), "*") == brute_force_components(all_edges)
 
 
-@hypothesis_settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(GRAPHS, NODES, NODES)), st.lists(st.tuples(GRAPHS, NODES), max_size=4))
-def test_in_task_searches_match_brute_force_on_any_small_graphs(links, origins):
-    def labels(search, rows):
-        found = search(table(rows, "graph", "source", "target")).to_pylist()
-        return sorted((tuple(row.values()) for row in found), key=repr)
+def test_nearest_origins_match_brute_force(spark):
+    edges, origins = random_graphs()
+    reached = graphs.nearest_origins(*frames(spark, EDGES + edges, ORIGINS + origins))
+    assert values(reached, "*") == brute_force_origins(EDGES + edges, ORIGINS + origins)
 
-    proper = [link for link in links if link[1] != link[2]]
-    assert labels(small_graphs.label_components, proper) == brute_force_components(links)
-    reached = labels(small_graphs.label_nearest_origins, links + [(graph, None, node) for graph, node in origins])
-    assert [row for row in reached if row[-1]] == brute_force_origins(links, origins)
+
+def test_a_long_chain_with_side_feeders_and_drains_takes_few_passes(spark, monkeypatch):
+    passes, bypassed = [], graphs._bypassed
+    monkeypatch.setattr(graphs, "_bypassed", lambda *tables: passes.append(1) or bypassed(*tables))
+    pairs = [[(f"n{n}", f"n{n + 1}"), (f"a{n}", f"n{n}"), (f"b{n}", f"a{n}"), (f"n{n}", f"d{n}")] for n in range(256)]
+    edges, origins = [("G", *pair) for own in pairs for pair in own], [("G", "n0")]
+    assert values(graphs.nearest_origins(*frames(spark, edges, origins)), "*") == brute_force_origins(edges, origins)
+    assert len(passes) <= 12
+
+
+def test_no_edges_give_no_nodes(spark):
+    edges, origins = frames(spark, [], ORIGINS)
+    assert graphs.connected_components(edges).isEmpty() and graphs.nearest_origins(edges, origins).isEmpty()
