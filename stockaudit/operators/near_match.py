@@ -1,13 +1,14 @@
 """The nearest text within two edits, found exactly and without comparing all pairs of a group.
 
-Candidates are put on shelves by group and length, since two edits change a length by at most two.
-
-* A short shelf is compared with a text directly.
-* For a long shelf, both sides are indexed by what remains after deleting up to two characters; texts
-  within two edits always share such a remainder (Bocek, Hunt and Stiller, "Fast Similarity Search in
-  Large Dictionaries", 2007). Candidates that leave the same remainder by losing the same positions
-  are all reached by the same number of edits, so only the smallest of them can win and only that one
-  is indexed. The comparisons per text then depend on its length, not on the size of its group.
+Texts within two edits leave the same remainder when each loses up to two characters (Bocek, Hunt and
+Stiller, "Fast Similarity Search in Large Dictionaries", 2007), so both sides are joined on remainders.
+Two things keep that join small:
+
+* The edits lie where the two texts first differ, read from the left and from the right. So characters
+  are deleted only at *forks*: places up to which a text agrees with some text of the other side, and
+  at which it does not. However long a text is, it has few of these.
+* Candidates that leave the same remainder by losing the same positions are all reached by the same
+  number of edits. Only the smallest of them can win, so only that one is indexed.
 """
 
 from collections.abc import Sequence
@@ -15,14 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit import settings
-from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
 from stockaudit.operators.aggregates import first_per_group
-from stockaudit.operators.skew import lookup
+from stockaudit.operators.skew import attach
 from stockaudit.sources.scratch import materialize
 
 MAX_EDITS = 2
-SHORT_TEXT_LENGTH = 10
 
 
 def nearest_within_two_edits(texts: DataFrame, candidates: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -31,60 +29,57 @@ def nearest_within_two_edits(texts: DataFrame, candidates: DataFrame, group: Seq
     Ties go to the smallest candidate. Both columns are null if none is within two edits. The inputs are
     read several times, so they should be stored; their rows must be distinct and free of nulls.
     """
-    shelf = [*group, "length"]
-    length = F.length("text")
-    probes = texts.withColumn("length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
-    shelved = candidates.withColumn("length", F.length("candidate"))
-
-    shelves = materialize(_probed_shelves(shelved, probes, shelf))
-    probes, shelved = (materialize(lookup(side, shelves, shelf, "inner")) for side in (probes, shelved))
-
-    direct = lookup(probes.where("NOT is_long"), shelved.where("NOT is_long").drop("is_long"), shelf, "inner")
-    indexed = _indexed_pairs(probes.where("is_long"), shelved.where("is_long"), group)
-    pairs = direct.unionByName(indexed, allowMissingColumns=True)
+    offered = candidates.select(*group, F.col("candidate").alias("text"), F.lit(True).alias("is_candidate"))
+    both = offered.unionByName(texts.select(*group, "text", F.lit(False).alias("is_candidate")))
+    two_sided = both.groupBy(*group).agg(F.expr("some(is_candidate) AND NOT every(is_candidate) AS has_both"))
+    # The rows are about to grow many times over, which Spark cannot know when it sizes partitions.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = attach(both, two_sided.where("has_both"), group, "left_semi").repartition(partitions, *group, "text")
+    remainders = _with_remainders(materialize(_with_forks(both, group)))
+
+    key = ["remainder", *group]
+    index = remainders.where("is_candidate").groupBy(*key, "first", "second").agg(F.min("text").alias("candidate"))
+    pairs = remainders.where("NOT is_candidate").select(*key, "text").join(index.select(*key, "candidate"), key)
     distance = F.levenshtein("text", "candidate", MAX_EDITS).alias("distance")
     near = pairs.select(*group, "text", "candidate", distance).where(F.col("distance") >= 0)
     nearest = first_per_group(near, [*group, "text"], ["distance", "candidate"])
     return texts.join(nearest, [*group, "text"], "left")
 
 
-def _probed_shelves(shelved: DataFrame, probes: DataFrame, shelf: Sequence[str]) -> DataFrame:
-    """The shelves that some text has to look at, and whether each ``is_long``: cheaper to index than to compare."""
-    indexing_cost = F.greatest(F.lit(1), F.pow(F.col("length") / SHORT_TEXT_LENGTH, 2))
-    direct_limit = settings.DIRECT_CANDIDATES.value(shelved.sparkSession) * indexing_cost
-    return (
-        shelved.unionByName(probes, allowMissingColumns=True)
-        .groupBy(*shelf)
-        .agg(F.count("candidate").alias("candidates"), F.count("text").alias("texts"))
-        .where("candidates > 0 AND texts > 0")
-        .select(*shelf, (F.col("candidates") > direct_limit).alias("is_long"))
-    )
-
+def _with_forks(both: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the positions, from 1, of each text's forks ``from_left`` and ``from_right``.
 
-def _indexed_pairs(probes: DataFrame, shelved: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Remainders spread a hot group evenly: few texts share any one of them."""
-    # The inputs are about to grow some fifty times, which Spark cannot know when it sizes partitions.
-    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = probes.select(*group, "text").repartition(partitions, *group, "text").distinct()
-    offered = shelved.select(*group, "candidate").repartition(partitions, *group, "candidate")
-    wanted, offered = (
-        _with_remainders(side, column).select(sort_prefix([*group, "remainder"]), "*")
-        for side, column in ((wanted, "text"), (offered, "candidate"))
+    A *path* stands for what has been read of a text. Should two hash alike, that only adds forks.
+    """
+    steps = (
+        both.selectExpr("*", "stack(2, true, text, false, reverse(text)) AS (is_forward, reading)")
+        .withColumn("agreed", F.expr("explode(sequence(0, length(text)))"))
+        .withColumn("path", F.xxhash64(*group, "is_forward", F.expr("left(reading, agreed)")))
+        .withColumn("next", F.expr("ascii(substr(reading, agreed + 1, 1)) - int(agreed = length(text))"))
+    )
+    # A path at which all texts end is kept too, so that equal texts are not lost.
+    is_fork = "some(is_candidate) AND NOT every(is_candidate) AND (min(next) < max(next) OR max(next) < 0) AS is_fork"
+    forks = steps.groupBy("path").agg(F.expr(is_fork)).where("is_fork").select("path")
+    met = attach(steps.drop("reading", "next"), forks, ["path"], "left_semi")
+    return met.groupBy(*group, "text", "is_candidate").agg(
+        F.expr("collect_list(agreed + 1) FILTER (WHERE is_forward AND agreed < length(text)) AS from_left"),
+        F.expr("collect_list(length(text) - agreed) FILTER (WHERE NOT is_forward) AS from_right"),
     )
-    key = [SORT_PREFIX, *group, "remainder"]
-    index = offered.repartition(*key).groupBy(*key, "first", "second").agg(F.min("candidate").alias("candidate"))
-    return wanted.select(*key, "text").join(index.select(*key, "candidate"), key)
 
 
-def _with_remainders(rows: DataFrame, column: str) -> DataFrame:
-    """One row per way to delete up to two characters, at ``first`` and ``second``; position 0 is none."""
+def _with_remainders(forked: DataFrame) -> DataFrame:
+    """One row per way to delete at ``first`` and ``second``, with a hash of what remains. Position 0 is none.
+
+    Where one text is the other with two neighbouring characters more, the second need not be a fork.
+    """
 
     def without(text: str, position: str) -> str:
         return f"concat(left({text}, {position} - 1), substr({text}, {position} + 1))"
 
     return (
-        rows.withColumn("second", F.expr(f"explode(sequence(0, length({column})))"))
-        .withColumn("remainder", F.expr(without(column, "second")))
-        .withColumn("first", F.expr("explode(sequence(0, greatest(second - 1, 0)))"))
-        .withColumn("remainder", F.expr(without("remainder", "first")))
+        forked.withColumn("first", F.expr("explode(array_append(from_left, 0))"))
+        .withColumn("second", F.expr("explode(array_union(from_right, array(0, first + int(first > 0))))"))
+        .where("second = 0 OR (first < second AND second <= length(text))")
+        .withColumn("remainder", F.expr(without("text", "second")))
+        .withColumn("remainder", F.xxhash64(F.expr(without("remainder", "first"))))
     )

@@ -21,6 +21,3 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.stockaudit.broadcastBytes", 32 * 1024**2)
 # In a shuffle join, a key with more rows than this is salted into pieces of about this size.
 HOT_KEY_ROWS = Limit("spark.stockaudit.hotKeyRows", 100_000)
-# The most ids of one slot and length that a malformed id is compared with one by one, for ids of up
-# to ten characters. For longer ones it grows with the square of the length, as the cost of indexing does.
-DIRECT_CANDIDATES = Limit("spark.stockaudit.directCandidates", 64)

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from stockaudit import settings
+from stockaudit.operators import near_match
 from stockaudit.queries.analysis import batch_id_suggestions
 from stockaudit.queries.audit_sql import IS_MALFORMED, SLOT_KEY
 from tests.builders import deliver, stock_row, values
@@ -43,27 +43,44 @@ def all_pairs_suggestions(data_dir):
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    """The odd tables, one slot full of similar made-up ids, and one with long ids."""
+    """The odd tables, one slot full of similar made-up ids, one with long ids, and many with a single pair."""
     dice = random.Random(2)
 
     def jumble(longest):
         return "".join(dice.choices("AB1 é😀", k=dice.randrange(longest + 1)))
 
+    def mistyped(text):
+        place = dice.randrange(len(text) + 1)
+        return text[:place] + jumble(1) + text[place + dice.randrange(2) :]
+
     crowd = [jumble(6).replace(" ", "C") + "A1" for _ in range(250)]
     crowd += [jumble(6) + dice.choice(["A1", "A", "1", "1A", ""]) for _ in range(250)]
     long_ids = ["Q" * 60 + ending for ending in ("A1", "BA1", " A1", "1A", "xyzA")]
     rows = [stock_row(material_id="crowd", batch_id=batch_id) for batch_id in crowd]
     rows += [stock_row(material_id="long", batch_id=batch_id) for batch_id in long_ids]
+    for slot in map(str, range(400)):
+        sound = jumble(9).replace(" ", "C") + "A1"
+        rows += [stock_row(material_id=slot, batch_id=text) for text in (sound, mistyped(mistyped(sound)))]
     return deliver(tmp_path_factory.mktemp("ids"), batch_stock=odd_tables()["batch_stock"] + rows)
 
 
-@pytest.fixture(scope="module")
-def expected(data_dir):
-    return all_pairs_suggestions(data_dir)
-
-
-@pytest.mark.parametrize("direct_limit", [0, 20, 1_000], ids=["indexed", "mixed", "direct"])
-def test_suggestions_match_a_comparison_of_all_pairs(spark, data_dir, expected, configure, direct_limit):
-    configure(settings.DIRECT_CANDIDATES.key, direct_limit)
+def test_suggestions_match_a_comparison_of_all_pairs(spark, data_dir):
+    expected = all_pairs_suggestions(data_dir)
     assert {row[-1] for row in expected} == {1, 2, None}
     assert values(batch_id_suggestions(spark, data_dir), "*") == expected
+
+
+def test_work_on_a_slot_of_long_ids_grows_in_proportion(spark, tmp_path, monkeypatch):
+    work, with_remainders = [], near_match._with_remainders
+
+    def counting(forked):
+        work.append(with_remainders(forked).count())
+        return with_remainders(forked)
+
+    monkeypatch.setattr(near_match, "_with_remainders", counting)
+    for size in (1_000, 2_000):
+        stems = ["Q" * 290 + f"{number:08d}" for number in range(size)]
+        rows = [stock_row(batch_id=stem + ending) for stem in stems for ending in ("A1", "ZZ")]
+        found = batch_id_suggestions(spark, deliver(tmp_path / str(size), batch_stock=rows))
+        assert values(found, "suggested_id", "edit_distance") == [(stem + "A1", 2) for stem in stems]
+    assert work[0] < 20 * 2_000 and work[1] < 2.5 * work[0]
