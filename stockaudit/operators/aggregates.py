@@ -78,11 +78,17 @@ def by_period(keys: Sequence[str], period: str) -> WindowSpec:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place_no``.
 
-    Spark keeps only ``k`` rows per group in each task before it shuffles, so a hot group does no harm,
-    as long as ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
+    Each input partition is cut to ``k`` rows per group before a group comes together, so a hot group does
+    no harm. Spark does that by itself up to a limit on ``k``; beyond it, the cut is spelled out.
     """
-    place = F.row_number().over(Window.partitionBy(sort_prefix(keys), *keys).orderBy(*order))
-    return rows.withColumn("place_no", place).where(F.col("place_no") <= k)
+
+    def first_rows(table: DataFrame, group: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(sort_prefix(group), *group).orderBy(*order))
+        return table.withColumn("place_no", place).where(F.col("place_no") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows.withColumn("_origin", F.spark_partition_id()), [*keys, "_origin"]).drop("_origin")
+    return first_rows(rows, keys)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -90,6 +96,21 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("place_no")
 
 
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``next``: the ``order`` columns of the group's following row, or null. They must be distinct in a group.
+
+    The rows are cut into ranges, so a hot group spans many tasks. Only the first row of a group in each
+    range is passed back to the range before it.
+    """
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    place, stretch = F.struct(*order), [*keys, "_range"]
+    firsts = ranged.groupBy(*stretch).agg(F.min(place).alias("_first"))
+    later = firsts.select(*stretch, F.lead("_first").over(Window.partitionBy(*keys).orderBy("_range")).alias("_later"))
+    followed = ranged.withColumn("next", F.lead(place).over(Window.partitionBy(*stretch).orderBy(*order)))
+    joined = attach(followed, later.where("_later IS NOT NULL"), stretch)
+    return joined.withColumn("next", F.coalesce("next", "_later")).drop("_range", "_later")
+
+
 def rank_descending(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the group with a higher score, so that ties share a rank.
 

@@ -53,5 +53,12 @@ def rows_with_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return attach(rows.withColumn("_wanted", key), keys, ["_wanted"], "left_semi").drop("_wanted")
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows that agree with a row of the stored table ``keys``. Files outside of its range are not read."""
+    first = keys.columns[0]
+    lowest, highest = keys.agg(F.min(first), F.max(first)).first()
+    return lookup(rows.where(F.col(first).between(lowest, highest)), keys, keys.columns, "left_semi")
+
+
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).dropna().distinct()

@@ -5,14 +5,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-MAX_FETCHED_ROWS = 1_000
-# By default, JSON would cut timestamps to milliseconds.
-EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 def pad_columns(rows: DataFrame, columns: Sequence[str], fill: str = "") -> DataFrame:
@@ -27,17 +19,14 @@ def union_distinct(*tables: DataFrame) -> DataFrame:
 
 
 def take_rows(rows: DataFrame, limit: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Any ``limit`` rows, or the first ones by ``order_by``.
+    """Any ``limit`` rows, or the first ones by ``order_by``."""
+    return (rows.orderBy(*order_by) if order_by else rows).limit(limit)
+
+
+def sorted_into_files(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in ranges of ``keys``, so that a reader or an update can pass over most of their files.
 
-    A limit inside a larger plan starts a task for every file of the table. So a few arbitrary rows
-    are fetched right away instead, which stops at the first files that have enough.
+    A hash of the row and its partition breaks ties, which lets a hot key fill several files.
     """
-    if order_by:
-        return rows.orderBy(*order_by).limit(limit)
-    if limit > MAX_FETCHED_ROWS:
-        return rows.limit(limit)
-    # As one JSON literal the rows go back into a plan without starting any Python worker.
-    fetched = rows.select(F.to_json(F.struct("*"), EXACT_JSON)).take(limit)
-    literal = F.lit("[" + ",".join(text for (text,) in fetched) + "]")
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.inline(F.from_json(literal, ArrayType(rows.schema), EXACT_JSON)))
+    tagged = rows.withColumn("_tie", F.xxhash64("*", F.spark_partition_id()))
+    return tagged.repartitionByRange(*keys, "_tie").sortWithinPartitions(*keys).drop("_tie")

@@ -4,11 +4,11 @@ Aggregates need no such help, because Spark combines each group within a task be
 Joins and windows do: they send all rows of a key to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 
 from stockaudit import settings
 from stockaudit.functions.rows import SORT_PREFIX, quoted, sort_prefix
@@ -18,6 +18,7 @@ from stockaudit.sources.scratch import materialize
 BYTES_PER_ROW = 32
 BYTES_PER_VALUE = 8
 FIXED_WIDTH_TYPES = (BooleanType, NumericType)
+IDENTIFYING_TYPES = (IntegralType, StringType)
 # Hot keys are found in a sample that holds about this many rows of a key that is just hot.
 SAMPLED_ROWS_PER_SALT = 50
 # At most this many keys are salted. Any other key holds less than 1/10,000 of the rows.
@@ -40,28 +41,58 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     A small table is broadcast, and ``rows`` are not shuffled at all. With a larger one, the hot keys
     of ``rows`` are salted. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    key = F.struct(*keys).alias("_key")
-    left = rows.select("*", key)
-    right = table.select(key, *[name for name in table.columns if name not in keys])
+    left, right = _keyed(rows, table, keys)
     if fits_broadcast(table):
         return left.join(F.broadcast(right), "_key", how).drop("_key")
     return _salted_join(left, right, how).drop("_key")
 
 
+def lookup_and_group(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], group: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """A left :func:`lookup` in a table of one row per key, then a grouping, with one shuffle of each row in all.
+
+    ``group`` must keep different keys apart, and must also group by the columns that it is handed. These
+    are what a shuffle join has partitioned the rows by, so the grouping needs no shuffle of its own. The
+    few hot keys go another way: their entries are broadcast, and their rows combined before they move.
+    """
+    left, right = _keyed(rows, table, keys)
+    if fits_broadcast(table):
+        return group(left.join(F.broadcast(right), "_key", "left"), [])
+
+    hot = F.broadcast(materialize(_hot_keys(left).select("_key")))
+    placing = [SORT_PREFIX, "_key"]
+    cold_rows, entries = (side.select(sort_prefix(["_key"]), "*") for side in (left.join(hot, "_key", "anti"), right))
+    grouped = group(cold_rows.join(entries, placing, "left"), placing).drop(*placing)
+    if hot.isEmpty():
+        return grouped
+    hot_rows, hot_entries = (side.join(hot, "_key", "semi") for side in (left, right))
+    return grouped.unionByName(group(hot_rows.join(F.broadcast(hot_entries), "_key", "left"), []))
+
+
 def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row what was computed for its group: a window aggregate that no group is too large for."""
     return lookup(rows, materialize(groups), keys, how)
 
 
+def _keyed(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their keys in one struct, which is how null keys come to match."""
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key), table.select(key, *[name for name in table.columns if name not in keys])
+
+
 def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on ``_key``, splitting each hot key of ``left`` and repeating its partners in ``right``.
 
-    A row's salt comes from the partition it is in. That spreads even exact copies, and unlike a random
-    salt it does not change when a lost task is run again.
+    A row's salt comes from its texts and whole numbers, which spreads input that is clustered by key, and
+    from its partition, which spreads exact copies. Unlike a random salt or a row number, it does not
+    change when a lost task is run again.
     """
     hot = F.broadcast(materialize(_hot_keys(left)))
     salts = F.coalesce("_salts", F.lit(1))
-    split = left.join(hot, "_key", "left").withColumn("_salt", F.spark_partition_id() % salts)
+    identity = [quoted(field.name) for field in left.schema if isinstance(field.dataType, IDENTIFYING_TYPES)]
+    spread = F.when(salts > 1, F.hash(F.lit(0), *identity).cast("long") + F.spark_partition_id()).otherwise(0)
+    split = left.join(hot, "_key", "left").withColumn("_salt", F.pmod(spread, salts).cast("int"))
     repeated = right.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     split, repeated = (side.select(sort_prefix(["_key"]), "*").drop("_salts") for side in (split, repeated))
     return split.join(repeated, [SORT_PREFIX, "_key", "_salt"], how).drop(SORT_PREFIX, "_salt")

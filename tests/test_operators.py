@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockaudit import settings
 from stockaudit.operators import aggregates
 from stockaudit.operators.focus import Focus
-from stockaudit.operators.shaping import take_rows
+from stockaudit.operators.shaping import take_rows, union_distinct
 from stockaudit.operators.skew import lookup
 from tests.builders import arrow_table, frame, posting, values
 from tests.comparison import assert_same_table
@@ -48,6 +48,41 @@ def test_lookup_spreads_a_hot_key_over_the_partitions(spark, shuffle_only, hot_k
     assert max(sizes) < 30_000 / 5
 
 
+def test_lookup_spreads_a_hot_key_by_which_the_input_is_clustered(spark, shuffle_only):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 7, id % 5000) AS key").repartition(48, "key")
+    joined = lookup(rows, spark.range(5_000).selectExpr("id AS key"), ["key"])
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < (30_000 / 5,)
+
+
+@pytest.mark.parametrize("k", [3, 1_001])
+def test_a_group_is_cut_in_each_partition_before_it_meets(spark, capsys, k):
+    rows = spark.range(0, 9_000, numPartitions=4).selectExpr("id", "id % 100 = 0 AS is_rare")
+    top = aggregates.top_per_group(rows, ["is_rare"], [F.desc("id")], k)
+    groups = [[number for number in range(8_999, -1, -1) if (number % 100 == 0) == rare] for rare in (False, True)]
+    assert set(values(top, "place_no", "id")) == {row for group in groups for row in enumerate(group[:k], 1)}
+    top.explain()
+    plan = capsys.readouterr().out
+    assert "Partial" in plan or plan.count("Window [") == 2
+
+
+def test_next_row_is_found_across_the_ranges_of_a_hot_group(spark, shuffle_only):
+    rows = spark.range(900).selectExpr("id", "IF(id < 600, NULL, id DIV 3) AS key")
+    found = dict(values(aggregates.with_next(rows, ["key"], ["id"]), "id", "next.id"))
+    assert found == {n: None if n >= 599 and n % 3 == 2 else n + 1 for n in range(900)}
+
+
+def test_union_drops_the_repeats_within_and_between_tables(spark):
+    left = spark.sql("VALUES (1, 'a'), (1, 'a'), (NULL, 'b') AS t(n, text)")
+    right = spark.sql("VALUES ('b', NULL), ('a', 2) AS t(text, n)")
+    assert values(union_distinct(left, right, left), "*") == [(1, "a"), (2, "a"), (None, "b")]
+
+
+@pytest.mark.parametrize("limit", [1, 1_001])
+def test_taken_rows_keep_invalid_text_and_any_type(spark, limit):
+    rows = spark.range(1).selectExpr("string(X'41FF42') AS text", "map(1, 'a') AS entries")
+    assert values(take_rows(rows, limit), F.hex("text"), "entries") == [("41FF42", {1: "a"})]
+
+
 @pytest.mark.parametrize("rows, width, is_shuffled", [(10, 10, False), (100, 10, True), (10, 100, True)])
 def test_lookup_broadcasts_only_up_to_the_limit(spark, shuffle_only, configure, capsys, rows, width, is_shuffled):
     configure(settings.BROADCAST_BYTES.key, 1_000)
