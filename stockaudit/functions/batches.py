@@ -16,9 +16,9 @@ def slot_key() -> Column:
     return text.composite_key(*SLOT)
 
 
-def numeric_id() -> Column:
-    """The batch id is one or more ASCII digits and nothing else."""
-    return is_met(text.is_numeric("batch_id"))
+def numeric_id(numeric_pattern: str = text.ASCII_DIGITS) -> Column:
+    """The whole batch id is a number; by default, one or more ASCII digits."""
+    return is_met(text.is_numeric("batch_id", numeric_pattern))
 
 
 def spaced_id() -> Column:
@@ -31,14 +31,14 @@ def wrong_ending() -> Column:
     return is_met(text.fixed_suffix("batch_id") != text.category_suffix("stock_category"))
 
 
-def numeric_or_spaced_id() -> Column:
+def numeric_or_spaced_id(numeric_pattern: str = text.ASCII_DIGITS) -> Column:
     """The two faults of a batch id that show without knowing its category."""
-    return spaced_id() | numeric_id()
+    return spaced_id() | numeric_id(numeric_pattern)
 
 
-def malformed_id() -> Column:
+def malformed_id(numeric_pattern: str = text.ASCII_DIGITS) -> Column:
     """The batch id is numeric, contains a space or has the wrong ending."""
-    return wrong_ending() | numeric_or_spaced_id()
+    return wrong_ending() | numeric_or_spaced_id(numeric_pattern)
 
 
 def well_formed(malformed: Column) -> Column:
@@ -60,9 +60,9 @@ def is_open() -> Column:
     return is_met(F.col("deletion_flag") != BLOCKED_FLAG)
 
 
-def is_usable() -> Column:
+def is_usable(numeric_pattern: str = text.ASCII_DIGITS) -> Column:
     """The batch is open and its id is not malformed."""
-    return is_open() & ~malformed_id()
+    return is_open() & ~malformed_id(numeric_pattern)
 
 
 def is_stocked() -> Column:

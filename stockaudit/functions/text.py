@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Anchored with \z because $ would also match before a trailing line feed.
-ASCII_DIGITS = r"\A[0-9]+\z"
+# Two definitions of a number: digits only, and a signed decimal without leading zeros that may have an exponent.
+ASCII_DIGITS = "[0-9]+"
+DECIMAL_NUMBER = r"[+-]?(0|[1-9][0-9]*)(\.[0-9]+)?([Ee][+-]?[0-9]+)?"
 
 
 def trim_blanks(text: ColumnOrName) -> Column:
@@ -37,8 +38,9 @@ def suffix_mismatch(text: ColumnOrName, suffix: ColumnOrName) -> Column:
 
 
 def is_numeric(text: ColumnOrName, pattern: str = ASCII_DIGITS) -> Column:
-    """Whether the text is a number as ``pattern`` defines one; by default, ASCII digits only."""
-    return F.rlike(text, F.lit(pattern))
+    """Whether the whole text is a number as ``pattern`` defines one; by default, ASCII digits only."""
+    # Anchored with \z because $ would also match before a trailing line feed.
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def has_space(text: ColumnOrName) -> Column:

@@ -1,10 +1,10 @@
 """The whole audit, with seven of its rules decided in one grouping.
 
 Running the rules one by one would read and group the stock once per rule. Here every stock row is
-first marked with what the rules need to know about it. That takes no shuffle of the rows while the
-crowded slots are few enough to broadcast, and one salted shuffle beyond that. Rows that cannot break a
-rule are then dropped, and a single grouping by attributes sums the others. Rule 6 is about batches
-that do not exist; it reads six columns of the stock and runs alongside.
+marked with what the rules need to know about it, rows that cannot break a rule are dropped, and a single
+grouping by attributes sums the others. At any size, a row's quantities cross one exchange: that of the
+grouping while the crowded slots can be broadcast, and beyond that the one that joins them, which the
+grouping reuses. Rule 6 is about batches that do not exist; it reads six columns and runs alongside.
 """
 
 from itertools import combinations
@@ -17,7 +17,7 @@ from stockaudit.functions.rows import names_met
 from stockaudit.operators.aggregates import sum_by, zero_test_sums_by
 from stockaudit.operators.joins import join_labels, mark_orphans
 from stockaudit.operators.shaping import pad_columns, union_distinct
-from stockaudit.operators.skew import lookup
+from stockaudit.operators.skew import lookup, lookup_and_group
 from stockaudit.plans import rules
 from stockaudit.plans.rules import DEFAULT_OPTIONS, MISSING_CATEGORY_CODE, RULE_CODES, AuditOptions
 from stockaudit.schemas import ATTRIBUTES, BUCKETS, ORG_CATEGORY, STOCK_TYPES, require_columns
@@ -75,14 +75,14 @@ def audit_findings(stock: DataFrame, allowed: DataFrame, options: AuditOptions =
 
 def checked_batch_rows(stock: DataFrame, allowed: DataFrame, with_sums: bool = False) -> DataFrame:
     """Every batch row with its ``rule_codes``. Rule 6 names no batch row and is left out."""
-    return _apply_rules(_mark_rows(stock, allowed, DEFAULT_OPTIONS), with_sums)
+    return _batch_rows(stock, allowed, DEFAULT_OPTIONS, F.lit(True), with_sums)
 
 
 def suspect_batch_rows(
     stock: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS, with_sums: bool = False
 ) -> DataFrame:
     """The part of :func:`checked_batch_rows` that holds all findings, at a fraction of its cost."""
-    return _apply_rules(_mark_rows(stock, allowed, options).where(is_suspect()), with_sums)
+    return _batch_rows(stock, allowed, options, is_suspect(), with_sums)
 
 
 def findings_rule_by_rule(stock: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -122,11 +122,15 @@ def mark_disallowed(rows: DataFrame, allowed: DataFrame) -> DataFrame:
 
 def complete_marks(rows: DataFrame, allowed: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add the remaining marks to rows that have ``malformed`` and ``crowded``."""
+    return _with_id_marks(mark_disallowed(rows, allowed), options)
+
+
+def _with_id_marks(rows: DataFrame, options: AuditOptions) -> DataFrame:
     well_formed = batches.well_formed(F.col("malformed"))
     mismatched = batches.valuation_differs()
     if options.well_formed_only:
         mismatched &= well_formed
-    return mark_disallowed(rows, allowed).withColumns({"well_formed": well_formed, "mismatched": mismatched})
+    return rows.withColumns({"well_formed": well_formed, "mismatched": mismatched})
 
 
 def is_suspect() -> Column:
@@ -161,16 +165,21 @@ def one_row_per_rule(batch_rows: DataFrame) -> DataFrame:
     return batch_rows.withColumn("rule_code", F.explode(rule_code_array())).drop("rule_codes")
 
 
-def _mark_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions) -> DataFrame:
+def _batch_rows(
+    stock: DataFrame, allowed: DataFrame, options: AuditOptions, wanted: Column, with_sums: bool
+) -> DataFrame:
+    """The batch rows whose marks are ``wanted``: their attributes, their sums if asked for, and ``rule_codes``."""
     require_columns(stock, STOCK_TYPES, "batch_stock")
-    return complete_marks(rules.mark_slots(stock, stock, options), allowed, options)
+    total = sum_by if with_sums else zero_test_sums_by
 
+    def sum_wanted(joined: DataFrame, placing: list[str]) -> DataFrame:
+        marked = _with_id_marks(rules.with_slot_marks(joined, options), options)
+        return total(marked.where(wanted), [*placing, *ATTRIBUTES], BUCKETS, *shared_marks())
 
-def _apply_rules(marked: DataFrame, with_sums: bool) -> DataFrame:
-    """The batch rows of marked stock rows: their attributes, their sums if asked for, and ``rule_codes``."""
-    if with_sums:
-        return with_rule_codes(sum_by(marked, ATTRIBUTES, BUCKETS, *shared_marks()))
-    return with_rule_codes(zero_test_sums_by(marked, ATTRIBUTES, BUCKETS, *shared_marks())).drop(*BUCKETS)
+    rows = mark_disallowed(stock.select(*STOCK_TYPES), allowed).withColumn("slot", rules.slot_identity(options))
+    facts = materialize(rules.slot_facts(stock, options))
+    batch_rows = with_rule_codes(lookup_and_group(rows, facts, ["slot"], sum_wanted))
+    return batch_rows if with_sums else batch_rows.drop(*BUCKETS)
 
 
 def _coded_rows(stock: DataFrame, allowed: DataFrame, options: AuditOptions) -> DataFrame:

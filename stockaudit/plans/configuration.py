@@ -1,12 +1,15 @@
-"""Checks of the allow-list and the rule catalog against the stock that they govern."""
+"""Checks of the allow-list, the rule catalog and the numeric test against the stock that they govern."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockaudit.functions import batches
 from stockaudit.functions.text import is_padded
-from stockaudit.operators.aggregates import distinct_combinations
-from stockaudit.plans.rules import RULE_CODES, disallowed_category
-from stockaudit.schemas import LISTING, ORG_CATEGORY, VARIANT
+from stockaudit.operators.aggregates import distinct_combinations, zero_test_sums_by
+from stockaudit.operators.skew import attach
+from stockaudit.plans.audit import rule_code_array, with_rule_codes
+from stockaudit.plans.rules import RULE_CODES, AuditOptions, disallowed_category, mark_slots
+from stockaudit.schemas import ATTRIBUTES, BUCKETS, LISTING, ORG_CATEGORY, VARIANT
 from stockaudit.sources.configuration import read_allowed_categories, read_rule_catalog
 from stockaudit.sources.scratch import materialize
 
@@ -80,3 +83,25 @@ def for_every_rule(counts: DataFrame) -> DataFrame:
     """Complete a table of counts per ``rule_code`` with zeros for the rules that it lacks."""
     rules = counts.sparkSession.range(1).select(F.explode(F.lit(list(RULE_CODES))).alias("rule_code"))
     return rules.join(counts, "rule_code", "left").fillna(0)
+
+
+def numeric_test_impact(stock: DataFrame, numeric_pattern: str, mode: str = "format") -> DataFrame:
+    """The findings of rules 1 to 5 that are ``added`` or ``removed`` if ``numeric_pattern`` defines a numeric id.
+
+    Only the rows on whose id the two definitions disagree are summed, and the others of their slots.
+    """
+    is_disputed = batches.numeric_id() != batches.numeric_id(numeric_pattern)
+    keyed = stock.withColumn("slot_key", batches.slot_key())
+    slots = keyed.where(is_disputed).select("slot_key").dropna().distinct().withColumn("in_dispute", F.lit(True))
+    concerned = attach(keyed, slots, ["slot_key"]).where(is_disputed | F.col("in_dispute"))
+    rows = batch_rows = materialize(zero_test_sums_by(concerned, ATTRIBUTES, BUCKETS))
+
+    sides = {"before": AuditOptions(mode), "after": AuditOptions(mode, numeric_pattern=numeric_pattern)}
+    other_marks = {"well_formed": batches.well_formed(F.col("malformed"))}
+    other_marks |= dict.fromkeys(("mismatched", "disallowed"), F.lit(False))
+    for side, options in sides.items():
+        marked = mark_slots(rows, batch_rows, options).withColumns(other_marks)
+        rows = with_rule_codes(marked).withColumn(side, rule_code_array())
+    differences = "stack(2, 'added', array_except(after, before), 'removed', array_except(before, after))"
+    changes = rows.selectExpr(*ATTRIBUTES, f"{differences} AS (change_kind, codes)")
+    return changes.select(*ATTRIBUTES, F.explode("codes").alias("rule_code"), "change_kind")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
 from stockaudit.functions.rows import any_null, is_met
+from stockaudit.functions.text import ASCII_DIGITS
 from stockaudit.operators.aggregates import (
     distinct_combinations,
     distinct_key_members,
@@ -41,12 +42,14 @@ class AuditOptions:
         two slots. ``tuple``: column by column.
     :param well_formed_only: apply rule 7 only to rows whose id is well-formed.
     :param per_scope: keep material types and sales organisations apart, as if each were audited alone.
+    :param numeric_pattern: the regular expression that a whole id matches if it is numeric.
     """
 
     mode: str = "format"
     key_mode: str = "concat"
     well_formed_only: bool = False
     per_scope: bool = False
+    numeric_pattern: str = ASCII_DIGITS
 
     def __post_init__(self) -> None:
         if self.mode not in ("format", "duplicates"):
@@ -79,29 +82,34 @@ def mark_slots(rows: DataFrame, stock: DataFrame, options: AuditOptions = DEFAUL
     A slot is crowded if ``stock`` gives it two or more open ids that are not malformed, null being an
     id. ``stock`` must hold all rows of the slots in ``rows``; usually both are the same table.
     """
-    slot = _slot_identity(options)
-    rows, stock = rows.withColumn("slot", slot), stock.withColumn("slot", slot).where(~any_null(SLOT))
-    mark = _mark_by_format if options.mode == "format" else _mark_by_duplicates
-    return mark(rows, stock).drop("slot")
-
-
-def _mark_by_format(rows: DataFrame, stock: DataFrame) -> DataFrame:
-    usable_ids = distinct_key_members(stock.where(batches.is_usable()), F.col("slot"), "batch_id")
-    crowded = duplicate_keys(usable_ids).selectExpr("key AS slot", "true AS crowded")
-    marks = {"malformed": batches.malformed_id(), "crowded": is_met(F.col("crowded"))}
-    return attach(rows, crowded, ["slot"]).withColumns(marks)
+    in_slots = rows.withColumn("slot", slot_identity(options))
+    return with_slot_marks(attach(in_slots, slot_facts(stock, options), ["slot"]), options)
+
+
+def slot_facts(stock: DataFrame, options: AuditOptions) -> DataFrame:
+    """One row per ``slot`` that has more ids than it should, telling whether it is ``crowded``."""
+    stock = stock.withColumn("slot", slot_identity(options)).where(~any_null(SLOT))
+    if options.mode == "format":
+        usable = stock.where(batches.is_usable(options.numeric_pattern))
+        crowded = duplicate_keys(distinct_key_members(usable, F.col("slot"), "batch_id"))
+        return crowded.selectExpr("key AS slot", "true AS crowded")
+    # Only a slot with several ids can be crowded, and there every numeric or spaced id is malformed.
+    is_usable = batches.is_open() & ~batches.numeric_or_spaced_id(options.numeric_pattern)
+    ids = stock.groupBy("slot", "batch_id").agg(F.max(is_usable).alias("usable"))
+    slots = ids.groupBy("slot").agg(F.expr("count(*) > 1 AS several_ids"), F.expr("count_if(usable) > 1 AS crowded"))
+    return slots.where("several_ids").drop("several_ids")
 
 
-def _mark_by_duplicates(rows: DataFrame, stock: DataFrame) -> DataFrame:
-    """Only a slot with several ids can be crowded, and there every numeric or spaced id is malformed."""
-    odd_id = batches.numeric_or_spaced_id()
-    ids = stock.groupBy("slot", "batch_id").agg(F.max(batches.is_open() & ~odd_id).alias("usable"))
-    slots = ids.groupBy("slot").agg(F.expr("count(*) > 1 AS several_ids"), F.expr("count_if(usable) > 1 AS crowded"))
-    marks = {"malformed": odd_id & is_met(F.col("several_ids")), "crowded": is_met(F.col("crowded"))}
-    return attach(rows, slots.where("several_ids"), ["slot"]).withColumns(marks).drop("several_ids")
+def with_slot_marks(rows: DataFrame, options: AuditOptions) -> DataFrame:
+    """Turn the :func:`slot_facts` that were joined to rows into the marks ``malformed`` and ``crowded``."""
+    if options.mode == "format":
+        malformed = batches.malformed_id(options.numeric_pattern)
+    else:
+        malformed = batches.numeric_or_spaced_id(options.numeric_pattern) & F.col("crowded").isNotNull()
+    return rows.withColumns({"malformed": malformed, "crowded": is_met(F.col("crowded"))}).drop("slot")
 
 
-def _slot_identity(options: AuditOptions) -> Column:
+def slot_identity(options: AuditOptions) -> Column:
     """What two rows must share to be in one slot; null for a row that is in none."""
     parts = [batches.slot_key().alias("slot_key")] if options.key_mode == "concat" else list(SLOT)
     if options.per_scope:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockaudit.functions.text import DECIMAL_NUMBER
 from stockaudit.plans import blocked, causes, configuration, profiling, slots, summaries, timeline
 from stockaudit.queries.audit import audit_findings, audit_report_unscoped
 from stockaudit.sources.inputs import Inputs
@@ -63,6 +64,13 @@ def rule_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return configuration.rule_catalog_check(audit_findings(spark, data_dir), Inputs(spark, data_dir).catalog)
 
 
+def numeric_test_impact(
+    spark: SparkSession, data_dir: str, numeric_pattern: str = DECIMAL_NUMBER, mode: str = "format"
+) -> DataFrame:
+    """List the findings that taking other ids than those of digits only for numeric would add or remove."""
+    return configuration.numeric_test_impact(Inputs(spark, data_dir).stock, numeric_pattern, mode)
+
+
 def stock_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the 13 attributes for nulls, blanks, padding, width and dominant values."""
     return profiling.stock_column_profile(Inputs(spark, data_dir).stock)

@@ -18,6 +18,7 @@ from stockaudit.queries.audit_sql import (
     POSTED_STOCK,
     POSTINGS,
     SLOT_KEY,
+    WRONG_ENDING,
     findings_of,
     same_values,
 )
@@ -84,6 +85,14 @@ SELECT *, 'new' AS change_kind FROM (FROM later EXCEPT FROM earlier)
 UNION ALL SELECT *, 'resolved' FROM (FROM earlier EXCEPT FROM later)
 """
 
+IS_DECIMAL = r"regexp_full_match(batch_id, '[+-]?(0|[1-9][0-9]*)(\.[0-9]+)?([Ee][+-]?[0-9]+)?')"
+
+NUMERIC_TEST_IMPACT = f"""
+WITH earlier AS {FINDINGS}, later AS {findings_of(malformed=f"{IS_DECIMAL} OR {HAS_SPACE} OR {WRONG_ENDING}")}
+SELECT *, 'added' AS change_kind FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
+"""
+
 CATEGORY_COVERAGE = f"""
 WITH findings AS {FINDINGS},
 entries AS (

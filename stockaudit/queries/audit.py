@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockaudit.functions.text import ASCII_DIGITS
 from stockaudit.plans import audit, rules
 from stockaudit.plans.rules import AuditOptions
 from stockaudit.sources.inputs import Inputs
@@ -15,10 +16,11 @@ def audit_report(
     mode: str = "format",
     key_mode: str = "concat",
     well_formed_only: bool = False,
+    numeric_pattern: str = ASCII_DIGITS,
 ) -> DataFrame:
     """Audit one material type and sales organisation and return the labelled findings."""
     inputs = Inputs(spark, data_dir)
-    options = AuditOptions(mode, key_mode, well_formed_only)
+    options = AuditOptions(mode, key_mode, well_formed_only, numeric_pattern=numeric_pattern)
     return audit.audit_report(inputs.stock, inputs.allowed, inputs.catalog, material_type, sales_org, options)
 
 

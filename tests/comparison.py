@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from stockaudit.cli import all_queries
-from stockaudit.schemas import INPUT_SCHEMAS
 
 
 def statement_of(query):
@@ -27,10 +26,8 @@ STATED_QUERIES = [name for name, query in QUERIES.items() if statement_of(query)
 def run_sql(data_dir, statement):
     """The result of a statement over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

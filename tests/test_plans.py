@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from stockaudit import settings
 from stockaudit.queries import analysis, audit, orders
+from tests.comparison import assert_matches_statement
 
 
 @pytest.fixture
@@ -31,6 +33,24 @@ def test_report_pushes_its_scope_down_and_shuffles_whole_rows_once(plan_of):
     assert not re.search("Python|Cartesian|NestedLoop|Window", plan)
 
 
+@pytest.mark.parametrize("hot_rows, ways", [(10**6, 1), (30, 2)], ids=["no hot slot", "hot slots"])
+def test_quantities_cross_one_exchange_beyond_the_broadcast_limit(spark, plan_of, configure, mixed_dir, hot_rows, ways):
+    configure(settings.BROADCAST_BYTES.key, 3_000)
+    configure(settings.HOT_KEY_ROWS.key, hot_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = plan_of(audit.audit_findings).splitlines()
+    assert any(re.search(r"SortMergeJoin \[_sort_prefix#\d+L, _key.*LeftOuter", line) for line in lines)
+
+    crossed, above = [], {}
+    for line in lines:
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {level: text for level, text in above.items() if level < depth} | {depth: line[depth:]}
+        if "FileScan" in line and "qty_01" in line:
+            crossed.append(sum(text.startswith("Exchange") for text in above.values()))
+    assert crossed == [1] * ways
+    assert_matches_statement(spark, mixed_dir, "audit_findings")
+
+
 @pytest.mark.parametrize("query", [audit.multiple_batches, audit.missing_categories, audit.disallowed_category])
 def test_rules_about_attributes_read_no_buckets(plan_of, query):
     scans = stock_scans(plan_of(query))

@@ -2,7 +2,9 @@
 
 import pytest
 
-from tests.comparison import STATED_QUERIES, assert_matches_statement
+from stockaudit.queries import audit_sql
+from stockaudit.queries.audit import audit_report
+from tests.comparison import STATED_QUERIES, assert_matches_statement, assert_same_table, run_sql
 
 
 @pytest.mark.parametrize("name", STATED_QUERIES)
@@ -13,3 +15,12 @@ def test_query_matches_its_statement(spark, mixed_dir, name):
 @pytest.mark.parametrize("name", ["audit_report", "audit_report_unscoped"])
 def test_report_matches_its_statement_when_rule_6_has_a_label_of_its_own(spark, larger_sample_dir, name):
     assert_matches_statement(spark, larger_sample_dir, name)
+
+
+@pytest.mark.parametrize("mode", ["format", "duplicates"])
+def test_report_takes_the_numeric_test_as_an_option_under_both_definitions(spark, mixed_dir, mode):
+    usual = audit_sql.AUDIT_REPORT_UNSCOPED if mode == "format" else audit_sql.AUDIT_REPORT_DUPLICATES_MODE
+    pattern = "[0-9A-Z]*[0-4][A-Z]."
+    expected = run_sql(mixed_dir, usual.replace("'[0-9]+'", f"'{pattern}'"))
+    assert expected.num_rows != run_sql(mixed_dir, usual).num_rows
+    assert_same_table(audit_report(spark, mixed_dir, None, None, mode, numeric_pattern=pattern).toArrow(), expected)
