@@ -1,6 +1,7 @@
 """Stock data-quality audit and guarded table loads for Apache Spark."""
 
 from stockaudit.jobs.guard import LoadStatus, guarded_load
+from stockaudit.jobs.results import read_result
 from stockaudit.plans.audit import audit_findings, audit_report
 from stockaudit.plans.rules import AuditOptions
 from stockaudit.session import build_session
@@ -15,4 +16,5 @@ __all__ = [
     "audit_report",
     "build_session",
     "guarded_load",
+    "read_result",
 ]

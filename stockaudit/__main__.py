@@ -1,6 +1,8 @@
 """Run with ``python -m stockaudit``."""
 
+import sys
+
 from stockaudit.cli import main
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockaudit.jobs import guard
+from stockaudit.jobs.results import read_result
 from stockaudit.queries import analysis, audit, audit_steps, estimates, load_steps, orders, stock_jobs, streams
 from stockaudit.session import build_session
 from stockaudit.sources.store import Store
@@ -35,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="stockaudit", description="Audit stock data and load order tables.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in [*all_queries().values(), load_log]:
+    for query in [*all_queries().values(), load_log, read_result]:
         description = inspect.getdoc(query).replace("``", "")
         command = commands.add_parser(query.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
@@ -44,7 +45,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result as Parquet; without it, 20 rows are shown")
         command.add_argument("--master", help="Spark master; leave it out under spark-submit")
         for option in options:
-            _add_option(command, option)
+            if option.default is option.empty:
+                command.add_argument(option.name)
+            elif option.name == "store_dir":
+                command.add_argument("--store-dir", required=True, help="folder in which the job keeps its tables")
+            elif option.name != "on_status":
+                _add_option(command, option)
     return parser
 
 
@@ -59,12 +65,18 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the query that the arguments name, and show or store its result."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the query that the arguments name, and show or store its result. Return 1 if it undid a load."""
     options = vars(build_parser().parse_args(arguments))
-    query, output = options.pop("query"), options.pop("output")
-    result = query(build_session(options.pop("master")), **options)
+    query, output, spark = options.pop("query"), options.pop("output"), build_session(options.pop("master"))
+    statuses: list[guard.LoadStatus] = []
+    if "on_status" in inspect.signature(query).parameters:
+        options["on_status"] = statuses.append
+    result = query(spark, **options)
+    for status in statuses:
+        guard.print_status(status)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
+    return int(any(status.outcome == "failed" for status in statuses))

@@ -1,6 +1,7 @@
 """The guard around a load: all rows or none, and the outcome as data instead of an exception."""
 
 import logging
+import sys
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
@@ -55,6 +56,14 @@ class LoadStatus:
         return self.stamp(spark.range(1), *STATUS_SCHEMA.names).drop("id")
 
 
+StatusHandler = Callable[[LoadStatus], None]
+
+
+def print_status(status: LoadStatus) -> None:
+    """Show the status row on standard error, where it does not mix with a result."""
+    print(f"{status.outcome}\t{status.rows_affected}\t{status.out_message}", file=sys.stderr)
+
+
 def _error_code(error: Exception) -> str:
     if isinstance(error, LoadError):
         return error.code

@@ -28,20 +28,20 @@ HISTORY = Table(
 )
 
 
-def update_history(store: Store, stock: DataFrame, allowed: DataFrame, postings: DataFrame) -> None:
+def update_history(store: Store, stock: DataFrame, stock_version: str, allowed: DataFrame, postings: DataFrame) -> None:
     """Carry out the runs that are due: the opening run, and one per UTC month in which postings arrived.
 
     ``postings`` are all postings since the opening stock. Due runs are worked out together, then
     published one by one, so after a stop the history is complete up to some run and goes on from there.
-    A month that gained postings since its run is run again, as are all later ones. After an edit of the
-    allow-list all runs are, so that the history always tells of one set of rules.
+    A month that gained postings since its run is run again, as are all later ones. After a change of the
+    allow-list or of ``stock_version`` all runs are, so that the history tells of one set of rules and stock.
     """
     month = utc_month("received_at")
     numbered = postings.withColumn("run", F.year(month) * 100 + F.month(month))
     received = materialize(each_posting_once(numbered, *ATTRIBUTES, *BUCKETS, "run").drop("posting_id"))
     # One entry per calendar month: its run and its number of postings.
     runs = [[OPENING_RUN, 0], *sorted(list(run) for run in received.groupBy("run").count().collect())]
-    configuration, progress = fingerprint(allowed), store.progress()
+    configuration, progress = [stock_version, fingerprint(allowed)], store.progress()
     done = progress["runs"] if progress.get("history_configuration") == configuration else []
     first_due = next((index for index, run in enumerate(runs) if run not in done), None)
     if first_due is None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit.operators.focus import Focus
+from stockaudit.sources.scratch import materialize
 from stockaudit.sources.store import Table, Update
 
 
@@ -23,9 +24,10 @@ def unseen_rows(update: Update, journals: Sequence[Table], rows: DataFrame, id_c
     recorded = [update.read(journal).select(id_column) for journal in journals if update.has_files(journal)]
     if not recorded:
         return rows.distinct()
+    rows = materialize(rows.distinct())
     lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
     in_range = reduce(DataFrame.union, recorded).where(F.col(id_column).between(lowest, highest))
-    return rows.distinct().join(Focus(rows).narrow(in_range, F.col(id_column)), id_column, "left_anti")
+    return rows.join(Focus(rows).narrow(in_range, F.col(id_column)), id_column, "left_anti")
 
 
 def take_unseen(update: Update, journal: Table, rows: DataFrame, id_column: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loads of the order extract. Each takes a store whose extract is as earlier loads left it."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +10,25 @@ from pyspark.sql.types import StructType
 from stockaudit.functions.widths import width_faults
 from stockaudit.jobs.guard import Check, LoadStatus, guarded, guarded_load
 from stockaudit.jobs.journal import unseen_rows
-from stockaudit.jobs.tables import create_table, truncate_table
-from stockaudit.operators.joins import exclude_flagged
+from stockaudit.jobs.tables import append_checked, create_table, replace_keys, truncate_table
+from stockaudit.operators.joins import exclude_flagged, rows_with_keys
 from stockaudit.operators.shaping import take_rows
-from stockaudit.operators.skew import lookup
 from stockaudit.plans.orders import DELETE, change_faults, is_new_order, latest_changes
 from stockaudit.schemas import CHANGE_TYPES, LONG, ORDER_COLUMNS, ORDER_TARGET_SCHEMA, ORDER_TYPES, TEXT, schema_of
 from stockaudit.sources.inputs import Inputs
+from stockaudit.sources.scratch import materialize
 from stockaudit.sources.store import Store, Table, Update
 
 EXTRACT = Table("order_extract", ORDER_TARGET_SCHEMA)
+# The same table, for the writes that lay it out by order so that a merge touches few files.
+SORTED_EXTRACT = replace(EXTRACT, sorted_by=["order_id"])
 # A target that keeps with each order the change that brought it.
 NEW_ORDERS = Table("new_orders", StructType([*schema_of(change_id=LONG), *ORDER_TARGET_SCHEMA]))
 QUARANTINE = Table("order_quarantine", schema_of(change_id=LONG, **ORDER_TYPES, faults=TEXT))
 # Deletes stay in this table, so that a late older change cannot bring their order back.
-LATEST_CHANGES = Table("latest_order_changes", schema_of(**CHANGE_TYPES), key=["order_id"], merge=latest_changes)
+LATEST_CHANGES = Table(
+    "latest_order_changes", schema_of(**CHANGE_TYPES), key=["order_id"], merge=latest_changes, sorted_by=["order_id"]
+)
 UNUSABLE_CHANGES = Table(
     "unusable_order_changes",
     schema_of(**CHANGE_TYPES, faults=TEXT),
@@ -31,19 +36,19 @@ UNUSABLE_CHANGES = Table(
     merge=lambda changes: changes.distinct(),
 )
 
-# The order headers, opened inside the guard so that a missing table is reported like any other error.
-HeaderSource = Callable[[], DataFrame]
+# An input table, opened inside the guard so that a missing one is reported like any other error.
+Source = Callable[[], DataFrame]
 
 
 def open_extract(inputs: Inputs, store_dir: str | None = None) -> Store:
     """A store with an extract. In a new store, it starts as a copy of the input table ``order_extract``."""
     store = Store(inputs.spark, store_dir)
-    create_table(store, EXTRACT, inputs.checked_path("order_extract"))
+    create_table(store, SORTED_EXTRACT, lambda: inputs.extract)
     return store
 
 
 def append_headers(
-    store: Store, headers: HeaderSource, limit: int | None = None, checks: Iterable[Check] = ()
+    store: Store, headers: Source, limit: int | None = None, checks: Iterable[Check] = ()
 ) -> LoadStatus:
     """Append all order headers, or any ``limit`` of them, without looking at what the extract holds."""
 
@@ -55,28 +60,40 @@ def append_headers(
     return guarded_load(store, EXTRACT, chosen, checks)
 
 
-def reload_headers(store: Store, headers: HeaderSource, limit: int | None = None) -> LoadStatus:
+def reload_headers(store: Store, headers: Source, limit: int | None = None) -> LoadStatus:
     """Empty the extract, then load it. The emptying stands even if the load fails."""
     create_table(store, EXTRACT)
     truncate_table(store, EXTRACT)
     return append_headers(store, headers, limit)
 
 
-def catch_up(store: Store, headers: HeaderSource) -> LoadStatus:
-    """Append the headers whose order id the extract lacks. Unlike a plain append, this can be repeated."""
+def catch_up(store: Store, headers: Source) -> LoadStatus:
+    """Append the headers whose order id the extract lacks. Unlike a plain append, this can be repeated.
+
+    The number appended is published with the rows, for :func:`caught_up_rows`.
+    """
 
-    def missing() -> DataFrame:
+    def load(update: Update) -> int:
         identified = headers().select(*ORDER_COLUMNS).dropna(subset=["order_id"])
-        return exclude_flagged(identified, store.read(EXTRACT), ["order_id"])
+        _, count = append_checked(update, EXTRACT, exclude_flagged(identified, store.read(EXTRACT), ["order_id"]))
+        if count:
+            update.progress["caught_up_rows"] = count
+        return count
+
+    create_table(store, EXTRACT)
+    return guarded(store, load)
+
 
-    return append_headers(store, missing)
+def caught_up_rows(store: Store) -> int:
+    """How many rows it took to catch up: those of the last run that found any, however often it was repeated."""
+    return store.progress().get("caught_up_rows", 0)
 
 
-def load_with_quarantine(store: Store, changes: DataFrame) -> LoadStatus:
+def load_with_quarantine(store: Store, changes: Source) -> LoadStatus:
     """Run :func:`sort_new_orders` under the guard."""
     for table in (NEW_ORDERS, QUARANTINE):
         create_table(store, table)
-    return guarded(store, lambda update: sort_new_orders(update, changes))
+    return guarded(store, lambda update: sort_new_orders(update, changes()))
 
 
 def sort_new_orders(update: Update, changes: DataFrame) -> int:
@@ -88,23 +105,29 @@ def sort_new_orders(update: Update, changes: DataFrame) -> int:
     return update.append(NEW_ORDERS, checked.where("faults = ''")).count()
 
 
-def record_changes(update: Update, changes: DataFrame) -> None:
-    """Within an update, note each order's latest usable change and set the unusable changes aside."""
+def set_unusable_aside(update: Update, changes: DataFrame) -> DataFrame:
+    """Within an update, add the changes that cannot be merged to ``UNUSABLE_CHANGES``, and return the others."""
     checked = changes.withColumn("faults", change_faults())
     update.append(UNUSABLE_CHANGES, checked.where("faults <> ''").distinct())
-    update.append(LATEST_CHANGES, latest_changes(checked.where("faults = ''")))
+    return checked.where("faults = ''").select(*CHANGE_TYPES)
+
+
+def record_changes(update: Update, changes: DataFrame) -> None:
+    """Within an update, note each order's latest usable change and set the unusable changes aside."""
+    update.append(LATEST_CHANGES, latest_changes(set_unusable_aside(update, changes)))
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Merge inserts, updates and deletes into the extract, in one update of the store.
 
     An order's latest change wins, also over changes that an earlier merge saw. So deliveries may be
-    merged in any order, or again, with the same result.
+    merged in any order, or again, with the same result. Only the files with an order whose winner is
+    new are rewritten.
     """
     with store.update() as update:
-        update.create(EXTRACT)
-        record_changes(update, changes)
-        latest = update.read(LATEST_CHANGES)
-        unchanged = lookup(update.read(EXTRACT), latest.select("order_id"), ["order_id"], "left_anti")
-        current = latest.where(F.col("change_kind") != DELETE).select(*ORDER_COLUMNS)
-        update.replace(EXTRACT, unchanged.unionByName(current))
+        update.create(LATEST_CHANGES)
+        arrived = materialize(latest_changes(set_unusable_aside(update, changes)))
+        earlier = rows_with_keys(update.read(LATEST_CHANGES.unmerged()), arrived.select("order_id"))
+        winners = latest_changes(arrived.unionByName(earlier)).join(earlier, "change_id", "left_anti")
+        winners = update.append(LATEST_CHANGES, winners)
+        replace_keys(update, SORTED_EXTRACT, winners.select("order_id"), winners.where(F.col("change_kind") != DELETE))

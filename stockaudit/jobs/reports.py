@@ -1,14 +1,28 @@
-"""A stored audit report that is kept current as postings come in."""
+"""A stored audit report that is kept current as postings come in.
 
-from pyspark.sql import DataFrame
+Beside the report lie the stock rows that it reflects, sorted by ``zone``: a hash of material and grid
+value run together. All that a posting can affect is in its own zone, or in a zone whose slots can
+spell the same slot key. So a batch of postings reads only those zones, once, for all eight rules.
+"""
 
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockaudit.functions import batches
 from stockaudit.jobs.journal import take_unseen
+from stockaudit.operators.skew import lookup
 from stockaudit.plans.audit import audit_report, count_findings, label_findings
 from stockaudit.plans.timeline import finding_changes
 from stockaudit.schemas import ATTRIBUTES, LONG, REPORT_SCHEMA, STOCK_TYPES, schema_of
 from stockaudit.sources.configuration import fingerprint
+from stockaudit.sources.scratch import materialize, scratch_tables
 from stockaudit.sources.store import Store, Table, Update
 
+# Up to so many zones are named to the scan, so that it can skip the row groups that hold none of them.
+MAX_NAMED_ZONES = 20_000
+
 
 def _net_counts(report: DataFrame) -> DataFrame:
     """Corrections carry signed counts. A row whose counts cancel is no longer in the report."""
@@ -16,44 +30,68 @@ def _net_counts(report: DataFrame) -> DataFrame:
 
 
 REPORTED_POSTINGS = Table("reported_postings", schema_of(posting_id=LONG, **STOCK_TYPES))
+REPORTED_STOCK = Table("reported_stock", schema_of(zone=LONG, **STOCK_TYPES), sorted_by=["zone"])
 CURRENT_REPORT = Table("current_report", REPORT_SCHEMA, key=ATTRIBUTES, merge=_net_counts)
 
 
-def open_report(store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame) -> None:
-    """See to it that the store has a report made with this allow-list and catalog.
+def open_report(store: Store, stock: DataFrame, stock_version: str, allowed: DataFrame, catalog: DataFrame) -> None:
+    """See to it that the store has a report made with this opening stock, allow-list and catalog.
 
-    That takes a full audit the first time, and again whenever one of the two was edited.
+    That takes a full audit the first time, and again whenever one of the three has changed.
+    ``stock_version`` is any text that changes when the stock does.
     """
-    configuration = fingerprint(allowed, catalog)
-    if store.progress().get("report_configuration") != configuration:
+    basis = [stock_version, fingerprint(allowed, catalog)]
+    if store.progress().get("report_basis") != basis:
         with store.update() as update:
-            update.replace(CURRENT_REPORT, audit_report(_stock_so_far(update, stock), allowed, catalog))
-            update.progress["report_configuration"] = configuration
+            update.create(REPORTED_POSTINGS)
+            rows = stock.select(*STOCK_TYPES).unionByName(update.read(REPORTED_POSTINGS).drop("posting_id"))
+            stored = update.replace(REPORTED_STOCK, rows.withColumn("zone", _own_zone()))
+            update.replace(CURRENT_REPORT, audit_report(stored, allowed, catalog))
+            update.progress.update(report_basis=basis, category_lengths=_category_lengths(stored))
 
 
-def apply_postings(
-    update: Update, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, postings: DataFrame
-) -> None:
+def apply_postings(update: Update, allowed: DataFrame, catalog: DataFrame, postings: DataFrame) -> None:
     """Within an update, correct the open report for the postings that it does not reflect yet.
 
-    Only the findings that open or close are written. ``stock`` must stay the same opening stock.
+    Only the findings that open or close are written.
     """
-    known = _stock_so_far(update, stock)
     added = take_unseen(update, REPORTED_POSTINGS, postings, "posting_id")
-    if not added.isEmpty():
-        corrections = count_findings(label_findings(finding_changes(known, added, allowed), catalog))
+    if added.isEmpty():
+        return
+    lengths = update.progress["category_lengths"]
+    with scratch_tables(added.sparkSession) as keep:
+        nearby = keep(rows_near(update.read(REPORTED_STOCK), added, lengths))
+        corrections = count_findings(label_findings(finding_changes(nearby, added, allowed), catalog))
         update.append(CURRENT_REPORT, corrections.where("finding_count <> 0"))
+    update.append(REPORTED_STOCK, added.withColumn("zone", _own_zone()))
+    update.progress["category_lengths"] = sorted({*lengths, *_category_lengths(added)})
 
 
-def refresh_report(store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, postings: DataFrame) -> None:
+def refresh_report(
+    store: Store, stock: DataFrame, stock_version: str, allowed: DataFrame, catalog: DataFrame, postings: DataFrame
+) -> None:
     """Bring the stored report up to date with ``postings``, opening it first if need be."""
-    open_report(store, stock, allowed, catalog)
+    open_report(store, stock, stock_version, allowed, catalog)
     with store.update() as update:
-        apply_postings(update, stock, allowed, catalog, postings)
+        apply_postings(update, allowed, catalog, postings)
+
+
+def rows_near(stored: DataFrame, postings: DataFrame, category_lengths: Collection[int]) -> DataFrame:
+    """The stored rows in the zones that postings can affect.
+
+    A slot with a posting's slot key has for its zone that key less a category, of one of the known lengths.
+    """
+    key = batches.slot_key()
+    colliding = [F.xxhash64(F.left(key, F.length(key) - length)) for length in category_lengths]
+    zones = materialize(postings.select(F.explode(F.array(_own_zone(), *colliding)).alias("zone")).distinct())
+    if zones.count() > MAX_NAMED_ZONES:
+        return lookup(stored, zones, ["zone"], "left_semi")
+    return stored.where(f"zone IN ({', '.join(f'{zone}L' for (zone,) in zones.collect())})")
+
+
+def _own_zone() -> Column:
+    return F.xxhash64(F.concat_ws("", "material_id", "grid_value"))
 
 
-def _stock_so_far(update: Update, stock: DataFrame) -> DataFrame:
-    """The opening stock and the postings that the report reflects."""
-    if not update.has_files(REPORTED_POSTINGS):
-        return stock
-    return stock.select(*STOCK_TYPES).unionByName(update.read(REPORTED_POSTINGS).drop("posting_id"))
+def _category_lengths(rows: DataFrame) -> list[int]:
+    return rows.agg(F.sort_array(F.collect_set(F.length("stock_category")))).first()[0]

@@ -1,25 +1,23 @@
-"""Stored audit reports, one folder per material type and sales organisation."""
+"""Stored audit reports, one per material type and sales organisation, in files that are sorted by scope."""
 
-import hashlib
-import json
-import re
-from collections.abc import Sequence
+import math
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.operators.aggregates import distinct_combinations
-from stockaudit.operators.skew import lookup
+from stockaudit.jobs.tables import replace_keys
+from stockaudit.operators.joins import rows_with_keys
 from stockaudit.plans.audit import audit_report
 from stockaudit.plans.rules import AuditOptions
-from stockaudit.schemas import REPORT_SCHEMA, SCOPE
+from stockaudit.schemas import REPORT_SCHEMA, SCOPE, TEXT, schema_of
+from stockaudit.sources.inputs import scan_scoped
+from stockaudit.sources.scratch import materialize
 from stockaudit.sources.store import Store, Table, Update
 
-SCOPE_REPORTS = Table("scope_reports", REPORT_SCHEMA)
-
-# A material type and a sales organisation.
-Scope = Sequence[str]
+SCOPE_REPORTS = Table("scope_reports", REPORT_SCHEMA, sorted_by=SCOPE)
+PENDING_SCOPES = Table("pending_scopes", schema_of(**dict.fromkeys(SCOPE, TEXT)))
+# Every step scans the stock, so with very many scopes the steps grow instead of their number.
+MAX_STEPS = 8
 
 
 def audit_every_scope(
@@ -27,56 +25,42 @@ def audit_every_scope(
 ) -> None:
     """Replace the stored reports with those of the scopes that the stock has now.
 
-    The scopes are audited in steps, each published with a note of the scopes done. After a stop, the
-    next call goes on with the others. After a complete run, it starts over.
+    The scopes are listed once and audited in steps, each published with the table of those still to do.
+    After a stop, the next call goes on with these. After a complete run, it starts over.
     """
-    scopes = distinct_combinations(stock, SCOPE).dropna()
     is_complete = False
     while not is_complete:
         with store.update() as update:
-            done = update.progress.pop("scopes_done", [])
-            pending = scopes.join(_scope_table(store.spark, done), list(SCOPE), "left_anti")
-            step = [tuple(scope) for scope in pending.orderBy(*SCOPE).take(scopes_per_step)]
-            if step:
-                audit_scopes(update, stock, allowed, catalog, step)
-            is_complete = len(step) < scopes_per_step
-            if is_complete:
-                update.keep_parts(SCOPE_REPORTS, map(_scope_name, done + step))
+            if not update.has_files(PENDING_SCOPES):
+                update.create(SCOPE_REPORTS)
+                # A scope that has left the stock is audited too, which removes its report.
+                scopes = stock.select(*SCOPE).union(update.read(SCOPE_REPORTS).select(*SCOPE)).dropna().distinct()
+                update.progress["scopes"] = update.replace(PENDING_SCOPES, scopes).count()
+            pending = update.read(PENDING_SCOPES)
+            size = max(scopes_per_step, math.ceil(update.progress["scopes"] / MAX_STEPS))
+            step = materialize(pending.orderBy(*SCOPE).limit(size))
+            _audit_scopes(update, stock, allowed, catalog, step)
+            if is_complete := pending.count() <= size:
+                update.truncate(PENDING_SCOPES)
             else:
-                update.progress["scopes_done"] = done + step
+                update.replace(PENDING_SCOPES, pending.subtract(step))
 
 
-def audit_scopes(
-    update: Update, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, scopes: Sequence[Scope]
+def audit_one_scope(
+    store: Store, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, material_type: str, sales_org: str
 ) -> None:
-    """Within an update, audit each of the distinct ``scopes`` on its own and replace only their reports.
-
-    All of them share one plan, in which the scope is part of every key. The rebalance gives a small
-    scope one file and splits a large one over many tasks.
-    """
-    # These tests on single columns reach the scan. The join below picks the exact pairs.
-    for column, values in zip(SCOPE, zip(*scopes)):
-        stock = stock.where(F.col(column).isin(sorted(set(values))))
-    report = audit_report(stock, allowed, catalog, options=AuditOptions(per_scope=True))
-    named = lookup(report, _scope_table(stock.sparkSession, scopes), SCOPE, "inner")
-    folders = update.store.write_split(named.hint("rebalance", "scope"), "scope")
-    for name in map(_scope_name, scopes):
-        update.add_part(SCOPE_REPORTS, folders.get(name), name)
+    """Audit one scope again and replace only its report."""
+    scope = store.spark.range(1).select(F.lit(material_type), F.lit(sales_org)).toDF(*SCOPE)
+    with store.update() as update:
+        _audit_scopes(update, scan_scoped(stock, material_type, sales_org), allowed, catalog, scope)
 
 
-def read_scope_report(store: Store, material_type: str, sales_org: str) -> DataFrame:
-    """The stored report of one scope. No other scope's files are opened."""
-    return store.read(SCOPE_REPORTS, [_scope_name((material_type, sales_org))])
+def _audit_scopes(update: Update, stock: DataFrame, allowed: DataFrame, catalog: DataFrame, scopes: DataFrame) -> None:
+    """All the scopes share one plan, which sees only their rows and has the scope in every key."""
+    report = audit_report(rows_with_keys(stock, scopes), allowed, catalog, options=AuditOptions(per_scope=True))
+    replace_keys(update, SCOPE_REPORTS, scopes, materialize(report))
 
 
-def _scope_name(scope: Scope) -> str:
-    """A folder name like ``MADE_1000-<hash>``. The hash keeps apart what a path cannot, such as ``''`` and ``' '``."""
-    readable = re.sub("[^A-Za-z0-9]", "_", " ".join(scope))[:32]
-    return f"{readable}-{hashlib.sha256(json.dumps(list(scope)).encode()).hexdigest()[:32]}"
-
-
-def _scope_table(spark: SparkSession, scopes: Sequence[Scope]) -> DataFrame:
-    """The scopes as a table, with each one's folder name in ``scope``."""
-    columns = [*SCOPE, "scope"]
-    rows = [dict(zip(columns, [*scope, _scope_name(scope)])) for scope in scopes]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(columns, pa.string()))))
+def read_scope_report(store: Store, material_type: str, sales_org: str) -> DataFrame:
+    """The stored report of one scope. The row groups of other scopes are skipped."""
+    return scan_scoped(store.read(SCOPE_REPORTS), material_type, sales_org)

@@ -33,7 +33,6 @@ BALANCES = Table(
     key=ATTRIBUTES,
     merge=_add_up_balances,
 )
-# was_updated is null in rows that no correction has looked at yet.
 STOCK_COPY = Table("batch_stock", schema_of(**STOCK_TYPES, was_updated=BOOLEAN))
 
 
@@ -56,19 +55,25 @@ def publish_audited_stock(store: Store, stock: DataFrame, allowed: DataFrame) ->
     store.replace_split(batch_rows, "destination", {"clean": CLEAN, "quarantine": QUARANTINED})
 
 
-def open_balances(store: Store, stock: DataFrame) -> None:
-    """Store the batch rows of the stock as the starting balances, unless there are balances already."""
-    if not store.has(BALANCES):
+def open_balances(store: Store, stock: DataFrame, stock_version: str) -> None:
+    """See to it that the balances start from this stock. If its version has changed, they are built anew."""
+    if store.progress().get("balances_stock") != stock_version:
         with store.update() as update:
-            update.append(BALANCES, sum_stock(stock).withColumns({"postings": F.lit(0), "in_opening": F.lit(True)}))
+            update.replace(BALANCES, sum_stock(stock).withColumns({"postings": F.lit(0), "in_opening": F.lit(True)}))
+            if update.has_files(MERGED_POSTINGS):
+                _add_postings(update, update.read(MERGED_POSTINGS))
+            update.progress["balances_stock"] = stock_version
 
 
 def merge_postings(store: Store, postings: DataFrame) -> None:
     """Add new postings to the stored balances. The work depends on the postings, not on the balances."""
     with store.update() as update:
-        unseen = take_unseen(update, MERGED_POSTINGS, postings, "posting_id")
-        changes = sum_by(unseen, ATTRIBUTES, BUCKETS, F.count("*").alias("postings"))
-        update.append(BALANCES, changes.withColumn("in_opening", F.lit(False)))
+        _add_postings(update, take_unseen(update, MERGED_POSTINGS, postings, "posting_id"))
+
+
+def _add_postings(update: Update, postings: DataFrame) -> None:
+    changes = sum_by(postings, ATTRIBUTES, BUCKETS, F.count("*").alias("postings"))
+    update.append(BALANCES, changes.withColumn("in_opening", F.lit(False)))
 
 
 def read_balances(store: Store) -> DataFrame:

@@ -1,12 +1,15 @@
 """Single commands on a stored table. Each is one update of its store."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from stockaudit.functions.widths import too_wide
+from stockaudit.operators.joins import rows_with_keys
+from stockaudit.operators.skew import lookup
+from stockaudit.schemas import conform
 from stockaudit.sources.store import Store, Table, Update
 
 
@@ -18,11 +21,16 @@ class LoadError(Exception):
         self.code = code
 
 
-def create_table(store: Store, table: Table, base: str | None = None) -> None:
-    """Create the table unless it exists: empty, or as a copy of the Parquet table at ``base``."""
+def create_table(store: Store, table: Table, first_rows: Callable[[], DataFrame] | None = None) -> None:
+    """Create the table unless it exists: empty, or with a copy of ``first_rows``, which are not tested for fit.
+
+    A table that exists with other columns or widths is an error.
+    """
     if not store.has(table):
         with store.update() as update:
-            update.create(table, base)
+            update.create(table)
+            if first_rows:
+                update.append(table, first_rows())
 
 
 def truncate_table(store: Store, table: Table) -> None:
@@ -62,6 +70,16 @@ def append_checked(update: Update, table: Table, rows: DataFrame) -> tuple[DataF
     return stored, row_count
 
 
+def replace_keys(update: Update, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    """Within an update, put ``rows`` in place of the table's rows that agree with a row of the stored ``keys``.
+
+    Only the files that hold such a row are rewritten, which are few if the table is sorted by the keys.
+    """
+    taken = update.take_files(table, lambda stored: rows_with_keys(stored, keys))
+    others = lookup(taken, keys, keys.columns, "left_anti")
+    update.append(table, others.unionByName(conform(rows, table.schema, table.name)))
+
+
 def fault_counts(table: Table) -> list[Column]:
     """For each column with a declared width, an aggregate that counts the values that are too wide."""
     return [F.count_if(test).alias(name) for name, test in too_wide(table.schema).items()]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions.rows import is_met, names_met
 from stockaudit.functions.widths import too_wide
-from stockaudit.operators.aggregates import first_per_group
+from stockaudit.operators.aggregates import first_per_group, with_next
+from stockaudit.operators.skew import attach
 from stockaudit.schemas import ORDER_COLUMNS, ORDER_TARGET_SCHEMA
 
 # The values of change_kind.
@@ -31,6 +32,19 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return first_per_group(changes, ["order_id"], [F.desc_nulls_last("changed_at"), F.desc("change_id")])
 
 
+def order_versions(opening: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per opening row and per insert or update, with the change that began it and the one that ended it.
+
+    ``changes`` must be usable and distinct. They follow each other as in :func:`latest_changes`.
+    """
+    sequence = ["changed_at", "change_id"]
+    first_changes = changes.groupBy("order_id").agg(F.min(F.struct(*sequence)).alias("next"))
+    begun = with_next(changes, ["order_id"], sequence).where(F.col("change_kind") != DELETE)
+    versions = attach(opening.select(*ORDER_COLUMNS), first_changes, ["order_id"]).unionByName(begun, True)
+    validity = ["change_id", "changed_at AS valid_from", "next.change_id AS ended_by", "next.changed_at AS valid_to"]
+    return versions.selectExpr(*ORDER_COLUMNS, *validity)
+
+
 def reconcile(source: DataFrame, target: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The rows that two tables hold a different number of times, and the kind of ``difference``."""
     counts = _side_by_side(source, target, columns).groupBy(*columns).agg(*_row_counts())

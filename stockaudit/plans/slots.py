@@ -10,7 +10,7 @@ from stockaudit.functions import batches
 from stockaudit.operators.aggregates import distinct_combinations, zero_test_sums_by
 from stockaudit.operators.graphs import connected_components
 from stockaudit.operators.near_match import nearest_within_two_edits
-from stockaudit.operators.skew import attach
+from stockaudit.operators.skew import attach, lookup
 from stockaudit.schemas import ATTRIBUTES, BUCKETS, SLOT, SLOT_AND_ID
 from stockaudit.sources.scratch import materialize
 
@@ -59,6 +59,19 @@ def batch_id_suggestions(stock: DataFrame) -> DataFrame:
     return nearest.selectExpr(*SLOT, "text AS batch_id", "candidate AS suggested_id", "distance AS edit_distance")
 
 
+def repaired_ids(stock: DataFrame) -> DataFrame:
+    """Each id that a repair changes, with its slot and ``final_id``.
+
+    A malformed id first takes its suggestion. Then every id that has a rival takes its slot's survivor.
+    """
+    suggested = materialize(batch_id_suggestions(stock).dropna().drop("edit_distance"))
+    corrected = lookup(stock, suggested, SLOT_AND_ID).withColumn("batch_id", F.coalesce("suggested_id", "batch_id"))
+    losers = slot_survivors(corrected).where("batch_id <> keep_batch_id")
+    merged = materialize(losers.selectExpr(*SLOT_AND_ID, "keep_batch_id AS final_id"))
+    chained = lookup(suggested, merged.withColumnRenamed("batch_id", "suggested_id"), [*SLOT, "suggested_id"])
+    return merged.unionByName(chained.select(*SLOT_AND_ID, F.coalesce("final_id", "suggested_id").alias("final_id")))
+
+
 def linked_slot_groups(stock: DataFrame) -> DataFrame:
     """Each slot with the smallest slot and the size of its group: the slots that shared ids connect.
 

@@ -1,7 +1,8 @@
 """Entry points. Each takes a session and the folder of the input tables and returns a DataFrame.
 
 Those that keep tables also take ``store_dir``. Given the same folder again, they go on from what it
-holds; without one, they use a fresh folder under ``spark.checkpoint.dir``. No input is ever changed.
+holds; without one, they make a trial run in a fresh folder under ``spark.checkpoint.dir``. No input
+is ever changed.
 
 Each ``*_sql`` module states the results of its neighbour as plain DuckDB SQL, for the tests to compare.
 """

@@ -1,43 +1,59 @@
 """Loads of the order extract and checks of their outcome.
 
-The target is a table in the store. Every load leaves its status row in the store's log.
+The target is a table in the store. Every load hands its status row to ``on_status``, which by default
+prints it, and leaves it in the store's log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.jobs import deliveries, orders
+from stockaudit.jobs import deliveries, order_history, orders
+from stockaudit.jobs.guard import StatusHandler, print_status
+from stockaudit.jobs.results import read_result
 from stockaudit.plans.orders import control_totals, reconcile
 from stockaudit.sources.inputs import Inputs
 from stockaudit.sources.store import Store
 
 
 def order_extract_trial_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    limit: int = 10,
+    on_status: StatusHandler = print_status,
 ) -> DataFrame:
     """Create and empty the extract, load any ``limit`` order headers and report the row count."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     status = orders.reload_headers(store, lambda: inputs.headers, limit)
+    on_status(status)
     return status.stamp(store.read(orders.EXTRACT), "out_message")
 
 
-def order_extract_full_reload(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def order_extract_full_reload(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on_status: StatusHandler = print_status
+) -> DataFrame:
     """Empty the extract and reload it from all order headers."""
     inputs = Inputs(spark, data_dir)
     store = orders.open_extract(inputs, store_dir)
     status = orders.reload_headers(store, lambda: inputs.headers)
+    on_status(status)
     return status.stamp(store.read(orders.EXTRACT), "out_message")
 
 
-def order_extract_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def order_extract_append(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on_status: StatusHandler = print_status
+) -> DataFrame:
     """Append all order headers to the rows that the extract holds, counting only this load."""
     inputs = Inputs(spark, data_dir)
     store = orders.open_extract(inputs, store_dir)
     status = orders.append_headers(store, lambda: inputs.headers)
+    on_status(status)
     return status.stamp(store.read(orders.EXTRACT), "rows_affected", "out_message")
 
 
-def order_extract_rollback(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def order_extract_rollback(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on_status: StatusHandler = print_status
+) -> DataFrame:
     """Rehearse a failure: a check divides by zero after the rows are written, and the load is undone."""
 
     def divide_by_zero(written: DataFrame) -> bool:
@@ -46,15 +62,21 @@ def order_extract_rollback(spark: SparkSession, data_dir: str, store_dir: str |
     inputs = Inputs(spark, data_dir)
     store = orders.open_extract(inputs, store_dir)
     status = orders.append_headers(store, lambda: inputs.headers, checks=[divide_by_zero])
+    on_status(status)
     return status.stamp(store.read(orders.EXTRACT), "outcome", "rows_affected", "out_message")
 
 
-def order_extract_catch_up(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load only the orders that the extract lacks, so that the load can safely be repeated."""
+def order_extract_catch_up(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on_status: StatusHandler = print_status
+) -> DataFrame:
+    """Load only the orders that the extract lacks, so that the load can safely be repeated.
+
+    A repeat has the status of a load of 0 rows, but its result still tells how many the first run appended.
+    """
     inputs = Inputs(spark, data_dir)
     store = orders.open_extract(inputs, store_dir)
-    status = orders.catch_up(store, lambda: inputs.headers)
-    return status.stamp(store.read(orders.EXTRACT), "rows_affected")
+    on_status(orders.catch_up(store, lambda: inputs.headers))
+    return store.read(orders.EXTRACT).withColumn("rows_affected", F.lit(orders.caught_up_rows(store)).cast("long"))
 
 
 def order_extract_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -65,6 +87,14 @@ def order_extract_upsert(spark: SparkSession, data_dir: str, store_dir: str | No
     return store.read(orders.EXTRACT)
 
 
+def order_extract_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the changes into a history of every version of each order; a late change corrects it."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    order_history.open_history(store, inputs.extract)
+    order_history.load_changes(store, inputs.changes)
+    return store.read(order_history.ORDER_HISTORY)
+
+
 def order_delivery_loads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load each delivery of new orders all or nothing, and return the log of their outcomes."""
     inputs = Inputs(spark, data_dir)
@@ -73,10 +103,19 @@ def order_delivery_loads(spark: SparkSession, data_dir: str, store_dir: str | No
     return deliveries.delivery_log(store)
 
 
-def order_quarantine_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def read_stored_result(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the deliveries, then read their target as the reporting layer does: by its place and name alone."""
+    folder = Store(spark, store_dir).folder
+    order_delivery_loads(spark, data_dir, folder)
+    return read_result(spark, folder, "order_extract")
+
+
+def order_quarantine_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on_status: StatusHandler = print_status
+) -> DataFrame:
     """Load the new orders that fit the target and quarantine the others, naming the columns at fault."""
-    store = Store(spark, store_dir)
-    orders.load_with_quarantine(store, Inputs(spark, data_dir).changes)
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    on_status(orders.load_with_quarantine(store, lambda: inputs.changes))
     loaded = store.read(orders.NEW_ORDERS).withColumns({"faults": F.lit(""), "destination": F.lit("target")})
     return loaded.unionByName(store.read(orders.QUARANTINE).withColumn("destination", F.lit("quarantine")))
 

@@ -17,8 +17,11 @@ FITS = f"({FAULTS} = '')"
 FAULT_COUNTS = ", ".join(f"nullif(count(*) FILTER ({test}), 0) || ' in {name}'" for name, test in TOO_WIDE.items())
 FAILURE_MESSAGE = f"left('VALUE_TOO_WIDE: values do not fit, ' || concat_ws(', ', {FAULT_COUNTS}), 100)"
 NEW_ORDERS = "(SELECT DISTINCT * FROM order_changes WHERE change_kind = 'I')"
+USABLE_CHANGES = f"""(
+    SELECT DISTINCT * FROM order_changes WHERE change_kind IN ('I', 'U', 'D') AND order_id IS NOT NULL AND {FITS}
+)"""
 LATEST_CHANGES = f"""(
-    FROM order_changes WHERE change_kind IN ('I', 'U', 'D') AND order_id IS NOT NULL AND {FITS}
+    FROM {USABLE_CHANGES}
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
 )"""
 HEADER_LOAD_STATUS = f"""(
@@ -53,6 +56,25 @@ SELECT {ORDER_LIST} FROM order_extract ANTI JOIN latest USING (order_id)
 UNION ALL SELECT {LOADED_LIST} FROM latest WHERE change_kind <> 'D'
 """
 
+ORDER_EXTRACT_HISTORY = f"""
+WITH changes AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST, change_id) AS place
+    FROM {USABLE_CHANGES}
+),
+versions AS (
+    SELECT {LOADED_LIST}, change_id, changed_at AS valid_from, place FROM changes WHERE change_kind <> 'D'
+    UNION ALL SELECT {ORDER_LIST}, NULL, NULL, 0 FROM order_extract
+)
+SELECT v.* EXCLUDE (place), later.change_id AS ended_by, later.changed_at AS valid_to
+FROM versions v LEFT JOIN changes later ON later.order_id = v.order_id AND later.place = v.place + 1
+"""
+
+READ_STORED_RESULT = f"""
+WITH offered AS (FROM order_changes WHERE change_kind = 'I')
+SELECT {ORDER_LIST} FROM order_extract
+UNION ALL SELECT {LOADED_LIST} FROM offered ANTI JOIN (FROM offered WHERE NOT {FITS}) USING (delivered_on)
+"""
+
 ORDER_DELIVERY_LOADS = f"""
 WITH offers AS (
     SELECT delivered_on, count(*) AS offered, sum(net_value) AS amount, bool_and({FITS}) AS is_sound,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.jobs import history, reports, scope_reports, stock
+from stockaudit.jobs import history, repair, reports, scope_reports, stock
+from stockaudit.jobs.guard import StatusHandler, print_status
 from stockaudit.jobs.tables import create_table
 from stockaudit.plans import summaries
 from stockaudit.plans.audit import audit_report
@@ -29,8 +30,7 @@ def audit_report_every_scope(
     if material_type is None:
         scope_reports.audit_every_scope(store, *tables)
     else:
-        with store.update() as update:
-            scope_reports.audit_scopes(update, *tables, [(material_type, sales_org)])
+        scope_reports.audit_one_scope(store, *tables, material_type, sales_org)
     return store.read(scope_reports.SCOPE_REPORTS)
 
 
@@ -38,14 +38,14 @@ def audit_report_refresh(spark: SparkSession, data_dir: str, store_dir: str | No
     """Bring the stored report of all stock up to date with the postings that it has not seen."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     store.pin(material_type=None, sales_org=None)
-    reports.refresh_report(store, inputs.stock, inputs.allowed, inputs.catalog, inputs.postings)
+    reports.refresh_report(store, inputs.stock, inputs.stock_version, inputs.allowed, inputs.catalog, inputs.postings)
     return store.read(reports.CURRENT_REPORT)
 
 
 def findings_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Audit the stock month after month and keep a table of when each finding opened and closed."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    history.update_history(store, inputs.stock, inputs.allowed, inputs.postings)
+    history.update_history(store, inputs.stock, inputs.stock_version, inputs.allowed, inputs.postings)
     return store.read(history.HISTORY)
 
 
@@ -80,14 +80,26 @@ def stock_export_audit(spark: SparkSession, data_dir: str, store_dir: str | None
 def stock_balance_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the postings into the stored sums per batch row, each posting once."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    stock.open_balances(store, inputs.stock)
+    stock.open_balances(store, inputs.stock, inputs.stock_version)
     stock.merge_postings(store, inputs.postings)
     return stock.read_balances(store)
 
 
-def block_empty_malformed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def block_empty_malformed(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on_status: StatusHandler = print_status
+) -> DataFrame:
     """Resolve rule 1 in a stored copy of the stock by blocking the rows concerned, all or none."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    create_table(store, stock.STOCK_COPY, lambda: inputs.stock.withColumn("was_updated", F.lit(False)))
+    on_status(stock.block_empty_malformed(store))
+    return store.read(stock.STOCK_COPY)
+
+
+def batch_id_repair(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, on_status: StatusHandler = print_status
+) -> DataFrame:
+    """Correct mistyped ids and merge each slot's usable batches in a stored copy of the batch rows, all or none."""
     store = Store(spark, store_dir)
-    create_table(store, stock.STOCK_COPY, Inputs(spark, data_dir).checked_path("batch_stock"))
-    stock.block_empty_malformed(store)
-    return store.read(stock.STOCK_COPY).fillna({"was_updated": False})
+    repair.open_batch_rows(store, Inputs(spark, data_dir).stock)
+    on_status(repair.repair_batch_ids(store))
+    return store.read(repair.REPAIRED_STOCK)

@@ -29,7 +29,8 @@ def stream_audit_report(
     store.pin(material_type=material_type, sales_org=sales_org)
     stream = scan_scoped(inputs.stream("stock_postings", files_per_batch), material_type, sales_org)
     stock = scan_scoped(inputs.stock, material_type, sales_org)
-    postings.stream_audit_report(store, stream, stock, inputs.allowed, inputs.catalog).awaitTermination()
+    query = postings.stream_audit_report(store, stream, stock, inputs.stock_version, inputs.allowed, inputs.catalog)
+    query.awaitTermination()
     return store.read(CURRENT_REPORT)
 
 
@@ -58,7 +59,7 @@ def stream_multiple_batch_alerts(
     """Raise one alert when a posting gives a slot its second usable batch."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     stream = inputs.stream("stock_postings", files_per_batch)
-    alerts.stream_multiple_batch_alerts(store, stream, inputs.stock).awaitTermination()
+    alerts.stream_multiple_batch_alerts(store, stream, inputs.stock, inputs.stock_version).awaitTermination()
     return store.read(alerts.ALERTS)
 
 

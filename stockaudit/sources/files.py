@@ -24,10 +24,13 @@ class Files:
         """The names of the files and folders directly inside ``folder``."""
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in order of name, that matches a glob pattern."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def is_folder(self, path: str) -> bool:
+        """Whether the existing ``path`` is a folder."""
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
+    def count_matches(self, pattern: str) -> int:
+        """The number of paths that match a glob pattern."""
+        return len(self._system.globStatus(self._path(pattern)) or ())
 
     def size_of(self, path: str) -> int:
         """The bytes in and below ``path``."""

@@ -5,7 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.schemas import INPUT_SCHEMAS, conform, require_columns
+from stockaudit.schemas import INPUT_SCHEMAS, conform
+from stockaudit.sources.columns import check_every_file, failing_on_missing_values, with_missing_values
+from stockaudit.sources.configuration import fingerprint
+from stockaudit.sources.files import Files
 
 # A backlog larger than this is worked off in several micro-batches.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -23,6 +26,11 @@ class Inputs:
         """Stock rows: 13 attributes and 13 buckets, without a key."""
         return self.read("batch_stock")
 
+    @cached_property
+    def stock_version(self) -> str:
+        """By this, a job notices that the stock is not the one that its stored tables were built on."""
+        return self.version("batch_stock")
+
     @cached_property
     def allowed(self) -> DataFrame:
         """The stock categories of each sales organisation, as kept by hand."""
@@ -59,26 +67,27 @@ class Inputs:
         return self.read("order_changes")
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema. One that lacks a column is rejected."""
-        schema = INPUT_SCHEMAS[name]
-        return conform(self.spark.read.schema(schema).parquet(self.checked_path(name)), schema, name)
+        """A table with its declared schema. It is rejected if any of its files lacks a column."""
+        schema, path = INPUT_SCHEMAS[name], self._path(name)
+        check_every_file(self.spark, path, schema, name)
+        return conform(self.spark.read.schema(schema).parquet(path), schema, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, with its declared schema. One that lacks a column is rejected."""
-        self.checked_path(name)
+        """A table as a stream of its files, with its declared schema. A file that lacks a column stops it."""
+        schema, path = INPUT_SCHEMAS[name], self._path(name)
+        check_every_file(self.spark, path, schema, name)
+        if not Files(self.spark, path).is_folder(path):
+            # The braces make the path a pattern, the only form in which a file stream accepts a single file.
+            path = self._path("{" + name + "}")
         size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
         # Without a long maxFileAge, a file that keeps an old modification time would be skipped.
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).options(maxFileAge="36500d", **size)
-        # The braces make the path a pattern, the only form in which a file stream accepts a single file.
-        return reader.parquet(self._path("{" + name + "}"))
-
-    def checked_path(self, name: str) -> str:
-        """Where a table lies, having checked that its files have the declared columns.
+        reader = self.spark.readStream.schema(with_missing_values(schema)).options(maxFileAge="36500d", **size)
+        return failing_on_missing_values(reader.parquet(path), schema, name)
 
-        Parquet would fill a missing column with nulls, and the audit would pass rows that it never saw.
-        """
-        require_columns(self.spark.read.parquet(self._path(name)), INPUT_SCHEMAS[name].names, name)
-        return self._path(name)
+    def version(self, name: str) -> str:
+        """A text that changes when a file of the table is added, removed or rewritten. No file is opened."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path(name))
+        return fingerprint(files.select(F.substring_index("path", "/", -1).alias("name"), "length", "modificationTime"))
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -1,6 +1,8 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import atexit
 import itertools
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,7 +19,7 @@ Keep = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
@@ -27,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockaudit-"))
+        own_folder = tempfile.mkdtemp(prefix="stockaudit-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

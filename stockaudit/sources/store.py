@@ -5,7 +5,7 @@ a job writes each result to a new folder and then publishes one small file that
 make up which table::
 
     <store>/data/<table>-<random>/    plain Parquet, never changed once written
-    <store>/versions/<number>.json    the folders of each table, the job's progress and a log entry
+    <store>/versions/<number>.json    the schema and folders of each table, the job's progress, a log entry
 
 Readers follow the highest version. Whatever stops a job, they see all of an update or none of it,
 also across tables. Publishing moves no data, so it costs the same at any size. A store has one
@@ -18,17 +18,25 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockaudit.operators.focus import Focus
+from stockaudit.operators.shaping import sorted_into_files
 from stockaudit.schemas import LONG, conform, schema_of, without_widths
 from stockaudit.sources.files import Files, NewFolder
 from stockaudit.sources.scratch import shared_folder
 
 # Once appends have given a table more parts than this, the newer ones are joined.
 MAX_PARTS = 16
+# A sorted table has row groups of about this size, since a row group is the least that a scan can skip.
+SORTED_ROW_GROUP_BYTES = 4 * 1024**2
+FILE_PATH, FILE_NAME = "_metadata.file_path", "_metadata.file_name"
+
+
+class DeclarationError(ValueError):
+    """A table is declared with other columns, types or widths than it was created with."""
 
 
 @dataclass(frozen=True)
@@ -37,13 +45,14 @@ class Table:
 
     A table with ``merge`` is kept as a first part plus appended corrections, so that a small change
     does not rewrite it. ``merge`` combines the rows that neighbouring parts have for one ``key``; each
-    appended part must be combined in itself already.
+    appended part must be combined in itself already. Each part is written in the order of ``sorted_by``.
     """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: Sequence[str] = ()
 
     def unmerged(self) -> "Table":
         """The same table, read as the rows of all its parts, for a reader that filters before it merges."""
@@ -57,16 +66,41 @@ class Table:
 
 
 class Store:
-    """The tables of one job in ``folder``; by default a fresh folder under ``spark.checkpoint.dir``."""
+    """The tables of one job in ``folder``. Without one, they are as temporary as ``spark.checkpoint.dir`` is."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else NewFolder(spark, shared_folder(spark), "store").path
         self.files = Files(spark, self.folder)
+        self._last_seen = 0
+
+    def version(self) -> int:
+        """The number of updates so far. Versions have no gaps, so the last is found in a few probes."""
+        step = 1
+        while self.files.exists(self._version_path(self._last_seen + step)):
+            self._last_seen, step = self._last_seen + step, 2 * step
+        while step := step // 2:
+            if self.files.exists(self._version_path(self._last_seen + step)):
+                self._last_seen += step
+        return self._last_seen
+
+    def table_names(self) -> list[str]:
+        """The tables that were created."""
+        return sorted(self._current()["tables"])
+
+    def declaration(self, name: str, merged_tables: Iterable[Table] = ()) -> Table:
+        """A table as it was created. One that needs merging when read must be among ``merged_tables``."""
+        listing = self._current()["tables"][name]
+        if not listing["is_merged"]:
+            return Table(name, StructType.fromJson(listing["schema"]))
+        for table in merged_tables:
+            if table.name == name:
+                return table
+        raise LookupError(f"{name} holds corrections, and can be read only with the declaration that merges them")
 
     def has(self, table: Table) -> bool:
-        """Whether the table was created."""
-        return table.name in self._current()["tables"]
+        """Whether the table was created. One that was, but with other columns or widths, is an error."""
+        return _listing_of(table, self._current()["tables"]) is not None
 
     def progress(self) -> dict:
         """What the job noted about how far it has come."""
@@ -83,27 +117,26 @@ class Store:
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows as of now, or those of some named parts. Later updates do not affect them."""
-        listing = self._current()["tables"].get(table.name)
+        listing = _listing_of(table, self._current()["tables"])
         if listing is None:
             raise LookupError(f"{self.folder} has no table {table.name}")
-        if parts is None:
-            return self.read_folders(table, listing["parts"].values(), listing["base"])
-        return self.read_folders(table, [listing["parts"].get(name) for name in parts])
-
-    def read_folders(self, table: Table, folders: Iterable[str | None], base: dict | None = None) -> DataFrame:
-        """The rows that some of the store's data folders hold, published or not."""
-        paths = [self.data_path(folder) for folder in folders if folder]
-        if base:
-            if base != _describe_base(self.spark, base["path"]):
-                raise ValueError(f"{table.name} started as a copy of {base['path']}, which has changed since")
-            paths.insert(0, base["path"])
-        if not paths:
+        folders = listing["parts"].values() if parts is None else [listing["parts"].get(name) for name in parts]
+        return self.read_folders(table, folders, listing["dropped"])
+
+    def read_folders(self, table: Table, folders: Iterable[str | None], dropped: dict | None = None) -> DataFrame:
+        """The rows that some data folders hold, published or not, apart from the files ``dropped`` from each."""
+        folders = [folder for folder in folders if folder]
+
+        def scan(some: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(without_widths(table.schema)).parquet(*map(self.data_path, some))
+            names = [name for folder in some for name in (dropped or {}).get(folder, [])]
+            return rows.where(~_is_in_file(names)) if names else rows
+
+        if not folders:
             return self.spark.createDataFrame([], without_widths(table.schema)).limit(0)
-        reader = self.spark.read.schema(without_widths(table.schema))
-        if len(paths) == 1:
-            return reader.parquet(*paths)
-        first, later = reader.parquet(paths[0]), reader.parquet(*paths[1:])
-        return table.corrected(first, later) if table.merge else first.unionByName(later)
+        if table.merge and len(folders) > 1:
+            return table.corrected(scan(folders[:1]), scan(folders[1:]))
+        return scan(folders)
 
     def log(self, entry_schema: StructType) -> DataFrame:
         """The log entries of all updates, each with the ``version`` that it belongs to."""
@@ -122,7 +155,7 @@ class Store:
             raise
         number = current["version"] + 1
         version = {"version": number, "tables": update.tables, "progress": update.progress, "log": update.log}
-        self.files.create_text(f"{self.folder}/versions/{number:012d}.json", json.dumps(version, default=str))
+        self.files.create_text(self._version_path(number), json.dumps(version, default=str))
 
     def write_split(self, rows: DataFrame, by: str) -> dict[str, str]:
         """Write ``rows`` in one pass to a folder per value of ``by``, for :meth:`Update.add_part` to publish.
@@ -161,9 +194,13 @@ class Store:
         """The full path of a data folder."""
         return f"{self.folder}/data/{folder}"
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:012d}.json"
+
     def _current(self) -> dict:
-        path = self.files.last_match(f"{self.folder}/versions/*.json")
-        return json.loads(self.files.read_text(path)) if path else {"version": 0, "tables": {}, "progress": {}}
+        if number := self.version():
+            return json.loads(self.files.read_text(self._version_path(number)))
+        return {"version": 0, "tables": {}, "progress": {}}
 
 
 class Update:
@@ -186,29 +223,44 @@ class Update:
         while self._written:
             self._written.pop().discard()
 
-    def create(self, table: Table, base: str | None = None) -> None:
-        """Create the table unless it exists: empty, or as a copy of the Parquet table at ``base``.
-
-        The copy shares the files of ``base``. They are only ever read, and must stay as they are.
-        """
-        if table.name not in self.tables:
-            shared = _describe_base(self.store.spark, base) if base else None
-            self.tables[table.name] = {"schema": table.schema.simpleString(), "base": shared, "parts": {}}
+    def create(self, table: Table) -> None:
+        """Create the table, empty, unless it exists. One that exists with other columns or widths is an error."""
+        if _listing_of(table, self.tables) is None:
+            declared = {"schema": table.schema.jsonValue(), "is_merged": bool(table.merge)}
+            self.tables[table.name] = {**declared, "parts": {}, "dropped": {}}
 
     def truncate(self, table: Table) -> None:
         """Leave the table with its schema and no rows."""
-        self.tables.pop(table.name, None)
         self.create(table)
+        self.tables[table.name].update(parts={}, dropped={})
 
     def has_files(self, table: Table) -> bool:
         """Whether anything was ever put in the table since it was created or emptied."""
-        listing = self.tables.get(table.name)
-        return bool(listing and (listing["base"] or listing["parts"]))
+        return bool(self.tables.get(table.name, {}).get("parts"))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows with the changes of this update so far."""
-        listing = self.tables[table.name]
-        return self.store.read_folders(table, listing["parts"].values(), listing["base"])
+        listing = _listing_of(table, self.tables)
+        return self.store.read_folders(table, listing["parts"].values(), listing["dropped"])
+
+    def take_files(self, table: Table, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Drop from a table without ``merge`` the files that hold a row that ``choose`` keeps, and return their rows.
+
+        The files stay where they are. It is for the caller to append those of their rows that should remain.
+        """
+        self.create(table)
+        rows, listing = self.read(table), self.tables[table.name]
+        if not self.has_files(table):
+            return rows
+        paths = [path for (path,) in choose(rows.select("*", FILE_PATH)).select("file_path").distinct().collect()]
+        taken = []
+        for part, folder in list(listing["parts"].items()):
+            if names := [path.rpartition("/")[2] for path in paths if f"/{folder}/" in path]:
+                taken += names
+                dropped = listing["dropped"][folder] = listing["dropped"].get(folder, []) + names
+                if len(dropped) == self.store.files.count_matches(self.store.data_path(f"{folder}/*.parquet")):
+                    del listing["parts"][part], listing["dropped"][folder]
+        return rows.where(_is_in_file(taken)) if taken else rows.limit(0)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new part of the table and return them as they were stored."""
@@ -235,9 +287,15 @@ class Update:
         listing["parts"] = {name: listing["parts"][name] for name in names}
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
+        self.create(table)
         folder = self.store.new_folder(table.name)
         self._written.append(folder)
-        conform(rows, table.schema, table.name).write.parquet(folder.path)
+        rows = conform(rows, table.schema, table.name)
+        if table.sorted_by:
+            writer = sorted_into_files(rows, table.sorted_by).write.option("parquet.block.size", SORTED_ROW_GROUP_BYTES)
+        else:
+            writer = rows.write
+        writer.parquet(folder.path)
         self.add_part(table, folder.name)
         return folder.name
 
@@ -251,10 +309,18 @@ class Update:
         start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), None)
         if start is not None:
             folders = [parts.pop(name) for name in list(parts)[start:]]
-            self._write_part(table, self.store.read_folders(table, folders))
+            dropped = {folder: self.tables[table.name]["dropped"].pop(folder, []) for folder in folders}
+            self._write_part(table, self.store.read_folders(table, folders, dropped))
+
+
+def _listing_of(table: Table, tables: dict) -> dict | None:
+    """What a version records about the table, having checked that the declaration is the recorded one."""
+    listing = tables.get(table.name)
+    if listing and (stored := StructType.fromJson(listing["schema"]).simpleString()) != table.schema.simpleString():
+        raise DeclarationError(f"{table.name} was created as {stored}, not as {table.schema.simpleString()}")
+    return listing
 
 
-def _describe_base(spark: SparkSession, path: str) -> dict:
-    """Where the files that a copy shares are, and their size, by which a change to them is noticed."""
-    files = Files(spark, path)
-    return {"path": files.absolute(path), "bytes": files.size_of(path)}
+def _is_in_file(names: Iterable[str]) -> Column:
+    """A test that Spark applies to the list of files, before it opens any. Spark made the names, so they are plain."""
+    return F.expr(f"{FILE_NAME} IN ({', '.join(map(repr, names))})")

@@ -35,9 +35,13 @@ ALERTS = Table("multiple_batch_alerts", SIGHTING_SCHEMA, key=["slot_key"], merge
 
 
 def stream_multiple_batch_alerts(
-    store: Store, postings: DataFrame, stock: DataFrame, every: str | None = None
+    store: Store, postings: DataFrame, stock: DataFrame, stock_version: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``ALERTS`` the posting that crowded each slot that the opening stock had not crowded."""
+    """Keep in ``ALERTS`` the posting that crowded each slot that the opening stock had not crowded.
+
+    Alerts that were raised cannot be restated for another stock, so a changed ``stock_version`` is refused.
+    """
+    store.pin(stock_version=stock_version)
     if not store.has(ALERTS):
         with store.update() as update:
             opening = top_per_group(_usable_ids(stock).distinct(), ["slot_key"], ["batch_id"], 2)

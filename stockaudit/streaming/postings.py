@@ -64,15 +64,14 @@ def stream_audit_report(
     store: Store,
     postings: DataFrame,
     stock: DataFrame,
+    stock_version: str,
     allowed: DataFrame,
     catalog: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``CURRENT_REPORT`` equal to the audit of the opening stock plus all postings so far."""
-    open_report(store, stock, allowed, catalog)
-    return stream_into(
-        store, postings, lambda update, batch: apply_postings(update, stock, allowed, catalog, batch), every
-    )
+    open_report(store, stock, stock_version, allowed, catalog)
+    return stream_into(store, postings, lambda update, batch: apply_postings(update, allowed, catalog, batch), every)
 
 
 def stream_stock_balances(store: Store, postings: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 from stockaudit import cli
 from stockaudit.queries import audit
+from tests.builders import deliver, order
 
 
 def test_options_follow_the_parameters_of_the_query():
@@ -28,3 +29,13 @@ def test_result_is_written_or_shown(spark, sample_dir, tmp_path, monkeypatch, ca
     assert capsys.readouterr().out.count("3 Rows affected") == 3
     cli.main(["load_log", str(tmp_path / "store")])
     assert capsys.readouterr().out.count("3 Rows affected") == 2
+    cli.main(["read_result", str(tmp_path / "store"), "order_extract", "--output", str(tmp_path / "read")])
+    assert pq.read_table(tmp_path / "read").num_rows == 3
+
+
+def test_a_load_without_rows_still_shows_its_status_and_a_failed_one_exits_with_1(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    load = ["order_extract_trial_load", deliver(tmp_path, order_headers=[]), "--store-dir", str(tmp_path / "store")]
+    assert cli.main(load) == 0 and "loaded\t0\t0 Rows affected" in capsys.readouterr().err
+    deliver(tmp_path, order_headers=[order("01234567890")])
+    assert cli.main(load) == 1 and "failed\t0\tVALUE_TOO_WIDE" in capsys.readouterr().err

@@ -111,13 +111,16 @@ def test_one_misfit_stops_a_whole_load_but_does_not_undo_the_emptying(spark, tmp
     assert_matches_statement(spark, data_dir, "order_extract_append")
 
 
-def test_catch_up_survives_a_stop_and_then_has_nothing_to_add(spark, mixed_dir, store, stop_at_publish):
-    stop_at_publish(2)
+@pytest.mark.parametrize("is_published", [False, True], ids=["before the publish", "after the publish"])
+def test_catch_up_survives_a_stop_and_keeps_its_first_count(spark, mixed_dir, store, stop_at_publish, is_published):
+    stop_at_publish(2, is_published)
     with pytest.raises(OSError):
         orders.order_extract_catch_up(spark, mixed_dir, store.folder)
-    assert_matches_statement(spark, mixed_dir, "order_extract_catch_up", store_dir=store.folder)
-    again = orders.order_extract_catch_up(spark, mixed_dir, store.folder)
-    assert values(again.select("rows_affected").distinct(), "*") == [(0,)]
+    statuses = []
+    for _ in range(2):
+        options = {"store_dir": store.folder, "on_status": statuses.append}
+        assert_matches_statement(spark, mixed_dir, "order_extract_catch_up", **options)
+    assert [status.rows_affected > 0 for status in statuses] == [not is_published, False]
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before a publish", "after a publish"])
@@ -140,6 +143,26 @@ def test_quarantine_load_reports_its_count_and_takes_each_change_once(spark, tmp
     assert [row.rows_affected for row in load_log(store).orderBy("version").collect()] == [2, 0]
 
 
+def test_quarantine_load_tells_a_failure_from_an_empty_source(spark, tmp_path):
+    data_dir, statuses = deliver(tmp_path, order_changes=[]), []
+    assert orders.order_quarantine_load(spark, data_dir, on_status=statuses.append).isEmpty()
+    # The file is corrupted on purpose.
+    (tmp_path / "order_changes.parquet" / "part-001.parquet").write_text("not Parquet")
+    assert orders.order_quarantine_load(spark, data_dir, on_status=statuses.append).isEmpty()
+    assert [(status.outcome, status.rows_affected) for status in statuses] == [("loaded", 0), ("failed", 0)]
+
+
+def test_merge_leaves_the_files_of_other_orders_in_place(spark, tmp_path, store, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data_dir = deliver(tmp_path, order_extract=[order(f"{number:010d}") for number in range(800)])
+    jobs.open_extract(Inputs(spark, data_dir), store.folder)
+    places = []
+    for changes in ([], [change(1, "U", net_value=9)], [change(1, "U", net_value=9)]):
+        jobs.merge_changes(store, frame(spark, "order_changes", changes))
+        places.append(set(values(store.read(jobs.EXTRACT), "order_id", F.input_file_name())))
+    assert 0 < len(places[1] - places[0]) < 150 and places[2] == places[1]
+
+
 def test_late_older_change_neither_overwrites_nor_revives(spark, tmp_path, store):
     first = deliver(
         tmp_path / "first",

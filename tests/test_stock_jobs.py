@@ -3,9 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockaudit import audit_findings, settings
-from stockaudit.jobs import history, scope_reports, stock
+from stockaudit.jobs import history, reports, scope_reports, stock
 from stockaudit.jobs.guard import load_log
 from stockaudit.plans.rules import malformed_open_empty
 from stockaudit.queries import stock_jobs
@@ -40,10 +41,11 @@ def test_scopes_resume_after_a_stop(spark, configured_dir, store, stop_at_publis
     stop_at_publish(1, after=True)
     with pytest.raises(OSError):
         scope_reports.audit_every_scope(store, *tables, scopes_per_step=2)
-    first_files = set(store.read(scope_reports.SCOPE_REPORTS).inputFiles())
+    first_places = values(store.read(scope_reports.SCOPE_REPORTS), "material_type", F.input_file_name())
+    assert values(store.read(scope_reports.PENDING_SCOPES), "material_type") == [("made",)]
     scope_reports.audit_every_scope(store, *tables, scopes_per_step=2)
     assert values(store.read(scope_reports.SCOPE_REPORTS), "material_type") == [("",), ("MADE",), ("made",)]
-    assert len(first_files) == 2 and first_files < set(store.read(scope_reports.SCOPE_REPORTS).inputFiles())
+    assert values(store.read(scope_reports.SCOPE_REPORTS), "material_type", F.input_file_name())[:2] == first_places
     one_scope = scope_reports.read_scope_report(store, "", "1000")
     assert values(one_scope, "material_type", "rule_label") == [("", "rule 1")]
 
@@ -84,6 +86,20 @@ def test_refresh_in_steps_equals_one_audit_of_everything(spark, tmp_path, store,
     assert_matches_statement(spark, data_dir, "audit_report_refresh", store_dir=store.folder)
 
 
+def test_a_small_refresh_reads_a_small_part_of_the_stock_and_finds_colliding_slots(spark, store, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = [stock_row(material_id=f"M{number}") for number in range(8_000)]
+    rows.append(stock_row(material_id="M7R", grid_value="ED032A", stock_category="01", batch_id="L01"))
+    allowed, catalog = frame(spark, "allowed_categories", ONE_CATEGORY), frame(spark, "rule_catalog", PLAIN_CATALOG)
+    reports.open_report(store, frame(spark, "batch_stock", rows), "first", allowed, catalog)
+
+    postings = frame(spark, "stock_postings", [posting(1, material_id="M7", batch_id="L2A1")])
+    nearby = reports.rows_near(store.read(reports.REPORTED_STOCK), postings, store.progress()["category_lengths"])
+    assert sorted(row.material_id for row in nearby.collect()) == ["M7", "M7R"]
+    scans = nearby._jdf.queryExecution().executedPlan().collectLeaves()
+    assert scans.size() == 1 and scans.head().metrics().apply("numOutputRows").value() < len(rows) / 3
+
+
 @pytest.mark.parametrize("budget", [5_000, 500], ids=["many unrelated rows pass", "all rows pass"])
 def test_delta_does_not_depend_on_how_much_stock_is_skipped(spark, mixed_dir, configure, budget):
     configure(settings.BROADCAST_BYTES.key, budget)
@@ -130,12 +146,14 @@ def test_balances_count_a_replayed_posting_once(spark, mixed_dir, store):
 
 
 def test_blocking_resolves_rule_1_and_a_second_run_changes_nothing(spark, mixed_dir, store):
-    first = stock_jobs.block_empty_malformed(spark, mixed_dir, store.folder)
-    second = stock_jobs.block_empty_malformed(spark, mixed_dir, store.folder)
+    statuses = []
+    first = stock_jobs.block_empty_malformed(spark, mixed_dir, store.folder, statuses.append)
+    second = stock_jobs.block_empty_malformed(spark, mixed_dir, store.folder, statuses.append)
     assert malformed_open_empty(first).isEmpty()
     assert_same_table(second.toArrow(), first.toArrow())
     logged = [row.rows_affected for row in load_log(store).orderBy("version").collect()]
     assert logged == [first.where("was_updated").count(), 0] and logged[0] > 0
+    assert [status.rows_affected for status in statuses] == logged
 
 
 def test_export_files_come_back_exactly_and_can_be_audited(spark, tmp_path, store):

@@ -3,14 +3,20 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stockaudit import Store, Table
+from stockaudit import Store, Table, guarded_load
+from stockaudit.jobs.tables import append_rows, create_table, replace_keys, truncate_table
 from stockaudit.operators.aggregates import sum_by
 from stockaudit.schemas import LONG, schema_of
 from stockaudit.sources import store as store_module
+from stockaudit.sources.files import Files
 from stockaudit.sources.scratch import shared_folder
+from stockaudit.sources.store import DeclarationError
 from tests.builders import values
 
 NUMBERS = Table("numbers", schema_of(id=LONG))
@@ -60,24 +66,46 @@ def test_copy_of_a_table_never_touches_the_original(spark, store, tmp_path):
     original = tmp_path / "original"
     spark.range(3).write.parquet(str(original))
     files = {path: path.read_bytes() for path in original.iterdir()}
-    with store.update() as update:
-        update.create(NUMBERS, str(original))
-        update.append(NUMBERS, spark.range(1))
+    create_table(store, NUMBERS, lambda: spark.read.parquet(str(original)))
+    append_rows(store, NUMBERS, spark.range(1))
     assert store.read(NUMBERS).count() == 4
-    with store.update() as update:
-        update.truncate(NUMBERS)
+    truncate_table(store, NUMBERS)
     assert store.read(NUMBERS).isEmpty() and store.read(NUMBERS).columns == ["id"]
     assert {path: path.read_bytes() for path in original.iterdir()} == files
 
 
-def test_copy_notices_when_the_original_changes(spark, store, tmp_path):
-    original = str(tmp_path / "original")
-    spark.range(3).write.parquet(original)
-    with store.update() as update:
-        update.create(NUMBERS, original)
-    spark.range(3).write.mode("append").parquet(original)
-    with pytest.raises(ValueError, match="changed"):
-        store.read(NUMBERS)
+def test_copy_outlives_a_change_and_the_loss_of_the_original(spark, store, tmp_path):
+    original = tmp_path / "original.parquet"
+    for number in (1, 2):
+        pq.write_table(pa.table({"id": [number]}), original)
+        create_table(store, NUMBERS, lambda: spark.read.parquet(str(original)))
+        assert values(store.read(NUMBERS), "id") == [(1,)]
+    original.unlink()
+    create_table(store, NUMBERS, lambda: spark.read.parquet(str(original)))
+    assert values(store.read(NUMBERS), "id") == [(1,)]
+
+
+def test_another_declaration_of_a_stored_table_is_refused(spark, store):
+    narrow, wide = (Table("codes", StructType.fromDDL(f"code VARCHAR({width})")) for width in (1, 30))
+    create_table(store, narrow)
+    for command in (create_table, truncate_table, Store.read):
+        with pytest.raises(DeclarationError, match=r"created as .*varchar\(1\)"):
+            command(store, wide)
+    assert guarded_load(store, wide, spark.range(100)).outcome == "failed"
+    assert store.read(narrow).isEmpty()
+
+
+def test_replacing_keys_rewrites_only_their_files_and_survives_joined_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    create_table(store, NUMBERS, lambda: spark.range(0, 40, numPartitions=4))
+    for key in (5, 15, 25, 35):
+        before = dict(values(store.read(NUMBERS), "id", F.input_file_name()))
+        with store.update() as update:
+            replace_keys(update, NUMBERS, spark.range(key, key + 1), spark.range(100 + key, 101 + key))
+        after = dict(values(store.read(NUMBERS), "id", F.input_file_name()))
+        assert store.read(NUMBERS).count() == 40 and set(before) ^ set(after) == {key, 100 + key}
+        if key == 5:
+            assert {number for number in after if before.get(number) == after[number]} == set(range(10, 40))
 
 
 def test_second_writer_is_refused(spark, store):
@@ -88,11 +116,14 @@ def test_second_writer_is_refused(spark, store):
     assert store.has(OTHERS) and not store.has(NUMBERS)
 
 
-def test_latest_version_is_found_in_a_history_of_any_length(spark, store):
-    for step in range(1, 20):
+def test_latest_version_is_found_in_a_few_probes_in_a_history_of_any_length(spark, store, monkeypatch):
+    for step in range(1, 70):
         with store.update() as update:
             update.progress["step"] = step
         assert Store(spark, store.folder).progress() == {"step": step}
+    probes, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    assert Store(spark, store.folder).version() == 69 and len(probes) <= 14
 
 
 def test_small_parts_are_joined_without_rewriting_a_large_one(spark, store, monkeypatch):
