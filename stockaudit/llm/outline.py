@@ -34,10 +34,13 @@ ENDED_BY = {
 # Tags, and words in a class, id or role, that mark menus, notices, adverts, comments and the like.
 FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright discussion footer gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# On these, such a word tells what the page has or how a heading looks, not what the element is.
+NEVER_FURNITURE_TAGS = set("body h1 h2 h3 h4 h5 h6 html".split())
 MENU_LINK_SHARE = 0.8
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -75,8 +78,10 @@ class _Outliner(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         names = " ".join(values[name] for name in ("id", "class", "role") if name in values)
         words = [word.lower() for word in NAME_WORDS.findall(names)]
-        is_furniture = tag in FURNITURE_TAGS or not (FURNITURE_WORDS.isdisjoint(words) or tag in ("html", "body"))
-        is_unread = tag in UNREAD_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        may_be_named = tag not in NEVER_FURNITURE_TAGS and not self._open_tags["pre"]
+        is_furniture = tag in FURNITURE_TAGS or (may_be_named and not FURNITURE_WORDS.isdisjoint(words))
+        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        is_unread = tag in UNREAD_TAGS or is_hidden
         if not (tag in BLOCK_TAGS or is_furniture or is_unread or self._open_tags[tag]):
             return
         if tag in BLOCK_TAGS or is_furniture:
@@ -87,6 +92,9 @@ class _Outliner(HTMLParser):
             return
 
         _, number, was_unread = self._open[-1]
+        if tag == "h1" and self.branches[number].in_article and "header" in self.branches[number].label:
+            # The headline belongs to the article even where the rest of its header does not.
+            number = self.branches[number].parent
         around = self.branches[number]
         around.has_title |= tag == "h1"
         if is_furniture or tag == "article" or (tag in LAYOUT_TAGS and (words or not around.in_article)):
@@ -138,7 +146,7 @@ def outline(site: str, html: str) -> dict:
     """The ``branches`` and ``blocks`` of a page, however broken its markup.
 
     A branch is its ``node`` in the site's tree, the number of its ``parent``, the ``style`` in which its
-    children are laid out, and the ``mark`` that the markup gives it.
+    children are laid out, the ``mark`` that the markup gives it, and whether it ``has_title``.
     """
     parser = _Outliner()
     parser.feed(OVERLONG_REFERENCE.sub("�", html))
@@ -155,8 +163,8 @@ def outline(site: str, html: str) -> dict:
             seen[label] += 1
             place = "" if " " in label else f"{seen[label]} of {totals[label]}"
             nodes[child] = _hash(f"{nodes[number]}/{label}/{place}")
-    parents = [branch.parent for branch in branches]
-    return {"branches": list(zip(nodes, parents, styles, _marks(branches))), "blocks": parser.blocks}
+    parents, titles = zip(*[(branch.parent, branch.has_title) for branch in branches])
+    return {"branches": list(zip(nodes, parents, styles, _marks(branches), titles)), "blocks": parser.blocks}
 
 
 def _hash(text: str) -> int:

@@ -7,7 +7,8 @@ Noisy Information in Web Pages for Data Mining", 2003).
 
 The tree is a table with one row per node, built by aggregates, so no site ever meets in one task.
 Entropy cannot tell reader comments from an article, and knows nothing about a site of a few pages.
-There the markup helps: text that it marks as furniture has no importance.
+There the markup helps: text that it marks as furniture has no importance, and of what is left, only the
+branch that holds both the headline and the most information stays.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,9 @@ from stockaudit.llm.outline import ARTICLE, FURNITURE, UNMARKED, outline
 from stockaudit.operators.skew import attach
 from stockaudit.sources.scratch import materialize, stored_table
 
-BRANCH = pa.struct({"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "mark": pa.int32()})
+BRANCH = pa.struct(
+    {"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "mark": pa.int32(), "has_title": pa.bool_()}
+)
 BLOCK = pa.struct({"branch": pa.int32(), "text": pa.string()})
 OUTLINE = pa.struct({"branches": pa.list_(BRANCH), "blocks": pa.list_(BLOCK)})
 
@@ -60,7 +63,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     branches = layouts.select("layout", F.posexplode("branches").alias("number", "branch"))
     rated = attach(branches.select("layout", "number", "branch.*"), _style_tree(layouts, summaries, pruning), ["node"])
-    entry = F.struct("number", "parent", "mark", "styles", "presentation", "content", "chars")
+    entry = F.struct("number", "parent", "mark", "has_title", "node", "styles", "presentation", "content", "chars")
     verdicts = rated.groupBy("layout").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     verdicts = verdicts.select("layout", _kept_branches(F.col("entries"), pruning).alias("is_kept"))
 
@@ -170,4 +173,23 @@ def _prune(branches: list[dict], pruning: Pruning) -> list[bool]:
         is_dull = max(composite[number], information[number]) < pruning.threshold * chars[number]
         is_vital = information[number] >= pruning.vital_share * information[0] or marks[number] == ARTICLE
         is_cut[number] = is_cut[branch["parent"]] or (is_dull and not is_vital)
-    return [not cut and importance >= pruning.threshold for cut, importance in zip(is_cut, content)]
+    kept = [not cut and importance >= pruning.threshold for cut, importance in zip(is_cut, content)]
+    return kept if article or not pruning.use_markup else _around_headline(branches, kept)
+
+
+def _around_headline(branches: list[dict], kept: list[bool]) -> list[bool]:
+    """Narrow the kept text to the smallest branch with its most informative part and a headline, if there is one.
+
+    Siblings that are the same node of the tree stay too, since they are further parts of the article.
+    """
+    titled = [flag and branch["has_title"] for branch, flag in zip(branches, kept)]
+    for number in range(len(branches) - 1, 0, -1):
+        titled[branches[number]["parent"]] |= titled[number]
+    information = [flag * branch["chars"] * branch["content"] for branch, flag in zip(branches, kept)]
+    top = information.index(max(information))
+    while top and not titled[top]:
+        top = branches[top]["parent"]
+    inside = [False] * len(branches)
+    for number, branch in enumerate(branches):
+        inside[number] = branch["node"] == branches[top]["node"] or inside[branch["parent"]]
+    return [flag and is_inside for flag, is_inside in zip(kept, inside)]

@@ -17,6 +17,7 @@ MARKUP = {
     "<div>a long text beside a small card</div><article>card</article>": "a long text beside a small card card",
     "<article><table><tr><td>a<td>b<tr><td>c</table><span class=ad><span>x</span>y</span>d</article>": "a b c d",
     "</div><![odd]>a <![ b>c&#" + "9" * 5_000 + ";<p": "a c�",
+    "<article><header><h1>T</h1>By me</header><h2 class=header>H</h2><pre><i class=comment>c</i></pre>": "T H c",
     "<div>" * 5_000 + "deep": "deep",
 }
 
@@ -51,6 +52,18 @@ def test_entropy_alone_removes_each_sites_template(spark):
     assert [text for _, text in sorted(values(found, "page_id", "text"))] == [text for *_, text in site]
 
 
+@pytest.mark.parametrize("n_pages", [1, 12])
+def test_unnamed_comments_and_teasers_beside_the_headlines_branch_go(spark, n_pages):
+    rows, expected = [], []
+    for number in range(n_pages):
+        title, body, more, *noise = (line(f"{number} {part}", size) for part, size in enumerate([4, 60, 9, 20, 30, 30]))
+        article = f"<div class=x><h1>{title}</h1><div class=y><p>{body}</div></div><div class=x>{more}</div>"
+        comments = "".join(f"<div class=z>{text}</div>" for text in noise[1:])
+        rows.append((number, "http://a.test/", f"<table><tr><td>{noise[0]}<td>{article}<div>{comments}</div></table>"))
+        expected.append((number, f"{title} {body} {more}"))
+    assert sorted(values(extract_main_text(pages(spark, rows)), "page_id", "text")) == expected
+
+
 def test_a_fixed_box_inside_articles_goes_but_an_article_that_all_pages_share_stays(spark):
     boxed = "<article><p>{}</p><div class=box>Thanks for reading</div></article>"
     rows = [(number, "http://a.test/", boxed.format(line(number))) for number in range(8)]
