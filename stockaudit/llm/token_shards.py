@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stockaudit.llm.arrays import SLICE_BYTES, binary_array, bytes_of, offsets_of, slices
 from stockaudit.llm.expressions import or_empty
 from stockaudit.llm.shards import shard_folder, task_per_file
-from stockaudit.llm.tokens import ID_TYPE, Encoder, Vocabulary
+from stockaudit.llm.tokens import ID_TYPE, Vocabulary, worker_encoder
 
 MAGIC = b"TOKBITS1"
 FOOTER = "<5q8s"
@@ -101,11 +101,11 @@ def write_token_shards(
     spark = docs.sparkSession
     shards = shard_folder(spark, folder)
     bits = max(vocabulary.size() - 1, end_id, 1).bit_length()
+    encoder = worker_encoder(vocabulary, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, end_id)
         parts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
-        encoded = ((part["doc_id"], encoder.encode(part["text"])) for part in parts)
+        encoded = ((part["doc_id"], encoder().encode(part["text"])) for part in parts)
         if first := next(encoded, None):
             with shards.create(".bits") as (name, stream):
                 summary = _write_shard(stream, chain([first], encoded), bits, block_ids)

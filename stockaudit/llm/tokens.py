@@ -1,32 +1,35 @@
 """Token ids of whole texts. In a column, the ids of a text are one binary value of ``ID_TYPE`` numbers.
 
-A tokenizer spends its time on words that it has seen before. So each task cuts its texts into words
-with numpy, asks the tokenizer only about the new ones, and gathers the ids from what it remembers.
+A tokenizer spends its time on words that it has seen before. So texts are cut into words with numpy, the
+tokenizer is asked only about the new ones, and the ids are gathered from what the worker remembers.
 """
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from stockaudit.llm.arrays import binary_array, bytes_of, in_slices, is_one_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets its words once they take about this much memory.
-MEMORY_BYTES = 192 * 1024**2
-BYTES_PER_ENTRY = 120
+# A worker forgets its words once they take this much memory.
+MEMORY_BYTES = 96 * 1024**2
 WORDS_PER_CALL = 200
 # Texts are always cut before a space that follows "~", so no word contains this.
 WORD_SEPARATOR = "~ "
-PROBE_TEXT = " It's  a Test,\n\n of 12 3 \t'll é ́ café x  y   中 文 ... \n~ end. \n"
+PROBE_TEXT = " It's  a Test,\n\n of 12 3 \t'll e\u0301 \u0301 café x\u00a0 y \u2003 中 文 ... \n~ end. \n"
 
 
 @dataclass(frozen=True)
@@ -40,11 +43,11 @@ class Vocabulary:
     def load(cls, file_name: str, folder: str | None = None, by_word: bool = True) -> "Vocabulary":
         """Read a file of the ``tokenizers`` library from ``folder``, by default the one in ``TOKENIZER_DIR``.
 
-        ``by_word`` suits tokenizers in which no token runs from a word into the white space after it.
-        One that a probe text shows to be of another kind is refused.
+        ``by_word`` suits tokenizers in which no token runs from a word into the white space, comma or
+        full stop after it. One that a probe text shows to be of another kind is refused.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
-        probe = pa.array([PROBE_TEXT])
+        probe = pa.array([PROBE_TEXT, *[f"a {token['content']} b" for token in json.loads(definition)["added_tokens"]]])
         if by_word and Encoder(cls(definition, True)).encode(probe) != Encoder(cls(definition, False)).encode(probe):
             raise ValueError(f"{file_name} has tokens that span words; load it with by_word=False")
         return cls(definition, by_word)
@@ -55,7 +58,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """The tokenizer of one task, with the ids of the words that it has met."""
+    """A tokenizer with the ids of the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary, end_id: int | None = None) -> None:
         self._vocabulary = vocabulary
@@ -92,50 +95,69 @@ class Encoder:
         return id_bytes.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        if self._bytes > MEMORY_BYTES:
+        """A hash finds the one remembered word that each could be, and a comparison tells whether it is."""
+        if sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._numbers)) > MEMORY_BYTES:
             self._forget()
-        known, known_before = self._numbers, len(self._numbers)
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        self._learn(words[numbers >= known_before])
-        return binary_array(self._ids, self._offsets).take(numbers)
-
-    def _learn(self, words: np.ndarray) -> None:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct_words.to_numpy(zero_copy_only=False)), np.uint64)
+        by_hash, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
+        numbers = self._numbers[places]
+
+        is_new = pc.not_equal(self._words.take(numbers), distinct_words).to_numpy(zero_copy_only=False)
+        new = by_hash[is_new[by_hash]]
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct_words.take(new))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._numbers = np.insert(self._numbers, places[new], numbers[new])
+        return self._ids.take(numbers)
+
+    def _learn(self, words: pa.Array) -> None:
         """Tokenize many words per call. The separator is a token of its own, so it keeps them apart."""
-        separator = WORD_SEPARATOR.encode()
-        groups = (words[first : first + WORDS_PER_CALL] for first in range(0, len(words), WORDS_PER_CALL))
-        lines = [separator.join(group) + separator for group in groups]
-        ids, _ = self._tokenize([line.decode(errors="replace") for line in lines])
+        groups = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        lines = [WORD_SEPARATOR.encode().join([*group, b""]).decode(errors="replace") for group in groups]
+        ids, _ = self._tokenize(lines)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(WORD_SEPARATOR))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends - np.arange(len(words))])
-        self._ids = np.concatenate([self._ids, np.delete(ids, ends)])
-        self._bytes += sum(map(len, lines)) + ids.nbytes + BYTES_PER_ENTRY * len(words)
+        learned = binary_array(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, learned])
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids, self._offsets, self._bytes = np.zeros(0, ID_TYPE), np.zeros(1, np.int64), 0
+        """Keep only an empty word, filed under the highest hash, at which every search for another one ends."""
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._numbers = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that follows a character that cannot be white space.
+    """Where texts end, and where a word surely does.
 
-    Beyond ASCII, all white space has one of the UTF-8 lead bytes C2, E1, E2 and E3.
+    That is at a comma or full stop after an ASCII letter, and at a space or line feed after a character that
+    cannot be white space. Beyond ASCII, all white space has one of the UTF-8 lead bytes C2, E1, E2 and E3.
     """
-    blanks = np.flatnonzero(is_one_of(data, b" \n"))
+    stops, blanks = (np.flatnonzero(is_one_of(data, members)) for members in (b",.", b" \n"))
+    after_letter = is_one_of(data.take(stops - 1, mode="clip"), ascii_letters.encode())
     last, second_last, third_last = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
     after_ascii = (last > 0x20) & (last < 0x7F)
     after_wide = (last >= 0x80) & ((second_last >= 0xC3) | (third_last == 0xE0) | (third_last >= 0xE4))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[after_ascii | after_wide]] = is_cut[text_offsets] = True
+    is_cut[stops[after_letter]] = is_cut[blanks[after_ascii | after_wide]] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
+def worker_encoder(vocabulary: Vocabulary, end_id: int | None = None) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker, with the words of the tasks before it.
+
+    A worker keeps its copy of a broadcast value for as long as its tasks use that, so the encoder lives there.
+    """
+    own = SparkSession.active().sparkContext.broadcast({})
+    return lambda: own.value.setdefault("encoder", Encoder(vocabulary, end_id))
+
+
 def token_ids(text: Column | str, vocabulary: Vocabulary, end_id: int | None = None) -> Column:
     """The ids of a whole text without added special tokens, then ``end_id`` if given. Null is empty."""
+    encoder = worker_encoder(vocabulary, end_id)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Encoder(vocabulary, end_id).encode, in_slices(batches))
+        yield from map(encoder().encode, in_slices(batches))
 
     return encode(text)
 

@@ -11,7 +11,7 @@ from stockaudit.llm import tokens
 from stockaudit.llm.tokens import Encoder, Vocabulary
 from tests.llm.samples import ODD_TEXTS, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé́ß中ก😀1.~'", "'s", "'ll", "<|endoftext|>", "the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   \u3000aZé\u0301ß中ก😀1.,~'", "'s", "'ll", "<|endoftext|>", "the"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=6)
 
 
