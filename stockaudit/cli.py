@@ -16,8 +16,10 @@ from stockaudit.sources.store import Store
 
 QUERY_MODULES = (audit, analysis, estimates, stock_jobs, orders, streams, audit_steps, load_steps)
 
+Query = Callable[..., DataFrame]
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+
+def all_queries() -> dict[str, Query]:
     """The public functions of the query modules, by name."""
     return {
         name: function
@@ -32,11 +34,11 @@ def load_log(spark: SparkSession, store_dir: str) -> DataFrame:
     return guard.load_log(Store(spark, store_dir)).orderBy(F.desc("version"))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="stockaudit", description="Audit stock data and load order tables.")
+def build_parser(queries: Sequence[Query] = ()) -> argparse.ArgumentParser:
+    """The parser for some queries; by default, for all of the audit and the loads."""
+    parser = argparse.ArgumentParser(prog="stockaudit", description="Run a query on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in [*all_queries().values(), load_log, read_result]:
+    for query in queries or [*all_queries().values(), load_log, read_result]:
         description = inspect.getdoc(query).replace("``", "")
         command = commands.add_parser(query.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
@@ -65,9 +67,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, queries: Sequence[Query] = ()) -> int:
     """Run the query that the arguments name, and show or store its result. Return 1 if it undid a load."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     query, output, spark = options.pop("query"), options.pop("output"), build_session(options.pop("master"))
     statuses: list[guard.LoadStatus] = []
     if "on_status" in inspect.signature(query).parameters:

@@ -40,10 +40,10 @@ UNUSABLE_CHANGES = Table(
 Source = Callable[[], DataFrame]
 
 
-def open_extract(inputs: Inputs, store_dir: str | None = None) -> Store:
+def open_extract(inputs: Inputs, store_dir: str | None = None, layout: Table = EXTRACT) -> Store:
     """A store with an extract. In a new store, it starts as a copy of the input table ``order_extract``."""
     store = Store(inputs.spark, store_dir)
-    create_table(store, SORTED_EXTRACT, lambda: inputs.extract)
+    create_table(store, layout, lambda: inputs.extract)
     return store
 
 

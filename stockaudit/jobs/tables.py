@@ -10,6 +10,7 @@ from stockaudit.functions.widths import too_wide
 from stockaudit.operators.joins import rows_with_keys
 from stockaudit.operators.skew import lookup
 from stockaudit.schemas import conform
+from stockaudit.sources.scratch import materialize
 from stockaudit.sources.store import Store, Table, Update
 
 
@@ -62,7 +63,8 @@ def append_checked(update: Update, table: Table, rows: DataFrame) -> tuple[DataF
         raise LoadError("COLUMN_COUNT", f"{table.name} has {len(table.schema)} columns, not {len(rows.columns)}")
     seen = Observation()
     observed = rows.toDF(*table.schema.names).observe(seen, F.count("*").alias("_rows"), *fault_counts(table))
-    stored = update.append(table, narrow_decimals(observed, table))
+    # Sorting samples its input first, which would count every row twice.
+    stored = update.append(table, narrow_decimals(materialize(observed) if table.sorted_by else observed, table))
     counts = dict(seen.get)
     row_count = counts.pop("_rows")
     if error := width_error(counts):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
@@ -67,14 +67,17 @@ def approx_heavy_keys(stock: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     kinds = ["material", "slot"]
     keys = stock.select(F.col("material_id").alias("material"), batches.slot_key().alias("slot"))
-    sketches = keys.freqItems(kinds, min_share / 2).toDF(*kinds).unpivot([], kinds, "key_kind", "candidates")
+    # The sketches are merged in one task, so there is one per core instead of one per file split.
+    seen, cores = Observation(), stock.sparkSession.sparkContext.defaultParallelism
+    sketch = materialize(keys.observe(seen, F.count("*").alias("rows")).coalesce(cores).freqItems(kinds, min_share / 2))
+    sketches = sketch.toDF(*kinds).unpivot([], kinds, "key_kind", "candidates")
     candidates = sketches.select("key_kind", F.explode("candidates").alias("key_value"))
     return (
         keys.unpivot([], kinds, "key_kind", "key_value")
         .join(F.broadcast(candidates), ["key_kind", "key_value"], "left_semi")
         .groupBy("key_kind", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / max(stock.count(), 1) >= min_share)
+        .where(F.col("estimated_rows") / max(seen.get["rows"], 1) >= min_share)
     )
 
 
@@ -92,12 +95,11 @@ def approx_finding_counts(stock: DataFrame, allowed: DataFrame, sample_rows: int
     categories = read_allowed_categories(allowed).groupBy("sales_org").count().agg(F.max("count")).first()[0]
     listing_rate = min(1.0, row_rate * (categories or 1))
 
-    rows = materialize(zero_test_sums_by(stock.where(_drawn(ATTRIBUTES, row_rate, seed)), ATTRIBUTES, BUCKETS))
+    rows, listings = _draw(stock, _drawn(ATTRIBUTES, row_rate, seed), _drawn(LISTING, listing_rate, seed))
     same_slots = Focus(rows).narrow(stock, F.xxhash64(batches.slot_key()))
     marked = audit.complete_marks(rules.mark_slots(rows, same_slots), allowed)
     row_findings = audit.one_row_per_rule(audit.with_rule_codes(marked)).select("rule_code")
 
-    listings = materialize(distinct_combinations(stock.where(_drawn(LISTING, listing_rate, seed)), LISTING))
     same_variants = Focus(listings).narrow(stock, F.xxhash64(*VARIANT))
     missing = rules.missing_categories(same_variants, allowed, listings=listings)
 
@@ -108,6 +110,14 @@ def approx_finding_counts(stock: DataFrame, allowed: DataFrame, sample_rows: int
     return for_every_rule(findings.groupBy("rule_code").agg(estimate.alias("estimated_findings")))
 
 
+def _draw(stock: DataFrame, is_row_drawn: Column, is_listing_drawn: Column) -> tuple[DataFrame, DataFrame]:
+    """The drawn batch rows and listings, from one scan. A row that only its listing needs is reduced to that."""
+    drawn = stock.withColumn("is_drawn", is_row_drawn).where(F.col("is_drawn") | is_listing_drawn)
+    details = {name: F.when(F.col("is_drawn"), F.col(name)) for name in ATTRIBUTES if name not in LISTING}
+    sample = materialize(zero_test_sums_by(drawn.withColumns(details), [*ATTRIBUTES, "is_drawn"], BUCKETS))
+    return sample.where("is_drawn").drop("is_drawn"), distinct_combinations(sample.where(is_listing_drawn), LISTING)
+
+
 def _drawn(columns: Sequence[str], rate: float, seed: int) -> Column:
     """Whether the row's combination of ``columns`` is in a repeatable sample of the given rate."""
     return F.pmod(row_hash(columns, seed), F.lit(HASH_STEPS)) < int(rate * HASH_STEPS)

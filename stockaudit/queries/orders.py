@@ -82,7 +82,7 @@ def order_extract_catch_up(
 def order_extract_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge inserts, updates and deletes into the extract; each order's latest change wins."""
     inputs = Inputs(spark, data_dir)
-    store = orders.open_extract(inputs, store_dir)
+    store = orders.open_extract(inputs, store_dir, orders.SORTED_EXTRACT)
     orders.merge_changes(store, inputs.changes)
     return store.read(orders.EXTRACT)
 

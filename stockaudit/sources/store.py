@@ -115,13 +115,12 @@ class Store:
         elif pinned != parameters:
             raise ValueError(f"{self.folder} holds tables for {pinned}, not for {parameters}")
 
-    def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows as of now, or those of some named parts. Later updates do not affect them."""
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows as of now. Later updates do not affect them."""
         listing = _listing_of(table, self._current()["tables"])
         if listing is None:
             raise LookupError(f"{self.folder} has no table {table.name}")
-        folders = listing["parts"].values() if parts is None else [listing["parts"].get(name) for name in parts]
-        return self.read_folders(table, folders, listing["dropped"])
+        return self.read_folders(table, listing["parts"].values(), listing["dropped"])
 
     def read_folders(self, table: Table, folders: Iterable[str | None], dropped: dict | None = None) -> DataFrame:
         """The rows that some data folders hold, published or not, apart from the files ``dropped`` from each."""

@@ -16,7 +16,8 @@ def made_up_edges():
     return [
         *[("chain", source, target) for source, target in zip(["start", *chain], chain)],
         *[("web", f"n{dice.randrange(30)}", f"n{dice.randrange(30)}") for _ in range(36)],
-        *[("small", *edge) for edge in [("", "😀"), ("😀", ""), ("😀", "\uffff"), ("a", "a"), ("a\x00", "b"), ("c", "b")]],
+        *[("small", *edge) for edge in [("", "😀"), ("😀", ""), ("😀", "\uffff")]],
+        *[("small", *edge) for edge in [("a", "a"), ("a\x00", "b"), ("c", "b")]],
     ]
 
 

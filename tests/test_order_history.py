@@ -32,6 +32,6 @@ def test_deliveries_in_any_order_or_again_give_one_history(spark, mixed_dir, sto
 def test_past_states_of_the_extract_can_be_read(spark, tmp_path, store):
     changes = [change(3, "U", 2, net_value=2), change(2, "D", 4), change(1, "I", 6, net_value=6), change(4, "?", 7)]
     orders.order_extract_history(spark, deliver(tmp_path, order_extract=[order()], order_changes=changes), store.folder)
-    states = [values(order_history.extract_as_of(store, NEW_YEAR + timedelta(day)), "net_value") for day in (1, 2, 5, 9)]
-    assert states == [[(1,)], [(2,)], [], [(6,)]]
+    states = [order_history.extract_as_of(store, NEW_YEAR + timedelta(day)) for day in (1, 2, 5, 9)]
+    assert [values(state, "net_value") for state in states] == [[(1,)], [(2,)], [], [(6,)]]
     assert values(store.read(UNUSABLE_CHANGES), "change_id") == [(4,)]

@@ -45,6 +45,10 @@ def test_load_matches_columns_by_position_and_counts_only_itself(spark, store):
     assert values(store.read(jobs.EXTRACT), "order_id") == [("A",), ("A",), (None,), (None,)]
 
 
+def test_load_into_a_sorted_table_counts_each_row_once(spark, store):
+    assert guarded_load(store, jobs.SORTED_EXTRACT, headers(spark, order("B"), order("A"))) == LoadStatus.loaded(2)
+
+
 FAILURES = {
     "long id": (lambda spark: headers(spark, order(), order("01234567890")), [], "VALUE_TOO_WIDE"),
     "trailing space": (lambda spark: headers(spark, order(sales_org="1000 ")), [], "VALUE_TOO_WIDE"),
@@ -155,7 +159,7 @@ def test_quarantine_load_tells_a_failure_from_an_empty_source(spark, tmp_path):
 def test_merge_leaves_the_files_of_other_orders_in_place(spark, tmp_path, store, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     data_dir = deliver(tmp_path, order_extract=[order(f"{number:010d}") for number in range(800)])
-    jobs.open_extract(Inputs(spark, data_dir), store.folder)
+    jobs.open_extract(Inputs(spark, data_dir), store.folder, jobs.SORTED_EXTRACT)
     places = []
     for changes in ([], [change(1, "U", net_value=9)], [change(1, "U", net_value=9)]):
         jobs.merge_changes(store, frame(spark, "order_changes", changes))

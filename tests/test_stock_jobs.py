@@ -86,7 +86,7 @@ def test_refresh_in_steps_equals_one_audit_of_everything(spark, tmp_path, store,
     assert_matches_statement(spark, data_dir, "audit_report_refresh", store_dir=store.folder)
 
 
-def test_a_small_refresh_reads_a_small_part_of_the_stock_and_finds_colliding_slots(spark, store, configure):
+def test_a_small_refresh_reads_a_small_part_of_the_stock_and_finds_collisions(spark, store, configure, monkeypatch):
     configure("spark.sql.adaptive.enabled", False)
     rows = [stock_row(material_id=f"M{number}") for number in range(8_000)]
     rows.append(stock_row(material_id="M7R", grid_value="ED032A", stock_category="01", batch_id="L01"))
@@ -99,6 +99,10 @@ def test_a_small_refresh_reads_a_small_part_of_the_stock_and_finds_colliding_slo
     scans = nearby._jdf.queryExecution().executedPlan().collectLeaves()
     assert scans.size() == 1 and scans.head().metrics().apply("numOutputRows").value() < len(rows) / 3
 
+    monkeypatch.setattr(reports, "MAX_NAMED_ZONES", 0)
+    joined = reports.rows_near(store.read(reports.REPORTED_STOCK), postings, store.progress()["category_lengths"])
+    assert values(joined, "*") == values(nearby, "*")
+
 
 @pytest.mark.parametrize("budget", [5_000, 500], ids=["many unrelated rows pass", "all rows pass"])
 def test_delta_does_not_depend_on_how_much_stock_is_skipped(spark, mixed_dir, configure, budget):
