@@ -12,8 +12,8 @@ from itertools import groupby
 
 import xxhash
 
-# What the markup says about a branch.
-FURNITURE, UNMARKED, ARTICLE = -1, 0, 1
+# What the markup says about a branch, from the least to the most likely to be main text.
+FURNITURE, UNMARKED, MAIN, ARTICLE = range(-1, 3)
 
 # Elements by what they mean for the text: layout, breaks between blocks, no content, and nothing to read.
 LAYOUT_TAGS = set("article aside body center div dl footer form header main nav ol section table td ul".split())
@@ -149,7 +149,7 @@ def outline(site: str, html: str) -> dict:
     children are laid out, the ``mark`` that the markup gives it, and whether it ``has_title``.
     """
     parser = _Outliner()
-    parser.feed(OVERLONG_REFERENCE.sub("�", html))
+    parser.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
     branches = parser.branches
 
@@ -189,11 +189,11 @@ def _marks(branches: list[_Branch]) -> list[int]:
         is_furniture[number] = is_furniture[branch.parent] or is_named or is_menu
 
     readable = [0 if flag else branch.chars for branch, flag in zip(branches, is_furniture)]
-    for tag in ("article", "main"):
+    for tag, mark in (("article", ARTICLE), ("main", MAIN)):
         inside = [False] * len(branches)
         for number, branch in enumerate(branches):
             inside[number] = not is_furniture[number] and (branch.tag == tag or inside[branch.parent])
         held = [branch for branch, flag in zip(branches, inside) if flag]
         if any(branch.has_title for branch in held) or 3 * sum(branch.chars for branch in held) > sum(readable):
-            return [ARTICLE if flag else FURNITURE for flag in inside]
+            return [mark if flag else FURNITURE for flag in inside]
     return [FURNITURE if flag else UNMARKED for flag in is_furniture]

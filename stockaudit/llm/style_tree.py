@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from stockaudit.llm.arrays import slices
 from stockaudit.llm.expressions import or_empty
-from stockaudit.llm.outline import ARTICLE, FURNITURE, UNMARKED, outline
+from stockaudit.llm.outline import ARTICLE, FURNITURE, MAIN, UNMARKED, outline
 from stockaudit.operators.skew import attach
 from stockaudit.sources.scratch import materialize, stored_table
 
@@ -154,7 +154,7 @@ def _prune(branches: list[dict], pruning: Pruning) -> list[bool]:
     """Whether the text of each branch of one layout stays. The longest part of a marked article always does."""
     marks = [branch["mark"] if pruning.use_markup else UNMARKED for branch in branches]
     content = [0.0 if mark == FURNITURE else branch["content"] for branch, mark in zip(branches, marks)]
-    if article := [number for number, mark in enumerate(marks) if mark == ARTICLE]:
+    if article := [number for number, mark in enumerate(marks) if mark >= MAIN]:
         content[max(article, key=lambda number: branches[number]["chars"])] = 1.0
 
     # Sums over each branch and all below it: characters, and characters weighed by either importance.
@@ -171,23 +171,23 @@ def _prune(branches: list[dict], pruning: Pruning) -> list[bool]:
     is_cut = [False] * len(branches)
     for number, branch in enumerate(branches):
         is_dull = max(composite[number], information[number]) < pruning.threshold * chars[number]
-        is_vital = information[number] >= pruning.vital_share * information[0] or marks[number] == ARTICLE
+        is_vital = information[number] >= pruning.vital_share * information[0] or marks[number] >= MAIN
         is_cut[number] = is_cut[branch["parent"]] or (is_dull and not is_vital)
     kept = [not cut and importance >= pruning.threshold for cut, importance in zip(is_cut, content)]
-    return kept if article or not pruning.use_markup else _around_headline(branches, kept)
+    return _around_headline(branches, kept) if pruning.use_markup else kept
 
 
 def _around_headline(branches: list[dict], kept: list[bool]) -> list[bool]:
     """Narrow the kept text to the smallest branch with its most informative part and a headline, if there is one.
 
-    Siblings that are the same node of the tree stay too, since they are further parts of the article.
+    A marked article is never narrowed. Siblings that are the same node of the tree stay too, as further parts.
     """
     titled = [flag and branch["has_title"] for branch, flag in zip(branches, kept)]
     for number in range(len(branches) - 1, 0, -1):
         titled[branches[number]["parent"]] |= titled[number]
     information = [flag * branch["chars"] * branch["content"] for branch, flag in zip(branches, kept)]
     top = information.index(max(information))
-    while top and not titled[top]:
+    while top and (not titled[top] or branches[branches[top]["parent"]]["mark"] == ARTICLE):
         top = branches[top]["parent"]
     inside = [False] * len(branches)
     for number, branch in enumerate(branches):

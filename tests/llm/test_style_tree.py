@@ -7,6 +7,7 @@ from stockaudit.llm.style_tree import Pruning, extract_main_text
 from tests.builders import values
 from tests.llm.samples import pages, prose, with_clashing_columns
 
+# Markup made up for the test, some of it broken on purpose.
 MARKUP = {
     "<p>a&amp;b &#233;&nbsp;\n c</p><p>un<b>bro</b>ken<br>line": "a&b é c unbroken line",
     "<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c --><p hidden>h<p>shown": "shown",
@@ -16,7 +17,7 @@ MARKUP = {
     "<form><div class=has-sidebar><main><h1>T</h1>a</main><div class=sidebar>s</div></div></form>": "T a",
     "<div>a long text beside a small card</div><article>card</article>": "a long text beside a small card card",
     "<article><table><tr><td>a<td>b<tr><td>c</table><span class=ad><span>x</span>y</span>d</article>": "a b c d",
-    "</div><![odd]>a <![ b>c&#" + "9" * 5_000 + ";<p": "a c�",
+    "</div><![odd]>a <![ b>c&#" + "9" * 5_000 + ";<p": "a c\ufffd",
     "<article><header><h1>T</h1>By me</header><h2 class=header>H</h2><pre><i class=comment>c</i></pre>": "T H c",
     "<div>" * 5_000 + "deep": "deep",
 }
@@ -52,14 +53,14 @@ def test_entropy_alone_removes_each_sites_template(spark):
     assert [text for _, text in sorted(values(found, "page_id", "text"))] == [text for *_, text in site]
 
 
-@pytest.mark.parametrize("n_pages", [1, 12])
-def test_unnamed_comments_and_teasers_beside_the_headlines_branch_go(spark, n_pages):
+@pytest.mark.parametrize("n_pages, opening", [(1, "<table>"), (12, "<table>"), (12, "<main><table>")])
+def test_unnamed_comments_and_teasers_beside_the_headlines_branch_go(spark, n_pages, opening):
     rows, expected = [], []
     for number in range(n_pages):
         title, body, more, *noise = (line(f"{number} {part}", size) for part, size in enumerate([4, 60, 9, 20, 30, 30]))
         article = f"<div class=x><h1>{title}</h1><div class=y><p>{body}</div></div><div class=x>{more}</div>"
         comments = "".join(f"<div class=z>{text}</div>" for text in noise[1:])
-        rows.append((number, "http://a.test/", f"<table><tr><td>{noise[0]}<td>{article}<div>{comments}</div></table>"))
+        rows.append((number, "http://a.test/", f"{opening}<tr><td>{noise[0]}<td>{article}<div>{comments}</div>"))
         expected.append((number, f"{title} {body} {more}"))
     assert sorted(values(extract_main_text(pages(spark, rows)), "page_id", "text")) == expected
 
