@@ -33,7 +33,7 @@ def find_contamination(
     *,
     window_words: int = 13,
     coverage_percent: int = 5,
-    automaton_bytes: int = 4 * 1024**2,
+    automaton_bytes: int = 16 * 1024**2,
 ) -> DataFrame:
     """Add to each row what its ``text`` shares with the ``benchmark`` rows of ``item_id`` and ``text``.
 

@@ -1,6 +1,6 @@
 """Entry points. Each applies one operator, with its usual parameters, to a whole table in ``data_dir``.
 
-They return counts and digests, by which runs can be compared. The operators themselves return the texts,
+Most return counts and digests, by which runs can be compared. The operators themselves return the texts,
 spans and ids. :mod:`stockaudit.llm.queries_sql` states the results that SQL can state.
 """
 
@@ -100,6 +100,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.best_fit_pack(document_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations as training windows with loss masks."""
+    return chat.format_windows(read_table(spark, data_dir, "conversations"), Vocabulary.load(BYTE_TOKENIZER))
+
+
 def formatted_and_read_back(turns: DataFrame) -> DataFrame:
     """Format conversations as training windows, and digest what the windows hold."""
     return chat.conversation_digests(chat.format_windows(turns, Vocabulary.load(BYTE_TOKENIZER)))

@@ -19,8 +19,8 @@ FROM firsts
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({LOWERED}, {WORD}) AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
@@ -92,7 +92,8 @@ WITH items AS (
 ),
 texts AS (SELECT doc_id, regexp_extract_all({LOWERED}, {ALPHANUMERIC_WORD}) AS words FROM documents),
 item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items WHERE size > 0
 ),
 text_windows AS (
@@ -103,7 +104,7 @@ text_windows AS (
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM text_windows NATURAL JOIN item_windows)
+    FROM (SELECT *, unnest(range(start, start + size)) AS word FROM text_windows NATURAL JOIN item_windows)
     GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,

@@ -11,10 +11,10 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "One",
     "ONE\t",
-    "Déjà   vu 😀 中文 ́x İ ẞ \x00 end",
+    "Déjà   vu 😀 中文 \u0301x İ ẞ \x00 end",
     "a b a b a b a b\r\na b a b a b a b\r\n\n \n \n",
     "It's  <|endoftext|> 12 345 ~ ~  'll\n\n\nx    y ",
-    "﻿<b>#1 & $2 | 3%</b> *",
+    "\ufeff<b>#1 & $2 | 3%</b> *",
 ]
 
 

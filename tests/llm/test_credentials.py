@@ -1,4 +1,4 @@
-"""Credential findings against a join of all pairs of parts. All credentials here are made up."""
+"""Credential findings against a join of all pairs of parts."""
 
 import hashlib
 import random
@@ -9,6 +9,7 @@ from stockaudit.llm.queries import credential_findings
 from tests.builders import deliver, values
 from tests.llm.samples import DOCUMENT_TYPES, ODD_TEXTS, documents, physical_plan, table, with_clashing_columns
 
+# These are made up for the test, like every credential below.
 ACCESS_ID = "AKIA" + "MADEUP" * 2 + "0000"
 ACCESS_SECRET = "MadeUp/" * 5 + "00000"
 HEX = "0123456789abcdef"
@@ -60,7 +61,7 @@ def test_a_weak_part_needs_its_complement_nearby_in_the_same_scope(spark):
 
 def test_only_the_values_are_redacted_even_in_a_text_full_of_them(spark):
     texts = {
-        f'﻿😀 token = "{HEX}" é': '﻿😀 token = "[REDACTED]" é',
+        f'\ufeff😀 token = "{HEX}" é': '\ufeff😀 token = "[REDACTED]" é',
         f"{HEX} and {ACCESS_ID}": "[REDACTED] and [REDACTED]",
         "db://me:made-up@db.test:1/x": "db://me:[REDACTED]@db.test:1/x",
         "password=letmein": "password=letmein",

@@ -62,8 +62,8 @@ def test_hits_match_a_search_for_every_window(spark, automaton_bytes):
     rows = [*enumerate([*ODD_TEXTS, *[jumble(0, 25) for _ in range(300)], jumble(3_000, 3_000)]), (None, "One")]
     docs = with_clashing_columns(documents(spark, rows))
     found = find_contamination(docs, benchmark(spark, items), window_words=5, automaton_bytes=automaton_bytes)
-    expected = [(doc_id, "clash", *brute_force_hits(text, items, 5)) for doc_id, text in rows]
-    assert values(found, "doc_id", "found", "n_words", "n_hit", "item_ids", "contaminated") == sorted(expected, key=repr)
+    expected = sorted([(doc_id, "clash", *brute_force_hits(text, items, 5)) for doc_id, text in rows], key=repr)
+    assert values(found, "doc_id", "found", "n_words", "n_hit", "item_ids", "contaminated") == expected
 
 
 def test_contaminated_documents_go_and_the_others_lose_only_the_passage(spark):

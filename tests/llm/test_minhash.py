@@ -47,12 +47,13 @@ def test_groups_match_a_comparison_of_all_pairs(spark, method):
     assert values(found, "doc_id", "n_shingles", "component_id", "kept") == all_pairs_groups(rows)
 
 
-def test_a_flood_of_near_copies_gives_one_link_per_copy(spark, monkeypatch):
+def test_a_flood_of_near_copies_gives_one_link_per_copy_and_hub(spark, monkeypatch):
+    """Without its original, a family's lists are shared among a few hubs. All pairs would be 750 links per copy."""
     counts, components = [], minhash.connected_components
-    monkeypatch.setattr(minhash, "connected_components", lambda links: counts.append(links.count()) or components(links))
+    monkeypatch.setattr(minhash, "connected_components", lambda rows: counts.append(rows.count()) or components(rows))
     rows = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(1_500)]
     assert values(near_duplicates(documents(spark, rows)).where("kept"), "doc_id") == [(0,)]
-    assert counts[0] < 2 * len(rows)
+    assert counts[0] < 4 * len(rows)
 
 
 def test_a_pair_at_the_limit_is_all_but_sure_to_collide_often_enough():

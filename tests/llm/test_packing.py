@@ -35,7 +35,8 @@ def test_the_plan_fills_sequences_as_placing_one_piece_at_a_time_does(case):
     for rank, length in enumerate(sorted(lengths, reverse=True)):
         placement = [step for step in plan if step.first_rank <= rank][-1]
         later, place = divmod(rank - placement.first_rank, placement.per_sequence)
-        assert (placement.length, loads[placement.first_sequence + later]) == (length, placement.offset + place * length)
+        assert placement.length == length
+        assert loads[placement.first_sequence + later] == placement.offset + place * length
         loads[placement.first_sequence + later] += length
     assert sorted(loads.values()) == best_fit_loads(lengths, capacity)
     assert sorted(loads) == list(range(len(loads)))

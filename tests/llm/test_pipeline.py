@@ -1,4 +1,4 @@
-"""The pipeline on a made-up corpus in which each stage has something to do. The credential is made up too."""
+"""The pipeline on a made-up corpus in which each stage has something to do."""
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from tests.builders import deliver, values
 from tests.llm.samples import DOCUMENT_TYPES, ODD_TEXTS, documents, edited, prose, table, with_clashing_columns
 
 ITEM = prose(0, 20)
+# The token in document 6 is made up for the test.
 TEXTS = {
     1: prose(1, 200),
     2: "too short",
