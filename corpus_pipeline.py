@@ -5,11 +5,13 @@ they were given, further ones included; where a stage edits a text, it corrects
 An empty table stays empty throughout.
 """
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockaudit.cli import main
 from stockaudit.llm import credentials, decontamination, minhash, packing, quality
 from stockaudit.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
 from stockaudit.sources.scratch import scratch_tables, stored_table
@@ -73,3 +75,7 @@ def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Data
         document = document.withField("n_chars", F.when(is_same, F.col("document.n_chars")).otherwise(new_length))
     edited = edit(docs.select(F.struct("*").alias("document"), "text"))
     return edited.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    sys.exit(main(queries=[run]))
