@@ -114,7 +114,7 @@ def write_token_shards(
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text") + 2 * INDEX_TYPE.itemsize)).first()
-    files = max(spark.sparkContext.defaultParallelism, math.ceil((text_bytes or 0) / text_bytes_per_file))
+    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil((text_bytes or 0) / text_bytes_per_file))
     # The last key lets even a flood of identical rows be split over files.
     keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.repartitionByRange(files, "doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
