@@ -40,6 +40,12 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers, ascending. On whole numbers, sorting is several times as fast as ``np.unique``."""
+    ordered = np.sort(numbers)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or binary values run together, and their offsets. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.llm.arrays import Words, bytes_of, in_slices, lower_case_words, ranges
+from stockaudit.llm.arrays import Words, bytes_of, distinct, in_slices, lower_case_words, ranges
 from stockaudit.llm.expressions import or_empty, replace_spans, unpack_row
 from stockaudit.llm.suffix_automaton import SuffixAutomaton
 from stockaudit.sources.scratch import materialize
@@ -210,7 +210,7 @@ def _spans_by_text(texts: pa.Array, words: Words, first_words: np.ndarray, ascen
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.unique(left.astype(np.int64) << 32 | right), 2**32)
+    return np.divmod(distinct(left.astype(np.int64) << 32 | right), 2**32)
 
 
 def _lists(ascending_owners: np.ndarray, values: pa.Array, n_lists: int) -> pa.Array:

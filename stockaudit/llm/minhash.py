@@ -11,8 +11,10 @@
    other; only the rest are compared with all members. Pairs with enough collisions are confirmed on
    their full shingle sets, and a tile reports only the links that connect something new.
 
-So a flood of copies of one text costs linear work. What stays quadratic is a family whose members are
-alike enough to collide but not to link with their hub; that work is spread over the tiles.
+So a flood of copies of one text costs linear work, and so does a template filled in with ever new text:
+in a large group, those with too many shingles of their own are ruled out before the last step. What stays
+quadratic is a family of texts that fail to link with their hub, yet differ from it in ways that they share
+with others. That work is spread over the tiles.
 """
 
 from collections.abc import Iterator
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.llm.arrays import in_slices, ranges
 from stockaudit.llm.expressions import or_empty
-from stockaudit.llm.shingles import COORDINATE_BITS, ShingleSets, sketch
+from stockaudit.llm.shingles import COORDINATE_BITS, ShingleSets, hashed_shingles, sketch
 from stockaudit.operators.aggregates import first_per_group
 from stockaudit.operators.focus import Focus
 from stockaudit.operators.graphs import connected_components
@@ -67,7 +69,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         chosen = F.min(F.struct("digest", "sketch_no", "n_shingles", "bytes")).alias("chosen")
         by_id = sketches.where("doc_id IS NOT NULL").groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
         documents = keep(by_id.select("doc_id", "n_rows", "chosen.*"))
-        first = F.min(F.struct("doc_id", "sketch_no", "bytes")).alias("first")
+        first = F.min(F.struct("doc_id", "sketch_no", "n_shingles", "bytes")).alias("first")
         originals = keep(documents.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
         candidates = keep(_shared_values(sketches, method, keep).join(originals, "sketch_no"))
@@ -135,20 +137,49 @@ def _links(candidates: DataFrame, texts: DataFrame, method: MinHash, keep: Keep)
     hub_links = keep(_compare(with_hub, contents, method, keep))
 
     linked = hub_links.select("hub", F.col("target").alias("doc_id"), F.col("hub").alias("label"))
-    others = members.where(~is_hub).join(linked, ["hub", "doc_id"], "left")
-    sides = F.when(F.col("label").isNull(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    with_rest = others.select("*", F.explode(sides).alias("is_probe")).withColumn("label", F.nvl("label", "doc_id"))
-    other_links = keep(_compare(keep(with_rest), contents, method, keep))
+    others = keep(members.where(~is_hub).join(linked, ["hub", "doc_id"], "left"))
+    probes = _worth_probing(others, contents, method, keep).withColumn("is_probe", F.lit(True))
+    with_rest = probes.unionByName(others.withColumn("is_probe", F.lit(False)))
+    other_links = keep(_compare(keep(with_rest.withColumn("label", F.nvl("label", "doc_id"))), contents, method, keep))
     return hub_links.unionByName(other_links).select("source", "target")
 
 
+def _worth_probing(members: DataFrame, contents: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
+    """The members without a ``label``, less those in a large group that provably need no probe of their own.
+
+    Shingles that no other member has are in no intersection, which bounds how large a partner a text can
+    link with. A link between two unlabelled texts is found from the smaller one. So a text is passed over
+    if it can link neither with one of its own size nor with the smallest labelled one.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in in_slices(batches):
+            yield pa.array([own.view(np.int64) for own in hashed_shingles(part, method.shingle_words)])
+
+    is_large = (F.sum("bytes") > method.block_bytes) & (F.count("label") < F.count("*"))
+    smallest = F.expr("min(n_shingles) FILTER (WHERE label IS NOT NULL) AS smallest_labelled")
+    large = keep(members.groupBy("hub").agg(is_large.alias("is_large"), smallest).where("is_large"))
+    size, percent = F.col("n_shingles"), method.similarity_percent
+    least_shared = percent * (size + F.least(size, "smallest_labelled")) / (100 + percent)
+    shingles = (
+        members.join(large, "hub")
+        .join(contents, "doc_id")
+        .select("hub", "doc_id", (size - least_shared).alias("spare"), F.explode(shingles_of("text")).alias("shingle"))
+    )
+    holder = [F.min(name).alias(name) for name in ("doc_id", "spare")]
+    unshared = shingles.groupBy("hub", "shingle").agg(F.count("*").alias("holders"), *holder).where("holders = 1")
+    hopeless = unshared.groupBy("hub", "doc_id", "spare").count().where("count > spare")
+    return members.where("label IS NULL").join(keep(hopeless), ["hub", "doc_id"], "left_anti")
+
+
 def _members_by_hub(candidates: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
     """The values that a text shares with no other are its rarest, and so have used up that much of its prefix."""
     prefix = F.slice("values", 1, F.size("values") - method.min_matches + 1)
-    postings = candidates.select("doc_id", "bytes", "centrality", F.explode(prefix).alias("value"))
+    postings = candidates.select("doc_id", "n_shingles", "bytes", "centrality", F.explode(prefix).alias("value"))
     hub = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub")
     hubs = keep(postings.groupBy("value").agg(hub, F.count("*").alias("members")).where("members > 1"))
-    return postings.join(hubs, "value").select("hub", "doc_id", "bytes").distinct()
+    return postings.join(hubs, "value").select("hub", "doc_id", "n_shingles", "bytes").distinct()
 
 
 def _compare(rows: DataFrame, contents: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
@@ -173,7 +204,7 @@ def _compare(rows: DataFrame, contents: DataFrame, method: MinHash, keep: Keep)
     is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
     grids = rows.groupBy("hub").agg(blocks(is_probe).alias("across"), blocks(~is_probe).alias("down"), is_mixed)
     tiles = (
-        rows.join(keep(grids.where("is_mixed")), "hub")
+        rows.join(keep(grids.where("is_mixed AND across > 0")), "hub")
         .join(contents, "doc_id")
         .withColumn("column", tile_numbers(is_probe, "across"))
         .withColumn("row", tile_numbers(~is_probe, "down"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from stockaudit.llm.arrays import binary_array, lower_case_words, offsets_of, ranges
+from stockaudit.llm.arrays import binary_array, distinct, lower_case_words, offsets_of, ranges
 
 BLANKS = b" \t\n\x0b\x0c\r"
 # The lowest bits of a signature value name its coordinate, so a value alone identifies a posting list.
@@ -32,24 +32,27 @@ def _windows(texts: pa.Array, size: int) -> tuple[pa.Array, list[np.ndarray], np
     return words.vocabulary, [codes[step:][starts] for step in range(size)], offsets_of(counts)
 
 
-def sketch(texts: pa.Array, shingle_words: int, coordinates: int) -> pa.Array:
-    """Each text's ``n_shingles``, counted by 64-bit hashes, and its ``signature``, which is empty if it has none."""
+def hashed_shingles(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, as 64-bit hashes."""
     vocabulary, columns, offsets = _windows(texts, shingle_words)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*vocabulary.to_numpy(False), b""]), np.uint64)
     hashes = np.zeros(offsets[-1], np.uint64)
     for column in columns:
         hashes = (hashes + word_hashes[column]) * MIXER
         hashes ^= hashes >> np.uint64(32)
+    return [distinct(own) for own in np.split(hashes, offsets[1:-1])]
+
 
+def sketch(texts: pa.Array, shingle_words: int, coordinates: int) -> pa.Array:
+    """Each text's ``n_shingles`` and its ``signature``, which is empty if it has none."""
+    sets = hashed_shingles(texts, shingle_words)
+    counts = np.array([len(own) for own in sets], np.int64)
     # Multiplying by an odd number permutes the hashes, which are as good as random already.
     factors = np.array([[xxhash.xxh3_64_intdigest(b"", seed) | 1] for seed in range(coordinates)], np.uint64)
-    counts = np.zeros(len(texts), np.int64)
     least = np.full((len(texts), coordinates), np.iinfo(np.uint64).max, np.uint64)
-    for row, own in enumerate(np.split(hashes, offsets[1:-1])):
-        own.sort()
-        counts[row] = len(own) - np.count_nonzero(own[1:] == own[:-1])
+    for row, own in zip(least, sets):
         for first in range(0, len(own), SHINGLES_PER_STEP):
-            np.minimum(least[row], (factors * own[first : first + SHINGLES_PER_STEP]).min(axis=1), out=least[row])
+            np.minimum(row, (factors * own[first : first + SHINGLES_PER_STEP]).min(axis=1), out=row)
     values = least[counts > 0] << np.uint64(COORDINATE_BITS) | np.arange(coordinates, dtype=np.uint64)
     value_offsets = offsets_of(coordinates * (counts > 0)).astype(np.int32)
     signatures = pa.ListArray.from_arrays(value_offsets, values.view(np.int64).ravel())
@@ -63,8 +66,7 @@ class ShingleSets:
         _, columns, offsets = _windows(texts, shingle_words)
         spelled = binary_array(np.column_stack(columns).ravel(), shingle_words * np.arange(offsets[-1] + 1))
         numbered = spelled.dictionary_encode()
-        pairs = np.sort(np.repeat(np.arange(len(texts)), np.diff(offsets)) << 32 | numbered.indices.to_numpy())
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        pairs = distinct(np.repeat(np.arange(len(texts)), np.diff(offsets)) << 32 | numbered.indices.to_numpy())
         self._shingles = pairs & (2**32 - 1)
         self._offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
         self._n_distinct = len(numbered.dictionary)

@@ -56,6 +56,23 @@ def test_a_flood_of_near_copies_gives_one_link_per_copy_and_hub(spark, monkeypat
     assert counts[0] < 4 * len(rows)
 
 
+def test_a_template_filled_in_with_new_text_needs_few_probes_but_loses_no_link(spark, monkeypatch):
+    """Besides the planted copies, only small groups are probed: texts whose fillings happen to start alike."""
+    probes, worth_probing = [], minhash._worth_probing
+
+    def counting(*arguments):
+        rows = worth_probing(*arguments)
+        probes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(minhash, "_worth_probing", counting)
+    rows = [(seed, f"{prose(0, 100)} {prose(seed, 25)}") for seed in range(1, 2_000)]
+    rows += [(-seed, edited(text, seed, 1)) for seed, text in rows[:5]]
+    found = near_duplicates(documents(spark, rows)).where("NOT kept")
+    assert values(found, "doc_id", "component_id") == [(seed, -seed) for seed in range(1, 6)]
+    assert probes[0] < len(rows) / 20
+
+
 def test_a_pair_at_the_limit_is_all_but_sure_to_collide_often_enough():
     method = MinHash()
     size, chance = method.coordinates, method.similarity_percent / 100
