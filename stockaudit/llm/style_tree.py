@@ -13,6 +13,7 @@ branch that holds both the headline and the most information stays.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,13 +40,15 @@ class Pruning:
     The text directly in a branch goes if its importance is below ``threshold``. A whole branch goes if
     its composite importance and that of its text are, unless it holds ``vital_share`` of the page's
     information. In the composite, the children weigh ``attenuation`` to the power of the node's number of
-    layouts. A node seen on fewer than ``min_pages`` different pages counts as important.
+    layouts. A node seen on fewer than ``min_pages`` different pages counts as important, and a block seen
+    on ``template_pages`` as wholly unimportant, which catches adverts that take turns.
     """
 
     threshold: float = 0.5
     attenuation: float = 0.9
     vital_share: float = 0.1
     min_pages: int = 5
+    template_pages: int = 8
     use_markup: bool = True
 
 
@@ -63,7 +66,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     branches = layouts.select("layout", F.posexplode("branches").alias("number", "branch"))
     rated = attach(branches.select("layout", "number", "branch.*"), _style_tree(layouts, summaries, pruning), ["node"])
-    entry = F.struct("number", "parent", "mark", "has_title", "node", "styles", "presentation", "content", "chars")
+    entry = F.struct("number", *rated.drop("number", "layout", "style").columns)
     verdicts = rated.groupBy("layout").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     verdicts = verdicts.select("layout", _kept_branches(F.col("entries"), pruning).alias("is_kept"))
 
@@ -106,10 +109,11 @@ def _distinct_pages(outlines: DataFrame) -> DataFrame:
 def _style_tree(layouts: DataFrame, summaries: DataFrame, pruning: Pruning) -> DataFrame:
     """One row per ``node`` of each site, with entropies to the base of its number of pages.
 
-    ``presentation`` is the entropy of its ``styles``. ``content`` is 1 less the entropy of a block over the
-    pages, averaged over its distinct blocks by their length. ``chars`` is its text per page.
+    ``presentation`` is the entropy of its ``styles``. ``variety`` is 1 less the entropy of a block over the
+    pages, averaged over its distinct blocks by their length. ``content`` is the same, but with no more than
+    ``template_pages`` pages counted. ``chars`` is its text per page.
     """
-    pages = F.col("pages")
+    pages, chars, enough = F.col("pages"), F.col("chars"), F.lit(pruning.template_pages)
     presentation = (
         layouts.select("pages", F.inline("branches"))
         .groupBy("node", "style")
@@ -122,19 +126,24 @@ def _style_tree(layouts: DataFrame, summaries: DataFrame, pruning: Pruning) -> D
         .groupBy("node", "feature")
         .agg(F.count("*").alias("pages"), F.max("chars").alias("chars"))
         .groupBy("node")
-        .agg(F.sum(pages * F.col("chars")).alias("chars"), _mean(F.log(pages), F.col("chars")).alias("block_log"))
+        .agg(
+            F.sum(pages * chars).alias("chars"),
+            _mean(F.log(pages), chars).alias("block_log"),
+            _mean(F.log(F.least(pages, enough)), chars).alias("bounded_log"),
+        )
     )
 
-    def importance(mean_log: str) -> Column:
-        judged = F.greatest(1 - F.coalesce(mean_log, F.lit(0.0)) / F.log("total"), F.lit(0.0))
+    def importance(mean_log: str, base: Column) -> Column:
+        judged = F.greatest(1 - F.coalesce(mean_log, F.lit(0.0)) / F.log(base), F.lit(0.0))
         return F.when(F.col("total") >= max(2, pruning.min_pages), judged).otherwise(1.0)
 
     return presentation.join(content, "node", "left").select(
         "node",
         "styles",
-        importance("style_log").alias("presentation"),
-        importance("block_log").alias("content"),
-        F.coalesce(F.col("chars") / F.col("total"), F.lit(0.0)).alias("chars"),
+        importance("style_log", F.col("total")).alias("presentation"),
+        importance("block_log", F.col("total")).alias("variety"),
+        importance("bounded_log", F.least("total", enough)).alias("content"),
+        F.coalesce(chars / F.col("total"), F.lit(0.0)).alias("chars"),
     )
 
 
@@ -150,12 +159,23 @@ def _kept_branches(entries: Column, pruning: Pruning) -> Column:
     return prune(entries)
 
 
+def _relative_content(branches: list[dict], marks: list[int], pruning: Pruning) -> list[float]:
+    """Each branch's content importance beside that of the likely article, which a site may well repeat too.
+
+    That is the longest branch of those marked as main text, or else of those whose text varies.
+    """
+    readable = [branch for branch, mark in zip(branches, marks) if mark != FURNITURE and branch["chars"]]
+    varied = [branch for branch in readable if branch["variety"] >= pruning.threshold]
+    likely = readable if max(marks) >= MAIN else varied
+    full = max(likely, key=itemgetter("chars"))["content"] if likely else 1.0
+    shares = [branch["content"] / full if branch["content"] < full else 1.0 for branch in branches]
+    return [0.0 if mark == FURNITURE else share for share, mark in zip(shares, marks)]
+
+
 def _prune(branches: list[dict], pruning: Pruning) -> list[bool]:
-    """Whether the text of each branch of one layout stays. The longest part of a marked article always does."""
+    """Whether the text of each branch of one layout stays."""
     marks = [branch["mark"] if pruning.use_markup else UNMARKED for branch in branches]
-    content = [0.0 if mark == FURNITURE else branch["content"] for branch, mark in zip(branches, marks)]
-    if article := [number for number, mark in enumerate(marks) if mark >= MAIN]:
-        content[max(article, key=lambda number: branches[number]["chars"])] = 1.0
+    content = _relative_content(branches, marks, pruning)
 
     # Sums over each branch and all below it: characters, and characters weighed by either importance.
     chars = [branch["chars"] for branch in branches]

@@ -53,6 +53,13 @@ def test_entropy_alone_removes_each_sites_template(spark):
     assert [text for _, text in sorted(values(found, "page_id", "text"))] == [text for *_, text in site]
 
 
+def test_adverts_that_take_turns_go_even_where_every_article_is_repeated(spark):
+    page = "<div>{}</div><div>{}</div>"
+    rows = [(n, "http://a.test/", page.format(line(f"ad {n % 41}"), line(n // 4, 40))) for n in range(400)]
+    found = sorted(values(extract_main_text(pages(spark, rows), Pruning(use_markup=False)), "page_id", "text"))
+    assert found == [(n, line(n // 4, 40)) for n in range(400)]
+
+
 @pytest.mark.parametrize("n_pages, opening", [(1, "<table>"), (12, "<table>"), (12, "<main><table>")])
 def test_unnamed_comments_and_teasers_beside_the_headlines_branch_go(spark, n_pages, opening):
     rows, expected = [], []
