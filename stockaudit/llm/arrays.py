@@ -9,14 +9,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are some twenty times as large as their text, so tasks take text in slices of this size.
-SLICE_BYTES = 4 * 1024**2
+SLICE_BYTES = 2 * 1024**2
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows that hold about ``SLICE_BYTES`` each. A longer text is never cut."""
+    """Ranges of rows that hold about ``SLICE_BYTES`` each. A longer text is never cut.
+
+    After each, freed memory goes back to the system. A reused worker would otherwise keep its peak for good.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(texts)]
-    return (slice(first, last) for first, last in pairwise(cuts) if first < last)
+    for first, last in pairwise(cuts if len(texts) else []):
+        yield slice(first, last)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

@@ -25,7 +25,7 @@ from stockaudit.llm.arrays import binary_array, bytes_of, in_slices, is_one_of,
 
 ID_TYPE = np.dtype("<u4")
 # A worker forgets its words once they take this much memory.
-MEMORY_BYTES = 96 * 1024**2
+MEMORY_BYTES = 64 * 1024**2
 WORDS_PER_CALL = 200
 # Texts are always cut before a space that follows "~", so no word contains this.
 WORD_SEPARATOR = "~ "
