@@ -1,6 +1,6 @@
 """Repairing batch ids in a stored copy of the stock, without losing any of it."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit.functions.rows import any_nonzero
@@ -32,9 +32,7 @@ def repair_batch_ids(store: Store) -> LoadStatus:
     def repair(update: Update) -> int:
         before = store.read(REPAIRED_STOCK)
         mapping = update.append(ID_MAPPING, repaired_ids(before))
-        changed = Observation()
-        mapped = lookup(before, mapping, SLOT_AND_ID).observe(changed, F.count("final_id").alias("rows"))
-        renumbered = mapped.withColumns(
+        renumbered = lookup(before, mapping, SLOT_AND_ID).withColumns(
             {
                 "batch_id": F.coalesce("final_id", "batch_id"),
                 "renumbered_rows": F.greatest("renumbered_rows", F.col("final_id").isNotNull().cast("long")),
@@ -43,7 +41,7 @@ def repair_batch_ids(store: Store) -> LoadStatus:
         after = update.replace(REPAIRED_STOCK, sum_by(renumbered, ATTRIBUTES, [*BUCKETS, "renumbered_rows"]))
         if slots := _unbalanced_slots(before, after).count():
             raise LoadError("TOTALS_CHANGED", f"the stock of {slots} slots would change")
-        return changed.get["rows"]
+        return lookup(before, mapping, SLOT_AND_ID, "left_semi").count()
 
     return guarded(store, repair)
 

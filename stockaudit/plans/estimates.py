@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
@@ -63,21 +63,23 @@ def approx_heavy_keys(stock: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The materials and slot keys that hold at least ``min_share`` of the stock rows.
 
     A frequent-items sketch names at most ``2 / min_share`` candidates of each kind and misses no heavy
-    key. A second scan counts only those, so the long tail of keys is never shuffled.
+    key. A second scan counts those, and all others as one, so the long tail of keys is never shuffled.
     """
     kinds = ["material", "slot"]
     keys = stock.select(F.col("material_id").alias("material"), batches.slot_key().alias("slot"))
     # The sketches are merged in one task, so there is one per core instead of one per file split.
-    seen, cores = Observation(), stock.sparkSession.sparkContext.defaultParallelism
-    sketch = materialize(keys.observe(seen, F.count("*").alias("rows")).coalesce(cores).freqItems(kinds, min_share / 2))
+    sketch = keys.coalesce(stock.sparkSession.sparkContext.defaultParallelism).freqItems(kinds, min_share / 2)
     sketches = sketch.toDF(*kinds).unpivot([], kinds, "key_kind", "candidates")
-    candidates = sketches.select("key_kind", F.explode("candidates").alias("key_value"))
+    candidates = sketches.select("key_kind", F.explode("candidates").alias("key")).withColumn("key_value", F.col("key"))
+    share = F.col("estimated_rows") / F.sum("estimated_rows").over(Window.partitionBy("key_kind"))
     return (
-        keys.unpivot([], kinds, "key_kind", "key_value")
-        .join(F.broadcast(candidates), ["key_kind", "key_value"], "left_semi")
+        keys.unpivot([], kinds, "key_kind", "key")
+        .join(F.broadcast(candidates), ["key_kind", "key"], "left")
         .groupBy("key_kind", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / max(seen.get["rows"], 1) >= min_share)
+        .withColumn("share", share)
+        .where(F.col("key_value").isNotNull() & (F.col("share") >= min_share))
+        .drop("share")
     )
 
 
