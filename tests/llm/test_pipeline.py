@@ -49,3 +49,8 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, stage):
         assert result.dtypes == docs.dtypes
         assert result.where("NOT n_chars <=> length(text) OR kept <> 'clash' OR spans <> 'clash'").isEmpty()
     assert stage(spark, docs.limit(0), data_dir).collect() == []
+
+
+def test_a_corpus_that_the_first_stage_empties_gives_no_pieces(spark, data_dir):
+    deliver(data_dir, documents=table(enumerate(ODD_TEXTS), **DOCUMENT_TYPES))
+    assert corpus_pipeline.run(spark, data_dir).collect() == []

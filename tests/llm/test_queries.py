@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from stockaudit import cli
 from stockaudit.llm import queries
-from tests.builders import values
+from stockaudit.llm.__main__ import COMMANDS
+from tests.builders import deliver, values
 from tests.comparison import assert_same_table, run_sql, statement_of
 
 STATED = [queries.warc_round_trip, queries.near_duplicate_groups, queries.quality_verdicts, queries.benchmark_overlap]
@@ -54,3 +56,12 @@ def test_main_texts_are_the_articles_of_the_sample_pages(spark, corpus_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert values(queries.main_texts(spark, corpus_dir), "*") == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("query", COMMANDS)
+def test_each_command_writes_an_empty_result_for_empty_tables(spark, sample_dir, tmp_path, monkeypatch, query):
+    for name in ("documents", "pages", "benchmark", "conversations"):
+        deliver(tmp_path, **{name: pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table()})
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    assert cli.main([query.__name__, str(tmp_path), "--output", str(tmp_path / "result")], COMMANDS) == 0
+    assert pq.read_table(tmp_path / "result").num_rows == 0
