@@ -11,7 +11,7 @@ from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote_plus
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stockaudit.llm.arrays import rows_of
+from stockaudit.llm.arrays import rows_of, slices
 from stockaudit.llm.expressions import or_empty
 from stockaudit.llm.tokens import Vocabulary, token_count, token_ids
 from stockaudit.operators.aggregates import first_per_group, top_per_group
@@ -34,12 +34,14 @@ ROWS_PER_BATCH = 256
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 WINDOWS = pa.schema(
     dict.fromkeys(("conv_id", "first_turn", "n_repeated", "n_turns", "n_tokens"), pa.int64())
-    | {"text": pa.string(), "loss_spans": SPANS}
+    | {"is_last": pa.bool_(), "text": pa.string(), "loss_spans": SPANS}
 )
 DIGESTS = pa.schema(
     {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string()}
     | {"loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64(), "n_windows": pa.int64()}
 )
+# A conversation on its way to its digest: that digest already, or else one of its windows.
+PARTLY_DIGESTED = pa.schema({"conv_id": pa.int64(), "digest": pa.struct(DIGESTS), "window": pa.struct(WINDOWS)})
 
 
 @dataclass(frozen=True)
@@ -99,9 +101,10 @@ def format_windows(
     """The windows of rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A window's ``text`` has ``n_repeated`` turns of earlier windows, then ``n_turns`` new ones, of which
-    the first is number ``first_turn`` of the conversation. ``loss_spans`` are code points of that text.
-    The system turn is a conversation's first, if it has that role. A turn too long to fit beside it gets
-    a window of its own, whose ``n_tokens`` exceeds the budget.
+    the first is number ``first_turn`` of the conversation. ``loss_spans`` are code points of that text,
+    and ``is_last`` tells whether the conversation ends there. The system turn is a conversation's first,
+    if it has that role. A turn too long to fit beside it gets a window of its own, whose ``n_tokens``
+    exceeds the budget.
 
     Turns go by ``turn``, nulls last, then by role and text; repeated rows are turns of their own. A null
     role or text is empty, and a null ``conv_id`` is one more conversation.
@@ -113,7 +116,7 @@ def format_windows(
         rows.withColumn("tokens", token_count(token_ids(formatted, vocabulary)))
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "reason", *_turn_order())
-        .select("conv_id", "section", "reason", "role", "tokens", formatted.alias("text"))
+        .select("conv_id", "section", "in_last", "reason", "role", "tokens", formatted.alias("text"))
     )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +135,8 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     """Add the ``section``, named by the number of turns before it, and the ``reason`` why a turn is there.
 
     Turns are counted in blocks of turn numbers, and consecutive blocks make up a section. A later section
-    also gets copies of the system turn and of the last turns of the section before it.
+    also gets copies of the system turn and of the last turns of the section before it. ``in_last`` tells
+    whether a turn belongs to the last section of its conversation.
     """
     rows = rows.withColumn("block", F.expr(f"turn DIV {budget.section_turns}"))
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
@@ -157,13 +161,13 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
         CARRIED_HISTORY: history.withColumn("section", F.col("next")),
         CARRIED_SYSTEM: opening.drop("section").join(later, F.col("conv_id").eqNullSafe(F.col("owner"))),
     }
-    columns = ["conv_id", "section", "turn", "role", "text"]
+    columns = ["conv_id", "section", "turn", "role", "text", F.isnull("next").alias("in_last")]
     tagged = [part.select(*columns, F.lit(reason).alias("reason")) for reason, part in parts.items()]
     return reduce(DataFrame.unionByName, tagged)
 
 
-def _choose_spans(section: Iterable[dict], budget: Budget) -> Iterator[tuple[list[dict], list[dict], int]]:
-    """Each window's repeated turns, its new turns, and the number of the section's new turns before it.
+def _choose_spans(section: Iterable[dict], budget: Budget) -> Iterator[tuple[list[dict], list[dict], int, bool]]:
+    """Each window's repeated and new turns, the section's new turns before it, and whether it is the very last.
 
     Each turn notes the tokens ``before`` it, so the size of any span is a difference of two such sums.
     """
@@ -173,7 +177,7 @@ def _choose_spans(section: Iterable[dict], budget: Budget) -> Iterator[tuple[lis
         turn["before"], total = total, total + turn["tokens"]
         if turn["reason"] == OWN:
             if new and new != system and _tokens(repeated) + total - new[0]["before"] > budget.tokens:
-                yield repeated, new, done
+                yield repeated, new, done, False
                 done, new = done + len(new), []
             if not new:
                 room = min(budget.history_tokens, budget.tokens - _tokens(system) - turn["tokens"])
@@ -184,14 +188,14 @@ def _choose_spans(section: Iterable[dict], budget: Budget) -> Iterator[tuple[lis
             system = [turn]
         else:
             recent.append(turn)
-    yield repeated, new, done
+    yield repeated, new, done, new[-1]["in_last"]
 
 
 def _tokens(turns: list[dict]) -> int:
     return sum(turn["tokens"] for turn in turns)
 
 
-def _window(repeated: list[dict], new: list[dict], done: int, template: Template) -> dict:
+def _window(repeated: list[dict], new: list[dict], done: int, is_last: bool, template: Template) -> dict:
     spans, offset = [], sum(len(turn["text"]) for turn in repeated)
     for turn in new:
         if turn["role"] == ASSISTANT:
@@ -203,6 +207,7 @@ def _window(repeated: list[dict], new: list[dict], done: int, template: Template
         "n_repeated": len(repeated),
         "n_turns": len(new),
         "n_tokens": _tokens(repeated + new),
+        "is_last": is_last,
         "text": "".join(turn["text"] for turn in repeated + new),
         "loss_spans": spans,
     }
@@ -212,8 +217,11 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
     """Read the windows back, to prove that nothing was lost or trained twice: ``DIGESTS`` per conversation.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each turn. ``loss_chars`` and
-    ``loss_sha256`` cover the restored text under the mask. A digest has to be taken in order, so each
-    conversation streams through one task, which holds a slice of its windows at a time.
+    ``loss_sha256`` cover the restored text under the mask.
+
+    The windows may lie in any order. A conversation that is found in one piece is digested on the spot, and
+    only its digest is shuffled. A digest has to be taken in order, so each of the others streams through
+    one task, which holds a slice of its windows at a time.
     """
 
     def digest(conv_id: int | None, own_windows: Iterable[dict]) -> dict:
@@ -227,12 +235,35 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
             counts.update(n_turns=len(new), loss_chars=len(masked), formatted_chars=len(text), n_windows=1)
         return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(rows_of(batches, "text"), itemgetter("conv_id"))
-        return _batches_of((digest(*conversation) for conversation in conversations), DIGESTS)
+    def digest_whole(batch: pa.RecordBatch) -> Iterator[dict]:
+        for rows in slices(batch["text"]):
+            for conv_id, neighbours in groupby(batch[rows].to_pylist(), itemgetter("conv_id")):
+                if _is_whole(run := list(neighbours)):
+                    yield {"conv_id": conv_id, "digest": digest(conv_id, run)}
+                else:
+                    yield from ({"conv_id": conv_id, "window": window} for window in run)
+
+    def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches_of((row for batch in batches for row in digest_whole(batch)), PARTLY_DIGESTED)
+
+    def after_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(rows_of(batches, "text"), itemgetter("conv_id", "digest"))
+        return _batches_of((done or digest(conv_id, own) for (conv_id, done), own in conversations), DIGESTS)
+
+    return (
+        windows.select(*WINDOWS.names)
+        .mapInArrow(before_shuffle, from_arrow_schema(PARTLY_DIGESTED))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "window.first_turn")
+        .select("conv_id", "digest", "window.n_repeated", "window.text", "window.loss_spans")
+        .mapInArrow(after_shuffle, from_arrow_schema(DIGESTS))
+    )
+
 
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.select("conv_id", "n_repeated", "text", "loss_spans").mapInArrow(digests, from_arrow_schema(DIGESTS))
+def _is_whole(windows: list[dict]) -> bool:
+    """Whether these are all the windows of a conversation, in order."""
+    starts = accumulate((window["n_turns"] for window in windows), initial=0)
+    return windows[-1]["is_last"] and all(window["first_turn"] == start for window, start in zip(windows, starts))
 
 
 def _batches_of(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,20 @@ def test_windows_are_full_keep_the_system_turn_and_repeat_what_history_fits(spar
     assert {window.n_repeated for window in windows} >= {0, 2}
 
 
+def test_windows_are_read_back_alike_in_any_order(spark, byte_vocabulary):
+    rows = [turn for conv_id in range(1, 25) for turn in dialogue(conv_id, conv_id)]
+    windows = format_windows(turns_of(spark, rows), byte_vocabulary, Budget(120, 2, 60, 16))
+    stored = spark.createDataFrame(windows.toArrow())
+    ends = stored.where("is_last").selectExpr("conv_id", "first_turn + n_turns AS total")
+    assert values(ends, "conv_id", "total") == sorted([(number, number) for number in range(1, 25)], key=repr)
+
+    together = stored.coalesce(1)
+    layouts = [together.sortWithinPartitions("conv_id", "first_turn", ascending=way) for way in (True, False)]
+    forwards, *others = (sorted(conversation_digests(own).collect()) for own in [*layouts, stored.repartition(5)])
+    assert [digest.n_turns for digest in forwards] == list(range(1, 25))
+    assert others == [forwards, forwards]
+
+
 def test_no_control_string_survives_inside_a_text(spark, byte_vocabulary):
     rows = [(1, at, "user", text) for at, text in enumerate(HOSTILE)]
     ((text,),) = values(format_windows(turns_of(spark, rows), byte_vocabulary), "text")
