@@ -30,6 +30,7 @@ from stockaudit.sources.scratch import materialize
 SYSTEM, ASSISTANT = "system", "assistant"
 # Why a turn is in a section of its conversation, in the order in which the turns are read.
 CARRIED_SYSTEM, CARRIED_HISTORY, OWN = range(3)
+BLOCK = ("conv_id", "stretch", "part")
 ROWS_PER_BATCH = 256
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 WINDOWS = pa.schema(
@@ -134,25 +135,21 @@ def _turn_order(backwards: bool = False) -> list[Column]:
 def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     """Add the ``section``, named by the number of turns before it, and the ``reason`` why a turn is there.
 
-    Turns are counted in blocks of turn numbers, and consecutive blocks make up a section. A later section
-    also gets copies of the system turn and of the last turns of the section before it. ``in_last`` tells
-    whether a turn belongs to the last section of its conversation.
+    Consecutive blocks make up a section. A later section also gets copies of the system turn and of the last
+    turns of the section before it. ``in_last`` tells whether a turn belongs to its conversation's last section.
     """
-    rows = rows.withColumn("block", F.expr(f"turn DIV {budget.section_turns}"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
+    rows, counts = _in_blocks(rows, budget.section_turns)
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("stretch"), "part")
     same_section = Window.partitionBy("conv_id", F.expr(f"before DIV {budget.section_turns}"))
     blocks = materialize(
-        rows.groupBy("conv_id", "block")
-        .count()
-        .withColumn("before", F.sum("count").over(in_order) - F.col("count"))
+        counts.withColumn("before", F.sum("count").over(in_order) - F.col("count"))
         .withColumn("total", F.sum("count").over(Window.partitionBy("conv_id")))
-        .where(F.col("total") > budget.section_turns)
         .withColumn("section", F.min("before").over(same_section))
         .withColumn("next", F.nullif(F.col("section") + F.sum("count").over(same_section), "total"))
-        .select("conv_id", "block", "section", "next")
+        .select(*BLOCK, "section", "next")
     )
-    own = lookup(rows, blocks, ["conv_id", "block"]).fillna({"section": 0})
-    followed = lookup(rows, blocks.where("next IS NOT NULL"), ["conv_id", "block"], "inner")
+    own = lookup(rows, blocks, BLOCK).fillna({"section": 0})
+    followed = lookup(rows, blocks.where("next IS NOT NULL"), BLOCK, "inner")
     history = top_per_group(followed, ["conv_id", "section"], _turn_order(backwards=True), budget.history_turns)
     opening = first_per_group(followed.where("section = 0"), ["conv_id"], _turn_order()).where(F.col("role") == SYSTEM)
     later = blocks.where("section > 0").select(F.col("conv_id").alias("owner"), "section").distinct()
@@ -166,6 +163,25 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def _in_blocks(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``BLOCK``, and the ``count`` per block of the conversations with over ``size`` turns.
+
+    A block holds at most ``size`` consecutive turns. Mostly it is a whole ``stretch`` of turn numbers. One
+    that null, tied or repeated turns overfill is sorted across tasks and cut into parts.
+    """
+    rows = rows.withColumns({"stretch": F.expr(f"turn DIV {size}"), "part": F.lit(0).cast("long")})
+    is_long = F.sum("count").over(Window.partitionBy("conv_id")) > size
+    counts = materialize(rows.groupBy(*BLOCK).count().withColumn("is_long", is_long).where("is_long").drop("is_long"))
+    overfull = counts.where(F.col("count") > size).select("conv_id", "stretch")
+    if overfull.isEmpty():
+        return rows, counts
+    tied, plain = (lookup(rows, overfull, overfull.columns, how) for how in ("left_semi", "left_anti"))
+    # The last key lets even a flood of identical rows be sorted by several tasks.
+    ordered = tied.withColumn("origin", F.spark_partition_id()).orderBy("conv_id", *_turn_order(), "origin")
+    cut = materialize(ordered.withColumn("part", F.expr(f"monotonically_increasing_id() DIV {size}")).drop("origin"))
+    return plain.unionByName(cut), counts.where(F.col("count") <= size).unionByName(cut.groupBy(*BLOCK).count())
+
+
 def _choose_spans(section: Iterable[dict], budget: Budget) -> Iterator[tuple[list[dict], list[dict], int, bool]]:
     """Each window's repeated and new turns, the section's new turns before it, and whether it is the very last.
 

@@ -7,14 +7,15 @@
    (Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate String Searches", 2008).
 3. Each list goes to its most central text, its hub. The lists of one hub are merged together, so a text
    travels once per hub and not once per list or pair. Large groups are cut into tiles of bounded size.
-4. Every member is compared with its hub. Those that link are connected, and need no comparison with each
-   other; only the rest are compared with all members. Pairs with enough collisions are confirmed on
-   their full shingle sets, and a tile reports only the links that connect something new.
-
-So a flood of copies of one text costs linear work, and so does a template filled in with ever new text:
-in a large group, those with too many shingles of their own are ruled out before the last step. What stays
-quadratic is a family of texts that fail to link with their hub, yet differ from it in ways that they share
-with others. That work is spread over the tiles.
+4. Every member is compared with its hub. Pairs with enough collisions are confirmed on their full
+   shingle sets, and whatever these links connect needs no comparison within itself.
+5. Only members that could still link with another component probe the rest of their group, and a tile
+   reports only the links that connect something new. Jaccard distance is a metric, so two members can
+   link only if they are about equally far from the hub. Nor can one with too many shingles of its own.
+
+So floods of near copies cost linear work, even several that resemble each other, and so does a template
+filled in with ever new text. What stays quadratic is two large families that only just fail to link, or
+that are equally far from a hub outside of both. That work is spread over the tiles.
 """
 
 from collections.abc import Iterator
@@ -22,18 +23,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stockaudit.llm.arrays import in_slices, ranges
 from stockaudit.llm.expressions import or_empty
 from stockaudit.llm.shingles import COORDINATE_BITS, ShingleSets, hashed_shingles, sketch
-from stockaudit.operators.aggregates import first_per_group
+from stockaudit.operators.aggregates import first_per_group, top_per_group
 from stockaudit.operators.focus import Focus
 from stockaudit.operators.graphs import connected_components
 from stockaudit.operators.skew import lookup
 from stockaudit.sources.scratch import Keep, materialize, scratch_tables
 
+# Away from the hub, fewer connected texts than this in one ring are no flood, and simply probe.
+FLOOD_TEXTS = 8
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -73,7 +77,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         originals = keep(documents.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
         candidates = keep(_shared_values(sketches, method, keep).join(originals, "sketch_no"))
-        roots = connected_components(_links(candidates, texts, method, keep).withColumn("graph", F.lit(0)))
+        roots = _roots(_links(candidates, texts, method, keep))
         groups = originals.join(roots, F.col("doc_id") == F.col("node"), "left")
         groups = keep(groups.select("digest", F.coalesce("root", "doc_id").alias("root")))
 
@@ -125,31 +129,71 @@ def _shared_values(sketches: DataFrame, method: MinHash, keep: Keep) -> DataFram
     )
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.withColumn("graph", F.lit(0))).drop("graph")
+
+
 def _links(candidates: DataFrame, texts: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
-    """Enough confirmed links, as ``source`` and ``target``, to connect whatever all of them would."""
+    """Enough pairs of ``source`` and ``target`` to connect just what all confirmed links would."""
     members = keep(_members_by_hub(candidates, method, keep))
     wanted = keep(candidates.join(members, "doc_id", "left_semi").select("doc_id", "digest", "values"))
     fetched = Focus(wanted).narrow(texts, F.xxhash64("doc_id")).groupBy("digest").agg(F.first("text").alias("text"))
     contents = keep(wanted.join(fetched, "digest").drop("digest"))
 
-    is_hub = F.col("doc_id") == F.col("hub")
-    with_hub = members.withColumns({"is_probe": is_hub, "label": F.col("doc_id")})
-    hub_links = keep(_compare(with_hub, contents, method, keep))
+    measured = keep(_measure_against_hubs(members, contents, method, keep))
+    roots = keep(_roots(measured.where("is_linked").selectExpr("hub AS source", "doc_id AS target")))
 
-    linked = hub_links.select("hub", F.col("target").alias("doc_id"), F.col("hub").alias("label"))
-    others = keep(members.where(~is_hub).join(linked, ["hub", "doc_id"], "left"))
+    labelled = members.join(measured, ["hub", "doc_id"]).join(roots, F.col("doc_id") == F.col("node"), "left")
+    others = keep(labelled.select(*members.columns, "ring", F.coalesce("root", "doc_id").alias("label")))
+    others = keep(_mark_settled(others, method, keep))
     probes = _worth_probing(others, contents, method, keep).withColumn("is_probe", F.lit(True))
-    with_rest = probes.unionByName(others.withColumn("is_probe", F.lit(False)))
-    other_links = keep(_compare(keep(with_rest.withColumn("label", F.nvl("label", "doc_id"))), contents, method, keep))
-    return hub_links.unionByName(other_links).select("source", "target")
+    with_rest = keep(probes.unionByName(others.withColumn("is_probe", F.lit(False))))
+    other_links = keep(_compare(with_rest, contents, method, keep))
+    return roots.selectExpr("root AS source", "node AS target").unionByName(other_links)
+
+
+def _measure_against_hubs(members: DataFrame, contents: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
+    """Per hub and other member: whether it ``is_linked``, and its ``ring``, their similarity in whole percent."""
+
+    def measure(tile: pa.Table) -> pa.Table:
+        is_other = ~tile["is_probe"].to_numpy()
+        hub, others = np.argmin(is_other), np.flatnonzero(is_other)
+        colliding = _InvertedIndex(tile["values"].combine_chunks(), is_other, method).colliding(hub, is_other)
+        shared, union = ShingleSets(tile["text"].combine_chunks(), method.shingle_words).overlap(hub, others)
+        rings = 100 * shared // union
+        is_linked = np.isin(others, colliding) & (rings >= method.similarity_percent)
+        names = {name: tile[name].take(others) for name in ("hub", "doc_id")}
+        return pa.table(names | {"ring": rings, "is_linked": is_linked})
+
+    rows = members.withColumns({"is_probe": F.col("doc_id") == F.col("hub"), "label": F.col("doc_id")})
+    columns = "hub long, doc_id long, ring long, is_linked boolean"
+    return _tiles(rows, contents, method, keep).applyInArrow(measure, columns)
+
+
+def _mark_settled(members: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
+    """Add ``is_settled``, such that no two settled members of a hub link unless they have one ``label``.
+
+    By the triangle inequality, the rings of two linked members differ by no more than a link may fall
+    short of 100 percent. A cell is the members of one ring and label. Of two cells with different labels
+    within that reach, the emptier one is not settled. It takes only the two fullest cells of each ring to
+    tell, so the window sees at most 202 rows per hub.
+    """
+    cell, fullness, reach = ["hub", "ring", "label"], F.struct("count", "label"), 100 - method.similarity_percent
+    fullest = top_per_group(members.groupBy(*cell).count(), ["hub", "ring"], [F.desc("count"), F.desc("label")], 2)
+    nearby = Window.partitionBy("hub").orderBy("ring").rangeBetween(-reach, reach)
+    is_outnumbered = F.exists("rivals", lambda rival: (rival["label"] != F.col("label")) & (rival > fullness))
+    is_worthwhile = (F.col("ring") >= method.similarity_percent) | (F.col("count") >= FLOOD_TEXTS)
+    settled = fullest.withColumn("rivals", F.collect_list(fullness).over(nearby)).where(is_worthwhile & ~is_outnumbered)
+    marked = lookup(members, keep(settled.select(*cell, F.lit(True).alias("is_settled"))), cell)
+    return marked.fillna({"is_settled": False})
 
 
 def _worth_probing(members: DataFrame, contents: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
-    """The members without a ``label``, less those in a large group that provably need no probe of their own.
+    """The members that are not settled, less those that provably need no probe, where there are many.
 
     Shingles that no other member has are in no intersection, which bounds how large a partner a text can
-    link with. A link between two unlabelled texts is found from the smaller one. So a text is passed over
-    if it can link neither with one of its own size nor with the smallest labelled one.
+    link with. A link between two unsettled texts is found from the smaller one. So a text is passed over
+    if it can link neither with one of its own size nor with the smallest settled one.
     """
 
     @F.arrow_udf("array<long>")
@@ -157,11 +201,12 @@ def _worth_probing(members: DataFrame, contents: DataFrame, method: MinHash, kee
         for part in in_slices(batches):
             yield pa.array([own.view(np.int64) for own in hashed_shingles(part, method.shingle_words)])
 
-    is_large = (F.sum("bytes") > method.block_bytes) & (F.count("label") < F.count("*"))
-    smallest = F.expr("min(n_shingles) FILTER (WHERE label IS NOT NULL) AS smallest_labelled")
+    is_large = F.expr("sum(bytes) FILTER (WHERE NOT is_settled)") > method.block_bytes
+    smallest = F.expr("min(n_shingles) FILTER (WHERE is_settled) AS smallest_settled")
     large = keep(members.groupBy("hub").agg(is_large.alias("is_large"), smallest).where("is_large"))
     size, percent = F.col("n_shingles"), method.similarity_percent
-    least_shared = percent * (size + F.least(size, "smallest_labelled")) / (100 + percent)
+    smallest_partner = F.greatest(F.least(size, "smallest_settled"), F.ceil(percent * size / 100))
+    least_shared = percent * (size + smallest_partner) / (100 + percent)
     shingles = (
         members.join(large, "hub")
         .join(contents, "doc_id")
@@ -170,7 +215,7 @@ def _worth_probing(members: DataFrame, contents: DataFrame, method: MinHash, kee
     holder = [F.min(name).alias(name) for name in ("doc_id", "spare")]
     unshared = shingles.groupBy("hub", "shingle").agg(F.count("*").alias("holders"), *holder).where("holders = 1")
     hopeless = unshared.groupBy("hub", "doc_id", "spare").count().where("count > spare")
-    return members.where("label IS NULL").join(keep(hopeless), ["hub", "doc_id"], "left_anti")
+    return members.where("NOT is_settled").join(keep(hopeless), ["hub", "doc_id"], "left_anti")
 
 
 def _members_by_hub(candidates: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
@@ -183,7 +228,17 @@ def _members_by_hub(candidates: DataFrame, method: MinHash, keep: Keep) -> DataF
 
 
 def _compare(rows: DataFrame, contents: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
-    """Link each hub's probes with its other rows. Both are cut into blocks, and each two blocks are a tile.
+    """Link each hub's probes with those of its other rows that have another ``label``."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        pairs = np.array(list(_link_tile(tile, method)), np.int64).reshape(-1, 2)
+        return pa.table({"source": pairs[:, 0], "target": pairs[:, 1]})
+
+    return _tiles(rows, contents, method, keep).applyInArrow(link, "source long, target long")
+
+
+def _tiles(rows: DataFrame, contents: DataFrame, method: MinHash, keep: Keep) -> GroupedData:
+    """Each hub's probes and its other rows are cut into blocks, and each two blocks are a tile.
 
     Rows with one ``label`` are known to be connected, so a hub whose rows all have the same is passed over.
     """
@@ -196,10 +251,6 @@ def _compare(rows: DataFrame, contents: DataFrame, method: MinHash, keep: Keep)
         own = F.pmod(F.xxhash64("doc_id"), count).cast("int")
         return F.explode(F.when(own_side, F.array(own)).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    def link(tile: pa.Table) -> pa.Table:
-        pairs = np.array(list(_link_tile(tile, method)), np.int64).reshape(-1, 2)
-        return pa.table({"hub": pa.repeat(tile["hub"][0], len(pairs)), "source": pairs[:, 0], "target": pairs[:, 1]})
-
     is_probe = F.col("is_probe")
     is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
     grids = rows.groupBy("hub").agg(blocks(is_probe).alias("across"), blocks(~is_probe).alias("down"), is_mixed)
@@ -210,7 +261,7 @@ def _compare(rows: DataFrame, contents: DataFrame, method: MinHash, keep: Keep)
         .withColumn("row", tile_numbers(~is_probe, "down"))
         .select("hub", "column", "row", "doc_id", "is_probe", "label", "values", "text")
     )
-    return tiles.groupBy("hub", "column", "row").applyInArrow(link, "hub long, source long, target long")
+    return tiles.groupBy("hub", "column", "row")
 
 
 def _link_tile(tile: pa.Table, method: MinHash) -> Iterator[tuple[int, int]]:

@@ -34,13 +34,20 @@ PROBE_TEXT = " It's  a Test,\n\n of 12 3 \t'll e\u0301 \u0301 café x\u00a0 y \u
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The JSON ``definition`` of a tokenizer, and whether it may encode a text ``by_word``."""
+    """The JSON ``definition`` of a tokenizer, and whether it may encode a text ``by_word``.
+
+    The string of a special token inside a text gets that token's id. With ``specials_as_text`` it is encoded
+    like any other characters, so that no document can pose as the end of one.
+    """
 
     definition: str
     by_word: bool
+    specials_as_text: bool = False
 
     @classmethod
-    def load(cls, file_name: str, folder: str | None = None, by_word: bool = True) -> "Vocabulary":
+    def load(
+        cls, file_name: str, folder: str | None = None, by_word: bool = True, specials_as_text: bool = False
+    ) -> "Vocabulary":
         """Read a file of the ``tokenizers`` library from ``folder``, by default the one in ``TOKENIZER_DIR``.
 
         ``by_word`` suits tokenizers in which no token runs from a word into the white space, comma or
@@ -48,9 +55,10 @@ class Vocabulary:
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
         probe = pa.array([PROBE_TEXT, *[f"a {token['content']} b" for token in json.loads(definition)["added_tokens"]]])
-        if by_word and Encoder(cls(definition, True)).encode(probe) != Encoder(cls(definition, False)).encode(probe):
+        vocabulary, whole = (cls(definition, way, specials_as_text) for way in (by_word, False))
+        if by_word and Encoder(vocabulary).encode(probe) != Encoder(whole).encode(probe):
             raise ValueError(f"{file_name} has tokens that span words; load it with by_word=False")
-        return cls(definition, by_word)
+        return vocabulary
 
     def size(self) -> int:
         """One more than the highest id."""
@@ -79,6 +87,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._vocabulary.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._vocabulary.specials_as_text
         if self._vocabulary.by_word:
             tokenizer.add_tokens([AddedToken(WORD_SEPARATOR, normalized=False)])
         return tokenizer

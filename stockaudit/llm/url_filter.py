@@ -98,10 +98,12 @@ def best_rule(address: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _first_fitting(dotted_address: Column, rules: list[Rule]) -> Column:
+    automaton = WildcardAutomaton([rule.glob for rule in rules])
+    table = pa.array(map(vars, rules), pa.struct({"glob": pa.string(), "verdict": pa.string()}))
+
     @F.arrow_udf("glob string, verdict string")
     def match(addresses: pa.Array) -> pa.Array:
-        numbers = WildcardAutomaton([rule.glob for rule in rules]).first_match(addresses)
-        table = pa.array(map(vars, rules), pa.struct({"glob": pa.string(), "verdict": pa.string()}))
+        numbers = automaton.first_match(addresses)
         return table.take(pa.array(numbers, mask=numbers < 0))
 
     return match(dotted_address)

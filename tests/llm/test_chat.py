@@ -87,6 +87,20 @@ def test_windows_are_read_back_alike_in_any_order(spark, byte_vocabulary):
     assert others == [forwards, forwards]
 
 
+def test_a_flood_of_tied_turns_is_split_into_sections_in_order(spark, byte_vocabulary):
+    """The budget has room for everything, so each window is one section."""
+    tied = [(1, 3, "user", f"question {number:03d}") for number in range(100)]
+    rows = [(1, 0, "system", "rules"), *tied, (1, 50, "user", "later"), *[(1, None, "assistant", "again")] * 100]
+    windows = format_windows(turns_of(spark, rows), byte_vocabulary, Budget(10**6, 1, 100, 8)).orderBy("first_turn")
+    read = []
+    for window in windows.collect():
+        turns = list(Template().parse(window.text))
+        assert window.first_turn == len(read) and window.n_turns < 16
+        assert turns[: window.n_repeated] == read[:1] + read[1:][-1:]
+        read += turns[window.n_repeated :]
+    assert read == [(role, text) for *_, role, text in rows]
+
+
 def test_no_control_string_survives_inside_a_text(spark, byte_vocabulary):
     rows = [(1, at, "user", text) for at, text in enumerate(HOSTILE)]
     ((text,),) = values(format_windows(turns_of(spark, rows), byte_vocabulary), "text")

@@ -40,6 +40,21 @@ def hard_corpus():
     return [(number * 7919 % 1009 - 500, text) for number, text in enumerate(texts)]
 
 
+@pytest.fixture
+def probes(monkeypatch):
+    """For each text that probes a whole group, the size of that group."""
+    sizes, worth_probing = [], minhash._worth_probing
+
+    def counting(members, *arguments):
+        rows = worth_probing(members, *arguments)
+        groups = dict(members.groupBy("hub").count().collect())
+        sizes.extend(groups[hub] for (hub,) in values(rows, "hub"))
+        return rows
+
+    monkeypatch.setattr(minhash, "_worth_probing", counting)
+    return sizes
+
+
 @pytest.mark.parametrize("method", [MinHash(), MinHash(block_bytes=20_000)], ids=["whole groups", "many tiles"])
 def test_groups_match_a_comparison_of_all_pairs(spark, method):
     rows = hard_corpus()
@@ -53,24 +68,29 @@ def test_a_flood_of_near_copies_gives_one_link_per_copy_and_hub(spark, monkeypat
     monkeypatch.setattr(minhash, "connected_components", lambda rows: counts.append(rows.count()) or components(rows))
     rows = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(1_500)]
     assert values(near_duplicates(documents(spark, rows)).where("kept"), "doc_id") == [(0,)]
-    assert counts[0] < 4 * len(rows)
+    assert max(counts) < 4 * len(rows)
 
 
-def test_a_template_filled_in_with_new_text_needs_few_probes_but_loses_no_link(spark, monkeypatch):
+def test_a_template_filled_in_with_new_text_needs_few_probes_but_loses_no_link(spark, probes):
     """Besides the planted copies, only small groups are probed: texts whose fillings happen to start alike."""
-    probes, worth_probing = [], minhash._worth_probing
-
-    def counting(*arguments):
-        rows = worth_probing(*arguments)
-        probes.append(rows.count())
-        return rows
-
-    monkeypatch.setattr(minhash, "_worth_probing", counting)
     rows = [(seed, f"{prose(0, 100)} {prose(seed, 25)}") for seed in range(1, 2_000)]
     rows += [(-seed, edited(text, seed, 1)) for seed, text in rows[:5]]
     found = near_duplicates(documents(spark, rows)).where("NOT kept")
     assert values(found, "doc_id", "component_id") == [(seed, -seed) for seed in range(1, 6)]
-    assert probes[0] < len(rows) / 20
+    assert len(probes) < len(rows) / 20
+
+
+def test_floods_that_resemble_each_other_are_not_compared_in_full_but_lose_no_link(spark, probes):
+    """Two floods at a similarity of 0.6, and texts that link with one member of a flood but not with its hub."""
+    originals = [f"{prose(0, 230)} {prose(seed, 74)}" for seed in (1, 2)]
+    texts = [edited(original, seed, 1) for original in originals for seed in range(400)]
+    outliers = [edited(original, seed, 6) for original in originals for seed in range(1_000, 1_003)]
+    texts += outliers + [edited(outlier, 2_000, 7) for outlier in outliers]
+    rows = list(enumerate(texts))
+    found = near_duplicates(documents(spark, rows))
+    assert values(found, "doc_id", "n_shingles", "component_id", "kept") == all_pairs_groups(rows)
+    assert found.where("kept").count() == 2
+    assert sum(probes) < len(rows) ** 2 / 10
 
 
 def test_a_pair_at_the_limit_is_all_but_sure_to_collide_often_enough():

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from stockaudit.llm import tokens
+from stockaudit.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from stockaudit.llm.tokens import Encoder, Vocabulary
 from tests.llm.samples import ODD_TEXTS, prose
 
@@ -36,6 +37,16 @@ def test_any_mix_of_white_space_and_scripts_is_encoded_exactly(request, name):
     check()
 
 
+@pytest.mark.parametrize("file_name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_special_strings_can_be_encoded_as_plain_text(file_name):
+    vocabulary = Vocabulary.load(file_name, specials_as_text=True)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.encode_special_tokens = True
+    found = encoded(Encoder(vocabulary, end_id=7), ODD_TEXTS)
+    assert found == by_the_library(tokenizer, ODD_TEXTS)
+    assert not any(tokenizer.token_to_id("<|endoftext|>") in ids for ids in found)
+
+
 def test_forgetting_the_words_changes_no_id(byte_vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 1)
     encoder, tokenizer = Encoder(byte_vocabulary, end_id=7), Tokenizer.from_str(byte_vocabulary.definition)
