@@ -122,7 +122,9 @@ def _shared_values(sketches: DataFrame, method: MinHash, keep: Keep) -> DataFram
     postings = sketches.select("sketch_no", F.explode("signature").alias("value"))
     lists = keep(postings.groupBy("value").count().where("count > 1"))
     entries = F.sort_array(F.collect_list(F.struct("count", "value"))).alias("entries")
-    shared = postings.join(lists, "value").groupBy("sketch_no").agg(entries)
+    # Most values belong to one text alone, and need not be shuffled again just to find no list.
+    listed = Focus(lists).narrow(postings, F.xxhash64("value"))
+    shared = listed.join(lists, "value").groupBy("sketch_no").agg(entries)
     centrality = F.aggregate(F.col("entries")["count"], F.lit(0.0), lambda total, count: total + F.log(count))
     return shared.where(F.size("entries") >= method.min_matches).select(
         "sketch_no", F.col("entries")["value"].alias("values"), centrality.alias("centrality")
