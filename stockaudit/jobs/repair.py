@@ -7,45 +7,78 @@ from stockaudit.functions.rows import any_nonzero
 from stockaudit.jobs.guard import LoadStatus, guarded
 from stockaudit.jobs.tables import LoadError, create_table
 from stockaudit.operators.aggregates import sum_by
-from stockaudit.operators.skew import lookup
+from stockaudit.operators.focus import Focus
+from stockaudit.operators.skew import group_in_pieces, lookup
 from stockaudit.plans.rules import sum_stock
 from stockaudit.plans.slots import repaired_ids
 from stockaudit.schemas import ATTRIBUTES, BATCH_ROW_TYPES, BUCKETS, LONG, SLOT, SLOT_AND_ID, TEXT, schema_of
+from stockaudit.sources.configuration import fingerprint
+from stockaudit.sources.scratch import materialize, scratch_tables
 from stockaudit.sources.store import Store, Table, Update
 
-REPAIRED_STOCK = Table("repaired_stock", schema_of(**BATCH_ROW_TYPES, renumbered_rows=LONG))
+REPAIRED_STOCK = Table("repaired_stock", schema_of(**BATCH_ROW_TYPES, renumbered_rows=LONG), compression="zstd")
 ID_MAPPING = Table("batch_id_mapping", schema_of(**dict.fromkeys(SLOT_AND_ID, TEXT), final_id=TEXT))
 
 
 def open_batch_rows(store: Store, stock: DataFrame) -> None:
-    """Store the batch rows of the stock for repair, unless the store has them already."""
-    create_table(store, REPAIRED_STOCK, lambda: sum_stock(stock).withColumn("renumbered_rows", F.lit(0)))
+    """Store the batch rows of the stock for repair, unless the store has them already.
+
+    The rows of a material are stored side by side, which makes the table and its later shuffles smaller.
+    """
+
+    def batch_rows() -> DataFrame:
+        summed = group_in_pieces(stock, ["material_id"], sum_stock)
+        return summed.sortWithinPartitions(F.xxhash64("material_id"), *SLOT_AND_ID)
+
+    create_table(store, REPAIRED_STOCK, lambda: batch_rows().withColumn("renumbered_rows", F.lit(0)))
 
 
 def repair_batch_ids(store: Store) -> LoadStatus:
     """Correct mistyped ids, merge each slot's usable batches, and report the number of rows renumbered.
 
     The rows and the mapping from old to final ids are published together, and only if every slot has
-    the same totals in what was written as it had before.
+    the same totals in what was written as it had before. Slots in which no id changes are copied unshuffled.
     """
 
     def repair(update: Update) -> int:
         before = store.read(REPAIRED_STOCK)
         mapping = update.append(ID_MAPPING, repaired_ids(before))
-        renumbered = lookup(before, mapping, SLOT_AND_ID).withColumns(
-            {
-                "batch_id": F.coalesce("final_id", "batch_id"),
-                "renumbered_rows": F.greatest("renumbered_rows", F.col("final_id").isNotNull().cast("long")),
-            }
-        )
-        after = update.replace(REPAIRED_STOCK, sum_by(renumbered, ATTRIBUTES, [*BUCKETS, "renumbered_rows"]))
-        if slots := _unbalanced_slots(before, after).count():
-            raise LoadError("TOTALS_CHANGED", f"the stock of {slots} slots would change")
-        return lookup(before, mapping, SLOT_AND_ID, "left_semi").count()
+        changed = Focus(mapping)
+        concerned, others = changed.split(before, F.xxhash64(*SLOT))
+        with scratch_tables(store.spark) as keep:
+            renumbered = keep(_renumbered(concerned, mapping, changed))
+            after = update.replace(REPAIRED_STOCK, others.unionByName(_merged(renumbered.drop("final_id"))))
+            if slots := _unbalanced_slots(before, after, changed).count():
+                raise LoadError("TOTALS_CHANGED", f"the stock of {slots} slots would change")
+            return renumbered.where("final_id IS NOT NULL").count()
 
     return guarded(store, repair)
 
 
-def _unbalanced_slots(before: DataFrame, after: DataFrame) -> DataFrame:
+def _renumbered(rows: DataFrame, mapping: DataFrame, changed: Focus) -> DataFrame:
+    """The rows under their final ids. Their ``final_id`` is null if they keep the one that they had."""
+    moving, staying = changed.split(rows, F.xxhash64(*SLOT_AND_ID))
+    mapped = lookup(moving, mapping, SLOT_AND_ID).unionByName(staying, allowMissingColumns=True)
+    return mapped.withColumns(
+        {
+            "batch_id": F.coalesce("final_id", "batch_id"),
+            "renumbered_rows": F.greatest("renumbered_rows", F.col("final_id").isNotNull().cast("long")),
+        }
+    )
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """Sum the stored rows that have come to share their attributes. Of the others, only a hash is shuffled."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*ATTRIBUTES))
+    repeated = Focus(materialize(hashed.groupBy("_hash").count().where("count > 1")))
+    alike, single = repeated.split(hashed, F.col("_hash"))
+    return single.drop("_hash").unionByName(sum_by(alike, ATTRIBUTES, [*BUCKETS, "renumbered_rows"]))
+
+
+def _unbalanced_slots(before: DataFrame, after: DataFrame, changed: Focus) -> DataFrame:
+    """The slots whose totals differ. Those outside of ``changed`` are summed only if their rows are not the same."""
+    (old, old_others), (new, new_others) = (changed.split(rows, F.xxhash64(*SLOT)) for rows in (before, after))
+    if fingerprint(old_others) == fingerprint(new_others):
+        before, after = old, new
     taken_back = after.withColumns({name: -F.col(name) for name in BUCKETS})
     return sum_by(before.unionByName(taken_back), SLOT, BUCKETS).where(any_nonzero(BUCKETS))

@@ -37,6 +37,11 @@ class Focus:
             return rows.withColumn(name, F.lit(True))
         return self._join(rows, key_hash, "left").withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")
 
+    def split(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows that may share a key with the focus, and all others."""
+        marked = self.mark(rows, key_hash, "_related")
+        return marked.where("_related").drop("_related"), marked.where("NOT _related").drop("_related")
+
     def _join(self, rows: DataFrame, key_hash: Column, how: str) -> DataFrame:
         position = F.pmod(key_hash, F.lit(self._bits)).alias("_position")
         word, bit = f"_position DIV {BITS_PER_WORD}", f"shiftleft(1L, int(_position % {BITS_PER_WORD}))"

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Aggregates need no such help, because Spark combines each group within a task before it shuffles.
-Joins and windows do: they send all rows of a key to one task.
+Plain aggregates need no such help, because Spark combines each group within a task before it shuffles.
+Joins, windows and groupings that shuffle first do: they send all rows of a key to one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -75,6 +75,27 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
     return lookup(rows, materialize(groups), keys, how)
 
 
+def group_in_pieces(rows: DataFrame, keys: Sequence[str], group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a grouping that leaves nearly as many rows as it gets, in tasks whose size does not grow with the input.
+
+    Spark would first hold the groups of a whole input partition in memory, to save next to nothing. Here
+    the rows are shuffled by ``keys`` as they are, and ``group`` must group by these at least. Only the rows
+    of hot keys are still combined before they move. ``rows`` are measured, so they should be cheap to read.
+    """
+    spark = rows.sparkSession
+    pieces = rows.count() // settings.TASK_ROWS.value(spark)
+    if pieces < 2:
+        return group(rows)
+
+    pieces = max(pieces, spark.sparkContext.defaultParallelism)
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    hot = F.broadcast(materialize(_hot_keys(keyed).select("_key")))
+    if hot.isEmpty():
+        return group(rows.repartition(pieces, *keys))
+    cold_rows, hot_rows = (keyed.join(hot, "_key", how).drop("_key") for how in ("anti", "semi"))
+    return group(cold_rows.repartition(pieces, *keys)).unionByName(group(hot_rows))
+
+
 def _keyed(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with their keys in one struct, which is how null keys come to match."""
     key = F.struct(*keys).alias("_key")

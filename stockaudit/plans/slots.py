@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
 from stockaudit.operators.aggregates import distinct_combinations, zero_test_sums_by
+from stockaudit.operators.focus import Focus
 from stockaudit.operators.graphs import connected_components
 from stockaudit.operators.near_match import nearest_within_two_edits
 from stockaudit.operators.skew import attach, lookup
@@ -40,21 +41,22 @@ def slot_key_collisions(stock: DataFrame) -> DataFrame:
 def slot_survivors(stock: DataFrame) -> DataFrame:
     """For each usable id of a slot that has several, the id to keep: the one with the most stocked rows."""
     usable = stock.dropna(subset=SLOT_AND_ID).where(batches.is_usable())
-    rivals = zero_test_sums_by(attach(usable, _overfull_slots(usable), SLOT, "left_semi"), ATTRIBUTES, BUCKETS)
+    overfull = Focus(materialize(_overfull_slots(usable)))
+    rivals = zero_test_sums_by(overfull.narrow(usable, F.xxhash64(*SLOT)), ATTRIBUTES, BUCKETS)
     ids = materialize(rivals.groupBy(*SLOT_AND_ID).agg(F.count_if(batches.is_stocked()).alias("stocked_rows")))
     fullest = F.min_by("batch_id", F.struct(-F.col("stocked_rows"), "batch_id"))
-    return attach(ids, ids.groupBy(*SLOT).agg(fullest.alias("keep_batch_id")), SLOT)
+    kept = ids.groupBy(*SLOT).agg(fullest.alias("keep_batch_id"), F.count("*").alias("usable_ids"))
+    return attach(ids, kept.where("usable_ids > 1").drop("usable_ids"), SLOT, "inner")
 
 
 def batch_id_suggestions(stock: DataFrame) -> DataFrame:
     """For each malformed id, the nearest sound id of its slot, if one is within two edits."""
-    ids = materialize(
-        distinct_combinations(stock, SLOT_AND_ID).dropna().withColumn("malformed", batches.malformed_id())
-    )
+    ids = stock.select(*SLOT_AND_ID).dropna()
+    malformed = materialize(distinct_combinations(ids.where(batches.malformed_id()), SLOT_AND_ID))
+    beside_malformed = Focus(malformed).narrow(ids.where(~batches.malformed_id()), F.xxhash64(*SLOT))
+    sound = materialize(distinct_combinations(beside_malformed, SLOT_AND_ID))
     nearest = nearest_within_two_edits(
-        ids.where("malformed").selectExpr(*SLOT, "batch_id AS text"),
-        ids.where("NOT malformed").selectExpr(*SLOT, "batch_id AS candidate"),
-        SLOT,
+        malformed.withColumnRenamed("batch_id", "text"), sound.withColumnRenamed("batch_id", "candidate"), SLOT
     )
     return nearest.selectExpr(*SLOT, "text AS batch_id", "candidate AS suggested_id", "distance AS edit_distance")
 
@@ -65,8 +67,11 @@ def repaired_ids(stock: DataFrame) -> DataFrame:
     A malformed id first takes its suggestion. Then every id that has a rival takes its slot's survivor.
     """
     suggested = materialize(batch_id_suggestions(stock).dropna().drop("edit_distance"))
-    corrected = lookup(stock, suggested, SLOT_AND_ID).withColumn("batch_id", F.coalesce("suggested_id", "batch_id"))
-    losers = slot_survivors(corrected).where("batch_id <> keep_batch_id")
+    mistyped = lookup(stock.where(batches.malformed_id()), suggested, SLOT_AND_ID, "inner")
+    corrected = materialize(mistyped.withColumn("batch_id", F.col("suggested_id")).drop("suggested_id"))
+    # An id that stays malformed is nobody's rival.
+    sound = stock.where(~batches.malformed_id()).unionByName(corrected)
+    losers = slot_survivors(sound).where("batch_id <> keep_batch_id")
     merged = materialize(losers.selectExpr(*SLOT_AND_ID, "keep_batch_id AS final_id"))
     chained = lookup(suggested, merged.withColumnRenamed("batch_id", "suggested_id"), [*SLOT, "suggested_id"])
     return merged.unionByName(chained.select(*SLOT_AND_ID, F.coalesce("final_id", "suggested_id").alias("final_id")))

@@ -45,7 +45,8 @@ class Table:
 
     A table with ``merge`` is kept as a first part plus appended corrections, so that a small change
     does not rewrite it. ``merge`` combines the rows that neighbouring parts have for one ``key``; each
-    appended part must be combined in itself already. Each part is written in the order of ``sorted_by``.
+    appended part must be combined in itself already. Each part is written in the order of ``sorted_by``,
+    with the Parquet codec ``compression`` or else the session's.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Table:
     key: Sequence[str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     sorted_by: Sequence[str] = ()
+    compression: str | None = None
 
     def unmerged(self) -> "Table":
         """The same table, read as the rows of all its parts, for a reader that filters before it merges."""
@@ -294,7 +296,7 @@ class Update:
             writer = sorted_into_files(rows, table.sorted_by).write.option("parquet.block.size", SORTED_ROW_GROUP_BYTES)
         else:
             writer = rows.write
-        writer.parquet(folder.path)
+        writer.parquet(folder.path, compression=table.compression)
         self.add_part(table, folder.name)
         return folder.name
 

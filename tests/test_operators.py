@@ -9,7 +9,7 @@ from stockaudit import settings
 from stockaudit.operators import aggregates
 from stockaudit.operators.focus import Focus
 from stockaudit.operators.shaping import take_rows, union_distinct
-from stockaudit.operators.skew import lookup
+from stockaudit.operators.skew import group_in_pieces, lookup
 from tests.builders import arrow_table, frame, posting, values
 from tests.comparison import assert_same_table
 from tests.odd_tables import odd_tables
@@ -54,6 +54,14 @@ def test_lookup_spreads_a_hot_key_by_which_the_input_is_clustered(spark, shuffle
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < (30_000 / 5,)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL", "id"], ids=["hot", "null", "none"])
+def test_grouping_in_pieces_equals_a_plain_one(spark, shuffle_only, configure, hot_key):
+    configure(settings.TASK_ROWS.key, 2_000)
+    rows = skewed_rows(spark, hot_key).coalesce(4)
+    counted = group_in_pieces(rows, ["key"], lambda piece: piece.groupBy("key").count())
+    assert_same_table(counted.toArrow(), rows.groupBy("key").count().toArrow())
+
+
 @pytest.mark.parametrize("k", [3, 1_001])
 def test_a_group_is_cut_in_each_partition_before_it_meets(spark, capsys, k):
     rows = spark.range(0, 9_000, numPartitions=4).selectExpr("id", "id % 100 = 0 AS is_rare")

@@ -51,3 +51,11 @@ def test_repair_that_would_lose_stock_is_undone(spark, tmp_path, store, monkeypa
     assert values(stored, "batch_id", "renumbered_rows") == [("L1A1", 0), ("L2A 1", 0), ("L2A1", 0)]
     with pytest.raises(LookupError):
         store.read(repair.ID_MAPPING)
+
+
+def test_stock_lost_in_a_slot_that_is_only_copied_undoes_the_repair(spark, tmp_path, store, monkeypatch):
+    replace, statuses = repair.Update.replace, []
+    monkeypatch.setattr(repair.Update, "replace", lambda *call: replace(*call[:2], call[2].where("material_id = 'R'")))
+    data_dir = deliver(tmp_path, batch_stock=[*SLOT_ROWS, stock_row(qty_01=5)])
+    assert batch_id_repair(spark, data_dir, store.folder, statuses.append).count() == 4
+    assert statuses[0].out_message == "TOTALS_CHANGED: the stock of 1 slots would change"
