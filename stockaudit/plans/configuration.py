@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stockaudit.functions import batches
 from stockaudit.functions.text import is_padded
 from stockaudit.operators.aggregates import distinct_combinations, zero_test_sums_by
-from stockaudit.operators.skew import attach
+from stockaudit.operators.focus import Focus
 from stockaudit.plans.audit import rule_code_array, with_rule_codes
 from stockaudit.plans.rules import RULE_CODES, AuditOptions, disallowed_category, mark_slots
-from stockaudit.schemas import ATTRIBUTES, BUCKETS, LISTING, ORG_CATEGORY, VARIANT
+from stockaudit.schemas import ATTRIBUTES, BUCKETS, LISTING, ORG_CATEGORY, SLOT, VARIANT
 from stockaudit.sources.configuration import read_allowed_categories, read_rule_catalog
 from stockaudit.sources.scratch import materialize
 
@@ -89,11 +89,12 @@ def numeric_test_impact(stock: DataFrame, numeric_pattern: str, mode: str = "for
     """The findings of rules 1 to 5 that are ``added`` or ``removed`` if ``numeric_pattern`` defines a numeric id.
 
     Only the rows on whose id the two definitions disagree are summed, and the others of their slots.
+    They are picked before any shuffle. A slot that passes by chance is whole, and alike on both sides.
     """
     is_disputed = batches.numeric_id() != batches.numeric_id(numeric_pattern)
-    keyed = stock.withColumn("slot_key", batches.slot_key())
-    slots = keyed.where(is_disputed).select("slot_key").dropna().distinct().withColumn("in_dispute", F.lit(True))
-    concerned = attach(keyed, slots, ["slot_key"]).where(is_disputed | F.col("in_dispute"))
+    in_dispute = Focus(materialize(distinct_combinations(stock.where(is_disputed), SLOT)))
+    affectable = stock.where(batches.slot_key().isNotNull() | is_disputed)
+    concerned = in_dispute.narrow(affectable, F.xxhash64(batches.slot_key()))
     rows = batch_rows = materialize(zero_test_sums_by(concerned, ATTRIBUTES, BUCKETS))
 
     sides = {"before": AuditOptions(mode), "after": AuditOptions(mode, numeric_pattern=numeric_pattern)}

@@ -52,3 +52,7 @@ def whole_shuffles(stages):
 
 def test_repair_shuffles_quiet_slots_only_to_sum_them_and_to_count_their_ids(stages_of):
     assert 0 < whole_shuffles(stages_of("batch_id_repair")) <= 3
+
+
+def test_numeric_test_shuffles_only_the_disputed_slots(stages_of):
+    assert whole_shuffles(stages_of("numeric_test_impact")) == 0
