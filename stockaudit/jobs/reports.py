@@ -2,7 +2,7 @@
 
 Beside the report lie the stock rows that it reflects, sorted by ``zone``: a hash of material and grid
 value run together. All that a posting can affect is in its own zone, or in a zone whose slots can
-spell the same slot key. So a batch of postings reads only those zones, once, for all eight rules.
+spell the same slot key. So a small batch of postings reads only those zones, once, for all eight rules.
 """
 
 from collections.abc import Collection
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
 from stockaudit.jobs.journal import take_unseen
-from stockaudit.operators.skew import lookup
+from stockaudit.operators.focus import Focus
 from stockaudit.plans.audit import audit_report, count_findings, label_findings
 from stockaudit.plans.timeline import finding_changes
 from stockaudit.schemas import ATTRIBUTES, LONG, REPORT_SCHEMA, STOCK_TYPES, schema_of
@@ -60,7 +60,10 @@ def apply_postings(update: Update, allowed: DataFrame, catalog: DataFrame, posti
         return
     lengths = update.progress["category_lengths"]
     with scratch_tables(added.sparkSession) as keep:
-        nearby = keep(rows_near(update.read(REPORTED_STOCK), added, lengths))
+        nearby = rows_near(update.read(REPORTED_STOCK), added, lengths)
+        # Many postings are near much of the stock, which is faster read in place than copied.
+        if added.count() <= MAX_NAMED_ZONES:
+            nearby = keep(nearby)
         corrections = count_findings(label_findings(finding_changes(nearby, added, allowed), catalog))
         update.append(CURRENT_REPORT, corrections.where("finding_count <> 0"))
     update.append(REPORTED_STOCK, added.withColumn("zone", _own_zone()))
@@ -77,7 +80,7 @@ def refresh_report(
 
 
 def rows_near(stored: DataFrame, postings: DataFrame, category_lengths: Collection[int]) -> DataFrame:
-    """The stored rows in the zones that postings can affect.
+    """The stored rows in the zones that postings can affect. If these are many, some other zones come along.
 
     A slot with a posting's slot key has for its zone that key less a category, of one of the known lengths.
     """
@@ -85,7 +88,7 @@ def rows_near(stored: DataFrame, postings: DataFrame, category_lengths: Collecti
     colliding = [F.xxhash64(F.left(key, F.length(key) - length)) for length in category_lengths]
     zones = materialize(postings.select(F.explode(F.array(_own_zone(), *colliding)).alias("zone")).distinct())
     if zones.count() > MAX_NAMED_ZONES:
-        return lookup(stored, zones, ["zone"], "left_semi")
+        return Focus(zones).narrow(stored, F.col("zone"))
     return stored.where(f"zone IN ({', '.join(f'{zone}L' for (zone,) in zones.collect())})")
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockaudit import settings
-from stockaudit.operators.skew import BYTES_PER_ROW, BYTES_PER_VALUE
 
+# What a row of a broadcast table takes in memory, besides the bytes of its texts.
+BYTES_PER_ROW = 32
+BYTES_PER_VALUE = 8
 BITS_PER_WORD = 64
 # A word is broadcast as a row of its number and its bits.
 BYTES_PER_WORD = BYTES_PER_ROW + 2 * BYTES_PER_VALUE

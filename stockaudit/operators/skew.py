@@ -6,17 +6,15 @@ Joins, windows and groupings that shuffle first do: they send all rows of a key
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 
 from stockaudit import settings
 from stockaudit.functions.rows import SORT_PREFIX, quoted, sort_prefix
+from stockaudit.operators.focus import BYTES_PER_ROW, BYTES_PER_VALUE, Focus
 from stockaudit.sources.scratch import materialize
 
-# What a row of a broadcast table takes in memory, besides the bytes of its texts.
-BYTES_PER_ROW = 32
-BYTES_PER_VALUE = 8
 FIXED_WIDTH_TYPES = (BooleanType, NumericType)
 IDENTIFYING_TYPES = (IntegralType, StringType)
 # Hot keys are found in a sample that holds about this many rows of a key that is just hot.
@@ -48,19 +46,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def lookup_and_group(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], group: Callable[[DataFrame, list[str]], DataFrame]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    group: Callable[[DataFrame, list[str]], DataFrame],
+    needed_alone: Column | None = None,
 ) -> DataFrame:
     """A left :func:`lookup` in a table of one row per key, then a grouping, with one shuffle of each row in all.
 
     ``group`` must keep different keys apart, and must also group by the columns that it is handed. These
     are what a shuffle join has partitioned the rows by, so the grouping needs no shuffle of its own. The
     few hot keys go another way: their entries are broadcast, and their rows combined before they move.
+    If ``group`` drops the rows without a partner that are not ``needed_alone``, most of them never move.
     """
     left, right = _keyed(rows, table, keys)
     if fits_broadcast(table):
         return group(left.join(F.broadcast(right), "_key", "left"), [])
 
     hot = F.broadcast(materialize(_hot_keys(left).select("_key")))
+    if needed_alone is not None:
+        marked = Focus(right).mark(left, F.xxhash64("_key"), "_related")
+        left = marked.where(F.col("_related") | needed_alone).drop("_related")
     placing = [SORT_PREFIX, "_key"]
     cold_rows, entries = (side.select(sort_prefix(["_key"]), "*") for side in (left.join(hot, "_key", "anti"), right))
     grouped = group(cold_rows.join(entries, placing, "left"), placing).drop(*placing)

@@ -172,13 +172,17 @@ def _batch_rows(
     require_columns(stock, STOCK_TYPES, "batch_stock")
     total = sum_by if with_sums else zero_test_sums_by
 
+    def marked(joined: DataFrame) -> DataFrame:
+        return _with_id_marks(rules.with_slot_marks(joined, options), options)
+
     def sum_wanted(joined: DataFrame, placing: list[str]) -> DataFrame:
-        marked = _with_id_marks(rules.with_slot_marks(joined, options), options)
-        return total(marked.where(wanted), [*placing, *ATTRIBUTES], BUCKETS, *shared_marks())
+        return total(marked(joined).where(wanted), [*placing, *ATTRIBUTES], BUCKETS, *shared_marks())
 
-    rows = mark_disallowed(stock.select(*STOCK_TYPES), allowed).withColumn("slot", rules.slot_identity(options))
+    alone = marked(mark_disallowed(stock.selectExpr(*STOCK_TYPES, "boolean(NULL) AS crowded"), allowed))
+    slot = rules.slot_identity(options).alias("slot")
+    rows = alone.select(*STOCK_TYPES, "disallowed", slot, wanted.alias("wanted_alone"))
     facts = materialize(rules.slot_facts(stock, options))
-    batch_rows = with_rule_codes(lookup_and_group(rows, facts, ["slot"], sum_wanted))
+    batch_rows = with_rule_codes(lookup_and_group(rows, facts, ["slot"], sum_wanted, F.col("wanted_alone")))
     return batch_rows if with_sums else batch_rows.drop(*BUCKETS)
 
 

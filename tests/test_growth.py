@@ -56,3 +56,8 @@ def test_repair_shuffles_quiet_slots_only_to_sum_them_and_to_count_their_ids(sta
 
 def test_numeric_test_shuffles_only_the_disputed_slots(stages_of):
     assert whole_shuffles(stages_of("numeric_test_impact")) == 0
+
+
+def test_refresh_shuffles_quiet_slots_only_to_store_them_and_for_their_ids_and_categories(stages_of, monkeypatch):
+    monkeypatch.setattr("stockaudit.jobs.reports.MAX_NAMED_ZONES", 10)
+    assert 0 < whole_shuffles(stages_of("audit_report_refresh")) <= 6
