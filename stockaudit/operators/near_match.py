@@ -1,4 +1,4 @@
-"""The nearest text within two edits, found exactly and without comparing all pairs of a group.
+"""The nearest text within two edits, found exactly and without comparing all pairs of a large group.
 
 Texts within two edits leave the same remainder when each loses up to two characters (Bocek, Hunt and
 Stiller, "Fast Similarity Search in Large Dictionaries", 2007), so both sides are joined on remainders.
@@ -9,6 +9,8 @@ Two things keep that join small:
   at which it does not. However long a text is, it has few of these.
 * Candidates that leave the same remainder by losing the same positions are all reached by the same
   number of edits. Only the smallest of them can win, so only that one is indexed.
+
+In a small group, comparing all pairs costs less than that index would.
 """
 
 from collections.abc import Sequence
@@ -16,11 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockaudit import settings
 from stockaudit.operators.aggregates import first_per_group
-from stockaudit.operators.skew import attach
+from stockaudit.operators.skew import attach, lookup
 from stockaudit.sources.scratch import materialize
 
 MAX_EDITS = 2
+# Up to so many texts and candidates of one group are compared pair by pair.
+MAX_PAIRED_GROUP = 256
+# Roughly the rows that a text has in the index. It only sizes tasks.
+ROWS_PER_TEXT = 10
 
 
 def nearest_within_two_edits(texts: DataFrame, candidates: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -31,19 +38,43 @@ def nearest_within_two_edits(texts: DataFrame, candidates: DataFrame, group: Seq
     """
     offered = candidates.select(*group, F.col("candidate").alias("text"), F.lit(True).alias("is_candidate"))
     both = offered.unionByName(texts.select(*group, "text", F.lit(False).alias("is_candidate")))
-    two_sided = both.groupBy(*group).agg(F.expr("some(is_candidate) AND NOT every(is_candidate) AS has_both"))
-    # The rows are about to grow many times over, which Spark cannot know when it sizes partitions.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = attach(both, two_sided.where("has_both"), group, "left_semi").repartition(partitions, *group, "text")
-    remainders = _with_remainders(materialize(_with_forks(both, group)))
+    sizes = both.groupBy(*group).agg(F.count("*").alias("members"), F.count_if("is_candidate").alias("offers"))
+    # A large group gets a number, which stands for its columns in the many rows of the index.
+    number = F.when(F.col("members") > MAX_PAIRED_GROUP, F.monotonically_increasing_id()).alias("group_no")
+    groups = materialize(sizes.where("offers > 0 AND offers < members").select(*group, number))
+    both = materialize(lookup(both, groups, group, "inner"))
+
+    small = both.where("group_no IS NULL")
+    offers = small.where("is_candidate").select(*group, F.col("text").alias("candidate"))
+    nearest = _nearest(small.where("NOT is_candidate").join(offers, list(group)), group)
+    large = both.where("group_no IS NOT NULL").drop(*group)
+    if members := large.count():
+        indexed = _nearest(_pairs_by_remainder(large, members), ["group_no"])
+        nearest = nearest.unionByName(lookup(indexed, groups.dropna(), ["group_no"], "inner").drop("group_no"))
+    return texts.join(nearest, [*group, "text"], "left")
 
-    key = ["remainder", *group]
-    index = remainders.where("is_candidate").groupBy(*key, "first", "second").agg(F.min("text").alias("candidate"))
-    pairs = remainders.where("NOT is_candidate").select(*key, "text").join(index.select(*key, "candidate"), key)
+
+def _nearest(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     distance = F.levenshtein("text", "candidate", MAX_EDITS).alias("distance")
     near = pairs.select(*group, "text", "candidate", distance).where(F.col("distance") >= 0)
-    nearest = first_per_group(near, [*group, "text"], ["distance", "candidate"])
-    return texts.join(nearest, [*group, "text"], "left")
+    return first_per_group(near, [*group, "text"], ["distance", "candidate"])
+
+
+def _pairs_by_remainder(both: DataFrame, members: int) -> DataFrame:
+    """Each ``text`` with the candidates of its ``group_no`` that share a remainder with it and could win."""
+    # The rows are about to grow many times over, which Spark cannot know when it sizes partitions.
+    spark = both.sparkSession
+    partitions = max(members * ROWS_PER_TEXT // settings.TASK_ROWS.value(spark), spark.sparkContext.defaultParallelism)
+    forked = _with_forks(both.repartition(partitions, "group_no", "text"), ["group_no"])
+    remainders = _with_remainders(materialize(forked))
+
+    # One shuffle serves both the grouping of the index and its join.
+    key = ["remainder", "group_no"]
+    offered, sought = (
+        remainders.where(side).repartition(partitions, *key) for side in ("is_candidate", "NOT is_candidate")
+    )
+    index = offered.groupBy(*key, "first", "second").agg(F.min("text").alias("candidate"))
+    return sought.select(*key, "text").join(index.select(*key, "candidate"), key)
 
 
 def _with_forks(both: DataFrame, group: Sequence[str]) -> DataFrame:

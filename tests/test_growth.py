@@ -61,3 +61,7 @@ def test_numeric_test_shuffles_only_the_disputed_slots(stages_of):
 def test_refresh_shuffles_quiet_slots_only_to_store_them_and_for_their_ids_and_categories(stages_of, monkeypatch):
     monkeypatch.setattr("stockaudit.jobs.reports.MAX_NAMED_ZONES", 10)
     assert 0 < whole_shuffles(stages_of("audit_report_refresh")) <= 6
+
+
+def test_suggestions_do_not_multiply_the_ids_of_small_slots(stages_of):
+    assert max(stage.shuffleWriteRecords() for stage in stages_of("batch_id_suggestions")) < 10 * FAULTY_SLOTS

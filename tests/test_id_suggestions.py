@@ -70,6 +70,12 @@ def test_suggestions_match_a_comparison_of_all_pairs(spark, data_dir):
     assert values(batch_id_suggestions(spark, data_dir), "*") == expected
 
 
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["all indexed", "all paired"])
+def test_suggestions_do_not_depend_on_which_slots_are_indexed(spark, data_dir, monkeypatch, limit):
+    monkeypatch.setattr(near_match, "MAX_PAIRED_GROUP", limit)
+    assert values(batch_id_suggestions(spark, data_dir), "*") == all_pairs_suggestions(data_dir)
+
+
 def test_work_on_a_slot_of_long_ids_grows_in_proportion(spark, tmp_path, monkeypatch):
     work, with_remainders = [], near_match._with_remainders
 
