@@ -37,11 +37,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join to a stored table that has one row or a few per key. Null keys match.
 
     A small table is broadcast, and ``rows`` are not shuffled at all. With a larger one, the hot keys
-    of ``rows`` are salted. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    of ``rows`` are salted. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Where it drops
+    the rows without a partner, most of them are dropped before the shuffle.
     """
     left, right = _keyed(rows, table, keys)
     if fits_broadcast(table):
         return left.join(F.broadcast(right), "_key", how).drop("_key")
+    if how in ("inner", "left_semi"):
+        left = Focus(right).narrow(left, F.xxhash64("_key"))
     return _salted_join(left, right, how).drop("_key")
 
 

@@ -65,3 +65,7 @@ def test_refresh_shuffles_quiet_slots_only_to_store_them_and_for_their_ids_and_c
 
 def test_suggestions_do_not_multiply_the_ids_of_small_slots(stages_of):
     assert max(stage.shuffleWriteRecords() for stage in stages_of("batch_id_suggestions")) < 10 * FAULTY_SLOTS
+
+
+def test_rows_without_a_wanted_key_are_not_shuffled(stages_of):
+    assert whole_shuffles(stages_of("rows_with_key")) == whole_shuffles(stages_of("duplicate_keys"))
