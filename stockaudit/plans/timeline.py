@@ -17,7 +17,7 @@ from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
 from stockaudit.operators.aggregates import by_period, running_sums, sum_by, top_per_group
 from stockaudit.operators.focus import Focus
 from stockaudit.operators.shaping import pad_columns
-from stockaudit.operators.skew import attach
+from stockaudit.operators.skew import attach, group_in_pieces
 from stockaudit.plans import audit
 from stockaudit.plans.postings import each_posting_once
 from stockaudit.plans.rules import MISSING_CATEGORY_CODE, MULTIPLE_BATCHES_CODE, expected_categories
@@ -40,18 +40,26 @@ def finding_spans(rows: DataFrame, allowed: DataFrame, since: int = 0) -> DataFr
     same_slots = recent.narrow(rows, F.xxhash64(batches.slot_key()))
     same_variants = recent.narrow(rows, F.xxhash64(*VARIANT))
     spans = (
-        _batch_row_spans(same_batch_rows, allowed)
+        _batch_row_spans(same_batch_rows, allowed, in_pieces=not since)
         .unionByName(_crowding_spans(same_slots, recent, since))
         .unionByName(_missing_category_spans(same_variants, allowed))
     )
     return spans.where(F.coalesce("closed_run", "opened_run") >= since)
 
 
-def _batch_row_spans(rows: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Spans of the rules that look at one batch row alone."""
+def _batch_row_spans(rows: DataFrame, allowed: DataFrame, in_pieces: bool) -> DataFrame:
+    """Spans of the rules that look at one batch row alone. ``in_pieces`` pays when ``rows`` are the whole stock."""
     alone = rows.withColumns({"malformed": batches.malformed_id(), "crowded": F.lit(False)})
     suspects = audit.complete_marks(alone, allowed).where(audit.is_suspect())
-    per_run = sum_by(suspects, [*ATTRIBUTES, "run"], BUCKETS, *audit.shared_marks())
+    if not in_pieces:
+        return _suspect_spans(suspects, ATTRIBUTES)
+    keys = (SORT_PREFIX, *ATTRIBUTES)
+    return group_in_pieces(suspects.select(sort_prefix(ATTRIBUTES), "*"), keys, lambda some: _suspect_spans(some, keys))
+
+
+def _suspect_spans(suspects: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Follow marked rows through the runs. If ``keys`` have the sort prefix, sums and windows can share a shuffle."""
+    per_run = sum_by(suspects, [*keys, "run"], BUCKETS, *audit.shared_marks())
     states = running_sums(per_run, ATTRIBUTES, "run", BUCKETS)
     codes = audit.with_rule_codes(states).withColumn("now", audit.rule_code_array())
 

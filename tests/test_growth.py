@@ -69,3 +69,8 @@ def test_suggestions_do_not_multiply_the_ids_of_small_slots(stages_of):
 
 def test_rows_without_a_wanted_key_are_not_shuffled(stages_of):
     assert whole_shuffles(stages_of("rows_with_key")) == whole_shuffles(stages_of("duplicate_keys"))
+
+
+def test_history_shuffles_quiet_slots_only_for_their_ids_and_categories(stages_of, configure):
+    configure(settings.TASK_ROWS.key, 100)
+    assert 0 < whole_shuffles(stages_of("findings_history")) <= 5
