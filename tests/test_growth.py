@@ -74,3 +74,7 @@ def test_rows_without_a_wanted_key_are_not_shuffled(stages_of):
 def test_history_shuffles_quiet_slots_only_for_their_ids_and_categories(stages_of, configure):
     configure(settings.TASK_ROWS.key, 100)
     assert 0 < whole_shuffles(stages_of("findings_history")) <= 5
+
+
+def test_backlog_shuffles_quiet_slots_only_for_their_ids_and_categories(stages_of):
+    assert 0 < whole_shuffles(stages_of("findings_backlog")) <= 5
