@@ -89,6 +89,6 @@ def _exact_sum(value: Column) -> Column:
 
 def malformed_risk(stock: DataFrame, holdout_year: int = 2025) -> DataFrame:
     """Fit on the batch rows of all other years and score those of ``holdout_year``, beside their true label."""
-    labelled = batch_row_attributes(stock.dropna(subset=["batch_id", "stock_category"]))
+    labelled = batch_row_attributes(stock.dropna(subset=["batch_id", "stock_category"]), in_pieces=True)
     examples = labelled.withColumn("is_malformed", batches.malformed_id())
     return RiskModel.fit(examples.where(~created_in(holdout_year))).score(examples.where(created_in(holdout_year)))

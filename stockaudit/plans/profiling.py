@@ -39,7 +39,7 @@ def stock_column_profile(stock: DataFrame) -> DataFrame:
 def batch_id_shapes(stock: DataFrame) -> DataFrame:
     """Per id format in use: its batch rows, the malformed ones, its distinct ids and the smallest of them."""
     per_id = (
-        batch_row_attributes(stock)
+        batch_row_attributes(stock, in_pieces=True)
         .groupBy("batch_id")
         .agg(F.count("*").alias("batch_rows"), F.count_if(batches.malformed_id()).alias("malformed_rows"))
     )

@@ -21,8 +21,8 @@ from stockaudit.operators.aggregates import (
 )
 from stockaudit.operators.filters import filter_all_zero, filter_any_nonzero, filter_flag
 from stockaudit.operators.joins import expand_expected, missing_combinations, orphan_rows
-from stockaudit.operators.skew import attach
-from stockaudit.schemas import ATTRIBUTES, BUCKETS, LISTING, ORG_CATEGORY, SCOPE, SLOT, VARIANT
+from stockaudit.operators.skew import attach, group_in_pieces
+from stockaudit.schemas import ATTRIBUTES, BUCKETS, LISTING, ORG_CATEGORY, SCOPE, SLOT, SLOT_AND_ID, VARIANT
 from stockaudit.sources.configuration import read_allowed_categories
 
 RULE_CODES = ("1", "2", "3", "4", "5", "6", "7", "8")
@@ -71,8 +71,13 @@ def project_attributes(rows: DataFrame) -> DataFrame:
     return rows.select(*ATTRIBUTES)
 
 
-def batch_row_attributes(stock: DataFrame) -> DataFrame:
-    """The batch rows without their buckets, which then need not be read."""
+def batch_row_attributes(stock: DataFrame, in_pieces: bool = False) -> DataFrame:
+    """The batch rows without their buckets, which then need not be read.
+
+    ``in_pieces`` is for all or most of a stored stock: it is measured first, to bound the memory of a task.
+    """
+    if in_pieces:
+        return group_in_pieces(project_attributes(stock), SLOT_AND_ID, batch_row_attributes)
     return distinct_combinations(stock, ATTRIBUTES)
 
 

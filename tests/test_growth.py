@@ -78,3 +78,16 @@ def test_history_shuffles_quiet_slots_only_for_their_ids_and_categories(stages_o
 
 def test_backlog_shuffles_quiet_slots_only_for_their_ids_and_categories(stages_of):
     assert 0 < whole_shuffles(stages_of("findings_backlog")) <= 5
+
+
+def assert_grouped_in_bounded_tasks(stages, task_rows):
+    """The scan that feeds the grouping holds no rows in memory, and the tasks after it get about ``task_rows``."""
+    (scan,) = [stage for stage in stages if min(stage.inputRecords(), stage.shuffleWriteRecords()) >= QUIET_SLOTS]
+    (grouping,) = [stage for stage in stages if stage.shuffleReadRecords() >= QUIET_SLOTS]
+    assert scan.peakExecutionMemory() == 0
+    assert grouping.shuffleReadRecords() / grouping.numTasks() < 1.5 * task_rows
+
+
+def test_id_shapes_are_counted_in_bounded_tasks(stages_of, configure):
+    configure(settings.TASK_ROWS.key, 1_000)
+    assert_grouped_in_bounded_tasks(stages_of("batch_id_shapes"), 1_000)
