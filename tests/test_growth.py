@@ -91,3 +91,8 @@ def assert_grouped_in_bounded_tasks(stages, task_rows):
 def test_id_shapes_are_counted_in_bounded_tasks(stages_of, configure):
     configure(settings.TASK_ROWS.key, 1_000)
     assert_grouped_in_bounded_tasks(stages_of("batch_id_shapes"), 1_000)
+
+
+def test_hotspots_are_counted_in_bounded_tasks(stages_of, configure):
+    configure(settings.TASK_ROWS.key, 1_000)
+    assert_grouped_in_bounded_tasks(stages_of("malformed_hotspots"), 1_000)
