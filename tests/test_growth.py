@@ -96,3 +96,8 @@ def test_id_shapes_are_counted_in_bounded_tasks(stages_of, configure):
 def test_hotspots_are_counted_in_bounded_tasks(stages_of, configure):
     configure(settings.TASK_ROWS.key, 1_000)
     assert_grouped_in_bounded_tasks(stages_of("malformed_hotspots"), 1_000)
+
+
+def test_monthly_trend_is_counted_in_bounded_tasks(stages_of, configure):
+    configure(settings.TASK_ROWS.key, 1_000)
+    assert_grouped_in_bounded_tasks(stages_of("malformed_monthly_trend"), 1_000)
