@@ -81,14 +81,17 @@ def batch_row_attributes(stock: DataFrame, in_pieces: bool = False) -> DataFrame
     return distinct_combinations(stock, ATTRIBUTES)
 
 
-def mark_slots(rows: DataFrame, stock: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
+def mark_slots(
+    rows: DataFrame, stock: DataFrame, options: AuditOptions = DEFAULT_OPTIONS, how: str = "left"
+) -> DataFrame:
     """Add ``malformed`` and ``crowded``, the two facts that can depend on other rows of the slot.
 
     A slot is crowded if ``stock`` gives it two or more open ids that are not malformed, null being an
     id. ``stock`` must hold all rows of the slots in ``rows``; usually both are the same table.
+    If ``how`` is ``inner``, only the rows of slots with :func:`slot_facts` stay, and few others are shuffled.
     """
     in_slots = rows.withColumn("slot", slot_identity(options))
-    return with_slot_marks(attach(in_slots, slot_facts(stock, options), ["slot"]), options)
+    return with_slot_marks(attach(in_slots, slot_facts(stock, options), ["slot"], how), options)
 
 
 def slot_facts(stock: DataFrame, options: AuditOptions) -> DataFrame:
@@ -171,7 +174,7 @@ def wellformed_blocked_stocked(stock: DataFrame) -> DataFrame:
 def multiple_batches(stock: DataFrame, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Rule 5: every batch row, blocked and malformed ones too, of a slot with several usable batches."""
     in_slot = project_attributes(stock).dropna(subset=SLOT)
-    return batch_row_attributes(mark_slots(in_slot, in_slot, options).where("crowded"))
+    return batch_row_attributes(mark_slots(in_slot, in_slot, options, "inner").where("crowded"))
 
 
 def expected_categories(listings: DataFrame, allowed: DataFrame) -> DataFrame:
