@@ -8,7 +8,7 @@ from stockaudit.plans.postings import each_posting_once
 from stockaudit.plans.timeline import FINDING, finding_spans
 from stockaudit.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, BUCKETS, DATE, TEXT, schema_of
 from stockaudit.sources.configuration import fingerprint
-from stockaudit.sources.scratch import materialize
+from stockaudit.sources.scratch import scratch_tables
 from stockaudit.sources.store import Store, Table
 
 # A month's run is numbered yyyyMM, so the run on the opening stock comes before all of them.
@@ -38,7 +38,15 @@ def update_history(store: Store, stock: DataFrame, stock_version: str, allowed:
     """
     month = utc_month("received_at")
     numbered = postings.withColumn("run", F.year(month) * 100 + F.month(month))
-    received = materialize(each_posting_once(numbered, *ATTRIBUTES, *BUCKETS, "run").drop("posting_id"))
+    with scratch_tables(store.spark) as keep:
+        received = keep(each_posting_once(numbered, *ATTRIBUTES, *BUCKETS, "run").drop("posting_id"))
+        _publish_due_runs(store, stock, stock_version, allowed, received)
+
+
+def _publish_due_runs(
+    store: Store, stock: DataFrame, stock_version: str, allowed: DataFrame, received: DataFrame
+) -> None:
+    """``received`` is a stored table that has each posting once, with the ``run`` that first sees it."""
     # One entry per calendar month: its run and its number of postings.
     runs = [[OPENING_RUN, 0], *sorted(list(run) for run in received.groupBy("run").count().collect())]
     configuration, progress = [stock_version, fingerprint(allowed)], store.progress()

@@ -62,12 +62,11 @@ def running_sums(rows: DataFrame, keys: Sequence[str], period: str, measures: Se
 
     ``rows`` must be summed per key and period already, so that a window holds one row per period.
     The result has a ``SORT_PREFIX`` column, with which :func:`by_period` needs no further shuffle.
-    Rows that are partitioned by such a column and the keys already keep it, and are not shuffled at all.
+    Rows that are partitioned by the keys already are not shuffled at all.
     """
     partition = ", ".join(map(quoted, [SORT_PREFIX, *keys]))
     window = f"PARTITION BY {partition} ORDER BY {quoted(period)} ROWS UNBOUNDED PRECEDING"
-    if SORT_PREFIX not in rows.columns:
-        rows = rows.select(sort_prefix(keys), "*")
+    rows = rows.select(sort_prefix(keys), "*")
     kept = [quoted(name) for name in rows.columns if name not in measures]
     totals = [f"sum({name}) OVER ({window}) AS {name}" for name in map(quoted, measures)]
     return rows.selectExpr(*kept, *totals)

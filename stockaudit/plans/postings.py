@@ -1,14 +1,20 @@
 """Stock postings: signed changes to the buckets of a batch row, some of them sent more than once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockaudit.operators.aggregates import distinct_combinations
+from stockaudit.operators.focus import Focus
+from stockaudit.sources.scratch import materialize
 
 
 def each_posting_once(postings: DataFrame, *columns: str) -> DataFrame:
     """``posting_id`` and the given columns, once per posting.
 
     Rows with one id are exact copies, so distinct rows are distinct postings. Unlike
-    ``dropDuplicates`` on the id, that needs no sort.
+    ``dropDuplicates`` on the id, that needs no sort. The ids are counted first, so that
+    hardly any posting that was sent only once is shuffled with its columns.
     """
-    return distinct_combinations(postings, ["posting_id", *columns])
+    repeated_ids = materialize(postings.groupBy("posting_id").count().where("count > 1").select("posting_id"))
+    resent, single = Focus(repeated_ids).split(postings.select("posting_id", *columns), F.xxhash64("posting_id"))
+    return single.unionByName(distinct_combinations(resent, resent.columns))

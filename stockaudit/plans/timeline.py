@@ -9,15 +9,15 @@ gives the same answer for all runs:
 * all else about a batch row can change only in a run that has stock rows for it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions import batches
-from stockaudit.functions.rows import SORT_PREFIX, sort_prefix
+from stockaudit.functions.rows import any_null, sort_prefix
 from stockaudit.operators.aggregates import by_period, running_sums, sum_by, top_per_group
 from stockaudit.operators.focus import Focus
 from stockaudit.operators.shaping import pad_columns
-from stockaudit.operators.skew import attach, group_in_pieces
+from stockaudit.operators.skew import group_in_pieces, lookup_and_group
 from stockaudit.plans import audit
 from stockaudit.plans.postings import each_posting_once
 from stockaudit.plans.rules import MISSING_CATEGORY_CODE, MULTIPLE_BATCHES_CODE, expected_categories
@@ -51,15 +51,12 @@ def _batch_row_spans(rows: DataFrame, allowed: DataFrame, in_pieces: bool) -> Da
     """Spans of the rules that look at one batch row alone. ``in_pieces`` pays when ``rows`` are the whole stock."""
     alone = rows.withColumns({"malformed": batches.malformed_id(), "crowded": F.lit(False)})
     suspects = audit.complete_marks(alone, allowed).where(audit.is_suspect())
-    if not in_pieces:
-        return _suspect_spans(suspects, ATTRIBUTES)
-    keys = (SORT_PREFIX, *ATTRIBUTES)
-    return group_in_pieces(suspects.select(sort_prefix(ATTRIBUTES), "*"), keys, lambda some: _suspect_spans(some, keys))
+    return group_in_pieces(suspects, ATTRIBUTES, _suspect_spans) if in_pieces else _suspect_spans(suspects)
 
 
-def _suspect_spans(suspects: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Follow marked rows through the runs. If ``keys`` have the sort prefix, sums and windows can share a shuffle."""
-    per_run = sum_by(suspects, [*keys, "run"], BUCKETS, *audit.shared_marks())
+def _suspect_spans(suspects: DataFrame) -> DataFrame:
+    """Follow marked rows through the runs. One shuffle by their attributes can serve the sums and the windows."""
+    per_run = sum_by(suspects, [*ATTRIBUTES, "run"], BUCKETS, *audit.shared_marks())
     states = running_sums(per_run, ATTRIBUTES, "run", BUCKETS)
     codes = audit.with_rule_codes(states).withColumn("now", audit.rule_code_array())
 
@@ -79,23 +76,31 @@ def _crowding_spans(rows: DataFrame, recent: Focus, since: int) -> DataFrame:
     rows = rows.dropna(subset=SLOT).withColumn("slot_key", batches.slot_key())
     first_uses = rows.where(batches.is_usable()).groupBy("slot_key", "batch_id").agg(F.min("run").alias("crowded_run"))
     second_ids = top_per_group(first_uses, ["slot_key"], ["crowded_run"], 2).where("place_no = 2")
-    crowded = attach(rows, second_ids.select("slot_key", "crowded_run"), ["slot_key"], "inner")
+    crowded_slots = materialize(second_ids.select("slot_key", "crowded_run"))
 
-    # A slot that has long been crowded may be huge, but only its new batch rows are news.
-    marked = recent.mark(crowded, F.xxhash64(*ATTRIBUTES), "touched")
-    news = marked.where(F.col("touched") | (F.col("crowded_run") >= since))
-    spans = news.groupBy(*ATTRIBUTES).agg(F.min(F.greatest("run", "crowded_run")).alias("opened_run"))
+    def first_runs(joined: DataFrame, placing: list[str]) -> DataFrame:
+        # A slot that has long been crowded may be huge, but only its new batch rows are news.
+        marked = recent.mark(joined.where("crowded_run IS NOT NULL"), F.xxhash64(*ATTRIBUTES), "touched")
+        news = marked.where(F.col("touched") | (F.col("crowded_run") >= since))
+        return news.groupBy(*placing, *ATTRIBUTES).agg(F.min(F.greatest("run", "crowded_run")).alias("opened_run"))
+
+    spans = lookup_and_group(rows, crowded_slots, ["slot_key"], first_runs, needed_alone=F.lit(False))
     return spans.withColumns({"rule_code": F.lit(MULTIPLE_BATCHES_CODE), "closed_run": F.lit(None)})
 
 
 def _missing_category_spans(rows: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Spans of rule 6."""
+    """Spans of rule 6. One shuffle by variant brings together its listings and the batches that meet their needs."""
+    meets = (F.col("held_category") == F.col("stock_category")) & ~any_null(VARIANT)
     met_by = [*VARIANT, "stock_category"]
-    listings = rows.groupBy(*LISTING).agg(F.min("run").alias("opened_run"))
-    expected = expected_categories(listings, allowed).select(sort_prefix(met_by), "*")
-    first_batches = rows.groupBy(sort_prefix(met_by), *met_by).agg(F.min("run").alias("closed_run"))
-    spans = expected.join(first_batches, [SORT_PREFIX, *met_by], "left")
-    unmet = spans.where("closed_run IS NULL OR closed_run > opened_run")
+    in_any_listing = Window.partitionBy(sort_prefix(met_by), *met_by)
+
+    def follow_listings(some: DataFrame) -> DataFrame:
+        expected = expected_categories(some, allowed).groupBy(*LISTING, "stock_category")
+        firsts = expected.agg(F.min("run").alias("opened_run"), F.min(F.when(meets, F.col("run"))).alias("met_run"))
+        return firsts.withColumn("closed_run", F.min("met_run").over(in_any_listing))
+
+    held = rows.select(*LISTING, F.col("stock_category").alias("held_category"), "run")
+    unmet = group_in_pieces(held, VARIANT, follow_listings).where("closed_run IS NULL OR closed_run > opened_run")
     return pad_columns(unmet.withColumn("rule_code", F.lit(MISSING_CATEGORY_CODE)), SPAN)
 
 

@@ -30,7 +30,7 @@ def stages_of(spark, data_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
 
-    def run(name):
+    def run(name, data_dir=data_dir):
         group = uuid.uuid4().hex
         context.setLocalProperty("spark.jobGroup.id", group)
         result = QUERIES[name](spark, data_dir).toArrow()
@@ -80,6 +80,29 @@ def test_backlog_shuffles_quiet_slots_only_for_their_ids_and_categories(stages_o
     assert 0 < whole_shuffles(stages_of("findings_backlog")) <= 5
 
 
+def test_backlog_shuffles_quiet_slots_once_for_their_categories(stages_of, configure):
+    configure(settings.TASK_ROWS.key, 5_000)
+    # The other two shuffles find the second id of each slot.
+    assert whole_shuffles(stages_of("findings_backlog")) == 3
+
+
+def test_backlog_shuffles_the_rows_of_crowded_slots_once(stages_of, tmp_path):
+    rows = [
+        stock_row(material_id=f"F{number % FAULTY_SLOTS}", batch_id=name, created_by=f"U{number}")
+        for number in range(QUIET_SLOTS // 2)
+        for name in ("L1A1", "L2A1")
+    ]
+    crowded_dir = deliver(tmp_path, batch_stock=rows, allowed_categories=ONE_CATEGORY, stock_postings=[posting(1)])
+    assert whole_shuffles(stages_of("findings_backlog", crowded_dir)) == 1
+
+
+def test_backlog_shuffles_only_the_ids_of_postings_that_were_sent_once(stages_of, tmp_path):
+    postings = [posting(number, changed_by=uuid.uuid4().hex) for number in range(QUIET_SLOTS)]
+    tables = {"allowed_categories": ONE_CATEGORY, "stock_postings": postings + postings[:100]}
+    stages = stages_of("findings_backlog", deliver(tmp_path, batch_stock=[stock_row()], **tables))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * len(postings)
+
+
 def assert_grouped_in_bounded_tasks(stages, task_rows):
     """The scan that feeds the grouping holds no rows in memory, and the tasks after it get about ``task_rows``."""
     (scan,) = [stage for stage in stages if min(stage.inputRecords(), stage.shuffleWriteRecords()) >= QUIET_SLOTS]
