@@ -22,6 +22,8 @@ SAMPLED_ROWS_PER_SALT = 50
 # At most this many keys are salted. Any other key holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS_PER_KEY = 100_000
+# A piece of up to this many times the usual rows still takes less memory than a whole input partition.
+MAX_PIECE_STRETCH = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -85,7 +87,7 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
 
 
 def group_in_pieces(rows: DataFrame, keys: Sequence[str], group: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a grouping that leaves nearly as many rows as it gets, in tasks whose size does not grow with the input.
+    """Apply a grouping that leaves nearly as many rows as it gets, in tasks of bounded size whatever the input.
 
     Spark would first hold the groups of a whole input partition in memory, to save next to nothing. Here
     the rows are shuffled by ``keys`` as they are, and ``group`` must group by these at least. Only the rows
@@ -96,6 +98,10 @@ def group_in_pieces(rows: DataFrame, keys: Sequence[str], group: Callable[[DataF
     if pieces < 2:
         return group(rows)
 
+    # Up to this many pieces, a scan streams its rows to their files. For more, it buffers and sorts its partition.
+    streamed = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if pieces <= streamed * MAX_PIECE_STRETCH:
+        pieces = min(pieces, streamed)
     pieces = max(pieces, spark.sparkContext.defaultParallelism)
     keyed = rows.withColumn("_key", F.xxhash64(*keys))
     hot = F.broadcast(materialize(_hot_keys(keyed).select("_key")))

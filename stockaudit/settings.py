@@ -21,5 +21,6 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.stockaudit.broadcastBytes", 32 * 1024**2)
 # In a shuffle join, a key with more rows than this is salted into pieces of about this size.
 HOT_KEY_ROWS = Limit("spark.stockaudit.hotKeyRows", 100_000)
-# A grouping that combines few of its rows is cut into tasks of about this many rows.
+# A grouping that combines few of its rows is cut into tasks of about this many rows, or a few times
+# as many where that spares the scan from buffering its rows.
 TASK_ROWS = Limit("spark.stockaudit.taskRows", 250_000)

@@ -126,5 +126,10 @@ def test_monthly_trend_is_counted_in_bounded_tasks(stages_of, configure):
     assert_grouped_in_bounded_tasks(stages_of("malformed_monthly_trend"), 1_000)
 
 
+def test_monthly_trend_scans_without_buffering_a_stock_of_many_pieces(stages_of, configure):
+    configure(settings.TASK_ROWS.key, 80)
+    assert_grouped_in_bounded_tasks(stages_of("malformed_monthly_trend"), 80)
+
+
 def test_separate_rules_shuffle_quiet_slots_only_for_their_ids_and_categories(stages_of):
     assert 0 < whole_shuffles(stages_of("union_distinct")) <= 5
